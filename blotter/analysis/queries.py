@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.analysis import context, estimates, extract, maps, models, trends
+from blotter.analysis.counts import fact_counts, placed_counts
 from blotter.cleansing.classify import classify_street
 from blotter.operators.dispositions import kept
 from blotter.plans.build import Build, derive
-from blotter.sources.scratch import materialise, scratch_zone
+from blotter.sources.scratch import scratch_zone
 from blotter.star.dimensions import calendar_months
-from blotter.star.fact import LINKS, count_facts, link
+from blotter.star.fact import LINKS
 from blotter.star.yearly import force_years
 
 
@@ -107,21 +108,3 @@ def search_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_crime_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """LSOAs grouped by their mix of crime classes."""
     return models.crime_segments(*derive(spark, data_dir, "clean_street", "crosswalks"))
-
-
-def fact_counts(build: Build, *dimensions: str) -> DataFrame:
-    """The number of `incidents` by year and by the facts' keys into `dimensions`.
-
-    Without a published fact table, incidents are counted first and only the counts are linked.
-    """
-    if build.is_published("fact_incident"):
-        return materialise(count_facts(build.table("fact_incident"), dimensions))
-    tally, *_ = build.tables("incident_tally", *dimensions)
-    linked = link(tally, build.named_tables(*dimensions))
-    return linked.select("year", *[LINKS[name].key for name in dimensions], "incidents")
-
-
-def placed_counts(build: Build) -> DataFrame:
-    """The input of the map's views, for callers who want to set their filters."""
-    counts = fact_counts(build, "dim_geo", "dim_crime_outcome")
-    return maps.place_counts(counts, *build.tables("dim_geo", "dim_crime_outcome"))

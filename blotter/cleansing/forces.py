@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from blotter.functions.text import key_of, match_key
 from blotter.operators.joins import lookup
 
+BY_CODE = "code"
+
 # Spellings used by each family of sheets, with the official name that each stands for.
 KNIFE_ALIASES = {"Northumberland": "Northumbria"}
 FIREARM_OFFENCE_ALIASES = {"City  of London": "City of London"}
@@ -28,14 +30,24 @@ def with_force(rows: DataFrame, name: Column, forces: DataFrame) -> DataFrame:
     return lookup(named, forces.withColumn("_name", F.lower("force_name")), ["_name"], "inner").drop("_name")
 
 
-def spellings(forces: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
-    """One row per force and `spelling` under which a table may list it.
+def spellings(forces: DataFrame, namings: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per force, `naming` and `spelling` under which a table may list the force.
 
-    Spellings are match keys of the name and its aliases, or the force's code if `aliases` is None.
-    Listing them keeps the join to such a table an equi-join.
+    `namings` gives the aliases of each family of tables, which count beside the official name. The
+    naming `BY_CODE` is always there. Listing spellings keeps the join to any table an equi-join.
     """
-    if aliases is None:
-        return forces.withColumn("spelling", F.col("force_code"))
-    own = match_key("force_name")
-    others = [F.when(own == key_of(name), key_of(alias)) for alias, name in aliases.items()]
-    return forces.withColumn("spelling", F.explode(F.array(own, *others))).dropna(subset="spelling")
+    own = F.col("own_spelling")
+    cells = [F.lit(BY_CODE), F.col("force_code")]
+    for naming, aliases in namings.items():
+        cells += [F.lit(naming), own]
+        for alias, name in aliases.items():
+            cells += [F.lit(naming), F.when(own == key_of(name), key_of(alias))]
+    pairs = F.stack(F.lit(len(cells) // 2), *cells).alias("naming", "spelling")
+    listed = forces.withColumn("own_spelling", match_key("force_name")).select(*forces.columns, pairs)
+    return listed.dropna(subset="spelling")
+
+
+def as_spelled(column: str, naming: str) -> list[Column]:
+    """The `naming` and `spelling` of a table's force column, to join it to `spellings`."""
+    spelling = F.col(column) if naming == BY_CODE else match_key(column)
+    return [F.lit(naming).alias("naming"), spelling.alias("spelling")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import is_one_of, match_key
 from blotter.operators.dispositions import disposition
-from blotter.operators.joins import salted_join
+from blotter.operators.joins import lookup, salted_join
 from blotter.operators.windows import first_rows
 from blotter.sources.sheets import of_release
 
@@ -21,44 +21,50 @@ def policed_regions(area_lookup: DataFrame) -> DataFrame:
     return known.selectExpr("rgn11cd AS region_code", "rgn11nm AS region_name").distinct()
 
 
-def area_hierarchy(
-    area_lookup: DataFrame, street: DataFrame, dealers: DataFrame, seizures: DataFrame, release: int | None
-) -> DataFrame:
-    """One row per LSOA, with its region and the force that holds most of its located crimes.
+def listed_lsoas(area_lookup: DataFrame, dealers: DataFrame, release: int | None) -> DataFrame:
+    """One row per LSOA of the lookup, and whether it can take part in the hierarchy.
 
-    Only regions and forces that the release's statistics cover can take part. The feed is matched
-    by LSOA name, so of several codes with one name the first stands for it. All other LSOAs of the
-    lookup are set aside with the reason.
+    Its region must be `covered` by the release's statistics. Crimes are matched by LSOA name, so of
+    several codes with one name only the first gets a `name_key`.
     """
     lsoas = first_rows(area_lookup, ["lsoa11cd"], ["oa11cd"]).withColumns(
         {"name_key": match_key("lsoa11nm"), "region_key": match_key("rgn11nm")}
     )
-    first_of_name = lsoas.groupBy("name_key").agg(F.min("oa11cd").alias("first_of_name"))
-    covered_regions = (
-        of_release(dealers, release)
-        .select(match_key("region").alias("region_key"), F.lit(True).alias("covered"))
-        .where("region_key <> 'scotland'")
-        .distinct()
+    namesakes = lsoas.groupBy("name_key").agg(F.min("oa11cd").alias("first_of_name"))
+    regions = of_release(dealers, release).select(match_key("region").alias("region_key")).distinct()
+    covered = regions.selectExpr("region_key", "region_key <> 'scotland' AS covered")
+    return lookup(salted_join(lsoas, namesakes, ["name_key"]), covered, ["region_key"]).selectExpr(
+        "lsoa11cd AS lsoa_code",
+        "lsoa11nm AS lsoa_name",
+        "rgn11cd AS region_code",
+        "rgn11nm AS region_name",
+        "IF(oa11cd = first_of_name, name_key, NULL) AS name_key",
+        "covered IS TRUE AS covered",
     )
-    votes = (
-        street.groupBy(match_key("lsoa_name").alias("name_key"), "force_code", "force_name")
-        .count()
-        .join(of_release(seizures, release).select("force_code").distinct(), "force_code")
-    )
-    main_force = first_rows(votes, ["name_key"], [F.desc("count"), "force_code"])
 
-    named = salted_join(lsoas, first_of_name.join(main_force, "name_key", "left"), ["name_key"])
-    return named.join(covered_regions, "region_key", "left").select(
-        F.col("lsoa11cd").alias("lsoa_code"),
-        F.col("lsoa11nm").alias("lsoa_name"),
+
+def reporting_forces(seizures: DataFrame, release: int | None) -> DataFrame:
+    """The codes of the forces that the release's statistics cover."""
+    return of_release(seizures, release).select("force_code").distinct()
+
+
+def area_hierarchy(lsoas: DataFrame, forces: DataFrame, street: DataFrame) -> DataFrame:
+    """Give each of `listed_lsoas` the one of `reporting_forces` that holds most of its located crimes.
+
+    Ties go to the least code. LSOAs that cannot be placed are set aside with the reason.
+    """
+    votes = street.groupBy(match_key("lsoa_name").alias("name_key"), "force_code", "force_name").count()
+    valid_votes = lookup(votes, forces, ["force_code"], "inner")
+    main_force = first_rows(valid_votes, ["name_key"], [F.desc("count"), "force_code"])
+    return salted_join(lsoas, main_force, ["name_key"]).select(
+        "lsoa_code",
+        "lsoa_name",
         "force_code",
         "force_name",
-        F.col("rgn11cd").alias("region_code"),
-        F.col("rgn11nm").alias("region_name"),
+        "region_code",
+        "region_name",
         disposition(
-            repeated_name=F.col("oa11cd") != F.col("first_of_name"),
-            region_not_covered=F.isnull("covered"),
-            no_crime=F.isnull("force_code"),
+            repeated_name=F.isnull("name_key"), region_not_covered=~F.col("covered"), no_crime=F.isnull("force_code")
         ),
     )
 

@@ -67,6 +67,16 @@ def certificate_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, data_dir, "certificate_holders", *BREAKDOWNS["certificate_holders"])
 
 
+def holders_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firearm and shotgun certificate holders by release, year and force, with a column per gender."""
+    return stored(spark, data_dir, "holders_by_gender")
+
+
+def holders_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firearm and shotgun certificate holders by release, year and force, with a column per age band."""
+    return stored(spark, data_dir, "holders_by_age")
+
+
 def firearm_by_injury(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firearm offences by release and year, with a column per degree of injury."""
     return stored(spark, data_dir, "firearm_by_injury")
@@ -92,6 +102,16 @@ def knife_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, data_dir, "knife_by_quarter", *BREAKDOWNS["knife_by_quarter"])
 
 
+def knife_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knife cases by release and quarter, for minors and adults."""
+    return stored(spark, data_dir, "knife_by_age")
+
+
+def knife_by_disposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knife cases by release and quarter, with a column per kind of disposal."""
+    return stored(spark, data_dir, "knife_by_disposal")
+
+
 def knife_by_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Knife offences by release and year, with a column per type of offence."""
     return stored(spark, data_dir, "knife_by_offence")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.text import as_column, is_one_of
 
 # Spark's own cast would also accept 'NaN', '1e3' and '5d', which are never figures in these sources.
-_DECIMAL = r"\A *[+-]?[0-9]{1,15}(?:\.[0-9]+)? *\z"
+_DECIMAL = r"\A *+[+-]?+[0-9]{1,15}+(?:\.[0-9]++)?+ *+\z"
 
 
 def to_number(text: Column | str) -> Column:

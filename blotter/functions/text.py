@@ -72,7 +72,7 @@ class Rename:
     name: str
 
     def __call__(self, label: Column) -> Column:
-        return F.regexp_replace(label, rf"(?is)\A.*\Q{self.word}\E.*\z", self.name)
+        return F.when(contains_any(label, [self.word]), self.name).otherwise(label)
 
 
 @dataclass(frozen=True)

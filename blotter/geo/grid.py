@@ -1,10 +1,13 @@
-"""The point-in-polygon join, as an equi-join on grid cells.
+"""The point-in-polygon join, as an equi-join on grid tiles.
 
 A point is inside a shape if a path from it to infinity crosses an odd number of edges. The path
-chosen here runs east to the side of the point's cell and then north along that grid line. All of it
-that lies beyond the cell is the same for every point of the cell, so its crossings are counted once,
-when the index is built. A point is then tested only against the few edges in its own cell, and in
-the interior of a shape against none. The result is exact at any cell size.
+chosen here runs east to the side of the point's grid cell and then north along that grid line. All
+of it that lies beyond the cell is the same for every point of the cell, so those crossings are
+counted once, when the index is built. A point is then tested only against the few edges in its own
+cell, and in the interior of a shape against none.
+
+Each shape gets cells as fine as its own detail calls for. Cells nest in tiles, which have one size
+for the whole layer and are the join key. The result is exact whatever the sizes.
 """
 
 from __future__ import annotations
@@ -15,107 +18,148 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.text import as_column
 from blotter.geo.shapes import edge_rows
-from blotter.operators.joins import lookup
+from blotter.operators.joins import fits_broadcast, lookup
 from blotter.sources.scratch import materialise
 
-_EDGES_PER_CELL = 8
-_MAX_CELLS_PER_VERTEX = 4
+_VERTICES_PER_CELL = 3
+_MAX_TILES_PER_VERTEX = 2
 _FINEST_GRID = 2**20
 
+_IN_CELLS = "floor(longitude * _scale) = _cell_x AND floor(latitude * _scale) BETWEEN _south AND _north"
+
+# Each edge gives -1 if the point's path crosses it, 0 if the point lies on it, and 1 otherwise. An
+# edge that leaves the cell eastward and ends north of the point crosses either the northward leg of
+# the path or the eastward ray beyond the cell, so `exit_lat` corrects for both with one flip.
+_CONTAINS = """
+    _edges IS NULL OR aggregate(_edges, IF(_odd_beyond, -1D, 1D), (outside, edge) ->
+        IF(latitude < edge.exit_lat, -outside, outside) * CASE
+            WHEN latitude < edge.south OR latitude > edge.north THEN 1D
+            WHEN latitude < edge.north THEN signum(
+                (edge.north - edge.south) * (longitude - edge.x_south)
+                - (edge.x_north - edge.x_south) * (latitude - edge.south))
+            WHEN longitude = edge.x_north THEN 0D
+            WHEN edge.south = edge.north AND longitude >= edge.x_south AND longitude < edge.x_north THEN 0D
+            ELSE 1D
+        END) <= 0
+"""
+
 
 @dataclass(frozen=True)
 class BoundaryIndex:
-    """One row per shape and grid cell that it reaches, stored so that it is built only once."""
+    """A boundary layer cut into grid cells, stored so that it is built only once."""
 
     cells: DataFrame
     code: str
-    cells_per_degree: float
+    tiles_per_degree: float
+    is_small: bool
 
     @classmethod
-    def build(cls, boundaries: DataFrame, layer: str, cells_per_degree: float | None = None) -> BoundaryIndex:
-        """Index a boundary table. By default the grid is fitted to the size of the layer's edges."""
-        scale = cells_per_degree or _fitting_scale(boundaries)
+    def build(cls, boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> BoundaryIndex:
+        """Index a boundary table. By default tiles are as large as the cells of a typical shape."""
+        # Scaling by powers of two is exact, so a cell never straddles a tile through rounding.
+        tiles = 2.0 ** math.floor(math.log2(tiles_per_degree or _fitting_tiles(boundaries)))
         code, name = f"{layer}_code", f"{layer}_name"
-        return cls(materialise(_index_rows(boundaries, [code, name], scale)), code, scale)
+        cells = materialise(_index_rows(boundaries, [code, name], tiles))
+        return cls(cells, code, tiles, fits_broadcast(cells))
 
-    def locate(self, points: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
+    def locate(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """Add the code and name of each shape that contains the row's `longitude` and `latitude`.
 
         A shape contains its own outline, so a point on a shared border gives a row for each side.
         With `how='left'`, rows that match nothing, or fail `only`, stay with a null code.
+
+        A small index is broadcast. A large one is joined to the distinct points alone. Feeds snap
+        their coordinates to far fewer points than rows, so that answer can usually be broadcast.
         """
-        lon, lat = F.col("longitude"), F.col("latitude")
-        wanted = (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
+        if self.is_small:
+            return self.probe(rows, how, only)
+        point = ["longitude", "latitude"]
+        places = materialise(self.probe(materialise(rows.select(*point).distinct())))
+        return lookup(rows, places, point, how, where=only)
+
+    def probe(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
+        """`locate` by a direct join to the index, for rows that are already grouped by point."""
+        wanted = F.expr("abs(longitude) <= 180 AND abs(latitude) <= 90")
         if only is not None:
             wanted &= only
-        cell = _cell_id(cell_of(lon, self.cells_per_degree), cell_of(lat, self.cells_per_degree))
-        in_cells = points.withColumn("_cell", F.when(wanted, cell))
-        located = lookup(in_cells, self.cells, ["_cell"], how, where=_contains(lon, lat))
-        return located.drop("_cell", "_edges", "_odd_beyond")
-
+        tile = _tile_id(*[f"floor({axis} * {self.tiles_per_degree!r}D)" for axis in ("longitude", "latitude")])
+        in_tiles = rows.withColumn("_tile", F.when(wanted, tile))
+        located = lookup(in_tiles, self.cells, ["_tile"], how, where=F.expr(f"{_IN_CELLS} AND ({_CONTAINS})"))
+        return located.drop(*[name for name in self.cells.columns if name.startswith("_")])
 
-def cell_of(coordinate: Column | str, cells_per_degree: float) -> Column:
-    """The grid column of a longitude, or the grid row of a latitude."""
-    return F.floor(as_column(coordinate) * cells_per_degree)
 
-
-def cover_cells(boundaries: DataFrame, layer: str, cells_per_degree: float) -> DataFrame:
+def cover_cells(boundaries: DataFrame, layer: str, cells_per_degree: int) -> DataFrame:
     """The cells under the bounding boxes of each shape's shells, and how many shapes share each cell.
 
     This coarse cover is for tools outside Spark that narrow a search before testing whole shapes.
     """
-
-    def cells_between(low: str, high: str) -> Column:
-        return F.explode(F.sequence(cell_of(low, cells_per_degree), cell_of(high, cells_per_degree)))
-
     cover = (
         boundaries.select(F.col(f"{layer}_code").alias("code"), F.inline("rings"))
         .where("ring_no = 0")
-        .select("code", "south", "north", cells_between("west", "east").alias("cell_x"))
-        .select("code", "cell_x", cells_between("south", "north").alias("cell_y"))
+        .select("code", "south", "north", _cells_between("west", "east", cells_per_degree).alias("cell_x"))
+        .select("code", "cell_x", _cells_between("south", "north", cells_per_degree).alias("cell_y"))
         .distinct()
     )
     crowding = cover.groupBy("cell_x", "cell_y").agg(F.count("*").alias("shapes_in_cell"))
     return cover.join(crowding, ["cell_x", "cell_y"]).select("code", "cell_x", "cell_y", "shapes_in_cell")
 
 
-def edges_in_cells(edges: DataFrame, cells_per_degree: float) -> DataFrame:
-    """Repeat each of `edge_rows` for every cell (`cell_x`, `cell_y`) under its bounding box."""
-    south, north = (cell_of(end("y1", "y2"), cells_per_degree) for end in (F.least, F.greatest))
-    west, east = (cell_of(end, cells_per_degree) for end in ("x1", "x2"))
-    columns = edges.withColumn("cell_x", F.explode(F.sequence(west, east)))
-    return columns.withColumn("cell_y", F.explode(F.sequence(south, north)))
-
-
-def _fitting_scale(boundaries: DataFrame) -> float:
-    """Cells a few typical edges wide, unless huge shapes would then swamp the index with cells."""
-    sizes = [f"rings.{field}" for field in ("vertices", "west", "south", "east", "north")]
-    rings = boundaries.select(F.inline(F.arrays_zip(*sizes)))
-    span = F.expr("greatest(east - west, north - south)")
-    typical_edge, vertices, squared_spans = rings.agg(
-        F.percentile_approx(span * 4 / F.col("vertices"), 0.5, 100), F.sum("vertices"), F.sum(span * span)
-    ).first()
-    if not vertices or not squared_spans:
-        return 1.0
-    wanted = 1 / (_EDGES_PER_CELL * typical_edge)
-    affordable = math.sqrt(_MAX_CELLS_PER_VERTEX * vertices / squared_spans)
-    return 2.0 ** math.floor(math.log2(min(wanted, affordable, _FINEST_GRID)))
-
-
-def _index_rows(boundaries: DataFrame, shape: list[str], scale: float) -> DataFrame:
-    """Per shape and cell: the `_edges` in it, and whether an odd number cross its east line further north."""
-    leaves_east = cell_of("x2", scale) > F.col("cell_x")
-    in_lowest_row = cell_of(F.least("y1", "y2"), scale) == F.col("cell_y")
+def own_scale() -> Column:
+    """Cells per degree that give a shape one cell for every few vertices, as a power of two."""
+    cells_per_degree = F.sqrt(_vertices() / _VERTICES_PER_CELL / F.greatest(_squared_spans(), F.lit(1e-30)))
+    return F.least(F.pow(2.0, F.floor(F.log2(cells_per_degree) + 0.5)), F.lit(_FINEST_GRID))
+
+
+def edges_in_cells(edges: DataFrame) -> DataFrame:
+    """Repeat each of `edge_rows` for every cell (`cell_x`, `cell_y`) under its bounding box, at its `scale`."""
+    columns = edges.withColumn("cell_x", _cells_between("x1", "x2", "scale"))
+    return columns.withColumn("cell_y", _cells_between("least(y1, y2)", "greatest(y1, y2)", "scale"))
+
+
+def _cells_between(low: str, high: str, scale: str | int) -> Column:
+    return F.expr(f"explode(sequence(floor({low} * {scale}), floor({high} * {scale})))")
+
+
+def _tile_id(tile_x: str, tile_y: str) -> Column:
+    return F.expr(f"{tile_x} * {2**31 - 1} + {tile_y}")
+
+
+def _vertices() -> Column:
+    return F.expr("aggregate(rings.vertices, 0, (so_far, vertices) -> so_far + vertices)")
+
+
+def _squared_spans() -> Column:
+    """The area of a square around each ring. It overstates thin rings, whose cells follow their length."""
+    boxes = "arrays_zip(rings.west, rings.south, rings.east, rings.north)"
+    return F.expr(f"aggregate({boxes}, 0D, (so_far, b) -> so_far + pow(greatest(b.east - b.west, b.north - b.south), 2))")
+
+
+def _fitting_tiles(boundaries: DataFrame) -> float:
+    """The median shape's scale, unless a few huge shapes would then swamp the index with tiles."""
+    affordable = F.sqrt(F.try_divide(F.sum(_vertices()) * _MAX_TILES_PER_VERTEX, F.sum(_squared_spans())))
+    return boundaries.agg(F.least(F.percentile_approx(own_scale(), 0.5, 100), affordable)).first()[0] or 1.0
+
+
+def _index_rows(boundaries: DataFrame, shape: list[str], tiles_per_degree: float) -> DataFrame:
+    """One row per border cell of a shape, with its `_edges`, and one per run of interior cells in a tile."""
+    scaled = boundaries.withColumn("scale", F.greatest(own_scale(), F.lit(tiles_per_degree)))
+    leaves_east = "floor(x2 * scale) > cell_x"
+    placed = edges_in_cells(edge_rows(scaled, *shape, "scale")).selectExpr(
+        *shape,
+        "scale",
+        "cell_x",
+        "cell_y",
+        f"""struct(least(y1, y2) AS south, greatest(y1, y2) AS north, IF(y1 <= y2, x1, x2) AS x_south,
+                   IF(y1 <= y2, x2, x1) AS x_north, IF({leaves_east}, y2, -90D) AS exit_lat) AS edge""",
+        # An edge is counted in its lowest cell, below which it lies wholly to the north.
+        f"{leaves_east} AND floor(least(y1, y2) * scale) = cell_y AS is_exit",
+    )
     # A list holds some of the edges of one shape, all of which arrived in a single row.
     border_cells = (
-        edges_in_cells(edge_rows(boundaries, *shape), scale)
-        .groupBy(*shape, "cell_x", "cell_y")
-        .agg(
-            F.collect_list(F.struct("x1", "y1", "x2", "y2", leaves_east.alias("leaves_east"))).alias("edges"),
-            F.count_if(leaves_east & in_lowest_row).alias("exits"),
-        )
+        placed.repartition(*shape, "cell_x")
+        .groupBy(*shape, "cell_x", "cell_y", "scale")
+        .agg(F.collect_list("edge").alias("edges"), F.count_if("is_exit").alias("exits"))
     )
 
     southward = Window.partitionBy(*shape, "cell_x").orderBy(F.desc("cell_y"))
@@ -123,43 +167,13 @@ def _index_rows(boundaries: DataFrame, shape: list[str], scale: float) -> DataFr
         {"exits_so_far": F.sum("exits").over(southward), "next_border": F.lead("cell_y").over(southward)}
     )
     # After an odd number of exits, the cells down to the next border cell lie wholly inside.
-    reach = F.when(F.col("exits_so_far") % 2 == 1, F.col("next_border") + 1).otherwise(F.col("cell_y"))
-    filled = swept.select(*shape, "cell_x", "exits_so_far", F.inline(_border_and_interior(reach)))
-    return filled.withColumn("cell_y", F.explode(F.sequence("south", "north"))).select(
-        _cell_id("cell_x", "cell_y").alias("_cell"),
-        *shape,
-        ((F.col("exits_so_far") - F.col("own_exits")) % 2 == 1).alias("_odd_beyond"),
-        F.col("edges").alias("_edges"),
+    border_and_interior = """stack(2,
+        cell_y,          cell_y,     (exits_so_far - exits) % 2 = 1, edges,
+        next_border + 1, cell_y - 1, exits_so_far % 2 = 1,           NULL
+    ) AS (_south, _north, _odd_beyond, _edges)"""
+    runs = swept.selectExpr(*shape, "scale AS _scale", "cell_x AS _cell_x", border_and_interior).where(
+        "_edges IS NOT NULL OR _odd_beyond AND _south <= _north"
     )
-
-
-def _border_and_interior(reach: Column) -> Column:
-    """A border cell, and the run of interior cells below it if there is one, as ranges of grid rows."""
-    row = F.col("cell_y")
-    border = F.struct(row.alias("south"), row.alias("north"), F.col("exits").alias("own_exits"), "edges")
-    interior = F.struct(
-        reach.alias("south"), (row - 1).alias("north"), F.lit(0).alias("own_exits"), F.lit(None).alias("edges")
-    )
-    return F.when(reach < row, F.array(border, interior)).otherwise(F.array(border))
-
-
-def _cell_id(cell_x: Column | str, cell_y: Column | str) -> Column:
-    return as_column(cell_x) * (2**31 - 1) + as_column(cell_y)
-
-
-def _contains(lon: Column, lat: Column) -> Column:
-    """The join condition. The fold carries the parity so far, or null once the point is on an edge."""
-
-    def cross(odd: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[end] for end in ("x1", "y1", "x2", "y2"))
-        left_of_edge = (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)
-        on_edge = (left_of_edge == 0) & lon.between(x1, x2)
-        ends_north = y2 > lat
-        on_eastward_ray = ((y1 > lat) != ends_north) & ((left_of_edge > 0) == ends_north)
-        # An edge that leaves the cell and ends north of the point crosses either the northward leg
-        # of the path or the part of the ray beyond the cell. One flip accounts for both cases.
-        turned = odd != (edge["leaves_east"] & ends_north)
-        return F.when((y1 - lat) * (y2 - lat) > 0, turned).when(~on_edge, turned != on_eastward_ray)
-
-    parity = F.aggregate("_edges", F.col("_odd_beyond"), cross)
-    return F.isnull("_edges") | F.coalesce(parity, F.lit(True))
+    tiles_per_cell = f"({tiles_per_degree!r}D / _scale)"
+    tiled = runs.withColumn("tile_y", _cells_between("_south", "_north", tiles_per_cell))
+    return tiled.withColumn("_tile", _tile_id(f"floor(_cell_x * {tiles_per_cell})", "tile_y")).drop("tile_y")

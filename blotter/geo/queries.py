@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from blotter.cleansing import hierarchy
 from blotter.geo import adjacency
 from blotter.geo.grid import cover_cells
-from blotter.geo.shapes import ring_table
+from blotter.geo.shapes import as_wkt, measures, ring_table
+from blotter.geo.validity import make_valid
 from blotter.operators.reshape import stack
 from blotter.plans.build import Build, derive, stored
 from blotter.session import concurrently
@@ -50,6 +51,14 @@ def boundary_cover_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_layers(spark, data_dir, lambda shapes, layer: cover_cells(shapes, layer, COVER_GRIDS[layer]))
 
 
+def boundary_make_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every shape of both layers as valid polygons, with its true area and whether it had to be rebuilt."""
+    shapes = _for_both_layers(spark, data_dir, lambda table, layer: table.selectExpr(f"{layer}_code AS code", "rings"))
+    valid = make_valid(shapes, ["layer", "code"])
+    described = valid.select("layer", "code", "was_rebuilt", *measures(area_places=6), as_wkt().alias("wkt"))
+    return scratch_zone(spark).write("valid_boundaries", described)
+
+
 def lsoa_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of LSOAs that share a border."""
     return adjacency.lsoa_neighbours(*derive(spark, data_dir, "lsoa_boundaries"))

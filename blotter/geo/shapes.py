@@ -7,7 +7,6 @@ and measuring need no shuffle. Edges are straight lines in longitude and latitud
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,17 @@ from pyspark.sql import functions as F
 from blotter.operators.dispositions import disposition
 from blotter.operators.windows import first_rows
 
-# The WGS84 ellipsoid.
-_EQUATORIAL_RADIUS_KM = 6378.137
-_ECCENTRICITY = 0.0818191908426215
+# The WGS84 ellipsoid: its polar radius and the square of its eccentricity.
+_POLAR_RADIUS_KM = 6356.752314245
+_E2 = 0.00669437999014
+# The area from the equator up to a latitude, per radian of longitude and in squared polar radii,
+# is the sum of weight * sin(multiple * latitude) over this series.
+_ZONE_SERIES = {
+    1: 1 + _E2 / 2 + 3 * _E2**2 / 8 + 5 * _E2**3 / 16 + 35 * _E2**4 / 128,
+    3: -(_E2 / 6 + 3 * _E2**2 / 16 + 3 * _E2**3 / 16 + 35 * _E2**4 / 192),
+    5: 3 * _E2**2 / 80 + _E2**3 / 16 + 5 * _E2**4 / 64,
+    7: -(_E2**3 / 112 + 5 * _E2**4 / 256),
+}
 
 
 def _list_of(item: str) -> str:
@@ -29,11 +36,51 @@ _NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
 _POLYGON = _list_of(_list_of(rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"))
 _SHAPE = rf"\A\s*+(?:(?i:POLYGON){_POLYGON}|(?i:MULTIPOLYGON){_list_of(_POLYGON)})\z"
 
+# Two arrays that pair up the start and the end of each edge of the closed ring `points`.
+_EDGE_ENDS = "slice(points, 1, size(points) - 1), slice(points, 2, size(points) - 1)"
+
+# The steps from valid text to rings. Each after the first reads the result of the one before as `shape`.
+_SPLIT_INTO_POINTS = r"""
+    transform(split(regexp_replace(wkt, r'[\t-\r]', ' '), r'\) *\) *,'), polygon ->
+        transform(split(polygon, r'\) *,'), ring ->
+            transform(split(trim(TRAILING ') ' FROM substring_index(ring, '(', -1)), ','), pair -> struct(
+                double(substring_index(trim(pair), ' ', 1)) + 0D AS lon,
+                double(substring_index(trim(pair), ' ', -1)) + 0D AS lat))))
+"""
+_CLOSE_RINGS = """
+    transform(shape, polygon -> transform(polygon, points ->
+        filter(concat(points, array(points[0])), (point, index) -> NOT point <=> get(points, index - 1))))
+"""
+# Neighbouring vertices differ by now, so a third distinct vertex is one unlike the first two.
+_DESCRIBE_RINGS = f"""
+    transform(shape, polygon -> transform(polygon, (points, ring_no) -> struct(
+        size(points) > 3 AND exists(points, point -> point != points[0] AND point != points[1]) AS has_three,
+        aggregate(zip_with({_EDGE_ENDS}, (a, b) -> (a.lon - b.lon) * (a.lat + b.lat)),
+                  0D, (area, trapezium) -> area + trapezium) * IF(ring_no = 0, 1, -1) < 0 AS was_reversed,
+        points AS points)))
+"""
+_ORIENT_RINGS = """
+    flatten(transform(shape, (polygon, polygon_no) -> transform(polygon, (ring, ring_no) -> struct(
+        polygon_no AS polygon_no,
+        ring_no AS ring_no,
+        ring.has_three AND polygon[0].has_three AS sound,
+        ring.was_reversed AS was_reversed,
+        size(ring.points) AS vertices,
+        array_min(ring.points.lon) AS west,
+        array_min(ring.points.lat) AS south,
+        array_max(ring.points.lon) AS east,
+        array_max(ring.points.lat) AS north,
+        IF(ring.was_reversed, reverse(ring.points), ring.points) AS points))))
+"""
+
 
 def force_boundaries(force_shapes: DataFrame) -> DataFrame:
     """One clean shape per police force, with its area to 2 places. Unusable shapes are set aside."""
-    shapes = read_shapes(force_shapes.selectExpr("pfa16cd AS force_code", "pfa16nm AS force_name", "wkt"))
-    return _boundary_table(shapes, "force", area_places=2)
+    named = force_shapes.selectExpr("pfa16cd AS force_code", "pfa16nm AS force_name", "wkt")
+    # The few, very long outlines come in one file, which a single task would otherwise parse.
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = named.repartition(min(tasks, named.sparkSession.sparkContext.defaultParallelism), "force_code")
+    return _boundary_table(read_shapes(spread), "force", area_places=2)
 
 
 def lsoa_boundaries(lsoa_shapes: DataFrame) -> DataFrame:
@@ -50,15 +97,39 @@ def lsoa_boundaries(lsoa_shapes: DataFrame) -> DataFrame:
 def read_shapes(rows: DataFrame) -> DataFrame:
     """Read the POLYGON or MULTIPOLYGON text in `wkt`, ignoring double quotes, into `all_rings`.
 
-    Each ring is closed and freed of repeated vertices; shells run anticlockwise and holes clockwise.
-    A ring is not `sound` if it, or its shell, has fewer than three distinct vertices. `all_rings` is
-    null for text that cannot be read.
+    `all_rings` is null for text that cannot be read.
     """
     unquoted = rows.withColumn("wkt", F.replace("wkt", F.lit('"')))
-    polygon_texts = F.split(F.regexp_replace("wkt", r"[\s&&[^ ]]", " "), r"\) *\) *,")
-    polygons = F.transform(polygon_texts, _read_polygon)
-    rings = F.flatten(F.transform(polygons, _number_rings))
-    return unquoted.withColumn("all_rings", F.when(F.col("wkt").rlike(_SHAPE), F.transform(rings, _orient)))
+    return with_rings(unquoted.withColumn("shape", F.when(F.col("wkt").rlike(_SHAPE), F.expr(_SPLIT_INTO_POINTS))))
+
+
+def with_rings(rows: DataFrame) -> DataFrame:
+    """Turn `shape`, an array of polygons of rings of points, into the flat array `all_rings`.
+
+    Each ring is closed and freed of repeated vertices; shells run anticlockwise and holes clockwise.
+    A ring is not `sound` if it, or its shell, has fewer than three distinct vertices.
+    """
+    for step in (_CLOSE_RINGS, _DESCRIBE_RINGS, _ORIENT_RINGS):
+        rows = rows.withColumn("shape", F.expr(step))
+    return rows.withColumnRenamed("shape", "all_rings")
+
+
+def measures(area_places: int) -> list[Column]:
+    """The number of `polygons` and `holes` among a shape's `rings`, and its `area_sq_km`."""
+    return [
+        F.expr("array_size(filter(rings, ring -> ring.ring_no = 0)) AS polygons"),
+        F.expr("array_size(filter(rings, ring -> ring.ring_no > 0)) AS holes"),
+        F.round(_area_sq_km(), area_places).alias("area_sq_km"),
+    ]
+
+
+def as_wkt() -> Column:
+    """A shape's `rings` as MULTIPOLYGON text."""
+    return F.expr("""
+        IF(size(rings) = 0, 'MULTIPOLYGON EMPTY', array_join(transform(rings, (ring, index) ->
+            CASE WHEN index = 0 THEN 'MULTIPOLYGON (((' WHEN ring.ring_no = 0 THEN ')),((' ELSE '),(' END
+            || array_join(transform(ring.points, point -> concat_ws(' ', point.lon, point.lat)), ',')), '') || ')))')
+    """)
 
 
 def ring_table(boundaries: DataFrame, layer: str) -> DataFrame:
@@ -72,57 +143,40 @@ def edge_rows(boundaries: DataFrame, *columns: str) -> DataFrame:
 
     A vertical edge runs north, so an edge reads the same whichever way its ring runs.
     """
-
-    def undirected(start: Column, end: Column) -> Column:
-        west, east = F.least(start, end), F.greatest(start, end)
-        ends = {"x1": west["lon"], "y1": west["lat"], "x2": east["lon"], "y2": east["lat"]}
-        return _struct(ends)
-
-    rings = boundaries.select(*columns, F.explode("rings.points").alias("points"))
-    return rings.select(*columns, F.inline(along_edges(F.col("points"), undirected)))
-
-
-def along_edges(points: Column, measure: Callable[[Column, Column], Column]) -> Column:
-    """An array of `measure(start, end)` for each edge of a closed ring."""
-    edges = F.size(points) - 1
-    return F.zip_with(F.slice(points, 1, edges), F.slice(points, 2, edges), measure)
+    return (
+        boundaries.selectExpr(*columns, "explode(rings.points) AS points")
+        .selectExpr(*columns, f"inline(arrays_zip({_EDGE_ENDS})) AS (start, finish)")
+        .selectExpr(*columns, "least(start, finish) AS west", "greatest(start, finish) AS east")
+        .selectExpr(*columns, "west.lon AS x1", "west.lat AS y1", "east.lon AS x2", "east.lat AS y2")
+    )
 
 
-def area_sq_km(rings: Column) -> Column:
-    """The area that oriented rings enclose on the WGS84 ellipsoid. Holes subtract by their direction.
+def _area_sq_km() -> Column:
+    """The area that oriented `rings` enclose on the WGS84 ellipsoid. Holes subtract by their direction.
 
-    By Green's theorem it is the sum, over all edges, of the longitude they cover times the mean
-    height of the equal-area cylindrical projection along them. Two Gauss points give that mean.
+    By Green's theorem it is the sum, over all edges, of the area between the edge and the equator.
+    Each sine is averaged over the edge's two Gauss points, which is what the cosine factor does.
     """
-
-    def strip(start: Column, end: Column) -> Column:
-        middle = (start["lat"] + end["lat"]) / 2
-        offset = (end["lat"] - start["lat"]) / math.sqrt(12)
-        heights = _equal_area_height(middle - offset) + _equal_area_height(middle + offset)
-        return F.radians(start["lon"] - end["lon"]) * heights / 2
-
-    return _array_sum(F.transform(rings, lambda ring: _array_sum(along_edges(ring["points"], strip))))
-
-
-def _equal_area_height(latitude: Column) -> Column:
-    """Square kilometres between the equator and a parallel, per radian of longitude."""
-    scaled_sine = F.sin(F.radians(latitude)) * _ECCENTRICITY
-    scale = _EQUATORIAL_RADIUS_KM**2 * (1 - _ECCENTRICITY**2) / (2 * _ECCENTRICITY)
-    return (scaled_sine / (1 - scaled_sine * scaled_sine) + F.atanh(scaled_sine)) * scale
+    radian = math.pi / 180
+    zone = " + ".join(
+        f"{weight * _POLAR_RADIUS_KM**2 * radian!r}D * sin((a.lat + b.lat) * {multiple * radian / 2!r}D)"
+        f" * cos((b.lat - a.lat) * {multiple * radian / math.sqrt(12)!r}D)"
+        for multiple, weight in _ZONE_SERIES.items()
+    )
+    return F.expr(f"""
+        aggregate(rings.points, 0D, (so_far, points) -> aggregate(
+            zip_with({_EDGE_ENDS}, (a, b) -> (a.lon - b.lon) * ({zone})), so_far, (area, strip) -> area + strip))
+    """)
 
 
 def _boundary_table(shapes: DataFrame, layer: str, area_places: int) -> DataFrame:
     usable = _is_usable()
-    sorted_out = shapes.withColumn("rings", F.when(usable, F.filter("all_rings", lambda ring: ring["sound"])))
-    shells = F.array_size(F.filter("rings", lambda ring: ring["ring_no"] == 0))
-    return sorted_out.select(
+    return shapes.withColumn("rings", F.when(usable, F.expr("filter(all_rings, ring -> ring.sound)"))).select(
         f"{layer}_code",
         f"{layer}_name",
-        shells.alias("polygons"),
-        (F.array_size("rings") - shells).alias("holes"),
-        F.round(area_sq_km(F.col("rings")), area_places).alias("area_sq_km"),
+        *measures(area_places),
         "rings",
-        F.filter("all_rings", lambda ring: ~ring["sound"]).alias("discarded_rings"),
+        F.expr("filter(all_rings, ring -> NOT ring.sound) AS discarded_rings"),
         F.when(~usable, F.col("wkt")).alias("rejected_wkt"),
         disposition(unreadable=F.isnull("all_rings"), off_the_globe=_is_off_the_globe(), no_shell=~usable),
     )
@@ -133,64 +187,4 @@ def _is_off_the_globe() -> Column:
 
 
 def _is_usable() -> Column:
-    return F.isnotnull("all_rings") & F.array_contains("all_rings.sound", True) & ~_is_off_the_globe()
-
-
-def _read_polygon(text: Column) -> Column:
-    def read_point(pair: Column) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        lon, lat = (F.substring_index(F.trim(pair), " ", side).cast("double") + 0.0 for side in (1, -1))
-        return _struct({"lon": lon, "lat": lat})
-
-    def close(points: Column) -> Column:
-        closed = F.concat(points, F.slice(points, 1, 1))
-        return F.filter(closed, lambda point, index: ~point.eqNullSafe(F.get(points, index - 1)))
-
-    ring_texts = F.regexp_extract_all(text, F.lit(r"\(([^()]++)(?:\)|\z)"), 1)
-    return F.transform(F.transform(ring_texts, lambda ring: F.transform(F.split(ring, ","), read_point)), close)
-
-
-def _number_rings(polygon: Column, polygon_no: Column) -> Column:
-    def has_three_vertices(points: Column) -> Column:
-        has_third = F.exists(points, lambda point: (point != points[0]) & (point != F.get(points, 1)))
-        return (F.size(points) > 3) & has_third
-
-    def trapezium(start: Column, end: Column) -> Column:
-        return (start["lon"] - end["lon"]) * (start["lat"] + end["lat"])
-
-    def describe(points: Column, ring_no: Column) -> Column:
-        anticlockwise_area = _array_sum(along_edges(points, trapezium))
-        return _struct(
-            {
-                "polygon_no": polygon_no,
-                "ring_no": ring_no,
-                "sound": has_three_vertices(points) & has_three_vertices(polygon[0]),
-                "was_reversed": anticlockwise_area * F.when(ring_no == 0, 1).otherwise(-1) < 0,
-                "points": points,
-            }
-        )
-
-    return F.transform(polygon, describe)
-
-
-def _orient(ring: Column) -> Column:
-    points = ring["points"]
-    return _struct(
-        {
-            **{field: ring[field] for field in ("polygon_no", "ring_no", "sound", "was_reversed")},
-            "vertices": F.size(points),
-            "west": F.array_min(points["lon"]),
-            "south": F.array_min(points["lat"]),
-            "east": F.array_max(points["lon"]),
-            "north": F.array_max(points["lat"]),
-            "points": F.when(ring["was_reversed"], F.reverse(points)).otherwise(points),
-        }
-    )
-
-
-def _struct(fields: dict[str, Column]) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
-def _array_sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+    return F.expr("array_contains(all_rings.sound, true) IS TRUE") & ~_is_off_the_globe()

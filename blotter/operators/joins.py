@@ -56,7 +56,8 @@ def salted_join(
     if not splits_by_hash:
         return _join(rows, table, on, how, where, null_safe)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(splits_by_hash.items(), "_hash long, _splits int"))
+    values = ", ".join(f"({key_hash}L, {splits})" for key_hash, splits in splits_by_hash.items())
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot (_hash, _splits)"))
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     splits = F.coalesce("_splits", F.lit(1))
 
@@ -88,13 +89,13 @@ def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
     This turns "the label is contained in a name" into an equi-join, which needs no nested loop.
     """
     name = F.lower(column)
-    length = F.greatest(F.length(name), F.lit(1))
+    length = F.length(name)
 
     def starting_at(start: Column) -> Column:
         return F.transform(F.sequence(start, length), lambda end: name.substr(start, end - start + 1))
 
     pieces = F.flatten(F.transform(F.sequence(F.lit(1), length), starting_at))
-    return names.withColumn(into, F.explode(F.array_remove(F.array_distinct(pieces), "")))
+    return names.where(length > 0).withColumn(into, F.explode(F.array_distinct(pieces)))
 
 
 def _join(
@@ -123,8 +124,13 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 
 def _is_plainly_small(table: DataFrame) -> bool:
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate * _COMPRESSION_MARGIN <= _broadcast_limit(table)
+    """Whether all that the table is read from is small.
+
+    Spark's estimate for the table itself is of no use after a join, where it multiplies the sizes.
+    """
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    file_bytes = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    return file_bytes * _COMPRESSION_MARGIN <= _broadcast_limit(table)
 
 
 def _field_bytes(field: T.StructField) -> Column:

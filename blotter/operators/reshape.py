@@ -59,11 +59,10 @@ def scaffold(rows: DataFrame, **axes: Iterable[object]) -> DataFrame:
     return rows
 
 
-def collate(frame: DataFrame, sources: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Attach the measures of several sources to `frame` with one aggregation and one join.
+def collate(sources: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The measures of several sources side by side, one row per key, with one shuffle and no joins.
 
-    Where a source repeats a key, each measure takes its smallest value, so no row is multiplied.
+    Where a source repeats a key, each measure takes its smallest value.
     """
     stacked = stack(sources)
-    smallest = [F.min(name).alias(name) for name in stacked.columns if name not in keys]
-    return frame.join(stacked.groupBy(*keys).agg(*smallest), list(keys), "left")
+    return stacked.groupBy(*keys).agg(*[F.expr(f"min({name}) AS {name}") for name in stacked.columns if name not in keys])

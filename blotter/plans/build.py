@@ -17,7 +17,7 @@ from blotter.plans.catalog import CATALOG, CLEAN, MART
 from blotter.plans.runs import PublishedBuild, RunLog
 from blotter.session import concurrently
 from blotter.sources.raw import RAW_COLUMNS, read_raw
-from blotter.sources.scratch import scratch_zone
+from blotter.sources.scratch import materialise, scratch_zone
 from blotter.sources.zone import Zone
 
 # The day up to which the calendar runs unless a build is told otherwise.
@@ -113,7 +113,8 @@ class Build:
 
         table = CATALOG[name]
         if table.zone is None:
-            return table.make(*self.tables(*table.inputs))
+            helper = table.make(*self.tables(*table.inputs))
+            return materialise(helper) if table.always_stored else helper
         if not (table.always_stored or name in self._store):
             return kept(table.make(*self.tables(*table.inputs)))
 

@@ -14,7 +14,6 @@ from blotter.cleansing import census, classify, drugs, firearms, forces, hierarc
 from blotter.geo import shapes
 from blotter.geo.grid import BoundaryIndex
 from blotter.sources.raw import RAW_COLUMNS
-from blotter.sources.scratch import materialise
 from blotter.sources.sheets import latest_release
 from blotter.star import dimensions, fact, supplements, yearly
 
@@ -44,6 +43,10 @@ def _helper(make: Callable[..., Any], *inputs: str) -> Table:
     return Table(make, inputs)
 
 
+def _working(make: Callable[..., Any], *inputs: str) -> Table:
+    return Table(make, inputs, always_stored=True)
+
+
 def _clean(make: Callable[..., Any], *inputs: str, always_stored: bool = False) -> Table:
     return Table(make, inputs, CLEAN, always_stored)
 
@@ -63,7 +66,7 @@ CATALOG = {
     "force_index": _helper(partial(BoundaryIndex.build, layer="force"), "force_boundaries"),
     "lsoa_index": _helper(partial(BoundaryIndex.build, layer="lsoa"), "lsoa_boundaries"),
     "forces": _helper(forces.official_forces, "force_shapes"),
-    "regions": _helper(hierarchy.policed_regions, "area_lookup"),
+    "regions": _working(hierarchy.policed_regions, "area_lookup"),
     # Incidents
     "clean_street": _clean(incidents.clean_street, "street_crimes"),
     "clean_searches": _clean(incidents.clean_searches, "stop_searches"),
@@ -71,10 +74,10 @@ CATALOG = {
     "located_street": _clean(incidents.located_street, "clean_street", "force_index"),
     "located_searches": _clean(incidents.located_searches, "clean_searches", "force_index", "lsoa_index"),
     "classify_incidents": _clean(classify.classify_incidents, "located_street", "located_searches", "crosswalks"),
-    "incident_tally": _helper(lambda rows: materialise(fact.tally_incidents(rows)), "classify_incidents"),
-    "area_hierarchy": _clean(
-        hierarchy.area_hierarchy, "area_lookup", "located_street", "firearm_dealers", "drug_seizures", "release"
-    ),
+    "incident_tally": _working(fact.tally_incidents, "classify_incidents"),
+    "listed_lsoas": _working(hierarchy.listed_lsoas, "area_lookup", "firearm_dealers", "release"),
+    "reporting_forces": _working(hierarchy.reporting_forces, "drug_seizures", "release"),
+    "area_hierarchy": _clean(hierarchy.area_hierarchy, "listed_lsoas", "reporting_forces", "located_street"),
     # Statistics
     "release": _helper(latest_release, "sheet_rows"),
     "firearm_certificates": _clean(licensing.firearm_certificates, "sheet_rows"),
@@ -104,20 +107,9 @@ CATALOG = {
     "deprivation_ranks_wales": _clean(census.deprivation_ranks_wales, "wales_deprivation"),
     "lsoa_population": _clean(census.lsoa_population, "population_sheets"),
     # The star
-    "dim_geo": _dimension(
-        dimensions.dim_geo,
-        "area_hierarchy",
-        "lsoa_boundaries",
-        "force_boundaries",
-        "deprivation_ranks_england",
-        "deprivation_ranks_wales",
-        key=["lsoa_code"],
-    ),
-    "dim_population": _dimension(dimensions.dim_population, "lsoa_population", key=["year", "lsoa_code"]),
-    "dim_date": _dimension(dimensions.dim_date, "spark", "as_of", key=["year", "month"]),
-    "dim_yearly_force": _dimension(
-        yearly.dim_yearly_force,
-        "dim_geo",
+    "shared_ranks": _working(dimensions.shared_ranks, "deprivation_ranks_england", "deprivation_ranks_wales"),
+    "force_figures": _working(
+        yearly.force_figures,
         "drug_seizures",
         "taser_use",
         "knife_by_force",
@@ -126,18 +118,20 @@ CATALOG = {
         "shotgun_certificates",
         "firearm_dealers",
         "release",
-        "as_of",
-        key=["year", "force_code"],
+    ),
+    "region_figures": _working(
+        yearly.region_figures, "drug_survey_wide", "drug_deaths", "drug_admissions_wide", "release"
+    ),
+    "dim_geo": _dimension(
+        dimensions.dim_geo, "area_hierarchy", "lsoa_boundaries", "force_boundaries", "shared_ranks", key=["lsoa_code"]
+    ),
+    "dim_population": _dimension(dimensions.dim_population, "lsoa_population", key=["year", "lsoa_code"]),
+    "dim_date": _dimension(dimensions.dim_date, "spark", "as_of", key=["year", "month"]),
+    "dim_yearly_force": _dimension(
+        yearly.dim_yearly_force, "dim_geo", "force_figures", "as_of", key=["year", "force_code"]
     ),
     "dim_yearly_region": _dimension(
-        yearly.dim_yearly_region,
-        "dim_geo",
-        "drug_survey_wide",
-        "drug_deaths",
-        "drug_admissions_wide",
-        "release",
-        "as_of",
-        key=["year", "region_code"],
+        yearly.dim_yearly_region, "dim_geo", "region_figures", "as_of", key=["year", "region_code"]
     ),
     "dim_yearly_national": _dimension(
         yearly.dim_yearly_national,

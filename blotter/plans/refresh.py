@@ -32,6 +32,10 @@ class StreetIncidents:
     forces: BoundaryIndex
     crosswalks: DataFrame
 
+    def exists(self) -> bool:
+        """Whether both tables have been stored."""
+        return all(self.zone.manifest(table) for table in (STREET.table, INCIDENTS))
+
     def initialise(self, street_crimes: DataFrame) -> None:
         """Store both tables from the staged history."""
         incidents = self._classify(street_crimes).hint("rebalance", *_MONTH)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cleansing.forces import ALL_ALIASES, spellings
+from blotter.cleansing.forces import ALL_ALIASES, BY_CODE, as_spelled, spellings
 from blotter.functions.text import match_key
 from blotter.operators.joins import lookup, substrings
 from blotter.operators.reshape import stack
@@ -42,23 +42,14 @@ def force_coverage(tables: Mapping[str, DataFrame], forces: DataFrame) -> DataFr
 
     def listed(name: str) -> DataFrame:
         column = FORCE_COLUMNS[name]
-        by_code = column == "force_code"
-        spelling = F.col(column) if by_code else match_key(column)
-        return tables[name].select(
-            F.lit(name).alias("table_name"),
-            "release_id",
-            "year",
-            F.lit(by_code).alias("by_code"),
-            spelling.alias("spelling"),
-        )
+        force = as_spelled(column, BY_CODE if column == "force_code" else "name")
+        return tables[name].select(F.lit(name).alias("table_name"), "release_id", "year", *force)
 
-    known_as = stack(
-        spellings(forces, aliases).withColumn("by_code", F.lit(aliases is None)) for aliases in (None, ALL_ALIASES)
-    )
+    known_as = spellings(forces, {"name": ALL_ALIASES})
     # Both lists hold each force once at most.
     all_codes = forces.agg(F.sort_array(F.collect_list("force_code"))).scalar()
     found = (
-        lookup(stack(map(listed, tables)).dropna(subset="year"), known_as, ["by_code", "spelling"])
+        lookup(stack(map(listed, tables)).dropna(subset="year"), known_as, ["naming", "spelling"])
         .groupBy("table_name", "release_id", "year")
         .agg(F.collect_set("force_code").alias("found"))
     )

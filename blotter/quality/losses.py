@@ -14,9 +14,20 @@ from pyspark.sql import functions as F
 from blotter.cleansing.classify import LABEL_COLUMNS, crime_map, label_keys, outcome_map
 from blotter.functions.numbers import total
 from blotter.geo.grid import BoundaryIndex
+from blotter.operators.dispositions import DISPOSITION
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
 
+# The tables that come with a side output.
+LOSSY_TABLES = (
+    "force_boundaries",
+    "lsoa_boundaries",
+    "located_street",
+    "located_searches",
+    "area_hierarchy",
+    "classify_incidents",
+)
+
 _POINT = ["longitude", "latitude"]
 
 
@@ -38,7 +49,7 @@ def reconcile(
 
     matched = points.withColumn("matches", F.lit(1))
     for layer in layers:
-        located = layer.locate(matched, "left").groupBy(*points.columns)
+        located = layer.probe(matched, "left").groupBy(*points.columns)
         matched = located.agg((F.max("matches") * F.count(layer.code)).alias("matches"))
 
     sums = stack([matched, staged.agg(F.count("*").alias("staged"))]).agg(
@@ -61,6 +72,14 @@ def reconcile(
     )
 
 
+def count_set_aside(side_outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows in each table's side output, by the reason for which they are there."""
+    reasons = stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"{DISPOSITION} AS reason") for name, rows in side_outputs.items()
+    )
+    return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+
+
 def unmapped_labels(incidents: Mapping[str, DataFrame], crosswalks: DataFrame) -> DataFrame:
     """The labels of each source's clean rows that the crosswalks lack, with the number of rows affected."""
 
@@ -85,7 +104,7 @@ def geotag_agreement(street: DataFrame, lsoas: BoundaryIndex) -> DataFrame:
         .when(F.bool_or(F.col("lsoa_code") == F.col("stated")), "agree")
         .otherwise("disagree")
     )
-    judged = lsoas.locate(claims, "left").groupBy(*claims.columns).agg(verdict.alias("verdict"))
+    judged = lsoas.probe(claims, "left").groupBy(*claims.columns).agg(verdict.alias("verdict"))
     return judged.groupBy("area").agg(
         F.sum("count").alias("crimes"),
         *[

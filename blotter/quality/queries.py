@@ -69,6 +69,13 @@ def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([street, search])
 
 
+def set_aside_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each step of the warehouse sets aside, by reason."""
+    build = Build.open(spark, data_dir, store=losses.LOSSY_TABLES)
+    side_outputs = concurrently(spark, build.side_output, losses.LOSSY_TABLES)
+    return losses.count_set_aside(dict(zip(losses.LOSSY_TABLES, side_outputs)))
+
+
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crime and outcome labels that the crosswalks lack, and that therefore keep incidents out of the fact."""
     street, searches, crosswalks = derive(spark, data_dir, "clean_street", "clean_searches", "crosswalks")

@@ -143,7 +143,7 @@ def parse_lines(lines: DataFrame, feed: Feed, quoted: bool = False, encoding: st
     ours = lines.where(feed.owns("source_file") & (F.col("is_header") | (F.octet_length("line_bytes") > 0)))
     text = ours.select("source_file", "is_header", decode("line_bytes", encoding).alias("line"))
     expected = len(feed.fields)
-    pieces = _split_quoted(F.col("line")) if quoted else F.split("line", ",", expected)
+    pieces = split_quoted(F.col("line")) if quoted else F.split("line", ",", expected)
     split = text.withColumn("pieces", pieces)
 
     found = F.size("pieces")
@@ -213,7 +213,7 @@ def audit_files(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_quoted(line: Column) -> Column:
+def split_quoted(line: Column) -> Column:
     """The fields of one CSV line. A stray quote is an ordinary character and harms no other line."""
 
     def unquote(piece: Column) -> Column:

@@ -15,7 +15,7 @@ from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.dispositions import DISPOSITION, KEPT
@@ -30,20 +30,30 @@ FILES_PER_LOAD = 5000
 
 @dataclass(frozen=True)
 class Dialect:
-    """How feed files are written. A `line_end` of None accepts CRLF, LF and CR alike."""
+    """How feed files are read.
+
+    A `line_end` of None accepts CRLF, LF and CR alike. With `strict`, a bad line is not quarantined
+    but fails its whole load.
+    """
 
     encoding: str = "cp1252"
     line_end: str | None = "\r\n"
     quoted: bool = False
+    strict: bool = False
+
+
+def read_feed(spark: SparkSession, folder: str, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
+    """The parsed lines of every file of `feed` under `folder`, at any depth, with their dispositions."""
+    text = _tree_reader(spark, feed).text(folder, lineSep=dialect.line_end)
+    return _parse(text, Location(spark, folder), feed, dialect)
 
 
 def import_feed(folder: str, staging: Zone, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
-    """Append every file of `feed` found under `folder`, at any depth, and return the staging table.
+    """Append `read_feed` to the feed's staging table, and return that table.
 
     This does not ask whether a file was loaded before; `import_new_files` does.
     """
-    root = Location(staging.spark, folder)
-    _load(_tree_reader(staging, feed).text(folder, lineSep=dialect.line_end), root, staging, feed, dialect)
+    staging.write(feed.table, read_feed(staging.spark, folder, feed, dialect), mode="append")
     return staging.read(feed.table)
 
 
@@ -65,8 +75,8 @@ def import_new_files(
         pending = islice(_pending_files(root, staging, feed), max_files)
         while (paths := list(islice(pending, files_per_load))) or not staging.manifest(feed.table):
             literal_paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in paths]
-            reader = staging.spark.read.option("recursiveFileLookup", True)
-            _load(reader.text(literal_paths, lineSep=dialect.line_end), root, staging, feed, dialect)
+            text = staging.spark.read.text(literal_paths, lineSep=dialect.line_end, recursiveFileLookup=True)
+            staging.write(feed.table, _parse(text, root, feed, dialect), mode="append")
 
     concurrently(staging.spark, catch_up, FEEDS)
     return load_report(staging)
@@ -96,13 +106,13 @@ def load_report(staging: Zone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
 
 
-def _tree_reader(staging: Zone, feed: Feed) -> DataFrameReader:
+def _tree_reader(spark: SparkSession, feed: Feed) -> DataFrameReader:
     in_any_case = "".join(f"[{char}{char.upper()}]" for char in feed.suffix)
-    return staging.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{in_any_case}")
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{in_any_case}")
 
 
 def _pending_files(root: Location, staging: Zone, feed: Feed) -> Iterator[str]:
-    listing = _tree_reader(staging, feed).format("binaryFile").load(root.path)
+    listing = _tree_reader(staging.spark, feed).format("binaryFile").load(root.path)
     below_root = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
     files = listing.select("path", below_root.alias("source_file"))
     if staging.manifest(feed.table):
@@ -110,9 +120,12 @@ def _pending_files(root: Location, staging: Zone, feed: Feed) -> Iterator[str]:
     return (file.path for file in files.orderBy("source_file").toLocalIterator())
 
 
-def _load(text: DataFrame, root: Location, staging: Zone, feed: Feed, dialect: Dialect) -> None:
+def _parse(text: DataFrame, root: Location, feed: Feed, dialect: Dialect) -> DataFrame:
     rows = parse_lines(_file_lines(text, root.depth()), feed, dialect.quoted, dialect.encoding)
-    staging.write(feed.table, rows, mode="append")
+    if not dialect.strict:
+        return rows
+    failure = F.raise_error(F.concat_ws(": ", "source_file", "rejected_because"))
+    return rows.withColumn("rejected_because", F.when(F.isnotnull("rejected_because"), failure).cast("string"))
 
 
 def _file_lines(text: DataFrame, root_depth: int) -> DataFrame:

@@ -76,6 +76,16 @@ RAW_COLUMNS = {
     "crosswalks": _texts("map_name", "og", "mapped_to"),
     "sheet_rows": {"release_id": "bigint", "sheet": "string", "row_no": "bigint", "cells": "array<string>"},
 }
+# The flat tables that arrive as a whole, as opposed to the feeds and the spreadsheets.
+EXPORTED_TABLES = (
+    "force_shapes",
+    "lsoa_shapes",
+    "area_lookup",
+    "population_sheets",
+    "england_deprivation",
+    "wales_deprivation",
+    "crosswalks",
+)
 
 
 class SchemaError(ValueError):

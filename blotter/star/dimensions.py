@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blotter.cleansing.census import ENGLISH_RANKS
 from blotter.cleansing.classify import CRIME_CLASSES, SEARCH_DETAILS
-from blotter.functions.numbers import to_count
 from blotter.functions.periods import from_month_number, season
 from blotter.functions.text import match_key
 from blotter.operators.joins import lookup, null_safe_join
@@ -40,28 +39,22 @@ def dim_date(spark: SparkSession, as_of: date) -> DataFrame:
     return with_id(calendar.withColumns({"quarter": quarter, "season": season("month")}))
 
 
-def dim_geo(
-    hierarchy: DataFrame, lsoa_boundaries: DataFrame, force_boundaries: DataFrame, england: DataFrame, wales: DataFrame
-) -> DataFrame:
-    """Each placed LSOA that has a boundary and deprivation ranks.
+def shared_ranks(england: DataFrame, wales: DataFrame) -> DataFrame:
+    """One row per LSOA with the eight deprivation ranks that both countries have, the least of any repeats.
 
     England and Wales rank their LSOAs separately, so ranks compare only within a `rank_domain`.
     """
-    in_england = F.col("in_england")
-    both_countries = stack(
-        [
-            england.withColumn("in_england", F.lit(True)),
-            wales.withColumnRenamed("housing_rank", "housing_services_rank").withColumn("in_england", F.lit(False)),
-        ]
-    )
-    is_english = F.bool_or(in_england)
+    welsh = wales.withColumnRenamed("housing_rank", "housing_services_rank")
+    both = stack([england.withColumn("english", F.lit(True)), welsh.withColumn("english", F.lit(False))])
+    own_ranks = [
+        F.expr(f"try_cast(IF(any(english), min({rank}) FILTER (WHERE english), min({rank})) AS BIGINT) AS {rank}")
+        for rank in SHARED_RANKS
+    ]
+    return both.groupBy("lsoa_code").agg(F.expr("IF(any(english), 'England', 'Wales') AS rank_domain"), *own_ranks)
 
-    def own_rank(rank: str) -> Column:
-        return to_count(F.when(is_english, F.min(F.when(in_england, F.col(rank)))).otherwise(F.min(rank))).alias(rank)
 
-    ranks = both_countries.groupBy("lsoa_code").agg(
-        F.when(is_english, "England").otherwise("Wales").alias("rank_domain"), *map(own_rank, SHARED_RANKS)
-    )
+def dim_geo(hierarchy: DataFrame, lsoa_boundaries: DataFrame, force_boundaries: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Each placed LSOA that has a boundary and deprivation ranks."""
     lsoa_areas = lsoa_boundaries.selectExpr("lsoa_code", "area_sq_km AS lsoa_sq_km")
     force_areas = force_boundaries.selectExpr("force_code", "area_sq_km AS force_sq_km")
     described = lookup(hierarchy, force_areas, ["force_code"]).join(lsoa_areas, "lsoa_code").join(ranks, "lsoa_code")

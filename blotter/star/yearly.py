@@ -6,14 +6,19 @@ year counts as the calendar year in which it ends.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cleansing.forces import FIREARM_OFFENCE_ALIASES, KNIFE_ALIASES, LICENSING_ALIASES, spellings
-from blotter.functions.text import match_key
+from blotter.cleansing.forces import (
+    BY_CODE,
+    FIREARM_OFFENCE_ALIASES,
+    KNIFE_ALIASES,
+    LICENSING_ALIASES,
+    as_spelled,
+    spellings,
+)
 from blotter.operators.keys import with_id
 from blotter.operators.reshape import blank_row, collate, scaffold, stack
 from blotter.sources.sheets import of_release
@@ -33,7 +38,7 @@ _LICENSING_FIGURES = (
     "on_issue",
     "weapons",
 )
-_NAMINGS = {"code": None, "knife": KNIFE_ALIASES, "firearm": FIREARM_OFFENCE_ALIASES, "licensing": LICENSING_ALIASES}
+_NAMINGS = {"knife": KNIFE_ALIASES, "firearm": FIREARM_OFFENCE_ALIASES, "licensing": LICENSING_ALIASES}
 
 
 def force_years(as_of: date) -> range:
@@ -41,8 +46,7 @@ def force_years(as_of: date) -> range:
     return range(_FIRST_FORCE_YEAR, calendar_years(as_of).stop)
 
 
-def dim_yearly_force(
-    geo: DataFrame,
+def force_figures(
     seizures: DataFrame,
     tasers: DataFrame,
     knives: DataFrame,
@@ -51,67 +55,61 @@ def dim_yearly_force(
     shotguns: DataFrame,
     dealers: DataFrame,
     release: int | None,
-    as_of: date,
 ) -> DataFrame:
+    """A release's figures from seven tables, by year and by the force as each table spells it."""
+
+    def source(table: DataFrame, force: str, naming: str, *figures: str) -> DataFrame:
+        return of_release(table, release).select("year", *as_spelled(force, naming), *map(F.expr, figures))
+
+    sources = [
+        source(seizures, "force_code", BY_CODE, "seizures"),
+        source(tasers, "force_code", BY_CODE, "taser_incidents"),
+        source(knives, "area", "knife", "offences AS knife_offences"),
+        source(firearm_offences, "area", "firearm", "offences AS firearm_offences"),
+        source(firearms, "force_name", "licensing", *[f"{name} AS firearm_{name}" for name in _LICENSING_FIGURES]),
+        source(shotguns, "force_name", "licensing", *[f"{name} AS shotgun_{name}" for name in _LICENSING_FIGURES]),
+        source(dealers, "force_name", "licensing", "dealers"),
+    ]
+    return collate(sources, ["year", "naming", "spelling"])
+
+
+def dim_yearly_force(geo: DataFrame, figures: DataFrame, as_of: date) -> DataFrame:
     """Seizures, taser use, weapon offences and licensing per year and force.
 
     Firearm and shotgun figures are added. A sum with an unknown term is unknown, not too small.
     """
 
-    def source(table: DataFrame, naming: str, name: str, figures: Mapping[str, str]) -> DataFrame:
-        spelling = F.col(name) if naming == "code" else match_key(name)
-        renamed = [F.expr(f"{column} AS {figure}") for figure, column in figures.items()]
-        return of_release(table, release).select(
-            "year", F.lit(naming).alias("naming"), spelling.alias("spelling"), *renamed
-        )
-
-    figures = stack(
-        [
-            source(seizures, "code", "force_code", {"seizures": "seizures"}),
-            source(tasers, "code", "force_code", {"taser_incidents": "taser_incidents"}),
-            source(knives, "knife", "area", {"knife_offences": "offences"}),
-            source(firearm_offences, "firearm", "area", {"firearm_offences": "offences"}),
-            source(firearms, "licensing", "force_name", {f"firearm_{name}": name for name in _LICENSING_FIGURES}),
-            source(shotguns, "licensing", "force_name", {f"shotgun_{name}": name for name in _LICENSING_FIGURES}),
-            source(dealers, "licensing", "force_name", {"dealers": "dealers"}),
-        ]
-    )
-    forces = geo.select("force_code", "force_name").distinct()
-    known_as = stack(
-        spellings(forces, aliases).withColumn("naming", F.lit(naming)) for naming, aliases in _NAMINGS.items()
-    )
-
     def for_both_weapons(*names: str) -> str:
-        return " + ".join(f"min({weapon}_{name})" for weapon in ("firearm", "shotgun") for name in names)
-
-    measures = {
-        "seizures": "min(seizures)",
-        "taser_incidents": "min(taser_incidents)",
-        "knife_offences": "min(knife_offences)",
-        "firearm_offences": "min(firearm_offences)",
-        "licences_granted": for_both_weapons("new_granted", "renewal_granted"),
-        "licences_refused": for_both_weapons("new_refused", "renewal_refused", "revocations"),
-        "certificates": for_both_weapons("on_issue"),
-        "licensed_firearms": for_both_weapons("weapons"),
-        "dealers": "min(dealers)",
-    }
-    yearly = (
-        scaffold(known_as, year=force_years(as_of))
-        .join(figures, ["year", "naming", "spelling"], "left")
-        .groupBy("year", "force_code", "force_name")
-        .agg(*[F.expr(f"{formula} AS {name}") for name, formula in measures.items()])
+        return " + ".join(f"{weapon}_{name}" for weapon in ("firearm", "shotgun") for name in names)
+
+    key = ["year", "force_code", "force_name"]
+    known_as = spellings(geo.select("force_code", "force_name").distinct(), _NAMINGS)
+    matched = scaffold(known_as, year=force_years(as_of)).join(figures, ["year", "naming", "spelling"], "left")
+    yearly = collate([matched], key).selectExpr(
+        *key,
+        "seizures",
+        "taser_incidents",
+        "knife_offences",
+        "firearm_offences",
+        f"{for_both_weapons('new_granted', 'renewal_granted')} AS licences_granted",
+        f"{for_both_weapons('new_refused', 'renewal_refused', 'revocations')} AS licences_refused",
+        f"{for_both_weapons('on_issue')} AS certificates",
+        f"{for_both_weapons('weapons')} AS licensed_firearms",
+        "dealers",
     )
     return with_id(yearly.orderBy("year", "force_name", "force_code"))
 
 
-def dim_yearly_region(
-    geo: DataFrame, drug_use: DataFrame, deaths: DataFrame, admissions: DataFrame, release: int | None, as_of: date
-) -> DataFrame:
+def region_figures(drug_use: DataFrame, deaths: DataFrame, admissions: DataFrame, release: int | None) -> DataFrame:
+    """A release's drug figures by year and region code."""
+    sources = [of_release(table, release) for table in (drug_use, deaths.drop("region_name"), admissions)]
+    return collate(sources, ["year", "region_code"])
+
+
+def dim_yearly_region(geo: DataFrame, figures: DataFrame, as_of: date) -> DataFrame:
     """Drug use, drug deaths and hospital admissions per year and region."""
     regions = geo.dropna(subset="region_code").groupBy("region_code").agg(F.min("region_name").alias("region_name"))
-    frame = scaffold(regions, year=calendar_years(as_of)).select("year", *regions.columns)
-    sources = [of_release(table, release) for table in (drug_use, deaths.drop("region_name"), admissions)]
-    return with_id(collate(frame, sources, ["year", "region_code"]))
+    return with_id(scaffold(regions, year=calendar_years(as_of)).join(figures, ["year", "region_code"], "left"))
 
 
 def dim_yearly_national(
@@ -140,4 +138,5 @@ def dim_yearly_national(
         for prefix, table in by_prefix.items()
     ]
     years = scaffold(blank_row(gun_offences.sparkSession), year=calendar_years(as_of))
-    return with_id(collate(years.where(F.col("year") <= _LAST_NATIONAL_YEAR), sources, ["year"]).orderBy("year"))
+    covered = years.where(F.col("year") <= _LAST_NATIONAL_YEAR)
+    return with_id(covered.join(collate(sources, ["year"]), "year", "left").orderBy("year"))

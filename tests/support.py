@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
 from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.geo.shapes import lsoa_boundaries
+from blotter.operators.dispositions import kept
+from blotter.operators.joins import BROADCAST_LIMIT_SETTING
 from blotter.plain_sql import PlainSql
+from blotter.sources.files import Location
 from blotter.sources.raw import RAW_COLUMNS, raw_schema
+from blotter.sources.scratch import materialise
+
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class Expected:
@@ -57,6 +70,66 @@ def raw_rows(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame([tuple(map(row.get, RAW_COLUMNS[table])) for row in rows], raw_schema(table))
 
 
+def sheet(spark: SparkSession, name: str, *rows: list[str | None], release: int = 1) -> DataFrame:
+    """One sheet of one release. The first row holds the headers."""
+    return spark.createDataFrame([(release, name, *numbered) for numbered in enumerate(rows)], raw_schema("sheet_rows"))
+
+
+def lsoa_layer(spark: SparkSession, **shapes: str | None) -> DataFrame:
+    """A stored boundary table from well-known text by code."""
+    raw = raw_rows(spark, "lsoa_shapes", *[{"lsoa11cd": code, "lsoa11nm": code, "wkt": wkt} for code, wkt in shapes.items()])
+    return kept(materialise(lsoa_boundaries(raw)))
+
+
+def polygon(*rings: Sequence[tuple[float, float]]) -> str:
+    return "POLYGON (" + ",".join("(" + ",".join(f"{x} {y}" for x, y in ring) + ")" for ring in rings) + ")"
+
+
+def square(west: float, south: float, side: float = 1) -> list[tuple[float, float]]:
+    return [(west, south), (west + side, south), (west + side, south + side), (west, south + side), (west, south)]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Let a job publish `table` so many times, then kill it when it has written its files once more."""
+    publish = Location.create_text
+    attempts = itertools.count()
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        if f"/{table}/_manifests/" in location.path and next(attempts) >= after:
+            raise Stopped(table)
+        publish(location, text)
+
+    with mock.patch.object(Location, "create_text", publish_or_stop), pytest.raises(Exception, match=table):
+        yield
+
+
 def _rough_order(row: tuple) -> tuple[list[str], list[float]]:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [value for value in row if isinstance(value, float)]
