@@ -12,7 +12,6 @@ from blotter.functions.text import is_one_of, match_key
 from blotter.operators.dispositions import disposition
 from blotter.operators.joins import lookup, salted_join
 from blotter.operators.windows import first_rows
-from blotter.sources.sheets import of_release
 
 
 def policed_regions(area_lookup: DataFrame) -> DataFrame:
@@ -21,17 +20,17 @@ def policed_regions(area_lookup: DataFrame) -> DataFrame:
     return known.selectExpr("rgn11cd AS region_code", "rgn11nm AS region_name").distinct()
 
 
-def listed_lsoas(area_lookup: DataFrame, dealers: DataFrame, release: int | None) -> DataFrame:
+def listed_lsoas(area_lookup: DataFrame, dealers: DataFrame) -> DataFrame:
     """One row per LSOA of the lookup, and whether it can take part in the hierarchy.
 
-    Its region must be `covered` by the release's statistics. Crimes are matched by LSOA name, so of
+    Its region must be `covered` by the statistics. Crimes are matched by LSOA name, so of
     several codes with one name only the first gets a `name_key`.
     """
     lsoas = first_rows(area_lookup, ["lsoa11cd"], ["oa11cd"]).withColumns(
         {"name_key": match_key("lsoa11nm"), "region_key": match_key("rgn11nm")}
     )
     namesakes = lsoas.groupBy("name_key").agg(F.min("oa11cd").alias("first_of_name"))
-    regions = of_release(dealers, release).select(match_key("region").alias("region_key")).distinct()
+    regions = dealers.select(match_key("region").alias("region_key")).distinct()
     covered = regions.selectExpr("region_key", "region_key <> 'scotland' AS covered")
     return lookup(salted_join(lsoas, namesakes, ["name_key"]), covered, ["region_key"]).selectExpr(
         "lsoa11cd AS lsoa_code",
@@ -43,9 +42,9 @@ def listed_lsoas(area_lookup: DataFrame, dealers: DataFrame, release: int | None
     )
 
 
-def reporting_forces(seizures: DataFrame, release: int | None) -> DataFrame:
-    """The codes of the forces that the release's statistics cover."""
-    return of_release(seizures, release).select("force_code").distinct()
+def reporting_forces(seizures: DataFrame) -> DataFrame:
+    """The codes of the forces that the statistics cover."""
+    return seizures.select("force_code").distinct()
 
 
 def area_hierarchy(lsoas: DataFrame, forces: DataFrame, street: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from blotter.cleansing.forces import with_force
 from blotter.functions.text import Rename, Replace, canonical_name, contains_any, is_one_of
 from blotter.operators.joins import lookup, substrings
 from blotter.operators.reshape import stack
-from blotter.sources.sheets import by_year, read_sheet
+from blotter.sources.sheets import by_year, only_sheets, read_sheet
 
 # The header of the year's total in each single-year sheet.
 _TOTAL_HEADERS = {2014: "Total8", 2015: "Total", 2016: "Total"}
@@ -24,7 +24,8 @@ def taser_use(sheet_rows: DataFrame, forces: DataFrame) -> DataFrame:
 
     Where a region shares a force's name, the smaller figure is the force.
     """
-    figures = stack([_from_half_years(sheet_rows), _from_yearly_sheets(sheet_rows, forces)])
+    sheets = only_sheets(sheet_rows, "taser_2009_13", *[f"taser_{year}" for year in _TOTAL_HEADERS])
+    figures = stack([_from_half_years(sheets), _from_yearly_sheets(sheets, forces)])
     named = with_force(figures, canonical_name("label", _NAME_RULES), forces)
     return named.groupBy("release_id", "year", "force_code", "force_name").agg(F.min("figure").alias("taser_incidents"))
 

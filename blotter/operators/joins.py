@@ -52,7 +52,7 @@ def salted_join(
     The salt comes from the input partition, not from the row's values or position. That spreads
     identical rows too, and a task that is run again sends each row where it went the first time.
     """
-    splits_by_hash = {} if _is_plainly_small(rows) else _hot_keys(rows, on)
+    splits_by_hash = {} if is_plainly_small(rows) else _hot_keys(rows, on)
     if not splits_by_hash:
         return _join(rows, table, on, how, where, null_safe)
 
@@ -77,12 +77,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Check a table against the broadcast limit, measuring it unless its files are plainly small."""
-    if _is_plainly_small(table):
+    if is_plainly_small(table):
         return True
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_WORD))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
 
 
+def is_plainly_small(table: DataFrame) -> bool:
+    """Whether all the files behind a table are far below the broadcast limit. This runs no job.
+
+    Spark's estimate for the table itself is of no use after a join, where it multiplies the sizes.
+    A table that really is many times larger than its inputs should be materialised before asking.
+    """
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    file_bytes = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    return file_bytes * _COMPRESSION_MARGIN <= _broadcast_limit(table)
+
+
 def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
     """One row per row of `names` and distinct non-empty substring of its name, in lower case.
 
@@ -123,16 +134,6 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _is_plainly_small(table: DataFrame) -> bool:
-    """Whether all that the table is read from is small.
-
-    Spark's estimate for the table itself is of no use after a join, where it multiplies the sizes.
-    """
-    scans = table._jdf.queryExecution().analyzed().collectLeaves()
-    file_bytes = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-    return file_bytes * _COMPRESSION_MARGIN <= _broadcast_limit(table)
-
-
 def _field_bytes(field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         extra = F.octet_length(field.name)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.dispositions import kept, set_aside
 from blotter.operators.integrity import require_id, require_parents, require_unique
-from blotter.plans.catalog import CATALOG, CLEAN, MART
+from blotter.plans.catalog import CATALOG, CLEAN, LATEST, MART, upstream
 from blotter.plans.runs import PublishedBuild, RunLog
 from blotter.session import concurrently
 from blotter.sources.raw import RAW_COLUMNS, read_raw
 from blotter.sources.scratch import materialise, scratch_zone
+from blotter.sources.sheets import of_release
 from blotter.sources.zone import Zone
 
 # The day up to which the calendar runs unless a build is told otherwise.
@@ -50,7 +51,7 @@ class Build:
         self._published = published
         self._made: dict[str, Any] = {"spark": spark, "as_of": as_of}
         self._failures: dict[str, Exception] = {}
-        self._locks = {name: Lock() for name in (*CATALOG, *RAW_COLUMNS)}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, store: Collection[str] = ()) -> Build:
@@ -69,7 +70,7 @@ class Build:
         """A raw table or an entry of the catalog."""
         if name in self._made:
             return self._made[name]
-        with self._locks[name]:
+        with self._locks.setdefault(name, Lock()):
             if name in self._failures:
                 raise self._failures[name]
             if name not in self._made:
@@ -106,6 +107,8 @@ class Build:
         return self._published is not None and name in self._published.tables
 
     def _make(self, name: str) -> Any:
+        if name.startswith(LATEST):
+            return self._latest_release_of(name.removeprefix(LATEST))
         if name in RAW_COLUMNS:
             return read_raw(self.spark, self.raw_dir, name)
         if self.is_published(name):
@@ -126,6 +129,16 @@ class Build:
         audit = partial(self._audit, name)
         return zone.write(name, rows, partition_by=table.partition_by, mark=self._run_id, audit=audit)
 
+    def _latest_release_of(self, name: str) -> DataFrame:
+        """Filter the table if it is stored anyway. Otherwise tidy that release alone."""
+        if name == "sheet_rows":
+            return materialise(of_release(*self.tables(name, "release")))
+        if name in self._store or self.is_published(name):
+            return of_release(*self.tables(name, "release"))
+        table = CATALOG[name]
+        inputs = [LATEST + source if "sheet_rows" in upstream(source) else source for source in table.inputs]
+        return table.make(*self.tables(*inputs))
+
     def _audit(self, name: str, rows: DataFrame) -> None:
         table = CATALOG[name]
         rules = {require_id: table.id_column, require_unique: table.natural_key, require_parents: self.parents(name)}

@@ -1,6 +1,7 @@
 """Every derived table of the warehouse: what makes it, from what, and how it is stored.
 
 An input names another entry, a raw table, or one of the build's parameters `spark` and `as_of`.
+Clean tables keep every release of the statistics. The star takes only the latest, as `latest:<name>`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from blotter.star import dimensions, fact, supplements, yearly
 
 CLEAN = "clean"
 MART = "mart"
+LATEST = "latest:"
 
 
 @dataclass(frozen=True)
@@ -75,8 +77,8 @@ CATALOG = {
     "located_searches": _clean(incidents.located_searches, "clean_searches", "force_index", "lsoa_index"),
     "classify_incidents": _clean(classify.classify_incidents, "located_street", "located_searches", "crosswalks"),
     "incident_tally": _working(fact.tally_incidents, "classify_incidents"),
-    "listed_lsoas": _working(hierarchy.listed_lsoas, "area_lookup", "firearm_dealers", "release"),
-    "reporting_forces": _working(hierarchy.reporting_forces, "drug_seizures", "release"),
+    "listed_lsoas": _working(hierarchy.listed_lsoas, "area_lookup", "latest:firearm_dealers"),
+    "reporting_forces": _working(hierarchy.reporting_forces, "latest:drug_seizures"),
     "area_hierarchy": _clean(hierarchy.area_hierarchy, "listed_lsoas", "reporting_forces", "located_street"),
     # Statistics
     "release": _helper(latest_release, "sheet_rows"),
@@ -110,17 +112,16 @@ CATALOG = {
     "shared_ranks": _working(dimensions.shared_ranks, "deprivation_ranks_england", "deprivation_ranks_wales"),
     "force_figures": _working(
         yearly.force_figures,
-        "drug_seizures",
-        "taser_use",
-        "knife_by_force",
-        "firearm_by_force",
-        "firearm_certificates",
-        "shotgun_certificates",
-        "firearm_dealers",
-        "release",
+        "latest:drug_seizures",
+        "latest:taser_use",
+        "latest:knife_by_force",
+        "latest:firearm_by_force",
+        "latest:firearm_certificates",
+        "latest:shotgun_certificates",
+        "latest:firearm_dealers",
     ),
     "region_figures": _working(
-        yearly.region_figures, "drug_survey_wide", "drug_deaths", "drug_admissions_wide", "release"
+        yearly.region_figures, "latest:drug_survey_wide", "latest:drug_deaths", "latest:drug_admissions_wide"
     ),
     "dim_geo": _dimension(
         dimensions.dim_geo, "area_hierarchy", "lsoa_boundaries", "force_boundaries", "shared_ranks", key=["lsoa_code"]
@@ -135,23 +136,22 @@ CATALOG = {
     ),
     "dim_yearly_national": _dimension(
         yearly.dim_yearly_national,
-        "firearm_by_offence",
-        "firearm_by_injury",
-        "firearm_by_location",
-        "knife_by_offence",
-        "knife_by_quarter",
-        "release",
+        "latest:firearm_by_offence",
+        "latest:firearm_by_injury",
+        "latest:firearm_by_location",
+        "latest:knife_by_offence",
+        "latest:knife_by_quarter",
         "as_of",
         key=["year"],
     ),
     "dim_search_details": _dimension(dimensions.dim_search_details, "located_searches", key=classify.SEARCH_DETAILS),
     "dim_crime_outcome": _dimension(dimensions.dim_crime_outcome, "spark", key=["crime_class", "outcome_flag"]),
-    "supp_seizures": _supplement(supplements.supp_seizures, "seizures_by_drug", "dim_yearly_force", "release"),
+    "supp_seizures": _supplement(supplements.supp_seizures, "latest:seizures_by_drug", "dim_yearly_force"),
     "supp_certs_by_age": _supplement(
-        supplements.supp_certs_by_age, "holders_by_age", "dim_geo", "dim_yearly_force", "release"
+        supplements.supp_certs_by_age, "latest:holders_by_age", "dim_geo", "dim_yearly_force"
     ),
     "supp_certs_by_gender": _supplement(
-        supplements.supp_certs_by_gender, "holders_by_gender", "dim_geo", "dim_yearly_force", "release"
+        supplements.supp_certs_by_gender, "latest:holders_by_gender", "dim_geo", "dim_yearly_force"
     ),
     "fact_incident": Table(
         fact.fact_incident,
@@ -180,7 +180,8 @@ MART_TABLES = tuple(name for name, table in CATALOG.items() if table.zone == MAR
 
 def upstream(*names: str) -> set[str]:
     """The given entries and everything that they are made from."""
-    return set(names).union(*[upstream(*CATALOG[name].inputs) for name in names if name in CATALOG])
+    plain = {name.removeprefix(LATEST) for name in names}
+    return plain.union(*[upstream(*CATALOG[name].inputs) for name in plain if name in CATALOG])
 
 
 def raw_inputs(*names: str) -> list[str]:

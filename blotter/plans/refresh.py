@@ -38,7 +38,7 @@ class StreetIncidents:
 
     def initialise(self, street_crimes: DataFrame) -> None:
         """Store both tables from the staged history."""
-        incidents = self._classify(street_crimes).hint("rebalance", *_MONTH)
+        incidents = self._classify(street_crimes)
         writes = [
             lambda: store_staging(self.zone, STREET.table, street_crimes),
             lambda: self.zone.write(INCIDENTS, incidents, partition_by=_MONTH),

@@ -21,8 +21,11 @@ FILE_MONTH = "file_month"
 
 
 def store_staging(zone: Zone, table: str, rows: DataFrame) -> DataFrame:
-    """Store staged rows by the month in their file's name, so that a merge touches few folders."""
-    return zone.write(table, _with_file_month(rows).hint("rebalance", FILE_MONTH), partition_by=[FILE_MONTH])
+    """Store staged rows by the month in their file's name, so that a merge touches few folders.
+
+    Staged rows lie file by file, so each task meets few months and no shuffle is needed.
+    """
+    return zone.write(table, _with_file_month(rows), partition_by=[FILE_MONTH])
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ class Merge:
         month_text = F.concat_ws("-", *month)
         affected = month_text.isin(["-".join(str(part) for part in values if part is not None) for values in months])
         rows = self.survivors(stored.where(affected)).unionByName(new_rows)
-        zone.replace_partitions(table, rows.hint("rebalance", *month), months)
+        zone.replace_partitions(table, rows, months)
 
     def report(self, merged: DataFrame) -> DataFrame:
         """Per file name of the merged table: its archive, rows, distinct crimes and rows dropped."""

@@ -7,7 +7,6 @@ loaded files, so that record can never disagree with the rows, wherever a run is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -73,9 +72,10 @@ def import_new_files(
 
     def catch_up(feed: Feed) -> None:
         pending = islice(_pending_files(root, staging, feed), max_files)
-        while (paths := list(islice(pending, files_per_load))) or not staging.manifest(feed.table):
-            literal_paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in paths]
-            text = staging.spark.read.text(literal_paths, lineSep=dialect.line_end, recursiveFileLookup=True)
+        # Listed after the pending files, so it has them all. The filter below skips whole files.
+        all_text = _tree_reader(staging.spark, feed).text(folder, lineSep=dialect.line_end)
+        while (uris := list(islice(pending, files_per_load))) or not staging.manifest(feed.table):
+            text = all_text.where(F.col("_metadata.file_path").isin(uris))
             staging.write(feed.table, _parse(text, root, feed, dialect), mode="append")
 
     concurrently(staging.spark, catch_up, FEEDS)
@@ -114,10 +114,10 @@ def _tree_reader(spark: SparkSession, feed: Feed) -> DataFrameReader:
 def _pending_files(root: Location, staging: Zone, feed: Feed) -> Iterator[str]:
     listing = _tree_reader(staging.spark, feed).format("binaryFile").load(root.path)
     below_root = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
-    files = listing.select("path", below_root.alias("source_file"))
+    files = listing.select("_metadata.file_path", below_root.alias("source_file"))
     if staging.manifest(feed.table):
         files = files.join(loaded_files(staging, feed), "source_file", "left_anti")
-    return (file.path for file in files.orderBy("source_file").toLocalIterator())
+    return (file.file_path for file in files.orderBy("source_file").toLocalIterator())
 
 
 def _parse(text: DataFrame, root: Location, feed: Feed, dialect: Dialect) -> DataFrame:

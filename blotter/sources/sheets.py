@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_number
 from blotter.functions.periods import fiscal_year, half_year
-from blotter.operators.joins import lookup
+from blotter.operators.joins import is_plainly_small, lookup
 from blotter.operators.reshape import unpivot
+from blotter.sources.scratch import materialise
 
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -22,6 +23,12 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where("row_no > 0").withColumn("label", F.get("cells", 0))
 
 
+def only_sheets(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
+    """The rows of some sheets. From a large table they are copied out, because tidying reads them repeatedly."""
+    rows = sheet_rows.where(F.col("sheet").isin(*sheets))
+    return rows if is_plainly_small(rows) else materialise(rows)
+
+
 def read_sheet(
     sheet_rows: DataFrame, sheet: str, figures: Iterable[str], texts: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -33,7 +40,7 @@ def read_sheet(
     """
     texts = texts or {}
     figures = list(figures)
-    rows = sheet_rows.where(F.col("sheet") == sheet)
+    rows = only_sheets(sheet_rows, sheet)
     wanted = F.lit([*figures, *texts.values()])
     positions = F.transform(wanted, lambda header: (F.array_position("cells", header) - 1).cast("int"))
     layouts = rows.where("row_no = 0").select("release_id", positions.alias("positions"))
@@ -67,14 +74,20 @@ def latest_release(sheet_rows: DataFrame) -> int | None:
 
 
 def of_release(table: DataFrame, release: int | None) -> DataFrame:
-    """The rows that a tidy table has from one release."""
-    return table.where(F.col("release_id") == F.lit(release)).drop("release_id", "row_no")
+    """The rows of one release."""
+    return table.where(F.col("release_id") == F.lit(release))
+
+
+def without_origin(table: DataFrame) -> DataFrame:
+    """A tidy table without the columns that say where in which release each row stood."""
+    return table.drop("release_id", "row_no")
 
 
 def period_cells(sheet_rows: DataFrame) -> DataFrame:
     """Every cell of every sheet that lies under a fiscal-year or half-year header, as one long table."""
     sheet = ["release_id", "sheet"]
-    headers = sheet_rows.where("row_no = 0").select(*sheet, "cells", F.posexplode("cells").alias("position", "header"))
+    header_rows = sheet_rows.where("row_no = 0")
+    headers = header_rows.select(*sheet, "cells", F.posexplode("cells").alias("position", "header"))
     is_first = F.array_position("cells", F.col("header")) == F.col("position") + 1
     fiscal = fiscal_year("header")
     periods = headers.where(is_first).select(
@@ -84,7 +97,7 @@ def period_cells(sheet_rows: DataFrame) -> DataFrame:
         F.when(fiscal.isNotNull(), "fiscal").otherwise("half").alias("period_kind"),
         F.coalesce(fiscal, half_year("header")).alias("year"),
     )
-    return lookup(data_rows(sheet_rows), periods.where("year IS NOT NULL"), sheet, "inner").select(
+    return lookup(data_rows(sheet_rows), materialise(periods.dropna(subset="year")), sheet, "inner").select(
         *sheet,
         "row_no",
         "label",

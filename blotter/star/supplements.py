@@ -9,36 +9,34 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import match_key
 from blotter.operators.joins import lookup
-from blotter.sources.sheets import of_release
+from blotter.sources.sheets import without_origin
 
 _LICENSING_NAME_OF_CITY = "London, City of"
 
 
-def supp_seizures(by_drug: DataFrame, yearly_force: DataFrame, release: int | None) -> DataFrame:
+def supp_seizures(by_drug: DataFrame, yearly_force: DataFrame) -> DataFrame:
     """Seizures per force and drug."""
-    return _linked(of_release(by_drug, release), yearly_force)
+    return _linked(without_origin(by_drug), yearly_force)
 
 
-def supp_certs_by_age(holders: DataFrame, geo: DataFrame, yearly_force: DataFrame, release: int | None) -> DataFrame:
+def supp_certs_by_age(holders: DataFrame, geo: DataFrame, yearly_force: DataFrame) -> DataFrame:
     """Certificate holders per year, force, weapon and age band, such as '18-34' or '65+'."""
-    rows = _holder_rows(holders, geo, release, "age_range", lambda band: band.replace("_plus", "+").replace("_", "-"))
+    rows = _holder_rows(holders, geo, "age_range", lambda band: band.replace("_plus", "+").replace("_", "-"))
     return _linked(rows, yearly_force)
 
 
-def supp_certs_by_gender(holders: DataFrame, geo: DataFrame, yearly_force: DataFrame, release: int | None) -> DataFrame:
+def supp_certs_by_gender(holders: DataFrame, geo: DataFrame, yearly_force: DataFrame) -> DataFrame:
     """Certificate holders per year, force, weapon and gender."""
-    return _linked(_holder_rows(holders, geo, release, "gender", str.title), yearly_force)
+    return _linked(_holder_rows(holders, geo, "gender", str.title), yearly_force)
 
 
-def _holder_rows(
-    holders: DataFrame, geo: DataFrame, release: int | None, group: str, spell: Callable[[str], str]
-) -> DataFrame:
+def _holder_rows(holders: DataFrame, geo: DataFrame, group: str, spell: Callable[[str], str]) -> DataFrame:
     """Turn the `<weapon>_<group>` columns into rows, for the forces of the star as licensing names them."""
     name = F.col("force_name")
     licensing_name = F.when(name.contains("City"), _LICENSING_NAME_OF_CITY).otherwise(name)
     forces = geo.select("force_code", licensing_name.alias("force_name")).distinct()
     matched = lookup(
-        of_release(holders, release).withColumn("name_key", match_key(name)).drop("force_name"),
+        holders.withColumn("name_key", match_key(name)).drop("force_name"),
         forces.withColumn("name_key", match_key(name)),
         ["name_key"],
         "inner",

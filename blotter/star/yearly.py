@@ -1,6 +1,6 @@
 """The dimensions that carry published statistics, by year and force, region or nation.
 
-Each has a row for every year, with or without figures, and takes them from one release. A fiscal
+Each has a row for every year, with or without figures, and its sources hold one release. A fiscal
 year counts as the calendar year in which it ends.
 """
 
@@ -21,7 +21,7 @@ from blotter.cleansing.forces import (
 )
 from blotter.operators.keys import with_id
 from blotter.operators.reshape import blank_row, collate, scaffold, stack
-from blotter.sources.sheets import of_release
+from blotter.sources.sheets import without_origin
 from blotter.star.dimensions import calendar_years
 
 # Force figures start in 2009 and national ones end in 2017. Only some years have all four quarters.
@@ -54,12 +54,11 @@ def force_figures(
     firearms: DataFrame,
     shotguns: DataFrame,
     dealers: DataFrame,
-    release: int | None,
 ) -> DataFrame:
     """A release's figures from seven tables, by year and by the force as each table spells it."""
 
     def source(table: DataFrame, force: str, naming: str, *figures: str) -> DataFrame:
-        return of_release(table, release).select("year", *as_spelled(force, naming), *map(F.expr, figures))
+        return table.select("year", *as_spelled(force, naming), *map(F.expr, figures))
 
     sources = [
         source(seizures, "force_code", BY_CODE, "seizures"),
@@ -100,9 +99,9 @@ def dim_yearly_force(geo: DataFrame, figures: DataFrame, as_of: date) -> DataFra
     return with_id(yearly.orderBy("year", "force_name", "force_code"))
 
 
-def region_figures(drug_use: DataFrame, deaths: DataFrame, admissions: DataFrame, release: int | None) -> DataFrame:
+def region_figures(drug_use: DataFrame, deaths: DataFrame, admissions: DataFrame) -> DataFrame:
     """A release's drug figures by year and region code."""
-    sources = [of_release(table, release) for table in (drug_use, deaths.drop("region_name"), admissions)]
+    sources = [without_origin(table) for table in (drug_use, deaths.drop("region_name"), admissions)]
     return collate(sources, ["year", "region_code"])
 
 
@@ -118,19 +117,18 @@ def dim_yearly_national(
     gun_places: DataFrame,
     knife_offences: DataFrame,
     knife_quarters: DataFrame,
-    release: int | None,
     as_of: date,
 ) -> DataFrame:
     """Firearm and knife figures for England and Wales per year, each prefixed by its source."""
-    quarters = of_release(knife_quarters, release).where(F.col("year").between(*_WHOLE_QUARTERLY_YEARS))
+    quarters = without_origin(knife_quarters).where(F.col("year").between(*_WHOLE_QUARTERLY_YEARS))
     knife_cases = quarters.groupBy("year").agg(
         *[F.sum(name).alias(name) for name in quarters.columns if name not in ("year", "quarter")]
     )
     by_prefix = {
-        "gun_offence": of_release(gun_offences, release),
-        "gun_injury": of_release(gun_injuries, release),
-        "gun_place": of_release(gun_places, release),
-        "knife_offence": of_release(knife_offences, release),
+        "gun_offence": without_origin(gun_offences),
+        "gun_injury": without_origin(gun_injuries),
+        "gun_place": without_origin(gun_places),
+        "knife_offence": without_origin(knife_offences),
         "knife_case": knife_cases,
     }
     sources = [
