@@ -57,7 +57,8 @@ def busiest_points(street: DataFrame, share: float = 0.002) -> DataFrame:
     sketches = points.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(point, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = sketches.agg(
+    # A global aggregation would also run on empty partitions, where Spark cannot combine sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_crimes")
     )
     top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))", "total_crimes")

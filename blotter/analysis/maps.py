@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import total
+from blotter.operators.joins import lookup
 from blotter.operators.reshape import scaffold
 from blotter.star.fact import follow
 
@@ -67,7 +68,7 @@ def hotspots(placed: DataFrame, threshold: float | None = None) -> DataFrame:
         (mean if threshold is None else F.lit(float(threshold))).alias("threshold"),
         (at_least_as_many - F.col("lsoas") + 1).alias("hotspot_rank"),
     )
-    hot = per_lsoa.join(ranks.where("incidents > threshold"), [*group, "incidents"])
+    hot = lookup(per_lsoa, ranks.where("incidents > threshold"), [*group, "incidents"], "inner")
     return hot.select(*group, "lsoa_code", "incidents", "threshold", "hotspot_rank")
 
 

@@ -18,9 +18,8 @@ from blotter.operators.joins import lookup
 from blotter.session import concurrently
 from blotter.sources.scratch import materialise
 
-# Ridge penalties, as the number of rows' worth of evidence that an effect has to outweigh.
-_RANK_PRIOR_ROWS = 10
-_SEARCH_PRIOR_ROWS = 100
+# The ridge penalty, as the number of rows' worth of evidence that an effect has to outweigh.
+_PRIOR_ROWS = 100
 
 _SEARCH_DESCRIPTION = ["search_type", "object_of_search", "age_range", "legislation"]
 _SEARCH_FEATURES = [*_SEARCH_DESCRIPTION, "hours"]
@@ -53,7 +52,7 @@ def crime_levels(street: DataFrame, england: DataFrame, folds: int = 5) -> DataF
         others = sum(sizes.values()) - sizes[fold]
         if not others:
             return F.lit(math.log1p(1))
-        regression = LinearRegression(labelCol="observed", solver="normal", regParam=_RANK_PRIOR_ROWS / others)
+        regression = LinearRegression(labelCol="observed", solver="normal", regParam=_PRIOR_ROWS / others)
         model = regression.fit(examples.where(F.col("fold") != fold))
         # The last digits depend on the order of summation. Dropping them makes runs repeatable.
         terms = [f"{weight:.7e} * {rank}" for weight, rank in zip(model.coefficients, ENGLISH_RANKS)]
@@ -141,7 +140,7 @@ def _success_model(training_rows: int) -> Pipeline:
         weightCol="rows",
         offsetCol="log_odds",
         fitIntercept=False,
-        regParam=_SEARCH_PRIOR_ROWS / training_rows,
+        regParam=_PRIOR_ROWS / training_rows,
         tol=1e-3,
     )
     return Pipeline(stages=[hasher, regression])

@@ -25,8 +25,20 @@ _ENGLAND_CODE = "E92000001"
 
 # Stripping footnote marks also strips the punctuation of real names. These rules put it back.
 _SEIZURE_NAME_RULES = (Rename("London", "City of London"), Rename("Dyfed", "Dyfed-Powys"), Replace("  ", " and "))
-# The footnote that follows a year's header in the seizures sheet.
-_SEIZURE_FOOTNOTES = {2009: " 1", 2012: " 2", 2013: " 3", 2014: " 4", 2015: " 5", 2016: " 6", 2017: " 7"}
+# The header of each year in the seizures sheet, with its footnote.
+_SEIZURE_HEADERS = {
+    2007: "2006/07",
+    2008: "2007/08",
+    2009: "2008/09 1",
+    2010: "2009/10",
+    2011: "2010/11",
+    2012: "2011/12 2",
+    2013: "2012/13 3",
+    2014: "2013/14 4",
+    2015: "2014/15 5",
+    2016: "2015/16 6",
+    2017: "2016/17 7",
+}
 # The drug columns of the one-year snapshot, without class totals. The last has no title in the sheet.
 _UNTITLED_DRUG = "F25"
 _SEIZED_DRUGS = (
@@ -95,12 +107,9 @@ def drug_deaths(sheet_rows: DataFrame) -> DataFrame:
 
 def drug_seizures(sheet_rows: DataFrame, forces: DataFrame) -> DataFrame:
     """Seizures per force and fiscal year, without regional and national totals."""
-    years = range(2007, 2018)
-    headers = [_fiscal_header(year) + _SEIZURE_FOOTNOTES.get(year, "") for year in years]
-    rows = _seizing_forces(read_sheet(sheet_rows, "seizures_year", headers), forces)
-    return by_year(rows, years, "seizures").select(
-        "release_id", "row_no", "year", "force_code", "force_name", "seizures"
-    )
+    rows = _seizing_forces(read_sheet(sheet_rows, "seizures_year", _SEIZURE_HEADERS.values()), forces)
+    yearly = by_year(rows, _SEIZURE_HEADERS, "seizures")
+    return yearly.select("release_id", "row_no", "year", "force_code", "force_name", "seizures")
 
 
 def seizures_by_drug(sheet_rows: DataFrame, forces: DataFrame) -> DataFrame:
@@ -152,7 +161,8 @@ def drug_survey(sheet_rows: DataFrame, regions: DataFrame) -> DataFrame:
     The sheet names a drug in a heading row above its regions, so the heading is carried down.
     """
     years = range(2002, 2019)
-    rows = read_sheet(sheet_rows, "survey", map(_fiscal_header, years)).withColumn("label", strip_marks("label"))
+    headers = [f"{year - 1}/{year % 100:02d}" for year in years]
+    rows = read_sheet(sheet_rows, "survey", headers).withColumn("label", strip_marks("label"))
     headed = carry_heading(rows, "label", contains_any("label", _HEADING_WORDS), "drug", ["release_id"], "row_no")
 
     def region_key(name: str) -> Column:
@@ -170,10 +180,6 @@ def drug_survey_wide(drug_use: DataFrame) -> DataFrame:
     return pivot(drug_use, ["release_id", "year", "region_code"], "drug", {"users_pct": _USE_COLUMNS}, F.avg)
 
 
-def _fiscal_header(ending_year: int) -> str:
-    return f"{ending_year - 1}/{ending_year % 100:02d}"
-
-
 def _seizing_forces(rows: DataFrame, forces: DataFrame) -> DataFrame:
     unmarked = rows.withColumn("label", strip_marks("label"))
     is_total = is_one_of("label", ["Wales"]) | contains_any("label", ["Region", "Total"])

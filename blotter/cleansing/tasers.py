@@ -11,6 +11,19 @@ from blotter.operators.joins import lookup, substrings
 from blotter.operators.reshape import stack
 from blotter.sources.sheets import by_year, only_sheets, read_sheet
 
+# The year of each column in the first sheet.
+_HALF_YEARS = {
+    "Jan09 - Jun09": 2009,
+    "Jul09 - Dec09": 2009,
+    "Jan10 - Jun10": 2010,
+    "Jul10 - Dec10": 2010,
+    "Jan11 - Jun11": 2011,
+    "Jul11 - Dec11": 2011,
+    "Jan12 - Jun12": 2012,
+    "Jul12 - Dec12": 2012,
+    "Jan13 - Jun13": 2013,
+    "Jul13-Dec13": 2013,
+}
 # The header of the year's total in each single-year sheet.
 _TOTAL_HEADERS = {2014: "Total8", 2015: "Total", 2016: "Total"}
 # Labels that are forces although no official name contains them, and regions although one does.
@@ -31,15 +44,9 @@ def taser_use(sheet_rows: DataFrame, forces: DataFrame) -> DataFrame:
 
 
 def _from_half_years(sheet_rows: DataFrame) -> DataFrame:
-    halves = {}
-    for year in range(2009, 2014):
-        for first, last in (("Jan", "Jun"), ("Jul", "Dec")):
-            dash = "-" if (year, last) == (2013, "Dec") else " - "
-            halves[f"{first}{year % 100:02d}{dash}{last}{year % 100:02d}"] = year
-
-    rows = _with_plain_label(read_sheet(sheet_rows, "taser_2009_13", halves))
+    rows = _with_plain_label(read_sheet(sheet_rows, "taser_2009_13", _HALF_YEARS))
     details = rows.where(~contains_any("label", ["Region", "Total"]))
-    figures = by_year(details, halves.values(), "figure", keep_nulls=False)
+    figures = by_year(details, _HALF_YEARS.values(), "figure", keep_nulls=False)
     return figures.groupBy("release_id", "year", "label").agg(F.sum("figure").alias("figure"))
 
 

@@ -19,7 +19,7 @@ Polygon = Sequence[Ring]
 
 
 def assemble(edges: Sequence[tuple[Point, Point]]) -> list[Polygon]:
-    """The polygons, each a shell and its holes, that edges meeting only at their ends enclose an odd number of times."""
+    """The polygons, as a shell and its holes, inside an odd number of outlines. Edges may only meet at their ends."""
     outline = np.array(edges, dtype=float)
     rings = [ring for walk in _face_walks(edges) if _encloses(outline, *walk[:2]) for ring in _simple_rings(walk)]
     polygons = [[ring] for ring in sorted(rings, key=_signed_area) if _signed_area(ring) > 0]

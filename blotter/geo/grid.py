@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.geo.shapes import edge_rows
-from blotter.operators.joins import fits_broadcast, lookup
+from blotter.operators.joins import fits_broadcast, lookup, salted_join
 from blotter.sources.scratch import materialise
 
 _VERTICES_PER_CELL = 3
@@ -52,7 +52,7 @@ class BoundaryIndex:
     cells: DataFrame
     code: str
     tiles_per_degree: float
-    is_small: bool
+    by_distinct_points: bool
 
     @classmethod
     def build(cls, boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> BoundaryIndex:
@@ -61,7 +61,7 @@ class BoundaryIndex:
         tiles = 2.0 ** math.floor(math.log2(tiles_per_degree or _fitting_tiles(boundaries)))
         code, name = f"{layer}_code", f"{layer}_name"
         cells = materialise(_index_rows(boundaries, [code, name], tiles))
-        return cls(cells, code, tiles, fits_broadcast(cells))
+        return cls(cells, code, tiles, by_distinct_points=not fits_broadcast(cells))
 
     def locate(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """Add the code and name of each shape that contains the row's `longitude` and `latitude`.
@@ -72,7 +72,7 @@ class BoundaryIndex:
         A small index is broadcast. A large one is joined to the distinct points alone. Feeds snap
         their coordinates to far fewer points than rows, so that answer can usually be broadcast.
         """
-        if self.is_small:
+        if not self.by_distinct_points:
             return self.probe(rows, how, only)
         point = ["longitude", "latitude"]
         places = materialise(self.probe(materialise(rows.select(*point).distinct())))
@@ -102,7 +102,7 @@ def cover_cells(boundaries: DataFrame, layer: str, cells_per_degree: int) -> Dat
         .distinct()
     )
     crowding = cover.groupBy("cell_x", "cell_y").agg(F.count("*").alias("shapes_in_cell"))
-    return cover.join(crowding, ["cell_x", "cell_y"]).select("code", "cell_x", "cell_y", "shapes_in_cell")
+    return salted_join(cover, crowding, ["cell_x", "cell_y"])
 
 
 def own_scale() -> Column:
@@ -132,7 +132,8 @@ def _vertices() -> Column:
 def _squared_spans() -> Column:
     """The area of a square around each ring. It overstates thin rings, whose cells follow their length."""
     boxes = "arrays_zip(rings.west, rings.south, rings.east, rings.north)"
-    return F.expr(f"aggregate({boxes}, 0D, (so_far, b) -> so_far + pow(greatest(b.east - b.west, b.north - b.south), 2))")
+    span = "greatest(box.east - box.west, box.north - box.south)"
+    return F.expr(f"aggregate({boxes}, 0D, (so_far, box) -> so_far + pow({span}, 2))")
 
 
 def _fitting_tiles(boundaries: DataFrame) -> float:

@@ -30,14 +30,20 @@ _TOLERANCE = 1e-11
 _MAX_PASSES = 20
 _EDGE = ["x1", "y1", "x2", "y2"]
 
+# Vertices are hashed because Spark compares an array of structs pair by pair.
+_REVISITS_A_VERTEX = "size(array_distinct(transform(rings[0].points, p -> xxhash64(p)))) < rings[0].vertices - 1"
+_CUT_EDGE = """
+    concat(array(struct(x1 AS lon, y1 AS lat)), coalesce(cuts, array()), array(struct(x2 AS lon, y2 AS lat)))
+"""
+
 
 def make_valid(boundaries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each shape's `key`, its valid `rings` and whether it `was_rebuilt`. One that encloses nothing has no rings."""
     key = list(key)
     shapes = boundaries.select(*key, "rings", own_scale().alias("scale"))
     crossing = _cut_points(edge_rows(shapes, *key, "scale"), key).select(*key, F.lit(True).alias("crosses")).distinct()
-    revisits_a_vertex = "size(array_distinct(transform(rings[0].points, point -> xxhash64(point)))) < rings[0].vertices - 1"
-    doubtful = materialise(shapes.join(crossing, key, "left").where(f"crosses OR size(rings) > 1 OR {revisits_a_vertex}"))
+    suspicion = f"crosses OR size(rings) > 1 OR {_REVISITS_A_VERTEX}"
+    doubtful = materialise(shapes.join(crossing, key, "left").where(suspicion))
 
     # A list holds the edges of one shape, which arrived in a single row.
     outlines = _untangle(edge_rows(doubtful, *key, "scale"), key).groupBy(*key)
@@ -57,9 +63,8 @@ def _untangle(edges: DataFrame, key: list[str]) -> DataFrame:
             return edges
         distance = F.expr("(cut.lon - x1) * (x2 - x1) + (cut.lat - y1) * (y2 - y1)")
         in_order = F.array_sort(F.collect_set(F.struct(distance, "cut")))["cut"]
-        polyline = "concat(array(struct(x1 AS lon, y1 AS lat)), coalesce(cuts, array()), array(struct(x2 AS lon, y2 AS lat)))"
         marked = edges.join(cuts.groupBy(*key, *_EDGE).agg(in_order.alias("cuts")), [*key, *_EDGE], "left")
-        edges = edge_rows(marked.withColumn("rings", F.expr(f"array(struct({polyline} AS points))")), *key, "scale")
+        edges = edge_rows(marked.withColumn("rings", F.expr(f"array(struct({_CUT_EDGE} AS points))")), *key, "scale")
     examples = [tuple(row) for row in cuts.select(*key).distinct().take(3)]
     raise ValueError(f"some shapes cannot be untangled in {_MAX_PASSES} passes, for example {examples}")
 

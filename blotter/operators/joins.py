@@ -70,6 +70,20 @@ def salted_join(
     return _join(spread, copied, [*on, "_salt"], how, where, null_safe).drop("_salt")
 
 
+def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those whose key may be among `others` and those whose is not.
+
+    The keys of `others` are hashed into a bitmap that cannot outgrow the broadcast limit, however many
+    there are. The fuller it gets, the more false matches the first part holds. Null matches nothing.
+    """
+    words = max(1, _broadcast_limit(rows) // (4 * _WORD))
+    word = F.when(F.isnotnull(key), F.pmod(F.shiftright(F.xxhash64(key), 6), words))
+    bit = F.expr(f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))")
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null, with the strategy left to Spark."""
     return _join(left, right, on, how, None, True)
@@ -95,18 +109,18 @@ def is_plainly_small(table: DataFrame) -> bool:
 
 
 def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
-    """One row per row of `names` and distinct non-empty substring of its name, in lower case.
+    """One row per row of `names` and distinct substring of its name in lower case, the empty one included.
 
     This turns "the label is contained in a name" into an equi-join, which needs no nested loop.
     """
     name = F.lower(column)
-    length = F.length(name)
+    end = F.length(name) + 1
 
     def starting_at(start: Column) -> Column:
-        return F.transform(F.sequence(start, length), lambda end: name.substr(start, end - start + 1))
+        return F.transform(F.sequence(start, end), lambda stop: name.substr(start, stop - start))
 
-    pieces = F.flatten(F.transform(F.sequence(F.lit(1), length), starting_at))
-    return names.where(length > 0).withColumn(into, F.explode(F.array_distinct(pieces)))
+    pieces = F.flatten(F.transform(F.sequence(F.lit(1), end), starting_at))
+    return names.withColumn(into, F.explode(F.array_distinct(pieces)))
 
 
 def _join(

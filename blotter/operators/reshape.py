@@ -65,4 +65,5 @@ def collate(sources: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     Where a source repeats a key, each measure takes its smallest value.
     """
     stacked = stack(sources)
-    return stacked.groupBy(*keys).agg(*[F.expr(f"min({name}) AS {name}") for name in stacked.columns if name not in keys])
+    smallest = [F.expr(f"min({name}) AS {name}") for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*smallest)

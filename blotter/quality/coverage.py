@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cleansing.forces import ALL_ALIASES, BY_CODE, as_spelled, spellings
-from blotter.functions.text import match_key
 from blotter.operators.joins import lookup, substrings
 from blotter.operators.reshape import stack
 from blotter.sources.sheets import data_rows

@@ -11,7 +11,7 @@ from blotter.functions.numbers import to_flag, to_number, total
 from blotter.functions.periods import is_month, to_minute
 from blotter.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from blotter.operators.dispositions import DISPOSITION, KEPT
-from blotter.operators.joins import lookup
+from blotter.operators.joins import sift
 from blotter.operators.reshape import blank_row, stack
 from blotter.sources.scratch import materialise
 
@@ -107,17 +107,16 @@ def remove_copies(staged: DataFrame) -> DataFrame:
     The copy from the greatest file stays. The others are set aside, one row per file with the number
     of `rejected_copies` and the file `rejected_for`. Rows without an id may be separate crimes.
 
-    Copies are first looked for among 8-byte fingerprints. Only the rows whose fingerprint repeats
-    are then grouped in full, so a collision costs time but never a row.
+    Copies are first looked for among 8-byte fingerprints, and only suspect rows are then shuffled and
+    compared in full. A false suspicion costs time but never a row.
     """
     content = [column for column in staged.columns if column != "source_file"]
     printed = staged.withColumn("_print", F.when(F.isnotnull("crime_id"), F.xxhash64(*content)))
-    repeated = printed.where("crime_id IS NOT NULL").groupBy("_print").count().where("count > 1")
-    suspects = materialise(repeated.select("_print"))
-    singles = lookup(printed, suspects, ["_print"], "left_anti").select(*staged.columns, F.lit(KEPT).alias(DISPOSITION))
+    repeated = materialise(printed.groupBy("_print").count().where("count > 1"))
+    suspects, singles = (part.drop("_print") for part in sift(printed, repeated, "_print"))
 
     # Counting first leaves one row per file in a window, however many copies there are.
-    per_file = lookup(printed, suspects, ["_print"], "left_semi").groupBy(*staged.columns).count()
+    per_file = suspects.groupBy(*staged.columns).count()
     ranked = per_file.withColumn("winner", F.max("source_file").over(Window.partitionBy(*content)))
     stays = F.equal_null("source_file", "winner")
     surplus = F.col("count") - stays.cast("int")
@@ -129,7 +128,7 @@ def remove_copies(staged: DataFrame) -> DataFrame:
         F.when(is_copy, surplus).alias("rejected_copies"),
         F.when(is_copy, F.col("winner")).alias("rejected_for"),
     )
-    return stack([singles, judged])
+    return stack([singles.withColumn(DISPOSITION, F.lit(KEPT)), judged])
 
 
 def copy_counts(judged: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from blotter.sources.zone import Zone
 
 # One CSV record and its line end. Titles in spreadsheets often hold a quoted line break.
 _RECORD = r'(?!\z)((?:"[^"]*+"|[^\r\n])*+)(?:\r\n|\r|\n|\z)'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def import_table(path: str, raw: Zone, table: str) -> DataFrame:
@@ -22,8 +22,8 @@ def import_table(path: str, raw: Zone, table: str) -> DataFrame:
     columns = RAW_COLUMNS[table]
     if missing := sorted(columns.keys() - {name.lower() for name in export.columns}):
         raise SchemaError(f"{path} lacks the columns {missing} of {table}")
-    typed = [(F.col(name) if kind == "string" else to_number(name).cast(kind)).alias(name) for name, kind in columns.items()]
-    return raw.write(table, export.select(*typed))
+    typed = [name if kind == "string" else to_number(name).cast(kind) for name, kind in columns.items()]
+    return raw.write(table, export.select(*typed).toDF(*columns))
 
 
 def import_sheets(folder: str, raw: Zone, encoding: str = "utf-8") -> DataFrame:

@@ -3,6 +3,9 @@
 Each load is one pass over the files and one atomic append. Besides the accepted rows it stores the
 rejected lines (the quarantine) and every file's header line. The header lines are the record of
 loaded files, so that record can never disagree with the rows, wherever a run is stopped.
+
+As everywhere in Spark, files and folders whose names start with '_' or '.' are not seen. That is the
+place for a download until it is complete.
 """
 
 from __future__ import annotations

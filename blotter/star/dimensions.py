@@ -53,7 +53,9 @@ def shared_ranks(england: DataFrame, wales: DataFrame) -> DataFrame:
     return both.groupBy("lsoa_code").agg(F.expr("IF(any(english), 'England', 'Wales') AS rank_domain"), *own_ranks)
 
 
-def dim_geo(hierarchy: DataFrame, lsoa_boundaries: DataFrame, force_boundaries: DataFrame, ranks: DataFrame) -> DataFrame:
+def dim_geo(
+    hierarchy: DataFrame, lsoa_boundaries: DataFrame, force_boundaries: DataFrame, ranks: DataFrame
+) -> DataFrame:
     """Each placed LSOA that has a boundary and deprivation ranks."""
     lsoa_areas = lsoa_boundaries.selectExpr("lsoa_code", "area_sq_km AS lsoa_sq_km")
     force_areas = force_boundaries.selectExpr("force_code", "area_sq_km AS force_sq_km")

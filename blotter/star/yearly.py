@@ -20,7 +20,7 @@ from blotter.cleansing.forces import (
     spellings,
 )
 from blotter.operators.keys import with_id
-from blotter.operators.reshape import blank_row, collate, scaffold, stack
+from blotter.operators.reshape import blank_row, collate, scaffold
 from blotter.sources.sheets import without_origin
 from blotter.star.dimensions import calendar_years
 

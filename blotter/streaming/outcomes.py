@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.cleansing.incidents import clean_street, repair_outcomes
 from blotter.functions.periods import is_month, month_number, year_and_month
 from blotter.functions.text import match_key
-from blotter.operators.joins import lookup
+from blotter.operators.joins import sift
 from blotter.operators.reshape import stack
 from blotter.sources.feeds import OUTCOMES, STREET
 from blotter.sources.zone import Zone
@@ -44,7 +44,8 @@ def start_outcome_matching(crime_inbox: str, outcome_inbox: str, zone: Zone, pac
     """Append each pair of a crime and a same-month or later outcome of it to `outcome_pairs`, once.
 
     Either may come years after the other, so nothing can ever be forgotten. What has been seen is
-    therefore kept in the table `case_events` rather than in the executors' state.
+    therefore kept in the table `case_events` rather than in the executors' state, which a restart
+    would have to load whole. A batch scans that table but shuffles only the cases that it touches.
     """
     crimes = clean_street(read_arrivals(zone.spark, crime_inbox, STREET.table, pace)).select(
         "crime_id", month_number("year", "month").alias("month_no"), match_key("crime_type").alias("crime_type")
@@ -57,7 +58,7 @@ def start_outcome_matching(crime_inbox: str, outcome_inbox: str, zone: Zone, pac
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         arrived = append_once(zone, CASE_EVENTS, batch.distinct().withColumn("batch_no", F.lit(batch_no)), batch_no)
-        cases = lookup(zone.read(CASE_EVENTS), arrived.select("crime_id"), ["crime_id"], "left_semi")
+        cases, _ = sift(zone.read(CASE_EVENTS), arrived, "crime_id")
         zone.write(OUTCOME_PAIRS, _pairs_completed_in(cases, batch_no), mode="append", mark=batch_no)
 
     return start(events, zone, OUTCOME_PAIRS, store_batch, pace)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,8 @@ def start_search_geotag(
 ) -> StreamingQuery:
     """Append the searches that arrive in `inbox` to `located_searches`, and add them to `daily_searches`."""
     counts = daily_searches(zone)
+    # Going by distinct points would leave scratch tables behind for every batch of a job that never ends.
+    forces, lsoas = (replace(index, by_distinct_points=False) for index in (forces, lsoas))
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         located = append_once(zone, LOCATED_SEARCHES, located_searches(batch, forces, lsoas), batch_no)

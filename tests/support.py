@@ -77,7 +77,8 @@ def sheet(spark: SparkSession, name: str, *rows: list[str | None], release: int
 
 def lsoa_layer(spark: SparkSession, **shapes: str | None) -> DataFrame:
     """A stored boundary table from well-known text by code."""
-    raw = raw_rows(spark, "lsoa_shapes", *[{"lsoa11cd": code, "lsoa11nm": code, "wkt": wkt} for code, wkt in shapes.items()])
+    rows = [{"lsoa11cd": code, "lsoa11nm": code, "wkt": wkt} for code, wkt in shapes.items()]
+    raw = raw_rows(spark, "lsoa_shapes", *rows)
     return kept(materialise(lsoa_boundaries(raw)))
 
 

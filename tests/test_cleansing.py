@@ -31,13 +31,20 @@ def test_street_rows_are_filtered_by_their_repaired_type(spark):
         {"crime_id": "no type", "longitude": "1"},
         {"crime_id": "no longitude", "longitude": "n/a", "latitude": "2", "crime_type": "Drugs"},
     )
-    assert rows_of(clean_street(street)) == [("kept", None, None, None, 1.0, None, "L1", "Town 001A", "Drugs", "Arrest")]
+    assert rows_of(clean_street(street)) == [
+        ("kept", None, None, None, 1.0, None, "L1", "Town 001A", "Drugs", "Arrest")
+    ]
 
 
 def test_outcomes_are_not_multiplied_by_a_reused_crime_id(spark):
     street = spark.createDataFrame([("a",), ("a",), (None,)], "crime_id string")
     shifted = {"crime_id": "a", "lsoa_code": 'x"', "lsoa_name": "L1"}
-    rows = [shifted | {"outcome_type": "Town,Fined, then freed"}, shifted | {"outcome_type": "Town"}, {}, {"crime_id": "A"}]
+    rows = [
+        shifted | {"outcome_type": "Town,Fined, then freed"},
+        shifted | {"outcome_type": "Town"},
+        {"crime_id": None},
+        {"crime_id": "A"},
+    ]
     cleaned = clean_outcomes(raw_rows(spark, "crime_outcomes", *rows), street)
     assert rows_of(cleaned, "lsoa_name", "outcome_type") == [("Town", None), ("Town", "Fined, then freed")]
 
@@ -52,7 +59,8 @@ def test_copies_need_an_id_and_equal_values_in_the_same_columns(spark):
         {"crime_id": "b", "lsoa_code": "x", "source_file": "old"},
     ]
     judged = remove_copies(raw_rows(spark, "street_crimes", *rows))
-    assert rows_of(kept(judged), "crime_id", "source_file") == [(None, "old")] * 2 + [("a", "young")] + [("b", "old")] * 2
+    survivors = [(None, "old"), (None, "old"), ("a", "young"), ("b", "old"), ("b", "old")]
+    assert rows_of(kept(judged), "crime_id", "source_file") == survivors
     assert rows_of(set_aside(judged), "source_file", "rejected_copies") == [("old", 2), ("young", 2)]
     assert set_aside(remove_copies(kept(judged))).count() == 0
 
@@ -121,7 +129,7 @@ def test_damaged_force_names_are_restored(spark):
 def test_taser_sheets_of_different_shapes_meet(spark):
     sheets = [
         sheet(spark, "taser_2009_13", ["Force", "Jan13 - Jun13", "Jul13-Dec13"], ["The Metropolitan Force", "1", "2"]),
-        sheet(spark, "taser_2014", ["Force", "Total", "Total8"], ["Avon & Somerset", "0", "7"], ["Metropolitan", "0", "-"]),
+        sheet(spark, "taser_2014", ["Force", "Total", "Total8"], ["Avon & Somerset", "0", "7"], ["Metropolitan", "0"]),
         sheet(spark, "taser_2015", ["Force", "Total"], ["The Metropolitan Force", "9"], [" avon and somerset", "8"]),
     ]
     tasers = taser_use(stack(sheets), forces(spark, "Avon and Somerset", "Metropolitan Police"))
@@ -136,7 +144,8 @@ def test_taser_sheets_of_different_shapes_meet(spark):
 def test_the_unknown_search_member_exists_once(spark):
     rows = [(None, None, None, None), ("Foot ", "m", None, None), ("FOOT", "M", None, None)]
     searches = spark.createDataFrame(rows, "search_type string, gender string, age_range string, legislation string")
-    assert rows_of(dim_search_details(searches), "search_type", "gender", "searches") == [(None, None, 1), ("Foot", "m", 2)]
+    members = dim_search_details(searches)
+    assert rows_of(members, "search_type", "gender", "searches") == [(None, None, 1), ("Foot", "m", 2)]
 
 
 def test_the_calendar_ends_with_the_last_month_begun(spark):

@@ -79,7 +79,8 @@ def test_refresh_equals_classifying_the_merged_staging_table(spark, tiny_dir, ex
     merged = expected_tiny.query("SELECT * FROM street_merge_candidates WHERE survives")
     report = incident_delivery_refresh(spark, tiny_dir).cache()
 
-    for column, expected in {"incidents_before": expected_tiny, "incidents_after": Expected(tiny_dir, street_crimes=merged)}.items():
+    moments = {"incidents_before": expected_tiny, "incidents_after": Expected(tiny_dir, street_crimes=merged)}
+    for column, expected in moments.items():
         expected.table("classify_incidents")
         counted = f"SELECT year, month, force_code, count(*) AS {column} FROM classify_incidents"
         assert_same_rows(

@@ -7,7 +7,7 @@ import pytest
 from blotter.analysis.estimates import busiest_points
 from blotter.analysis.queries import approx_area_quantiles, approx_busiest_points, approx_distinct_crimes
 from blotter.quality.queries import staging_profile
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def near(count):
@@ -33,7 +33,8 @@ def test_staging_profile(spark, rough_dir, expected_rough):
 def test_area_quantiles(spark, rough_dir, expected_rough):
     expected_rough.table("clean_street")
     per_lsoa = "SELECT year, count(*) AS crimes FROM clean_street WHERE lsoa_code IS NOT NULL GROUP BY year, lsoa_code"
-    exact = expected_rough.query(f"SELECT year, list(crimes ORDER BY crimes) FROM ({per_lsoa}) WHERE year > 0 GROUP BY year")
+    per_year = f"SELECT year, list(crimes ORDER BY crimes) FROM ({per_lsoa}) WHERE year IS NOT NULL GROUP BY year"
+    exact = expected_rough.query(per_year)
     counts_by_year = dict(zip(*exact.to_pydict().values()))
 
     estimated = approx_area_quantiles(spark, rough_dir).collect()
@@ -49,12 +50,23 @@ def test_area_quantiles(spark, rough_dir, expected_rough):
 def test_busiest_points_of_the_sample(spark, rough_dir, expected_rough):
     points = expected_rough.table("clean_street").to_pandas().groupby(["longitude", "latitude"]).size()
     found = {row[:2]: row[2:] for row in approx_busiest_points(spark, rough_dir).collect()}
-    assert set(points[points >= 0.002 * points.sum()].index) <= set(found) <= set(points[points >= 0.001 * points.sum()].index)
+    shares = points / points.sum()
+    assert set(points[shares >= 0.002].index) <= set(found) <= set(points[shares >= 0.001].index)
     assert found == {point: (pytest.approx(points[point], abs=0.001 * points.sum()), points.sum()) for point in found}
 
 
 def test_busiest_points_among_more_points_than_the_sketch_tracks(spark):
-    longitude = "CASE WHEN id < 500 THEN -0D WHEN id < 1000 THEN 0D WHEN id % 500 = 0 THEN 1D WHEN id % 1100 = 1 THEN 2D ELSE id END"
+    longitude = """
+        CASE WHEN id < 500 THEN -0D WHEN id < 1000 THEN 0D
+             WHEN id % 500 = 0 THEN 1D WHEN id % 1100 = 1 THEN 2D ELSE id END
+    """
     street = spark.range(500_000, numPartitions=3).selectExpr(f"{longitude} AS longitude", "0.1D AS latitude")
     found = {row.longitude: row.approx_crimes for row in busiest_points(street).collect()}
     assert found == {0.0: pytest.approx(1000, abs=500), 1.0: pytest.approx(998, abs=500)}
+
+
+def test_busiest_points_with_empty_partitions_and_without_rows(spark):
+    street = spark.range(3, numPartitions=5).selectExpr("1D AS longitude", "IF(id < 2, 2D, NULL) AS latitude")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_of(busiest_points(street)) == [(1.0, 2.0, 2, 2)]
+        assert rows_of(busiest_points(street.where("latitude IS NULL"))) == []

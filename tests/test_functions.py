@@ -54,7 +54,10 @@ CASES = {
         lambda text: F.array(*year_and_quarter(text)),
         {" q2 2009 ": [2009, 2], "Oct-Dec 2010": [2010, 4], "Q1": [None, 1]},
     ),
-    "recode": (lambda text: recode(text, {"0-10": ["under 10"]}), {"Under 10 ": "0-10", "Other ": "Other ", None: None}),
+    "recode": (
+        lambda text: recode(text, {"0-10": ["under 10"]}),
+        {"Under 10 ": "0-10", "Other ": "Other ", None: None},
+    ),
     "split once": (
         lambda text: F.array(*split_once(text, ",")),
         {"a,b,c": ["a", "b,c"], "a": ["a", None], ",": [None, None], None: [None, None]},
@@ -76,5 +79,6 @@ def test_expression(spark, name):
 
 def test_correlation_is_null_when_a_side_is_constant(spark):
     pairs = [("line", 1.0, 5.0), ("line", 2.0, 3.0), ("single", 1.0, 1.0), *[("flat", 0.1, float(y)) for y in range(7)]]
-    result = dict(spark.createDataFrame(pairs, "kind string, x double, y double").groupBy("kind").agg(correlation("x", "y")).collect())
+    table = spark.createDataFrame(pairs, "kind string, x double, y double")
+    result = dict(table.groupBy("kind").agg(correlation("x", "y")).collect())
     assert result == {"line": pytest.approx(-1), "single": None, "flat": None}

@@ -71,10 +71,11 @@ def test_unusable_rows_are_set_aside_and_the_least_usable_text_wins(spark):
 def test_rings_are_oriented_and_area_ignores_their_direction(spark):
     shell, hole = square(0, 0), square(0.25, 0.25, 0.5)
     coast = [(step / 20000, 0) for step in range(20000)] + shell[1:]
-    layer = lsoa_layer(spark, whole=polygon(coast), ring=polygon(shell, hole), mirrored=polygon(shell[::-1], hole[::-1]))
+    mirrored = polygon(shell[::-1], hole[::-1])
+    layer = lsoa_layer(spark, whole=polygon(coast), ring=polygon(shell, hole), mirrored=mirrored)
     areas = dict(rows_of(layer, "lsoa_code", "area_sq_km"))
 
-    # The published area of the WGS84 square degree at the equator.
+    # A square degree at the equator, on the WGS84 ellipsoid.
     assert areas["whole"] == pytest.approx(12308.46, abs=0.01)
     assert areas["ring"] == areas["mirrored"] == pytest.approx(0.75 * areas["whole"], rel=1e-4)
     rings = ring_table(layer.where("lsoa_code <> 'whole'"), "lsoa").withColumn("second", F.col("points")[1])
@@ -159,7 +160,9 @@ def test_repaired_scribbles_are_valid_and_cover_the_same_points(spark):
     def on_the_map(x, y):
         return round(-1.3 + x * 0.0007, 9), round(52.1 + y * 0.0003, 9)
 
-    shapes = {code: [[on_the_map(*vertex) for vertex in ring] for ring in rings] for code, rings in scribbles(2, 60).items()}
+    shapes = {
+        code: [[on_the_map(*vertex) for vertex in ring] for ring in rings] for code, rings in scribbles(2, 60).items()
+    }
     layer = lsoa_layer(spark, **{code: polygon(*rings) for code, rings in shapes.items()})
     repaired = make_valid(layer, ["lsoa_code"]).withColumn("wkt", as_wkt()).collect()
 

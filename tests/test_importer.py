@@ -43,7 +43,10 @@ def test_every_line_is_skipped_loaded_or_quarantined(zone, tmp_path):
         ("Location", "Last outcome category", "Context"),
         ("Mill Lane", "é" * 50, "one,two\nthree"),
     ]
-    assert rows_of(quarantine(zone, STREET), "reason") == [("1 fields instead of 12",), ("place is over 100 characters",)]
+    assert rows_of(quarantine(zone, STREET), "reason") == [
+        ("1 fields instead of 12",),
+        ("place is over 100 characters",),
+    ]
     assert rows_of(loaded_files(zone, STREET)) == [("a b/x=1/100%+/[07]-STREET.CSV", True)]
 
 
@@ -54,26 +57,30 @@ def test_only_the_first_line_is_a_header_however_a_file_is_split(spark, zone, tm
     small_pieces = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with settings(spark, small_pieces):
         staged = import_feed(folder, zone, STREET)
-    assert rows_of(staged.groupBy("source_file").count()) == [("blank-header-street.csv", 300), ("no-header-street.csv", 299)]
+    per_file = staged.groupBy("source_file").count()
+    assert rows_of(per_file) == [("blank-header-street.csv", 300), ("no-header-street.csv", 299)]
 
 
 def test_quotes_are_honoured_on_request_and_a_stray_one_harms_no_other_line(spark, tmp_path):
     places = ['"Mill Lane, North"', '"The ""Anchor"", Quay"', '""', '"unclosed', '5" Lane', "one,too many"]
     folder = deliver(tmp_path, "street.csv", STREET.header, *[street_line(place=place) for place in places])
     staged = kept(read_feed(spark, folder, STREET, Dialect(quoted=True)))
-    assert [row.place for row in staged.collect()] == ["Mill Lane, North", 'The "Anchor", Quay', None, '"unclosed', '5" Lane']
+    read_places = [row.place for row in staged.collect()]
+    assert read_places == ["Mill Lane, North", 'The "Anchor", Quay', None, '"unclosed', '5" Lane']
 
 
 def test_repair_undoes_the_shift_of_an_unquoted_load(spark, tmp_path):
     lines = [street_line(place='"Mill Lane, North"', outcome=outcome, context="note") for outcome in ("Arrest", "")]
     folder = deliver(tmp_path, "street.csv", STREET.header, *lines)
-    shifted, sound = (clean_street(kept(read_feed(spark, folder, STREET, Dialect(quoted=mode)))) for mode in (False, True))
+    shifted = clean_street(kept(read_feed(spark, folder, STREET)))
+    sound = clean_street(kept(read_feed(spark, folder, STREET, Dialect(quoted=True))))
     assert rows_of(shifted) == rows_of(sound)
     assert rows_of(shifted, "lsoa_code", "last_outcome") == [("L1", None), ("L1", "Arrest")]
 
 
 def test_other_encodings_and_line_ends(spark, tmp_path):
-    folder = deliver(tmp_path, "street.csv", STREET.header, street_line(place="Tŷ Coch"), encoding="utf-8", line_end="\n")
+    line = street_line(place="Tŷ Coch")
+    folder = deliver(tmp_path, "street.csv", STREET.header, line, encoding="utf-8", line_end="\n")
     assert rows_of(kept(read_feed(spark, folder, STREET, Dialect("utf-8", line_end=None))), "place") == [("Tŷ Coch",)]
 
 
@@ -122,7 +129,8 @@ def test_audit_of_odd_files(spark):
 
 
 def test_sheet_exports_keep_row_positions(zone, tmp_path):
-    folder = deliver(tmp_path, "7/deaths.csv", 'Year,"Area\nname"', "", '2015,"Avon, ""North"""', ",", encoding="utf-8-sig")
+    records = ['Year,"Area\nname"', "", '2015,"Avon, ""North"""', ","]
+    folder = deliver(tmp_path, "7/deaths.csv", *records, encoding="utf-8-sig")
     assert rows_of(import_sheets(folder, zone).orderBy("row_no")) == [
         (7, "deaths", 0, ["Year", "Area\nname"]),
         (7, "deaths", 1, [None]),

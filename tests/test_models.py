@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, raw_rows, rows_of
 def test_crime_levels_do_about_as_well_as_a_line_that_saw_everything(spark, rough_dir, expected_rough):
     scored = crime_level_model(spark, rough_dir)
     lsoas = scored.toPandas().set_index("lsoa_code").sort_index()
-    ranks = expected_rough.table("deprivation_ranks_england").to_pandas().groupby("lsoa_code").multiple_rank.min().dropna()
+    england = expected_rough.table("deprivation_ranks_england").to_pandas()
+    ranks = england.groupby("lsoa_code").multiple_rank.min().dropna()
     crimes = expected_rough.table("clean_street").to_pandas().groupby("lsoa_code").size()
     assert lsoas.crimes.to_dict() == crimes[crimes.index.isin(ranks.index)].to_dict()
 
@@ -23,7 +24,8 @@ def test_crime_levels_do_about_as_well_as_a_line_that_saw_everything(spark, roug
 
 
 def test_an_lsoa_is_predicted_without_its_own_crimes(spark):
-    england = raw_rows(spark, "england_deprivation", *[{"lsoa_code": str(n), "multiple_rank": float(n)} for n in range(30)])
+    ranks = [{"lsoa_code": str(number), "multiple_rank": float(number)} for number in range(30)]
+    england = raw_rows(spark, "england_deprivation", *ranks)
 
     def prediction(own_crimes):
         street = spark.range(100 + own_crimes).selectExpr("string(IF(id < 100, id % 30, 7)) AS lsoa_code")

@@ -16,7 +16,7 @@ from blotter.operators.integrity import (
     require_parents,
     require_unique,
 )
-from blotter.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, substrings
+from blotter.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, sift, substrings
 from blotter.operators.keys import with_dense_id
 from blotter.operators.reshape import collate, pivot, unpivot
 from blotter.operators.windows import fill_down, running_total, tied_positions
@@ -64,9 +64,19 @@ def test_broadcast_check_sees_through_compression(spark):
         assert fits_broadcast(compressible.limit(10))
 
 
+@pytest.mark.parametrize(("limit", "false_matches"), [("0", 2900), ("1000", 300), ("1000000", 5)])
+def test_sift_never_misses_a_match_however_small_its_bitmap(spark, limit, false_matches):
+    rows = spark.range(-1, 3000).selectExpr("string(nullif(id, -1)) AS key")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        maybe, surely_not = map(rows_of, sift(rows, rows.where("key IS NULL OR int(key) < 100"), "key"))
+    assert {(str(number),) for number in range(100)} <= set(maybe)
+    assert len(maybe) <= 100 + false_matches
+    assert (None,) in surely_not and len(set(maybe + surely_not)) == len(maybe + surely_not) == 3001
+
+
 def test_substrings_are_listed_once_per_name(spark):
     listed = substrings(spark.createDataFrame([("Aba",), ("",), (None,)], "name string"), "name", "part")
-    assert rows_of(listed, "part") == [("a",), ("ab",), ("aba",), ("b",), ("ba",)]
+    assert rows_of(listed) == [("", "")] + [("Aba", part) for part in ("", "a", "ab", "aba", "b", "ba")]
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
@@ -135,7 +145,8 @@ def test_orphans_are_found_and_null_keys_allowed(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = [set(range(300)), set(range(1000, 1050)), {2000, 2001}]
-    edges = [(node, node + 1) for node in range(299)] + [(1000, leaf) for leaf in range(1001, 1050)] + [(2001, 2000)] * 2
+    chain = [(node, node + 1) for node in range(299)]
+    edges = chain + [(1000, leaf) for leaf in range(1001, 1050)] + [(2001, 2000)] * 2
     components = connected_components(spark.createDataFrame(edges, "a int, b int"))
     found = components.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == [sorted(group) for group in groups]

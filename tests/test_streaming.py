@@ -104,14 +104,15 @@ def test_pending_upserts_are_folded_in_when_they_pile_up(spark, zone):
 
 
 def test_crimes_and_outcomes_pair_up_once_whichever_comes_first(zone, tmp_path):
-    inboxes = (
-        arrive(tmp_path / "crimes", crimes(("a", "2015-12", "Drugs"), ("c", "2016-01", "Burglary"))),
-        arrive(tmp_path / "outcomes", outcomes(("a", "2015-12"), ("a", "2015-11"), ("b", "2018-01"), (None, "2016-01"))),
-    )
+    early_crimes = crimes(("a", "2015-12", "Drugs"), ("c", "2016-01", "Burglary"))
+    early_outcomes = outcomes(("a", "2015-12"), ("a", "2015-11"), ("b", "2018-01"), (None, "2016-01"))
+    inboxes = arrive(tmp_path / "crimes", early_crimes), arrive(tmp_path / "outcomes", early_outcomes)
     start_outcome_matching(*inboxes, zone).awaitTermination()
 
-    arrive(tmp_path / "crimes", crimes(("a", "2015-12", "DRUGS "), ("b", "2012-01", "Robbery"), (None, "2016-01", "Drugs")))
-    arrive(tmp_path / "outcomes", outcomes(("a", "2015-12"), ("a", "2016-02"), ("a", "2016-02"), ("c", "2016-01")))
+    late_crimes = crimes(("a", "2015-12", "DRUGS "), ("b", "2012-01", "Robbery"), (None, "2016-01", "Drugs"))
+    late_outcomes = outcomes(("a", "2015-12"), ("a", "2016-02"), ("a", "2016-02"), ("c", "2016-01"))
+    arrive(tmp_path / "crimes", late_crimes)
+    arrive(tmp_path / "outcomes", late_outcomes)
     with stop_before_publishing(OUTCOME_PAIRS):
         start_outcome_matching(*inboxes, zone).awaitTermination()
     start_outcome_matching(*inboxes, zone).awaitTermination()
