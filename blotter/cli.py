@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.analysis.extract import publish_extract
-from blotter.operators.dispositions import kept
 from blotter.operators.integrity import IntegrityError
+from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build, derive
 from blotter.plans.refresh import StreetIncidents
 from blotter.plans.warehouse import build_clean_zone, build_warehouse
 from blotter.queries import QUERIES
-from blotter.session import create_session
+from blotter.session import concurrently, create_session
+from blotter.sources.deliveries import Merge
 from blotter.sources.exports import import_sheets, import_table
-from blotter.sources.feeds import STREET
+from blotter.sources.feeds import FEEDS, STREET, Feed
 from blotter.sources.importer import Dialect, import_new_files, read_feed
 from blotter.sources.raw import EXPORTED_TABLES, SchemaError
 from blotter.sources.zone import Zone
@@ -50,12 +51,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _import_feeds(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load the feed files that are not in staging yet."""
+    """Append the feed files that are not in staging yet."""
     report = import_new_files(options.folder, Zone(spark, options.raw), _dialect(options), options.max_files)
     sums = [F.sum(name).alias(name) for name in ("loaded_rows", "rejected_lines")]
     return report.groupBy("feed").agg(F.count("*").alias("files"), *sums)
 
 
+def _merge_feeds(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load FOLDER/<archive>/..., holding each monthly file only from its newest archive."""
+
+    def merged(feed: Feed) -> DataFrame:
+        delivery = read_feed(spark, options.folder, feed, _dialect(options))
+        merge = Merge.plan(Zone(spark, options.raw), feed.table, delivery)
+        merge.apply()
+        return merge.winners.selectExpr(
+            f"'{feed.name}' AS feed", "count_if(delivered) AS files_taken", "sum(dropped_rows) AS dropped_rows"
+        )
+
+    return stack(concurrently(spark, merged, FEEDS))
+
+
 def _import_sheets(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load spreadsheets exported as FOLDER/<release id>/<sheet>.csv."""
     return import_sheets(options.folder, Zone(spark, options.raw), options.encoding).groupBy("sheet").count()
@@ -82,7 +97,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     incidents = StreetIncidents(Zone(spark, options.zone), *build.tables("force_index", "crosswalks"))
     if not incidents.exists():
         incidents.initialise(build.table(STREET.table))
-    delivery = kept(read_feed(spark, options.folder, STREET, _dialect(options)))
+    delivery = read_feed(spark, options.folder, STREET, _dialect(options))
     return incidents.refresh(delivery).where("incidents_before <> incidents_after")
 
 
@@ -154,6 +169,7 @@ def _parser() -> ArgumentParser:
 
     feeds = command("import-feeds", _import_feeds, "folder", "raw", like=[dialect])
     feeds.add_argument("--max-files", type=int, help="leave the rest of each feed for the next run")
+    command("merge-feeds", _merge_feeds, "folder", "raw", like=[dialect])
     command("import-sheets", _import_sheets, "folder", "raw").add_argument("--encoding", default="utf-8")
     command("import-table", _import_table, "path", "raw").add_argument("table", choices=EXPORTED_TABLES)
     command("build-clean", _build_clean, "raw", "clean")

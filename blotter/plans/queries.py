@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.plans.build import derive
 from blotter.plans.refresh import StreetIncidents
 from blotter.plans.warehouse import build_clean_zone, build_warehouse
-from blotter.sources.feeds import STREET, accepted_rows
+from blotter.sources.feeds import STREET, parse_numbered_lines
 from blotter.sources.scratch import scratch_folder, scratch_zone
 
 
@@ -29,4 +29,4 @@ def incident_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     incidents = StreetIncidents(scratch_zone(spark), forces, crosswalks)
     incidents.initialise(staged)
-    return incidents.refresh(accepted_rows(feed_lines, STREET))
+    return incidents.refresh(parse_numbered_lines(feed_lines, STREET))

@@ -52,10 +52,11 @@ class StreetIncidents:
         that was stopped only has to be started again.
         """
         before = self.zone.read(INCIDENTS)
-        merge = Merge.plan(self.zone.read(STREET.table), delivery)
+        merge = Merge.plan(self.zone, STREET.table, delivery)
         arriving = materialise(self._classify(merge.arrivals()))
-        merge.rewrite(self.zone, INCIDENTS, before, arriving, merge.superseded(before).unionByName(arriving), _MONTH)
-        merge.apply(self.zone, STREET.table)
+        changing = merge.superseded(before).unionByName(arriving)
+        self.zone.rewrite_partitions(INCIDENTS, changing, lambda rows: merge.survivors(rows).unionByName(arriving))
+        merge.apply()
 
         both = before.selectExpr("*", "1L AS before", "0L AS after").unionByName(
             self.zone.read(INCIDENTS).selectExpr("*", "0L AS before", "1L AS after")

@@ -17,8 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Tables divided by year or by disposition have few folders, so writing them needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A build has several hundred stages, and many of them generate the same code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than many of the small jobs do.

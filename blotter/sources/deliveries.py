@@ -1,15 +1,15 @@
 """Merging a delivery into a staging table.
 
 Every archive restates some monthly files of the one before. Appending it would double those months,
-so each file name is held only from its newest archive.
+so each file name is held only from its newest archive. A row's archive is the first segment of its
+`source_file`, and its file name the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
@@ -25,7 +25,7 @@ def store_staging(zone: Zone, table: str, rows: DataFrame) -> DataFrame:
 
     Staged rows lie file by file, so each task meets few months and no shuffle is needed.
     """
-    return zone.write(table, _with_file_month(rows), partition_by=[FILE_MONTH])
+    return zone.write(table, rows.select("*", _file_month("source_file")), partition_by=[FILE_MONTH])
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,24 @@ class Merge:
     copy, and how many rows of that name lose.
     """
 
+    zone: Zone
+    table: str
     delivery: DataFrame
     winners: DataFrame
 
     @classmethod
-    def plan(cls, stored: DataFrame, delivery: DataFrame) -> Merge:
-        """Decide from row counts per file. On equal archives the delivery wins, so a repeat is harmless."""
-        delivery = materialise(delivery)
+    def plan(cls, zone: Zone, table: str, delivery: DataFrame) -> Merge:
+        """Decide from row counts per file. On equal archives the delivery wins, so a repeat is harmless.
+
+        The table must come from `store_staging`, or not exist yet. The delivery is kept beside it as
+        `<table>_delivery`, together with any lines that it set aside.
+        """
+        manifest = zone.manifest(table)
+        if manifest and manifest.partition_by != [FILE_MONTH]:
+            raise FileExistsError(f"{table} in {zone.root.path} is loaded by appending and cannot be merged into")
+        delivery = zone.write(f"{table}_delivery", delivery)
+        stored = zone.read(table, manifest) if manifest else store_staging(zone, table, delivery.limit(0))
+
         files = stack(
             side.groupBy("source_file").count().withColumn("delivered", F.lit(delivered))
             for side, delivered in ((stored, False), (delivery, True))
@@ -54,45 +65,29 @@ class Merge:
             winner["delivered"].alias("delivered"),
             (F.sum("rows") - winner["rows"]).alias("dropped_rows"),
         )
-        return cls(delivery, materialise(winners))
+        return cls(zone, table, delivery, materialise(winners))
 
     def arrivals(self) -> DataFrame:
         """The delivered rows that survive."""
         return self._match(self.delivery, "delivered", "left_semi")
 
-    def survivors(self, stored: DataFrame) -> DataFrame:
+    def survivors(self, rows: DataFrame) -> DataFrame:
         """Of stored rows, or rows derived from them that kept `source_file`, those that stay."""
-        return self._match(stored, "NOT delivered", "left_semi")
+        return self._match(rows, "NOT delivered", "left_semi")
 
-    def superseded(self, stored: DataFrame) -> DataFrame:
+    def superseded(self, rows: DataFrame) -> DataFrame:
         """The rows that `survivors` leaves out."""
-        return self._match(stored, "NOT delivered", "left_anti")
+        return self._match(rows, "NOT delivered", "left_anti")
 
-    def apply(self, zone: Zone, table: str) -> DataFrame:
-        """Rewrite the months of the staging table in which anything changes, and return the table."""
-        stored = zone.read(table)
-        changed = self.winners.where("delivered OR dropped_rows > 0").withColumn("source_file", F.col("file_name"))
-        self.rewrite(zone, table, stored, _with_file_month(self.arrivals()), _with_file_month(changed), [FILE_MONTH])
-        return zone.read(table)
+    def apply(self) -> None:
+        """Rewrite the months of the staging table in which anything changes."""
+        changed = self.winners.where("delivered OR dropped_rows > 0").select(_file_month("file_name"))
+        arriving = self.arrivals().select("*", _file_month("source_file"))
+        self.zone.rewrite_partitions(self.table, changed, lambda rows: self.survivors(rows).unionByName(arriving))
 
-    def rewrite(
-        self, zone: Zone, table: str, stored: DataFrame, new_rows: DataFrame, changes: DataFrame, month: Sequence[str]
-    ) -> None:
-        """In each month that `changes` names, keep the stored survivors and add `new_rows`.
-
-        Only the list of months is collected, and the calendar bounds it.
-        """
-        months = changes.select(*month).distinct().collect()
-        if not months:
-            return
-        month_text = F.concat_ws("-", *month)
-        affected = month_text.isin(["-".join(str(part) for part in values if part is not None) for values in months])
-        rows = self.survivors(stored.where(affected)).unionByName(new_rows)
-        zone.replace_partitions(table, rows, months)
-
-    def report(self, merged: DataFrame) -> DataFrame:
-        """Per file name of the merged table: its archive, rows, distinct crimes and rows dropped."""
-        held = _with_origin(merged).groupBy("file_name", "archive")
+    def report(self) -> DataFrame:
+        """Per file name of a merged table of crimes or outcomes: its archive, rows, distinct ids and rows dropped."""
+        held = _with_origin(self.zone.read(self.table)).groupBy("file_name", "archive")
         counted = held.agg(F.count("*").alias("kept_rows"), F.count_distinct("crime_id").alias("crime_ids"))
         return counted.join(self.winners.select("file_name", "dropped_rows"), "file_name")
 
@@ -107,8 +102,8 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_file_month(rows: DataFrame) -> DataFrame:
+def _file_month(path: str) -> Column:
     """201807 for a file named '2018-07-...', and 0 for a name without a month."""
-    prefix = F.left(F.substring_index("source_file", "/", -1), F.lit(7))
+    prefix = F.left(F.substring_index(path, "/", -1), F.lit(7))
     digits = F.when(prefix.rlike(r"\A\d{4}-[01]\d\z"), F.replace(prefix, F.lit("-")))
-    return rows.withColumn(FILE_MONTH, F.coalesce(digits.cast("int"), F.lit(0)))
+    return F.coalesce(digits.cast("int"), F.lit(0)).alias(FILE_MONTH)

@@ -13,7 +13,7 @@ from blotter.sources.zone import Zone
 
 # One CSV record and its line end. Titles in spreadsheets often hold a quoted line break.
 _RECORD = r'(?!\z)((?:"[^"]*+"|[^\r\n])*+)(?:\r\n|\r|\n|\z)'
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 def import_table(path: str, raw: Zone, table: str) -> DataFrame:
@@ -32,8 +32,8 @@ def import_sheets(folder: str, raw: Zone, encoding: str = "utf-8") -> DataFrame:
     The position of a row carries meaning, and a split scan would lose it. So each file is read whole,
     which the row limit of a spreadsheet makes safe, and files are spread over the tasks.
     """
-    files = raw.spark.read.format("binaryFile").load(f"{folder}/*/*.csv")
-    text = F.ltrim(decode("content", encoding), F.lit(_BYTE_ORDER_MARK))
+    files = raw.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    text = F.regexp_replace(decode("content", encoding), _BYTE_ORDER_MARK, "")
     records = files.select(
         F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1).cast("bigint").alias("release_id"),
         F.regexp_extract("path", r"([^/]+)\.csv\z", 1).alias("sheet"),

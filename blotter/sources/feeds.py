@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import as_column, empty_to_null
 from blotter.operators.columns import with_columns_once
-from blotter.operators.dispositions import disposition, kept
+from blotter.operators.dispositions import disposition
 
 HEADER = "header"
 QUARANTINED = "quarantined"
@@ -171,10 +171,10 @@ def parse_lines(lines: DataFrame, feed: Feed, quoted: bool = False, encoding: st
     )
 
 
-def accepted_rows(feed_lines: DataFrame, feed: Feed) -> DataFrame:
-    """The staging rows of a delivery that is held as a table of numbered lines instead of as files."""
+def parse_numbered_lines(feed_lines: DataFrame, feed: Feed) -> DataFrame:
+    """`parse_lines` for a delivery that is held as a table of numbered lines instead of as files."""
     lines = feed_lines.selectExpr("file_path AS source_file", "line_no = 1 AS is_header", "line_bytes")
-    return kept(parse_lines(lines, feed))
+    return parse_lines(lines, feed)
 
 
 def audit_files(feed_lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.build import derive
 from blotter.sources.deliveries import Merge, store_staging
-from blotter.sources.feeds import STREET, accepted_rows, audit_files
+from blotter.sources.feeds import STREET, audit_files, parse_numbered_lines
 from blotter.sources.scratch import scratch_zone
 from blotter.sources.sheets import period_cells
 
@@ -20,8 +20,10 @@ def merge_street_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending delivery into a stored copy of street staging, and report on each file name."""
     staged, feed_lines = derive(spark, data_dir, STREET.table, "feed_lines")
     zone = scratch_zone(spark)
-    merge = Merge.plan(store_staging(zone, STREET.table, staged), accepted_rows(feed_lines, STREET))
-    return merge.report(merge.apply(zone, STREET.table))
+    store_staging(zone, STREET.table, staged)
+    merge = Merge.plan(zone, STREET.table, parse_numbered_lines(feed_lines, STREET))
+    merge.apply()
+    return merge.report()
 
 
 def sheet_period_cells(spark: SparkSession, data_dir: str) -> DataFrame:

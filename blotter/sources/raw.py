@@ -102,7 +102,10 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     zone = Zone(spark, raw_dir)
     if zone.manifest(name):
         return zone.read(name).select(*RAW_COLUMNS[name])
-    return spark.read.schema(raw_schema(name)).parquet(f"{raw_dir}/{name}.parquet")
+    files = zone.root / f"{name}.parquet"
+    if not files.exists():
+        raise FileNotFoundError(f"{raw_dir} is no finished zone, and has no raw table {name}")
+    return spark.read.schema(raw_schema(name)).parquet(files.path)
 
 
 def raw_location(spark: SparkSession, raw_dir: str, name: str) -> Location:

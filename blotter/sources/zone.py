@@ -14,7 +14,7 @@ latest manifest does not name can be left to the storage's own expiry rules.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from typing import Any, Literal
@@ -93,23 +93,26 @@ class Zone:
         journal.add(asdict(replace(written, folders=earlier + written.folders)))
         return stored
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[Sequence[int | None]]) -> None:
-        """Swap the listed partitions for `rows` in one step, leaving all other files as they are.
+    def rewrite_partitions(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions in which rows of `touched` fall by `change` of their rows, in one step.
 
-        The table must be divided by whole numbers. A listed partition that gets no rows is emptied.
+        The table must be divided by whole numbers. A partition for which `change` returns nothing is
+        emptied, and the files of all other partitions are not even listed.
         """
         journal = self._journal(name)
         current = self._require(name, _latest(journal))
+        partitions = touched.select(*current.partition_by).distinct().collect()
+        if not partitions:
+            return
         outdated = {_partition_folder(current.partition_by, values) for values in partitions}
         leaves = [f"{column}=*" for column in current.partition_by]
-        untouched = [
-            partition
-            for folder in current.folders
-            for partition in ([folder] if "/" in folder else (self.root / name).glob("/".join([folder, *leaves])))
-            if partition.split("/", 1)[1] not in outdated
-        ]
+        old, untouched = [], []
+        for folder in current.folders:
+            for partition in [folder] if "/" in folder else (self.root / name).glob("/".join([folder, *leaves])):
+                (old if partition.split("/", 1)[1] in outdated else untouched).append(partition)
+
         written = replace(current, folders=[_new_version()])
-        self._save(name, rows, written)
+        self._save(name, change(self._scan(name, replace(current, folders=old))), written)
         journal.add(asdict(replace(written, folders=untouched + written.folders)))
 
     def _journal(self, name: str) -> Journal:

@@ -44,20 +44,23 @@ def delivery(spark):
 
 
 def test_each_file_is_held_from_its_newest_archive(zone, history, delivery):
-    merge = Merge.plan(store_staging(zone, STREET.table, history), delivery)
+    store_staging(zone, STREET.table, history)
+    merge = Merge.plan(zone, STREET.table, delivery)
     with stop_before_publishing(STREET.table):
-        merge.apply(zone, STREET.table)
+        merge.apply()
     assert zone.read(STREET.table).count() == history.count()
 
-    merged = merge.apply(zone, STREET.table)
+    merge.apply()
+    merged = zone.read(STREET.table)
     assert rows_of(merged, "crime_id") == [("late",), ("revised",), ("twice",), ("twice",), ("untouched",)]
-    assert rows_of(merge.report(merged)) == [
+    assert rows_of(merge.report()) == [
         ("2015-08-x.csv", "a2", 1, 1, 1),
         ("2016-01-x.csv", "a2", 1, 1, 1),
         ("2018-07-x.csv", "a3", 2, 1, 3),
         ("odd name.csv", "a3", 1, 1, 1),
     ]
-    assert rows_of(Merge.plan(merged, delivery).apply(zone, STREET.table)) == rows_of(merged)
+    Merge.plan(zone, STREET.table, delivery).apply()
+    assert rows_of(zone.read(STREET.table)) == rows_of(merged)
 
 
 def test_refresh_rewrites_only_affected_months_and_can_be_repeated(spark, zone, tiny_dir, history, delivery):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from blotter.cleansing.incidents import clean_street
+from blotter.cli import main
 from blotter.operators.dispositions import kept
 from blotter.sources.exports import import_sheets, import_table
 from blotter.sources.feeds import OUTCOMES, SEARCH, STREET, audit_files
@@ -113,6 +114,20 @@ def test_a_stopped_import_resumes_and_loads_no_file_twice(spark, zone, tmp_path)
     assert read_raw(spark, zone.root.path, SEARCH.table).count() == 0
 
 
+def test_overlapping_archives_are_merged_into_a_new_raw_zone(spark, zone, tmp_path, capsys):
+    deliver(tmp_path, "2018-08/2018-07-x-street.csv", STREET.header, street_line("first"), street_line("withdrawn"))
+    folder = deliver(tmp_path, "2018-09/2018-07-x-street.csv", STREET.header, street_line("restated"), "cut,off")
+
+    assert main(["merge-feeds", folder, zone.root.path]) == 0
+    assert rows_of(read_raw(spark, zone.root.path, STREET.table), "crime_id") == [("restated",)]
+    assert ("cut,off",) in rows_of(zone.side_output(f"{STREET.table}_delivery"), "rejected_line")
+
+    appended = str(tmp_path / "appended")
+    assert main(["import-feeds", folder, appended]) == 0
+    assert main(["merge-feeds", folder, appended]) == 1
+    assert "cannot be merged into" in capsys.readouterr().err
+
+
 def test_audit_of_odd_files(spark):
     lines = [
         ("a/STREET.csv", 2, b"\xe9,\xe2,,,,,,,,,,"),

@@ -116,3 +116,5 @@ def test_the_command_line_lists_and_runs_queries(spark, tiny_dir, tmp_path, expe
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     assert main(["query", tiny_dir, "search_time_profile", "--output", str(tmp_path / "out")]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected_tiny.table("search_time_profile"))
+    assert main(["query", str(tmp_path / "nowhere"), "clean_street"]) == 1
+    assert "no raw table street_crimes" in capsys.readouterr().err

@@ -61,16 +61,17 @@ def test_an_empty_divided_table_keeps_its_schema(spark, zone):
     assert zone.read("empty").count() == 0
 
 
-def test_replacing_partitions_leaves_other_files_alone(spark, zone):
+def test_rewriting_partitions_leaves_other_files_alone(spark, zone):
     def table(*rows):
         return spark.createDataFrame(rows, "year int, month int, note string")
 
     history = table((2015, 1, "old"), (2015, 2, "old"), (2016, 1, "old"), (None, None, "old"))
     before = zone.write("notes", history, partition_by=["year", "month"]).inputFiles()
-    zone.replace_partitions("notes", table((2015, 1, "new"), (2017, 5, "new")), [(2015, 1), (2017, 5), (None, None)])
-    zone.replace_partitions("notes", table(), [(2016, 1)])
+    news = table((2015, 1, "new"), (2017, 5, "new"))
+    zone.rewrite_partitions("notes", news, news.unionByName)
+    zone.rewrite_partitions("notes", table((2016, 1, ""), (None, None, "")), lambda rows: rows.limit(0))
 
-    assert rows_of(zone.read("notes")) == [(2015, 1, "new"), (2015, 2, "old"), (2017, 5, "new")]
+    assert rows_of(zone.read("notes")) == [(2015, 1, "new"), (2015, 1, "old"), (2015, 2, "old"), (2017, 5, "new")]
     assert set(before) & set(zone.read("notes").inputFiles()) == {file for file in before if "month=2" in file}
 
 
