@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sketches import distinct_estimate, distinct_sketch, merge_group
+from blotter.operators.columns import computed_once
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch that tracks k items miscounts by less than 3.5 / k of all rows.
@@ -53,7 +54,8 @@ def busiest_points(street: DataFrame, share: float = 0.002) -> DataFrame:
     tracked = round(_TRACKED_PER_UNIT_SHARE / share)
     # Adding zero turns -0.0 into 0.0. A double survives the trip through its text.
     point = F.concat_ws(" ", F.col("longitude") + 0.0, F.col("latitude") + 0.0)
-    points = street.dropna(subset=["longitude", "latitude"]).select(point.alias("point"), merge_group().alias("group"))
+    located = computed_once(street.select("longitude", "latitude"), "longitude", "latitude").dropna()
+    points = located.select(point.alias("point"), merge_group().alias("group"))
     sketches = points.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(point, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.cleansing.census import ENGLISH_RANKS
 from blotter.cleansing.classify import DRUGS, THEFT, VIOLENCE, WEAPONS, label_key, outcome_map, with_crime_class
 from blotter.functions.numbers import total
+from blotter.operators.columns import computed_once
 from blotter.operators.joins import lookup
 from blotter.session import concurrently
 from blotter.sources.scratch import materialise
@@ -73,7 +74,7 @@ def search_outcomes(searches: DataFrame, crosswalks: DataFrame, first_scored_yea
     """
     flags = outcome_map(crosswalks).groupBy("outcome_label")
     unambiguous = flags.agg(F.max("outcome_flag").alias("actioned"), F.count("*").alias("flags")).where("flags = 1")
-    described = searches.withColumns(
+    described = computed_once(searches, "searched_at").withColumns(
         {
             "outcome_label": label_key("outcome"),
             "hours": F.floor(F.hour("searched_at") / _HOURS_PER_BAND).cast("string"),

@@ -9,6 +9,7 @@ from blotter.cleansing.classify import DRUGS, WEAPONS, with_crime_class
 from blotter.functions.numbers import total
 from blotter.functions.periods import day_parts, from_month_number, month_number, season
 from blotter.functions.text import is_one_of
+from blotter.operators.columns import computed_once
 from blotter.sources.scratch import materialise
 
 
@@ -47,10 +48,9 @@ def monthly_trend(incidents: DataFrame, calendar: range) -> DataFrame:
 def search_time_profile(searches: DataFrame) -> DataFrame:
     """Searches by season, day of the week and hour of the wall clock, and those for drugs and weapons."""
     slot = ["season", "day_name", "is_weekday", "hour"]
-    timed = searches.dropna(subset="searched_at").withColumns(
-        {**day_parts("searched_at"), "season": season(F.month("searched_at"))}
-    )
-    per_object = timed.groupBy(*slot, "object_of_search").count()
+    timed = computed_once(searches, "searched_at").dropna(subset="searched_at")
+    slotted = timed.withColumns({**day_parts("searched_at"), "season": season(F.month("searched_at"))})
+    per_object = slotted.groupBy(*slot, "object_of_search").count()
     return per_object.groupBy(*slot).agg(
         F.sum("count").alias("searches"),
         total(F.when(is_one_of("object_of_search", [DRUGS]), F.col("count"))).alias("drug_searches"),

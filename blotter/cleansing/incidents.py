@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import to_flag, to_number
+from blotter.functions.numbers import is_number, to_flag, to_number
 from blotter.functions.periods import to_minute, year_and_month
 from blotter.functions.text import is_one_of, recode
 from blotter.geo.grid import BoundaryIndex
-from blotter.operators.columns import repair_shift, with_columns_once
+from blotter.operators.columns import repair_shift
 from blotter.operators.dispositions import disposition
 from blotter.operators.joins import salted_join
 
@@ -49,15 +49,14 @@ def clean_street(street_crimes: DataFrame, carry: Sequence[str] = ()) -> DataFra
     repaired = repair_shift(
         street_crimes, _is_shifted(), ["lsoa_code", "lsoa_name", "crime_type", "last_outcome", "context_note"]
     )
-    studied = repaired.where(~is_one_of("crime_type", EXCLUDED_CRIME_TYPES))
-    located = with_columns_once(studied, _coordinates()).where("longitude IS NOT NULL")
-    return located.select(*_crime_columns("crime_month"), "crime_type", "last_outcome", *carry)
+    studied = repaired.where(~is_one_of("crime_type", EXCLUDED_CRIME_TYPES) & is_number("longitude"))
+    typed = studied.withColumns({"longitude": F.col("longitude").try_cast("double"), "latitude": to_number("latitude")})
+    return typed.select(*_crime_columns("crime_month"), "crime_type", "last_outcome", *carry)
 
 
 def clean_searches(stop_searches: DataFrame) -> DataFrame:
     """Every stop and search, typed and recoded. Ethnicity is dropped so that no analysis can use it."""
-    typed = with_columns_once(stop_searches, _coordinates())
-    return typed.select(
+    return stop_searches.withColumns(_coordinates()).select(
         "longitude",
         "latitude",
         "search_type",

@@ -15,6 +15,7 @@ from blotter.operators.integrity import IntegrityError
 from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build, derive
 from blotter.plans.refresh import StreetIncidents
+from blotter.plans.retention import unused_versions
 from blotter.plans.warehouse import build_clean_zone, build_warehouse
 from blotter.queries import QUERIES
 from blotter.session import concurrently, create_session
@@ -114,6 +115,12 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return result.write.parquet(options.output) if options.output else result
 
 
+def _list_unused(spark: SparkSession, options: Namespace) -> None:
+    """Print the stored versions that nothing reads. Name a mart together with its clean zone."""
+    for folder in unused_versions([Zone(spark, root) for root in options.zones]):
+        print(folder)
+
+
 def _stream_counts(spark: SparkSession, options: Namespace) -> None:
     """Keep monthly counts of arriving street rows."""
     start_street_counts(options.inbox, Zone(spark, options.zone), _pace(options)).awaitTermination()
@@ -181,6 +188,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    command("list-unused", _list_unused).add_argument("zones", nargs="+", metavar="ZONE")
     command("stream-counts", _stream_counts, "inbox", "zone", like=[pace])
     command("stream-searches", _stream_searches, "inbox", "data", "zone", like=[pace])
     command("stream-outcomes", _stream_outcomes, "inbox", "zone", like=[pace])

@@ -13,10 +13,14 @@ from blotter.functions.text import as_column, is_one_of
 _DECIMAL = r"\A *+[+-]?+[0-9]{1,15}+(?:\.[0-9]++)?+ *+\z"
 
 
+def is_number(text: Column | str) -> Column:
+    """Whether the text is a plain decimal, possibly between spaces."""
+    return as_column(text).rlike(_DECIMAL)
+
+
 def to_number(text: Column | str) -> Column:
     """The double that a plain decimal text stands for, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(is_number(text), as_column(text).try_cast("double"))
 
 
 def to_count(number: Column | str) -> Column:

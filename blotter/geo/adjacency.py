@@ -44,9 +44,9 @@ def fill_hierarchy_gaps(hierarchy: DataFrame, lsoa_boundaries: DataFrame) -> Dat
 
     `hops` counts the borders crossed. Both are null where no chain of neighbours leads to one.
     """
-    placed = hierarchy.selectExpr("lsoa_code AS node", "force_code AS label")
-    reached = nearest_source(_as_graph(lsoa_neighbours(lsoa_boundaries)), placed)
-    gaps = lsoa_boundaries.select("lsoa_code").join(hierarchy, "lsoa_code", "left_anti")
+    placed = materialise(hierarchy.select("lsoa_code", "force_code"))
+    reached = nearest_source(_as_graph(lsoa_neighbours(lsoa_boundaries)), placed.toDF("node", "label"))
+    gaps = lsoa_boundaries.select("lsoa_code").join(placed, "lsoa_code", "left_anti")
     return gaps.join(reached.toDF("lsoa_code", "force_code", "hops"), "lsoa_code", "left")
 
 

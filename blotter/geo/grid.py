@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.geo.shapes import edge_rows
+from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, salted_join
 from blotter.sources.scratch import materialise
 
+_POINT = ("longitude", "latitude")
 _VERTICES_PER_CELL = 3
 _MAX_TILES_PER_VERTEX = 2
 _FINEST_GRID = 2**20
@@ -74,16 +76,17 @@ class BoundaryIndex:
         """
         if not self.by_distinct_points:
             return self.probe(rows, how, only)
-        point = ["longitude", "latitude"]
-        places = materialise(self.probe(materialise(rows.select(*point).distinct())))
-        return lookup(rows, places, point, how, where=only)
+        places = materialise(self.probe(materialise(rows.select(*_POINT).distinct())))
+        return lookup(rows, places, _POINT, how, where=only)
 
     def probe(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """`locate` by a direct join to the index, for rows that are already grouped by point."""
         wanted = F.expr("abs(longitude) <= 180 AND abs(latitude) <= 90")
         if only is not None:
             wanted &= only
-        tile = _tile_id(*[f"floor({axis} * {self.tiles_per_degree!r}D)" for axis in ("longitude", "latitude")])
+        tile = _tile_id(*[f"floor({axis} * {self.tiles_per_degree!r}D)" for axis in _POINT])
+        if how == "inner":
+            rows = computed_once(rows, *_POINT)
         in_tiles = rows.withColumn("_tile", F.when(wanted, tile))
         located = lookup(in_tiles, self.cells, ["_tile"], how, where=F.expr(f"{_IN_CELLS} AND ({_CONTAINS})"))
         return located.drop(*[name for name in self.cells.columns if name.startswith("_")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +22,12 @@ def repair_shift(rows: DataFrame, shifted: Column, columns: Sequence[str]) -> Da
     )
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that later filters and joins refer to.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the costly `columns` protected from being computed again for each test on them.
 
-    Spark copies a projection into each filter that it pushes below it, so a parsed coordinate would
-    be parsed again for every test on it. Nothing is pushed below the generator used here.
+    Spark copies a column's expression into every filter that it pushes below the projection, including
+    the null checks that it infers from joins. Nothing is pushed below the generator used here.
     """
-    fresh = {f"_new_{name}": name for name in columns}
-    values = F.struct(*[columns[name].alias(alias) for alias, name in fresh.items()])
-    return rows.select("*", F.inline(F.array(values))).drop(*columns).withColumnsRenamed(fresh)
+    settled = {name: f"_settled_{name}" for name in columns}
+    generated = rows.select("*", F.inline(F.array(F.struct(*columns))).alias(*settled.values()))
+    return generated.select(*[settled.get(name, name) for name in rows.columns]).toDF(*rows.columns)

@@ -40,9 +40,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Spread the labels of `sources` (`node`, `label`) outward, one hop per pass, as far as they reach.
 
     Returns `node`, `label` and `hops` for every other node that is reached. Among equally near
-    sources the least label wins.
+    sources the least label wins. `sources` is read several times and should be a stored table.
     """
-    frontier = previous = materialise(sources)
+    frontier = previous = sources
     inward = materialise(_both_ways(edges).join(frontier.toDF("b", "label"), "b", "left_anti"))
     zone = scratch_zone(edges.sparkSession)
     hops = 0

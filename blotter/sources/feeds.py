@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import as_column, empty_to_null
-from blotter.operators.columns import with_columns_once
+from blotter.operators.columns import computed_once
 from blotter.operators.dispositions import disposition
 
 HEADER = "header"
@@ -117,11 +118,13 @@ def decode(data: Column | str, encoding: str = "cp1252") -> Column:
     Spark itself only decodes Latin-1, so the characters in which the code page differs from it are
     swapped afterwards, in the few lines that are not plain ASCII.
     """
-    if "é".encode(encoding, errors="replace") == "é".encode():
+    if codecs.lookup(encoding).name == "utf-8":
         return F.make_valid_utf8(as_column(data).cast("string"))
     upper_half = bytes(range(128, 256))
-    latin = F.decode(data, "ISO-8859-1")
-    swapped = F.translate(latin, upper_half.decode("latin-1"), upper_half.decode(encoding, errors="replace"))
+    characters = upper_half.decode(encoding, errors="replace")
+    if len(characters) != len(upper_half):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte code page")
+    swapped = F.translate(F.decode(data, "ISO-8859-1"), upper_half.decode("latin-1"), characters)
     return F.when(is_ascii(data), as_column(data).cast("string")).otherwise(swapped)
 
 
@@ -159,10 +162,10 @@ def parse_lines(lines: DataFrame, feed: Feed, quoted: bool = False, encoding: st
         values[field.name] = empty_to_null(value)
 
     is_header = F.col("is_header")
-    judged = with_columns_once(split, {"rejected_because": F.when(~is_header, F.coalesce(*faults))})
+    judged = split.withColumn("rejected_because", F.when(~is_header, F.coalesce(*faults)))
     is_bad = F.isnotnull("rejected_because")
     accepted = ~(is_header | is_bad)
-    return judged.select(
+    return computed_once(judged, "rejected_because").select(
         *[F.when(accepted, value).alias(name) for name, value in values.items()],
         "source_file",
         F.when(~accepted, F.col("line")).alias("rejected_line"),

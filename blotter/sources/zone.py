@@ -7,8 +7,8 @@ make up the table:
     <zone>/<table>/version=<stamp>/[year=2016/...]part-*.parquet
     <zone>/<table>/_manifests/00000001.json
 
-Readers see the old table or the new one, never a mixture. Nothing is deleted; folders that the
-latest manifest does not name can be left to the storage's own expiry rules.
+Readers see the old table or the new one, never a mixture. Nothing is ever deleted here;
+`blotter.plans.retention` lists the folders that are no longer needed.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ class Zone:
         self.spark = spark
         self.root = Location(spark, root)
 
+    def table_names(self) -> list[str]:
+        """The tables that have been published."""
+        names = [folder.split("/")[0] for folder in self.root.glob("*/_manifests")]
+        return [name for name in names if self.manifest(name)]
+
     def manifest(self, name: str) -> Manifest | None:
         """The table's current manifest, or None if it was never published."""
         return _latest(self._journal(name))

@@ -13,6 +13,7 @@ from blotter.cli import main
 from blotter.operators.integrity import IntegrityError
 from blotter.plans.build import Build, derive, stored
 from blotter.plans.catalog import CATALOG
+from blotter.plans.retention import unused_versions
 from blotter.plans.warehouse import build_clean_zone, build_warehouse
 from blotter.queries import QUERIES
 from blotter.sources.raw import SchemaError
@@ -57,13 +58,17 @@ def test_the_extract_has_a_folder_per_region_and_a_rerun_replaces_it(spark, resu
 
 def test_readers_see_the_old_mart_until_its_replacement_is_whole(spark, resumed):
     locations, _ = resumed
+    zones = [Zone(spark, root) for root in locations[1:]]
+    old_calendar = f"{zones[1].root.qualified()}/dim_date/{zones[1].manifest('dim_date').folders[0]}"
     later = date(2019, 1, 15)
     with stop_before_publishing("supp_seizures"):
         build_warehouse(spark, *locations, as_of=later, replace=True)
     assert QUERIES["dim_date"](spark, locations[2]).count() == 166
+    assert old_calendar not in unused_versions(zones)
 
     report = build_warehouse(spark, *locations, as_of=later)
     assert QUERIES["dim_date"](spark, locations[2]).count() == 169
+    assert [folder for folder in unused_versions(zones) if "/dim_date/" in folder] == [old_calendar]
     assert report.where("orphan_rows > 0 OR distinct_ids <> row_count").count() == 0
 
 
