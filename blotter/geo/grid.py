@@ -23,9 +23,13 @@ from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, salted_join
 from blotter.sources.scratch import materialise
 
-_POINT = ("longitude", "latitude")
+POINT = ("longitude", "latitude")
+
+# Finer cells make probing cheaper and the index dearer, so a very detailed layer gets coarser ones.
 _VERTICES_PER_CELL = 3
-_MAX_TILES_PER_VERTEX = 2
+_MAX_VERTICES_PER_CELL = 12
+_CELL_BUDGET = 300_000
+_MAX_TILES_PER_VERTEX = 1
 _FINEST_GRID = 2**20
 
 _IN_CELLS = "floor(longitude * _scale) = _cell_x AND floor(latitude * _scale) BETWEEN _south AND _north"
@@ -54,16 +58,20 @@ class BoundaryIndex:
     cells: DataFrame
     code: str
     tiles_per_degree: float
+    is_small: bool
     by_distinct_points: bool
 
     @classmethod
     def build(cls, boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> BoundaryIndex:
         """Index a boundary table. By default tiles are as large as the cells of a typical shape."""
+        vertices_per_cell, fitting_tiles = _fitting_grid(boundaries)
         # Scaling by powers of two is exact, so a cell never straddles a tile through rounding.
-        tiles = 2.0 ** math.floor(math.log2(tiles_per_degree or _fitting_tiles(boundaries)))
+        tiles = 2.0 ** round(math.log2(tiles_per_degree or fitting_tiles))
+        scaled = boundaries.withColumn("scale", F.greatest(own_scale(vertices_per_cell), F.lit(tiles)))
         code, name = f"{layer}_code", f"{layer}_name"
-        cells = materialise(_index_rows(boundaries, [code, name], tiles))
-        return cls(cells, code, tiles, by_distinct_points=not fits_broadcast(cells))
+        cells = materialise(_index_rows(scaled, [code, name], tiles))
+        is_small = fits_broadcast(cells)
+        return cls(cells, code, tiles, is_small, by_distinct_points=not is_small)
 
     def locate(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """Add the code and name of each shape that contains the row's `longitude` and `latitude`.
@@ -76,19 +84,20 @@ class BoundaryIndex:
         """
         if not self.by_distinct_points:
             return self.probe(rows, how, only)
-        places = materialise(self.probe(materialise(rows.select(*_POINT).distinct())))
-        return lookup(rows, places, _POINT, how, where=only)
+        places = materialise(self.probe(materialise(rows.select(*POINT).distinct())))
+        return lookup(rows, places, POINT, how, where=only)
 
     def probe(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """`locate` by a direct join to the index, for rows that are already grouped by point."""
         wanted = F.expr("abs(longitude) <= 180 AND abs(latitude) <= 90")
         if only is not None:
             wanted &= only
-        tile = _tile_id(*[f"floor({axis} * {self.tiles_per_degree!r}D)" for axis in _POINT])
+        tile = _tile_id(*[f"floor({axis} * {self.tiles_per_degree!r}D)" for axis in POINT])
         if how == "inner":
-            rows = computed_once(rows, *_POINT)
+            rows = computed_once(rows, *POINT)
         in_tiles = rows.withColumn("_tile", F.when(wanted, tile))
-        located = lookup(in_tiles, self.cells, ["_tile"], how, where=F.expr(f"{_IN_CELLS} AND ({_CONTAINS})"))
+        join = lookup if self.is_small else salted_join
+        located = join(in_tiles, self.cells, ["_tile"], how, where=F.expr(f"{_IN_CELLS} AND ({_CONTAINS})"))
         return located.drop(*[name for name in self.cells.columns if name.startswith("_")])
 
 
@@ -108,10 +117,10 @@ def cover_cells(boundaries: DataFrame, layer: str, cells_per_degree: int) -> Dat
     return salted_join(cover, crowding, ["cell_x", "cell_y"])
 
 
-def own_scale() -> Column:
+def own_scale(vertices_per_cell: float = _VERTICES_PER_CELL) -> Column:
     """Cells per degree that give a shape one cell for every few vertices, as a power of two."""
-    cells_per_degree = F.sqrt(_vertices() / _VERTICES_PER_CELL / F.greatest(_squared_spans(), F.lit(1e-30)))
-    return F.least(F.pow(2.0, F.floor(F.log2(cells_per_degree) + 0.5)), F.lit(_FINEST_GRID))
+    cells_per_degree = F.sqrt(_vertex_density() / vertices_per_cell)
+    return F.least(F.pow(2.0, F.rint(F.log2(cells_per_degree))), F.lit(_FINEST_GRID))
 
 
 def edges_in_cells(edges: DataFrame) -> DataFrame:
@@ -139,15 +148,27 @@ def _squared_spans() -> Column:
     return F.expr(f"aggregate({boxes}, 0D, (so_far, box) -> so_far + pow({span}, 2))")
 
 
-def _fitting_tiles(boundaries: DataFrame) -> float:
-    """The median shape's scale, unless a few huge shapes would then swamp the index with tiles."""
-    affordable = F.sqrt(F.try_divide(F.sum(_vertices()) * _MAX_TILES_PER_VERTEX, F.sum(_squared_spans())))
-    return boundaries.agg(F.least(F.percentile_approx(own_scale(), 0.5, 100), affordable)).first()[0] or 1.0
+def _vertex_density() -> Column:
+    return _vertices() / F.greatest(_squared_spans(), F.lit(1e-30))
+
+
+def _fitting_grid(boundaries: DataFrame) -> tuple[float, float]:
+    """Vertices per cell and tiles per degree for a layer.
+
+    Tiles follow the median shape, unless a few huge shapes would then swamp the index with them.
+    """
+    vertices, area, density = boundaries.agg(
+        F.sum(_vertices()), F.sum(_squared_spans()), F.percentile_approx(_vertex_density(), 0.5, 100)
+    ).first()
+    if not area:
+        return _VERTICES_PER_CELL, 1.0
+    vertices_per_cell = min(max(_VERTICES_PER_CELL, vertices / _CELL_BUDGET), _MAX_VERTICES_PER_CELL)
+    tiles_per_square_degree = min(density / vertices_per_cell, _MAX_TILES_PER_VERTEX * vertices / area)
+    return vertices_per_cell, min(math.sqrt(tiles_per_square_degree), _FINEST_GRID)
 
 
-def _index_rows(boundaries: DataFrame, shape: list[str], tiles_per_degree: float) -> DataFrame:
+def _index_rows(scaled: DataFrame, shape: list[str], tiles_per_degree: float) -> DataFrame:
     """One row per border cell of a shape, with its `_edges`, and one per run of interior cells in a tile."""
-    scaled = boundaries.withColumn("scale", F.greatest(own_scale(), F.lit(tiles_per_degree)))
     leaves_east = "floor(x2 * scale) > cell_x"
     placed = edges_in_cells(edge_rows(scaled, *shape, "scale")).selectExpr(
         *shape,

@@ -141,8 +141,14 @@ class Build:
 
     def _audit(self, name: str, rows: DataFrame) -> None:
         table = CATALOG[name]
-        rules = {require_id: table.id_column, require_unique: table.natural_key, require_parents: self.parents(name)}
-        concurrently(self.spark, lambda require: require(rows, rules[require], name), filter(rules.get, rules))
+        checks = []
+        if table.id_column:
+            checks.append(partial(require_id, rows, table.id_column, name))
+        if table.natural_key:
+            checks.append(partial(require_unique, rows, table.natural_key, name))
+        if table.foreign_keys:
+            checks.append(partial(require_parents, rows, self.parents(name), name))
+        concurrently(self.spark, lambda check: check(), checks)
 
 
 def derive(spark: SparkSession, data_dir: str, *names: str) -> list[Any]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.cleansing.classify import LABEL_COLUMNS, crime_map, label_keys, outcome_map
 from blotter.functions.numbers import total
-from blotter.geo.grid import BoundaryIndex
+from blotter.geo.grid import POINT, BoundaryIndex
 from blotter.operators.dispositions import DISPOSITION
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
@@ -28,8 +28,6 @@ LOSSY_TABLES = (
     "classify_incidents",
 )
 
-_POINT = ["longitude", "latitude"]
-
 
 def reconcile(
     source: str, staged: DataFrame, clean: DataFrame, layers: Sequence[BoundaryIndex], crosswalks: DataFrame
@@ -43,7 +41,7 @@ def reconcile(
         label = f"{name}_label"
         rows = lookup(rows, pairs.groupBy(label).agg(F.count("*").alias(f"{name}_targets")), [label])
     mappings = F.col("crime_targets") * F.col("outcome_targets")
-    points = rows.groupBy(*_POINT).agg(
+    points = rows.groupBy(*POINT).agg(
         F.count("*").alias("rows"), F.count(mappings).alias("mapped"), total(mappings).alias("mappings")
     )
 
@@ -97,7 +95,7 @@ def unmapped_labels(incidents: Mapping[str, DataFrame], crosswalks: DataFrame) -
 
 def geotag_agreement(street: DataFrame, lsoas: BoundaryIndex) -> DataFrame:
     """Per reporting force, how often a crime's point lies in the LSOA that the feed states for it."""
-    claims = street.groupBy("area", F.col("lsoa_code").alias("stated"), *_POINT).count()
+    claims = street.groupBy("area", F.col("lsoa_code").alias("stated"), *POINT).count()
     verdict = (
         F.when(F.count("lsoa_code") == 0, "unmatched")
         .when(F.isnull("stated"), "undeclared")

@@ -99,19 +99,23 @@ def raw_schema(name: str) -> str:
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Scan a raw table without inferring anything."""
-    zone = Zone(spark, raw_dir)
-    if zone.manifest(name):
-        return zone.read(name).select(*RAW_COLUMNS[name])
-    files = zone.root / f"{name}.parquet"
-    if not files.exists():
+    location = raw_location(spark, raw_dir, name)
+    if not location.exists():
         raise FileNotFoundError(f"{raw_dir} is no finished zone, and has no raw table {name}")
-    return spark.read.schema(raw_schema(name)).parquet(files.path)
+    if location.path.endswith(".parquet"):
+        return spark.read.schema(raw_schema(name)).parquet(location.path)
+    return Zone(spark, raw_dir).read(name).select(*RAW_COLUMNS[name])
 
 
 def raw_location(spark: SparkSession, raw_dir: str, name: str) -> Location:
-    """Where a raw table's files lie."""
+    """Where a raw table's files lie. It may not exist in both forms, since one would hide the other."""
     zone = Zone(spark, raw_dir)
-    return zone.root / (name if zone.manifest(name) else f"{name}.parquet")
+    plain = zone.root / f"{name}.parquet"
+    if not zone.manifest(name):
+        return plain
+    if plain.exists():
+        raise FileExistsError(f"{raw_dir} holds {name} twice, as a Parquet file and as an imported table")
+    return zone.root / name
 
 
 def check_raw_schemas(spark: SparkSession, raw_dir: str, names: Iterable[str]) -> None:

@@ -80,6 +80,8 @@ class Zone:
         'create' refuses a table that exists. `audit` sees the written rows before they are
         published; if it raises, the table stays as it was.
         """
+        if mode not in ("replace", "append", "create"):
+            raise ValueError(f"unknown write mode {mode!r}")
         journal = self._journal(name)
         current = _latest(journal)
         if DISPOSITION in rows.columns:

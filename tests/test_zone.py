@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dispositions import disposition
 from blotter.sources.files import Journal
+from blotter.sources.raw import read_raw
 from blotter.sources.scratch import scratch_folder
-from tests.support import rows_of, stop_before_publishing
+from tests.support import raw_rows, rows_of, stop_before_publishing
 
 
 def test_write_modes(spark, zone):
@@ -75,6 +76,15 @@ def test_rewriting_partitions_leaves_other_files_alone(spark, zone):
     assert set(before) & set(zone.read("notes").inputFiles()) == {file for file in before if "month=2" in file}
 
 
+def test_an_imported_table_may_not_hide_a_raw_file(spark, zone):
+    crosswalks = raw_rows(spark, "crosswalks", {"map_name": "crime"})
+    crosswalks.write.parquet(f"{zone.root.path}/crosswalks.parquet")
+    assert read_raw(spark, zone.root.path, "crosswalks").count() == 1
+    zone.write("crosswalks", crosswalks)
+    with pytest.raises(FileExistsError, match="twice"):
+        read_raw(spark, zone.root.path, "crosswalks")
+
+
 def test_scratch_lies_in_the_checkpoint_folder(spark):
     folder = Path(scratch_folder(spark))
     assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
