@@ -16,7 +16,7 @@ from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build, derive
 from blotter.plans.refresh import StreetIncidents
 from blotter.plans.retention import unused_versions
-from blotter.plans.warehouse import build_clean_zone, build_warehouse
+from blotter.plans.warehouse import build_clean_zone, build_warehouse, register_views
 from blotter.queries import QUERIES
 from blotter.session import concurrently, create_session
 from blotter.sources.deliveries import Merge
@@ -26,7 +26,7 @@ from blotter.sources.importer import Dialect, import_new_files, read_feed
 from blotter.sources.raw import EXPORTED_TABLES, SchemaError
 from blotter.sources.zone import Zone
 from blotter.star.fact import LINKS
-from blotter.streaming.arrivals import Pace
+from blotter.streaming.arrivals import Intake
 from blotter.streaming.outcomes import start_latest_outcomes, start_outcome_matching
 from blotter.streaming.searches import start_search_geotag
 from blotter.streaming.street import start_street_counts
@@ -111,8 +111,13 @@ def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a named query on a raw folder, a clean zone or a mart."""
-    result = QUERIES[options.name](spark, options.data)
-    return result.write.parquet(options.output) if options.output else result
+    return _show_or_save(QUERIES[options.name](spark, options.data), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Run a Spark SQL statement on the tables of a mart or a clean zone."""
+    register_views(spark, options.zone)
+    return _show_or_save(spark.sql(options.statement), options)
 
 
 def _list_unused(spark: SparkSession, options: Namespace) -> None:
@@ -123,32 +128,39 @@ def _list_unused(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_counts(spark: SparkSession, options: Namespace) -> None:
     """Keep monthly counts of arriving street rows."""
-    start_street_counts(options.inbox, Zone(spark, options.zone), _pace(options)).awaitTermination()
+    start_street_counts(options.inbox, Zone(spark, options.zone), _intake(options)).awaitTermination()
 
 
 def _stream_searches(spark: SparkSession, options: Namespace) -> None:
     """Locate arriving searches and keep daily counts."""
     indexes = derive(spark, options.data, "force_index", "lsoa_index")
-    start_search_geotag(options.inbox, Zone(spark, options.zone), *indexes, _pace(options)).awaitTermination()
+    start_search_geotag(options.inbox, Zone(spark, options.zone), *indexes, _intake(options)).awaitTermination()
 
 
 def _stream_outcomes(spark: SparkSession, options: Namespace) -> None:
     """Keep each crime's latest outcome."""
-    start_latest_outcomes(options.inbox, Zone(spark, options.zone), _pace(options)).awaitTermination()
+    start_latest_outcomes(options.inbox, Zone(spark, options.zone), _intake(options)).awaitTermination()
 
 
 def _stream_pairs(spark: SparkSession, options: Namespace) -> None:
     """Match arriving crimes with arriving outcomes."""
     zone = Zone(spark, options.zone)
-    start_outcome_matching(options.crime_inbox, options.outcome_inbox, zone, _pace(options)).awaitTermination()
+    start_outcome_matching(options.crime_inbox, options.outcome_inbox, zone, _intake(options)).awaitTermination()
+
+
+def _show_or_save(result: DataFrame, options: Namespace) -> DataFrame | None:
+    if options.output is None:
+        return result
+    result.write.save(options.output, options.format, header=True, escape='"')
+    return None
 
 
 def _dialect(options: Namespace) -> Dialect:
     return Dialect(options.encoding, None if options.any_line_end else Dialect.line_end, options.quoted, options.strict)
 
 
-def _pace(options: Namespace) -> Pace:
-    return Pace(options.files_per_batch, options.every)
+def _intake(options: Namespace) -> Intake:
+    return Intake(options.files_per_batch, options.every, _dialect(options) if options.csv else None)
 
 
 def _parser() -> ArgumentParser:
@@ -158,11 +170,11 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, run: Command, *locations: str, like: Sequence[ArgumentParser] = ()) -> ArgumentParser:
+    def command(name: str, run: Command, *operands: str, like: Sequence[ArgumentParser] = ()) -> ArgumentParser:
         arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=like)
         arguments.set_defaults(run=run)
-        for location in locations:
-            arguments.add_argument(location, metavar=location.upper())
+        for operand in operands:
+            arguments.add_argument(operand, metavar=operand.upper())
         return arguments
 
     dialect = ArgumentParser(add_help=False)
@@ -170,9 +182,13 @@ def _parser() -> ArgumentParser:
     dialect.add_argument("--quoted", action="store_true", help="honour double quotes and apply no widths")
     dialect.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
     dialect.add_argument("--any-line-end", action="store_true", help="accept LF and CR as well as CRLF")
-    pace = ArgumentParser(add_help=False)
-    pace.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-    pace.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    intake = ArgumentParser(add_help=False, parents=[dialect])
+    intake.add_argument("--csv", action="store_true", help="the inbox holds feed files, not staged Parquet")
+    intake.add_argument("--files-per-batch", type=int, default=Intake.files_per_batch)
+    intake.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the whole result to this new folder")
+    output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     feeds = command("import-feeds", _import_feeds, "folder", "raw", like=[dialect])
     feeds.add_argument("--max-files", type=int, help="leave the rest of each feed for the next run")
@@ -185,12 +201,11 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--replace", action="store_true", help="replace a mart that is already built")
     command("refresh", _refresh, "folder", "data", "zone", like=[dialect])
     command("extract", _extract, "data", "zone")
-    query = command("query", _query, "data")
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    command("query", _query, "data", like=[output]).add_argument("name", choices=QUERIES, metavar="NAME")
+    command("sql", _sql, "zone", "statement", like=[output])
     command("list-unused", _list_unused).add_argument("zones", nargs="+", metavar="ZONE")
-    command("stream-counts", _stream_counts, "inbox", "zone", like=[pace])
-    command("stream-searches", _stream_searches, "inbox", "data", "zone", like=[pace])
-    command("stream-outcomes", _stream_outcomes, "inbox", "zone", like=[pace])
-    command("stream-pairs", _stream_pairs, "crime_inbox", "outcome_inbox", "zone", like=[pace])
+    command("stream-counts", _stream_counts, "inbox", "zone", like=[intake])
+    command("stream-searches", _stream_searches, "inbox", "data", "zone", like=[intake])
+    command("stream-outcomes", _stream_outcomes, "inbox", "zone", like=[intake])
+    command("stream-pairs", _stream_pairs, "crime_inbox", "outcome_inbox", "zone", like=[intake])
     return parser

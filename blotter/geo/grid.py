@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from blotter.geo.shapes import edge_rows
 from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, salted_join
+from blotter.operators.windows import first_rows
 from blotter.sources.scratch import materialise
 
 POINT = ("longitude", "latitude")
@@ -73,19 +74,24 @@ class BoundaryIndex:
         is_small = fits_broadcast(cells)
         return cls(cells, code, tiles, is_small, by_distinct_points=not is_small)
 
-    def locate(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
+    def locate(
+        self, rows: DataFrame, how: str = "inner", only: Column | None = None, least_code: bool = False
+    ) -> DataFrame:
         """Add the code and name of each shape that contains the row's `longitude` and `latitude`.
 
-        A shape contains its own outline, so a point on a shared border gives a row for each side.
-        With `how='left'`, rows that match nothing, or fail `only`, stay with a null code.
+        A shape contains its own outline, so a point on a shared border gives a row for each side,
+        unless `least_code` picks one. With `how='left'`, rows that match nothing, or fail `only`,
+        stay with a null code.
 
         A small index is broadcast. A large one is joined to the distinct points alone. Feeds snap
         their coordinates to far fewer points than rows, so that answer can usually be broadcast.
         """
-        if not self.by_distinct_points:
+        if not (self.by_distinct_points or least_code):
             return self.probe(rows, how, only)
-        places = materialise(self.probe(materialise(rows.select(*POINT).distinct())))
-        return lookup(rows, places, POINT, how, where=only)
+        places = self.probe(materialise(rows.select(*POINT).distinct()))
+        if least_code:
+            places = first_rows(places, POINT, [self.code])
+        return lookup(rows, materialise(places), POINT, how, where=only)
 
     def probe(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """`locate` by a direct join to the index, for rows that are already grouped by point."""

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.dispositions import kept
 from blotter.operators.integrity import id_counts, key_usage, orphan_rows
 from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build
@@ -56,6 +57,16 @@ def build_warehouse(
     return mart_report(_run(spark, raw_dir, zones, MART, tables, as_of, replace))
 
 
+def register_views(spark: SparkSession, zone_dir: str) -> list[str]:
+    """Make every table of a built mart or clean zone a temporary view for SQL, and return their names."""
+    published = RunLog(Zone(spark, zone_dir)).published()
+    if published is None:
+        raise FileNotFoundError(f"{zone_dir} holds no finished build")
+    for name in published.tables:
+        kept(published.read_all(name)).createOrReplaceTempView(name)
+    return list(published.tables)
+
+
 def mart_report(build: Build) -> DataFrame:
     """For each stored table of the star: its rows, its distinct ids and its rows with an orphan key."""
 

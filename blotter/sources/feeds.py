@@ -39,6 +39,12 @@ class Feed:
     def suffix(self) -> str:
         return f"{self.name}.csv"
 
+    @property
+    def tree_options(self) -> dict[str, str]:
+        """Reader options that find the feed's files at any depth and in any case."""
+        in_any_case = "".join(f"[{char}{char.upper()}]" for char in self.suffix)
+        return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{in_any_case}"}
+
     @property
     def header(self) -> str:
         return ",".join(field.title for field in self.fields)

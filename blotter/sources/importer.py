@@ -17,7 +17,7 @@ from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.dispositions import DISPOSITION, KEPT
@@ -46,8 +46,17 @@ class Dialect:
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
     """The parsed lines of every file of `feed` under `folder`, at any depth, with their dispositions."""
-    text = _tree_reader(spark, feed).text(folder, lineSep=dialect.line_end)
-    return _parse(text, Location(spark, folder), feed, dialect)
+    text = spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end)
+    return parse_files(text, Location(spark, folder), feed, dialect)
+
+
+def parse_files(text: DataFrame, root: Location, feed: Feed, dialect: Dialect) -> DataFrame:
+    """Parse a text scan, or stream, of the feed's files under `root`."""
+    rows = parse_lines(_file_lines(text, root.depth()), feed, dialect.quoted, dialect.encoding)
+    if not dialect.strict:
+        return rows
+    failure = F.raise_error(F.concat_ws(": ", "source_file", "rejected_because"))
+    return rows.withColumn("rejected_because", F.when(F.isnotnull("rejected_because"), failure).cast("string"))
 
 
 def import_feed(folder: str, staging: Zone, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
@@ -76,10 +85,10 @@ def import_new_files(
     def catch_up(feed: Feed) -> None:
         pending = islice(_pending_files(root, staging, feed), max_files)
         # Listed after the pending files, so it has them all. The filter below skips whole files.
-        all_text = _tree_reader(staging.spark, feed).text(folder, lineSep=dialect.line_end)
+        all_text = staging.spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end)
         while (uris := list(islice(pending, files_per_load))) or not staging.manifest(feed.table):
             text = all_text.where(F.col("_metadata.file_path").isin(uris))
-            staging.write(feed.table, _parse(text, root, feed, dialect), mode="append")
+            staging.write(feed.table, parse_files(text, root, feed, dialect), mode="append")
 
     concurrently(staging.spark, catch_up, FEEDS)
     return load_report(staging)
@@ -109,13 +118,8 @@ def load_report(staging: Zone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
 
 
-def _tree_reader(spark: SparkSession, feed: Feed) -> DataFrameReader:
-    in_any_case = "".join(f"[{char}{char.upper()}]" for char in feed.suffix)
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{in_any_case}")
-
-
 def _pending_files(root: Location, staging: Zone, feed: Feed) -> Iterator[str]:
-    listing = _tree_reader(staging.spark, feed).format("binaryFile").load(root.path)
+    listing = staging.spark.read.options(**feed.tree_options).format("binaryFile").load(root.path)
     below_root = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
     files = listing.select("_metadata.file_path", below_root.alias("source_file"))
     if staging.manifest(feed.table):
@@ -123,14 +127,6 @@ def _pending_files(root: Location, staging: Zone, feed: Feed) -> Iterator[str]:
     return (file.file_path for file in files.orderBy("source_file").toLocalIterator())
 
 
-def _parse(text: DataFrame, root: Location, feed: Feed, dialect: Dialect) -> DataFrame:
-    rows = parse_lines(_file_lines(text, root.depth()), feed, dialect.quoted, dialect.encoding)
-    if not dialect.strict:
-        return rows
-    failure = F.raise_error(F.concat_ws(": ", "source_file", "rejected_because"))
-    return rows.withColumn("rejected_because", F.when(F.isnotnull("rejected_because"), failure).cast("string"))
-
-
 def _file_lines(text: DataFrame, root_depth: int) -> DataFrame:
     """Name each line's file relative to the root, and flag the first line of each file.
 

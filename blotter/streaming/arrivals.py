@@ -1,4 +1,4 @@
-"""Reading folders of arriving Parquet files, and storing each batch exactly once.
+"""Reading folders of arriving files, and storing each batch exactly once.
 
 A job's checkpoint lies inside the folder of the table that it maintains. After a stop Spark replays
 the unfinished batch under the same number, and a table's manifest says whether it has that batch.
@@ -13,22 +13,35 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.dispositions import kept
+from blotter.sources.feeds import Feed
+from blotter.sources.files import Location
+from blotter.sources.importer import Dialect, parse_files
 from blotter.sources.raw import raw_schema
 from blotter.sources.zone import Zone
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a job takes its input. Without an `interval` it works off what has arrived and then ends."""
+class Intake:
+    """How a job takes its input.
+
+    Without an `interval` it works off what has arrived and then ends. Files are Parquet with the
+    columns of the staging table or, given a `dialect`, the feed's own CSV files. Bad CSV lines are
+    passed over unless the dialect is strict; importing the same folder puts them in the quarantine.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    dialect: Dialect | None = None
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
-    """The files that appear in `inbox`, at any depth, as a stream with the schema of a staging table."""
-    reader = spark.readStream.schema(raw_schema(table))
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True).parquet(inbox)
+def read_arrivals(spark: SparkSession, inbox: str, feed: Feed, intake: Intake) -> DataFrame:
+    """The files that appear in `inbox`, at any depth, as a stream of the feed's staging rows."""
+    reader = spark.readStream.options(maxFilesPerTrigger=intake.files_per_batch, recursiveFileLookup=True)
+    if intake.dialect is None:
+        return reader.schema(raw_schema(feed.table)).parquet(inbox)
+    text = reader.options(**feed.tree_options).text(inbox, lineSep=intake.dialect.line_end)
+    return kept(parse_files(text, Location(spark, inbox), feed, intake.dialect))
 
 
 def start(
@@ -36,7 +49,7 @@ def start(
     zone: Zone,
     table: str,
     store_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
+    intake: Intake,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run `store_batch` on each batch that `table` does not have yet.
@@ -51,7 +64,7 @@ def start(
             # A stateful stream only saves its state when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(unless_stored)

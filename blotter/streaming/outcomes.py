@@ -13,7 +13,7 @@ from blotter.operators.joins import sift
 from blotter.operators.reshape import stack
 from blotter.sources.feeds import OUTCOMES, STREET
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import KeyedTable, Pace, append_once, read_arrivals, start
+from blotter.streaming.arrivals import KeyedTable, Intake, append_once, read_arrivals, start
 
 CASE_EVENTS = "case_events"
 OUTCOME_PAIRS = "outcome_pairs"
@@ -30,27 +30,29 @@ def latest_outcomes(zone: Zone) -> KeyedTable:
     return KeyedTable(zone, "latest_outcomes", fold)
 
 
-def start_latest_outcomes(inbox: str, zone: Zone, pace: Pace = Pace()) -> StreamingQuery:
+def start_latest_outcomes(inbox: str, zone: Zone, intake: Intake = Intake()) -> StreamingQuery:
     """Upsert the outcomes that arrive in `inbox` into `latest_outcomes`. A late, older one changes only the count."""
     table = latest_outcomes(zone)
-    outcomes = repair_outcomes(read_arrivals(zone.spark, inbox, OUTCOMES.table, pace))
+    outcomes = repair_outcomes(read_arrivals(zone.spark, inbox, OUTCOMES, intake))
     stream = outcomes.where(F.isnotnull("crime_id") & is_month("outcome_month")).selectExpr(
         "crime_id", "outcome_month AS latest_month", "outcome_type", "1L AS outcome_rows"
     )
-    return start(stream, zone, table.name, table.upsert, pace)
+    return start(stream, zone, table.name, table.upsert, intake)
 
 
-def start_outcome_matching(crime_inbox: str, outcome_inbox: str, zone: Zone, pace: Pace = Pace()) -> StreamingQuery:
+def start_outcome_matching(
+    crime_inbox: str, outcome_inbox: str, zone: Zone, intake: Intake = Intake()
+) -> StreamingQuery:
     """Append each pair of a crime and a same-month or later outcome of it to `outcome_pairs`, once.
 
     Either may come years after the other, so nothing can ever be forgotten. What has been seen is
     therefore kept in the table `case_events` rather than in the executors' state, which a restart
     would have to load whole. A batch scans that table but shuffles only the cases that it touches.
     """
-    crimes = clean_street(read_arrivals(zone.spark, crime_inbox, STREET.table, pace)).select(
+    crimes = clean_street(read_arrivals(zone.spark, crime_inbox, STREET, intake)).select(
         "crime_id", month_number("year", "month").alias("month_no"), match_key("crime_type").alias("crime_type")
     )
-    outcomes = read_arrivals(zone.spark, outcome_inbox, OUTCOMES.table, pace).select(
+    outcomes = read_arrivals(zone.spark, outcome_inbox, OUTCOMES, intake).select(
         "crime_id", month_number(*year_and_month("outcome_month")).alias("month_no")
     )
     # Every clean crime has a type, so an event without one is an outcome.
@@ -61,7 +63,7 @@ def start_outcome_matching(crime_inbox: str, outcome_inbox: str, zone: Zone, pac
         cases, _ = sift(zone.read(CASE_EVENTS), arrived, "crime_id")
         zone.write(OUTCOME_PAIRS, _pairs_completed_in(cases, batch_no), mode="append", mark=batch_no)
 
-    return start(events, zone, OUTCOME_PAIRS, store_batch, pace)
+    return start(events, zone, OUTCOME_PAIRS, store_batch, intake)
 
 
 def outcome_delays(zone: Zone) -> DataFrame:

@@ -12,7 +12,7 @@ from blotter.cleansing.incidents import clean_searches, located_searches
 from blotter.geo.grid import BoundaryIndex
 from blotter.sources.feeds import SEARCH
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import KeyedTable, Pace, append_once, read_arrivals, start
+from blotter.streaming.arrivals import KeyedTable, Intake, append_once, read_arrivals, start
 
 LOCATED_SEARCHES = "located_searches"
 
@@ -29,7 +29,7 @@ def daily_searches(zone: Zone) -> KeyedTable:
 
 
 def start_search_geotag(
-    inbox: str, zone: Zone, forces: BoundaryIndex, lsoas: BoundaryIndex, pace: Pace = Pace()
+    inbox: str, zone: Zone, forces: BoundaryIndex, lsoas: BoundaryIndex, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Append the searches that arrive in `inbox` to `located_searches`, and add them to `daily_searches`."""
     counts = daily_searches(zone)
@@ -48,5 +48,5 @@ def start_search_geotag(
         )
         counts.upsert(days, batch_no)
 
-    stream = clean_searches(read_arrivals(zone.spark, inbox, SEARCH.table, pace))
-    return start(stream, zone, counts.name, store_batch, pace)
+    stream = clean_searches(read_arrivals(zone.spark, inbox, SEARCH, intake))
+    return start(stream, zone, counts.name, store_batch, intake)

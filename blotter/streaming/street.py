@@ -10,7 +10,7 @@ from blotter.cleansing.incidents import clean_street
 from blotter.functions.text import match_key
 from blotter.sources.feeds import STREET
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import Pace, read_arrivals, start
+from blotter.streaming.arrivals import Intake, read_arrivals, start
 
 STREET_COUNTS = "street_counts"
 
@@ -21,7 +21,7 @@ def count_crimes(street_crimes: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("crimes"), F.count("last_outcome").alias("with_outcome"))
 
 
-def start_street_counts(inbox: str, zone: Zone, pace: Pace = Pace()) -> StreamingQuery:
+def start_street_counts(inbox: str, zone: Zone, intake: Intake = Intake()) -> StreamingQuery:
     """Keep `count_crimes` of everything that arrives in `inbox` in the table `street_counts`.
 
     The state has a row per month, force and type, so it does not grow with the number of crimes.
@@ -30,5 +30,5 @@ def start_street_counts(inbox: str, zone: Zone, pace: Pace = Pace()) -> Streamin
     def replace_counts(counts: DataFrame, batch_no: int) -> None:
         zone.write(STREET_COUNTS, counts, mark=batch_no)
 
-    stream = count_crimes(read_arrivals(zone.spark, inbox, STREET.table, pace))
-    return start(stream, zone, STREET_COUNTS, replace_counts, pace, output_mode="complete")
+    stream = count_crimes(read_arrivals(zone.spark, inbox, STREET, intake))
+    return start(stream, zone, STREET_COUNTS, replace_counts, intake, output_mode="complete")

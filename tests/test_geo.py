@@ -114,6 +114,13 @@ def test_an_index_too_large_to_broadcast_keeps_repeated_and_unmatched_rows(spark
     assert sum(row[2] is None for row in rows) == 2 * (points.count() - len(matched))
 
 
+def test_the_least_code_can_stand_for_all_matches(puzzle):
+    layer, points, matches = puzzle
+    located = BoundaryIndex.build(layer, "lsoa").locate(points, least_code=True)
+    least = {match[:2]: match for match in reversed(matches)}
+    assert rows_of(located, "longitude", "latitude", "lsoa_code") == sorted(least.values())
+
+
 def test_cover_cells_round_down_and_skip_the_water_between_islands(spark):
     islands = "MULTIPOLYGON (((-0.5 -0.5,0 -0.5,0 -0.25)),((3.1 0.1,3.2 0.1,3.2 0.2)))"
     cover = cover_cells(lsoa_layer(spark, a=islands, b=polygon(square(3.5, 0.5, 0.1))), "lsoa", 1)

@@ -128,6 +128,15 @@ def test_overlapping_archives_are_merged_into_a_new_raw_zone(spark, zone, tmp_pa
     assert "cannot be merged into" in capsys.readouterr().err
 
 
+def test_a_stream_can_follow_the_delivery_folder(zone, tmp_path):
+    for month, wanted in (("07", 2), ("08", 4)):
+        lines = [street_line(), street_line(place='"Mill Lane, North"'), "cut,off"]
+        folder = deliver(tmp_path, f"2018-{month}/street.csv", STREET.header, *lines)
+        deliver(tmp_path, f"2018-{month}/outcomes.csv", OUTCOMES.header, street_line())
+        assert main(["stream-counts", folder, zone.root.path, "--csv"]) == 0
+        assert rows_of(zone.read("street_counts"), "crime_type", "crimes") == [("drugs", wanted)]
+
+
 def test_audit_of_odd_files(spark):
     lines = [
         ("a/STREET.csv", 2, b"\xe9,\xe2,,,,,,,,,,"),

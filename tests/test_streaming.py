@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from blotter.plans.build import derive
 from blotter.sources.raw import RAW_COLUMNS, read_raw
-from blotter.streaming.arrivals import Pace
+from blotter.streaming.arrivals import Intake
 from blotter.streaming.outcomes import (
     OUTCOME_PAIRS,
     latest_outcomes,
@@ -20,7 +20,7 @@ from blotter.streaming.searches import LOCATED_SEARCHES, daily_searches, start_s
 from blotter.streaming.street import STREET_COUNTS, count_crimes, start_street_counts
 from tests.support import assert_same_rows, rows_of, stop_before_publishing
 
-ONE_FILE = Pace(files_per_batch=1)
+ONE_FILE = Intake(files_per_batch=1)
 
 
 def arrive(inbox: Path, rows: pa.Table) -> str:

@@ -44,6 +44,14 @@ def test_an_existing_mart_is_refused_unless_it_is_to_be_replaced(resumed, capsys
     assert "already built" in capsys.readouterr().err
 
 
+def test_the_mart_can_be_queried_in_sql(resumed, tmp_path, expected_tiny):
+    statement = "SELECT count(*) AS facts FROM fact_incident JOIN dim_geo ON geo_id = id"
+    assert main(["sql", resumed[0][2], statement, "--output", str(tmp_path / "out"), "--format", "csv"]) == 0
+    (file,) = (tmp_path / "out").glob("*.csv")
+    placed = expected_tiny.table("fact_incident")["lsoa_code"].drop_null()
+    assert file.read_text().split() == ["facts", str(len(placed))]
+
+
 def test_the_extract_has_a_folder_per_region_and_a_rerun_replaces_it(spark, resumed, zone, expected_tiny):
     for _ in range(2):
         assert main(["extract", resumed[0][2], zone.root.path]) == 0
