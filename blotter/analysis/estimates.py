@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.sketches import distinct_estimate, distinct_sketch, merge_group
+from blotter.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, merge_group
 from blotter.operators.columns import computed_once
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,10 +18,9 @@ def distinct_crimes(street: DataFrame) -> DataFrame:
 
     The totals merge the sketches of the details, so the crimes are read once and none counts twice.
     """
-    details = street.groupBy("area", "year").agg(
-        F.count("*").alias("rows"),
-        distinct_sketch("crime_id").alias("crimes"),
-        distinct_sketch("longitude", "latitude").alias("points"),
+    hashed = street.withColumns({"crimes": fingerprint("crime_id"), "points": fingerprint("longitude", "latitude")})
+    details = hashed.groupBy("area", "year").agg(
+        F.count("*").alias("rows"), *[distinct_sketch(name).alias(name) for name in ("crimes", "points")]
     )
     return (
         details.dropna(subset=["area", "year"])

@@ -13,10 +13,17 @@ _LOG_REGISTERS = 14
 _MERGE_GROUPS = 256
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the combinations of `columns` that hold no null."""
-    complete = reduce(operator.and_, map(F.isnotnull, columns))
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _LOG_REGISTERS)
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of the columns, or null if any of them is null."""
+    return F.when(reduce(operator.and_, map(F.isnotnull, columns)), F.xxhash64(*columns))
+
+
+def distinct_sketch(fingerprints: str) -> Column:
+    """Aggregate: a HyperLogLog sketch of a column of fingerprints.
+
+    Select that column beforehand. Inside this aggregate Spark would interpret the hash, not compile it.
+    """
+    return F.hll_sketch_agg(fingerprints, _LOG_REGISTERS)
 
 
 def distinct_estimate(sketches: Column | str) -> Column:

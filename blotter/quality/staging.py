@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_flag, to_number, total
 from blotter.functions.periods import is_month, to_minute
-from blotter.functions.sketches import distinct_estimate, distinct_sketch, merge_group
+from blotter.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, merge_group
 from blotter.operators.dispositions import DISPOSITION, KEPT
 from blotter.operators.joins import sift
 from blotter.operators.reshape import blank_row, stack
@@ -70,20 +71,28 @@ def failure_counts(untypable: DataFrame) -> DataFrame:
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, stray quotes, lengths and estimated distinct values of every text column, in one scan each."""
 
+    def traits(column: str) -> list[Column]:
+        return [
+            F.expr(f"length({column}) AS {column}_length"),
+            F.expr(f"""contains({column}, '"') AS {column}_quoted"""),
+            fingerprint(column).alias(f"{column}_print"),
+        ]
+
     def measures(column: str) -> Column:
         return F.struct(
             F.lit(column).alias("column_name"),
             F.expr("count(_group) AS row_count"),
-            F.expr(f"count(`{column}`) AS filled"),
-            F.expr(f"""count_if(contains(`{column}`, '"')) AS with_quotes"""),
-            F.expr(f"min(length(`{column}`)) AS min_length"),
-            F.expr(f"max(length(`{column}`)) AS max_length"),
-            distinct_sketch(column).alias("sketch"),
+            F.expr(f"count({column}_length) AS filled"),
+            F.expr(f"count_if({column}_quoted) AS with_quotes"),
+            F.expr(f"min({column}_length) AS min_length"),
+            F.expr(f"max({column}_length) AS max_length"),
+            distinct_sketch(f"{column}_print").alias("sketch"),
         )
 
     def partial_profile(name: str, rows: DataFrame) -> DataFrame:
+        described = rows.select(merge_group().alias("_group"), *chain.from_iterable(map(traits, rows.columns)))
         # The blank row counts for nothing, but gives an empty table its profile too.
-        padded = stack([rows.withColumn("_group", merge_group()), blank_row(rows.sparkSession)])
+        padded = stack([described, blank_row(rows.sparkSession)])
         grouped = padded.groupBy("_group").agg(F.array(*map(measures, rows.columns)).alias("columns"))
         return grouped.select(F.lit(name).alias("table_name"), F.inline_outer("columns"))
 

@@ -1,6 +1,8 @@
 """The general operators, each against the plain Spark or Python that it replaces."""
 
+import os
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -57,6 +59,19 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, names):
     assert max(task["count"] for task in tasks) < 4000 / 3
 
 
+def test_a_salted_join_survives_the_loss_of_its_shuffle_halfway(spark, skewed, names):
+    context = spark.sparkContext
+    # Like the output of a shuffle, these rows come in another order each time that they are computed.
+    reordered = skewed.rdd.mapPartitions(lambda rows: sorted(rows, key=lambda _: os.urandom(4))).toDF(skewed.schema)
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        partitions = lookup(reordered, names, ["key"]).rdd
+        first_half = context.runJob(partitions, list, range(4))
+        environment = context._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        second_half = context.runJob(partitions, list, range(4, 8))
+    assert Counter(map(tuple, first_half + second_half)) == Counter(rows_of(skewed.join(names, "key", "left")))
+
+
 def test_broadcast_check_sees_through_compression(spark):
     compressible = materialise(spark.range(2000, numPartitions=1).select(F.repeat(F.lit("x"), 1000).alias("text")))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
