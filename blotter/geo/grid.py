@@ -1,24 +1,20 @@
 """The point-in-polygon join, as an equi-join on grid tiles.
 
-A point is inside a shape if a path from it to infinity crosses an odd number of edges. The path
-chosen here runs east to the side of the point's grid cell and then north along that grid line. All
-of it that lies beyond the cell is the same for every point of the cell, so those crossings are
-counted once, when the index is built. A point is then tested only against the few edges in its own
-cell, and in the interior of a shape against none.
-
-Each shape gets cells as fine as its own detail calls for. Cells nest in tiles, which have one size
-for the whole layer and are the join key. The result is exact whatever the sizes.
+Each shape is cut into cells as fine as its own detail calls for; see `blotter.geo.cells`. The join
+key is the tile in which a cell or a point lies. Tiles start at one size for the whole layer, and
+those that a city of small shapes would crowd are split until they hold few cells.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.geo.shapes import edge_rows
+from blotter.geo import cells
 from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, salted_join
 from blotter.operators.windows import first_rows
@@ -27,52 +23,44 @@ from blotter.sources.scratch import materialise
 POINT = ("longitude", "latitude")
 
 # Finer cells make probing cheaper and the index dearer, so a very detailed layer gets coarser ones.
-_VERTICES_PER_CELL = 3
-_MAX_VERTICES_PER_CELL = 12
 _CELL_BUDGET = 300_000
-_MAX_TILES_PER_VERTEX = 1
-_FINEST_GRID = 2**20
-
-_IN_CELLS = "floor(longitude * _scale) = _cell_x AND floor(latitude * _scale) BETWEEN _south AND _north"
-
-# Each edge gives -1 if the point's path crosses it, 0 if the point lies on it, and 1 otherwise. An
-# edge that leaves the cell eastward and ends north of the point crosses either the northward leg of
-# the path or the eastward ray beyond the cell, so `exit_lat` corrects for both with one flip.
-_CONTAINS = """
-    _edges IS NULL OR aggregate(_edges, IF(_odd_beyond, -1D, 1D), (outside, edge) ->
-        IF(latitude < edge.exit_lat, -outside, outside) * CASE
-            WHEN latitude < edge.south OR latitude > edge.north THEN 1D
-            WHEN latitude < edge.north THEN signum(
-                (edge.north - edge.south) * (longitude - edge.x_south)
-                - (edge.x_north - edge.x_south) * (latitude - edge.south))
-            WHEN longitude = edge.x_north THEN 0D
-            WHEN edge.south = edge.north AND longitude >= edge.x_south AND longitude < edge.x_north THEN 0D
-            ELSE 1D
-        END) <= 0
-"""
+_MAX_VERTICES_PER_CELL = 12
+# A tile with more rows than this is split.
+_CROWDED = 256
 
 
 @dataclass(frozen=True)
 class BoundaryIndex:
-    """A boundary layer cut into grid cells, stored so that it is built only once."""
+    """A boundary layer cut into cells and keyed by tile, stored so that it is built only once.
 
-    cells: DataFrame
+    `splits` lists, from coarse to fine, the tiles that were split and the scale of their parts.
+    """
+
+    rows: DataFrame
     code: str
     tiles_per_degree: float
+    splits: Sequence[DataFrame]
     is_small: bool
     by_distinct_points: bool
 
     @classmethod
     def build(cls, boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> BoundaryIndex:
-        """Index a boundary table. By default tiles are as large as the cells of a typical shape."""
-        vertices_per_cell, fitting_tiles = _fitting_grid(boundaries)
-        # Scaling by powers of two is exact, so a cell never straddles a tile through rounding.
-        tiles = 2.0 ** round(math.log2(tiles_per_degree or fitting_tiles))
-        scaled = boundaries.withColumn("scale", F.greatest(own_scale(vertices_per_cell), F.lit(tiles)))
-        code, name = f"{layer}_code", f"{layer}_name"
-        cells = materialise(_index_rows(scaled, [code, name], tiles))
-        is_small = fits_broadcast(cells)
-        return cls(cells, code, tiles, is_small, by_distinct_points=not is_small)
+        """Index a boundary table. By default tiles start as large as the cells of a typical shape."""
+        fit = _GridFit.of(boundaries)
+        tiles = 2.0 ** round(math.log2(tiles_per_degree or fit.tiles_per_degree))
+        shape = [f"{layer}_code", f"{layer}_name"]
+        scale = F.greatest(cells.own_scale(fit.vertices_per_cell), F.lit(tiles))
+        tiled = materialise(_into_tiles(cells.cell_rows(boundaries, shape, scale), tiles))
+
+        splits = []
+        can_be_crowded = fit.most_cells_per_square_degree / tiles**2 > _CROWDED
+        while can_be_crowded and not (crowded := materialise(_crowded_tiles(tiled))).isEmpty():
+            splits.append(crowded)
+            tiled = materialise(_split_tiles(tiled, crowded))
+
+        rows = tiled.drop("_tile_x", "_tile_y", "_tile_scale")
+        is_small = fits_broadcast(rows)
+        return cls(rows, shape[0], tiles, splits, is_small, by_distinct_points=not is_small)
 
     def locate(
         self, rows: DataFrame, how: str = "inner", only: Column | None = None, least_code: bool = False
@@ -98,113 +86,85 @@ class BoundaryIndex:
         wanted = F.expr("abs(longitude) <= 180 AND abs(latitude) <= 90")
         if only is not None:
             wanted &= only
-        tile = _tile_id(*[f"floor({axis} * {self.tiles_per_degree!r}D)" for axis in POINT])
         if how == "inner":
             rows = computed_once(rows, *POINT)
-        in_tiles = rows.withColumn("_tile", F.when(wanted, tile))
-        join = lookup if self.is_small else salted_join
-        located = join(in_tiles, self.cells, ["_tile"], how, where=F.expr(f"{_IN_CELLS} AND ({_CONTAINS})"))
-        return located.drop(*[name for name in self.cells.columns if name.startswith("_")])
-
-
-def cover_cells(boundaries: DataFrame, layer: str, cells_per_degree: int) -> DataFrame:
-    """The cells under the bounding boxes of each shape's shells, and how many shapes share each cell.
-
-    This coarse cover is for tools outside Spark that narrow a search before testing whole shapes.
-    """
-    cover = (
-        boundaries.select(F.col(f"{layer}_code").alias("code"), F.inline("rings"))
-        .where("ring_no = 0")
-        .select("code", "south", "north", _cells_between("west", "east", cells_per_degree).alias("cell_x"))
-        .select("code", "cell_x", _cells_between("south", "north", cells_per_degree).alias("cell_y"))
-        .distinct()
-    )
-    crowding = cover.groupBy("cell_x", "cell_y").agg(F.count("*").alias("shapes_in_cell"))
-    return salted_join(cover, crowding, ["cell_x", "cell_y"])
-
-
-def own_scale(vertices_per_cell: float = _VERTICES_PER_CELL) -> Column:
-    """Cells per degree that give a shape one cell for every few vertices, as a power of two."""
-    cells_per_degree = F.sqrt(_vertex_density() / vertices_per_cell)
-    return F.least(F.pow(2.0, F.rint(F.log2(cells_per_degree))), F.lit(_FINEST_GRID))
-
+        tiled = rows.withColumn("_tile", F.when(wanted, _tile_of_point(f"{self.tiles_per_degree!r}D")))
+        for crowded in self.splits:
+            finer = F.coalesce(_tile_of_point("_finer"), "_tile")
+            tiled = lookup(tiled, crowded, ["_tile"]).withColumn("_tile", finer).drop("_finer")
 
-def edges_in_cells(edges: DataFrame) -> DataFrame:
-    """Repeat each of `edge_rows` for every cell (`cell_x`, `cell_y`) under its bounding box, at its `scale`."""
-    columns = edges.withColumn("cell_x", _cells_between("x1", "x2", "scale"))
-    return columns.withColumn("cell_y", _cells_between("least(y1, y2)", "greatest(y1, y2)", "scale"))
-
-
-def _cells_between(low: str, high: str, scale: str | int) -> Column:
-    return F.expr(f"explode(sequence(floor({low} * {scale}), floor({high} * {scale})))")
-
-
-def _tile_id(tile_x: str, tile_y: str) -> Column:
-    return F.expr(f"{tile_x} * {2**31 - 1} + {tile_y}")
-
-
-def _vertices() -> Column:
-    return F.expr("aggregate(rings.vertices, 0, (so_far, vertices) -> so_far + vertices)")
+        join = lookup if self.is_small else salted_join
+        located = join(tiled, self.rows, ["_tile"], how, where=cells.contains_point())
+        return located.drop(*[name for name in self.rows.columns if name.startswith("_")])
 
 
-def _squared_spans() -> Column:
-    """The area of a square around each ring. It overstates thin rings, whose cells follow their length."""
-    boxes = "arrays_zip(rings.west, rings.south, rings.east, rings.north)"
-    span = "greatest(box.east - box.west, box.north - box.south)"
-    return F.expr(f"aggregate({boxes}, 0D, (so_far, box) -> so_far + pow({span}, 2))")
+@dataclass(frozen=True)
+class _GridFit:
+    """The sizes of cells and tiles that suit a layer."""
 
+    vertices_per_cell: float = cells.VERTICES_PER_CELL
+    tiles_per_degree: float = 1.0
+    most_cells_per_square_degree: float = 0.0
 
-def _vertex_density() -> Column:
-    return _vertices() / F.greatest(_squared_spans(), F.lit(1e-30))
+    @classmethod
+    def of(cls, boundaries: DataFrame) -> _GridFit:
+        """Tiles follow the median shape, but huge shapes may not make them outnumber the vertices."""
+        vertices, extent, median_density, top_density = boundaries.agg(
+            F.sum(cells.vertex_count()),
+            F.sum(cells.extent()),
+            F.percentile_approx(cells.vertex_density(), 0.5, 100),
+            F.max(cells.vertex_density()),
+        ).first()
+        if not extent:
+            return cls()
+        per_cell = min(max(cells.VERTICES_PER_CELL, vertices / _CELL_BUDGET), _MAX_VERTICES_PER_CELL)
+        tiles_per_degree = math.sqrt(min(median_density / per_cell, vertices / extent))
+        return cls(per_cell, min(tiles_per_degree, cells.FINEST_SCALE), top_density / per_cell)
+
+
+def _tile_id(x: str, y: str, scale: str) -> Column:
+    """Column, row and scale packed into one long. At the finest scale a row needs 28 bits."""
+    return F.expr(f"({x} * {2**28 - 1} + {y}) * 61 + CAST(rint(log2({scale})) AS BIGINT)")
+
+
+def _tile_of_point(scale: str) -> Column:
+    return _tile_id(f"floor(longitude * {scale})", f"floor(latitude * {scale})", scale)
+
+
+def _into_tiles(runs: DataFrame, tiles_per_degree: float) -> DataFrame:
+    """Repeat each of `cell_rows` for every tile that it reaches. No cell is wider than a tile."""
+    scaled = runs.withColumn("_tile_scale", F.lit(tiles_per_degree))
+    return (
+        scaled.withColumn("_tile_x", F.expr("floor(_cell_x * _tile_scale / _scale)"))
+        .withColumn("_tile_y", cells.cells_between("_south", "_north", "_tile_scale / _scale"))
+        .withColumn("_tile", _tile_id("_tile_x", "_tile_y", "_tile_scale"))
+    )
 
 
-def _fitting_grid(boundaries: DataFrame) -> tuple[float, float]:
-    """Vertices per cell and tiles per degree for a layer.
+def _crowded_tiles(tiled: DataFrame) -> DataFrame:
+    """The tiles worth splitting, each with the `_finer` scale at which a part is as large as its mean row.
 
-    Tiles follow the median shape, unless a few huge shapes would then swamp the index with them.
+    So a split copies few rows, and a tile crowded by shapes that coincide is not split for ever.
     """
-    vertices, area, density = boundaries.agg(
-        F.sum(_vertices()), F.sum(_squared_spans()), F.percentile_approx(_vertex_density(), 0.5, 100)
-    ).first()
-    if not area:
-        return _VERTICES_PER_CELL, 1.0
-    vertices_per_cell = min(max(_VERTICES_PER_CELL, vertices / _CELL_BUDGET), _MAX_VERTICES_PER_CELL)
-    tiles_per_square_degree = min(density / vertices_per_cell, _MAX_TILES_PER_VERTEX * vertices / area)
-    return vertices_per_cell, min(math.sqrt(tiles_per_square_degree), _FINEST_GRID)
-
-
-def _index_rows(scaled: DataFrame, shape: list[str], tiles_per_degree: float) -> DataFrame:
-    """One row per border cell of a shape, with its `_edges`, and one per run of interior cells in a tile."""
-    leaves_east = "floor(x2 * scale) > cell_x"
-    placed = edges_in_cells(edge_rows(scaled, *shape, "scale")).selectExpr(
-        *shape,
-        "scale",
-        "cell_x",
-        "cell_y",
-        f"""struct(least(y1, y2) AS south, greatest(y1, y2) AS north, IF(y1 <= y2, x1, x2) AS x_south,
-                   IF(y1 <= y2, x2, x1) AS x_north, IF({leaves_east}, y2, -90D) AS exit_lat) AS edge""",
-        # An edge is counted in its lowest cell, below which it lies wholly to the north.
-        f"{leaves_east} AND floor(least(y1, y2) * scale) = cell_y AS is_exit",
-    )
-    # A list holds some of the edges of one shape, all of which arrived in a single row.
-    border_cells = (
-        placed.repartition(*shape, "cell_x")
-        .groupBy(*shape, "cell_x", "cell_y", "scale")
-        .agg(F.collect_list("edge").alias("edges"), F.count_if("is_exit").alias("exits"))
-    )
-
-    southward = Window.partitionBy(*shape, "cell_x").orderBy(F.desc("cell_y"))
-    swept = border_cells.withColumns(
-        {"exits_so_far": F.sum("exits").over(southward), "next_border": F.lead("cell_y").over(southward)}
-    )
-    # After an odd number of exits, the cells down to the next border cell lie wholly inside.
-    border_and_interior = """stack(2,
-        cell_y,          cell_y,     (exits_so_far - exits) % 2 = 1, edges,
-        next_border + 1, cell_y - 1, exits_so_far % 2 = 1,           NULL
-    ) AS (_south, _north, _odd_beyond, _edges)"""
-    runs = swept.selectExpr(*shape, "scale AS _scale", "cell_x AS _cell_x", border_and_interior).where(
-        "_edges IS NOT NULL OR _odd_beyond AND _south <= _north"
+    area = "least(_north - _south + 1, _scale / _tile_scale) / _scale / greatest(_scale, _tile_scale)"
+    finer = F.expr(f"pow(2, floor(log2(count(*) / sum({area})) / 2)) AS _finer")
+    per_tile = tiled.groupBy("_tile", "_tile_scale").agg(F.count("*").alias("rows"), finer)
+    return per_tile.where(f"rows > {_CROWDED} AND _finer > _tile_scale").select("_tile", "_finer")
+
+
+def _split_tiles(tiled: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Move the rows of crowded tiles into those parts of their tile that they reach."""
+
+    def parts(first_cell: str, last_cell: str, tile: str) -> Column:
+        start = f"floor(greatest({first_cell} / _scale, {tile} / _tile_scale) * _finer)"
+        stop = f"ceil(least(({last_cell} + 1) / _scale, ({tile} + 1) / _tile_scale) * _finer)"
+        return F.expr(f"explode(sequence({start}, {stop} - 1))")
+
+    return (
+        lookup(tiled, crowded, ["_tile"])
+        .withColumn("_finer", F.coalesce("_finer", "_tile_scale"))
+        .withColumn("_tile_x", parts("_cell_x", "_cell_x", "_tile_x"))
+        .withColumn("_tile_y", parts("_south", "_north", "_tile_y"))
+        .withColumns({"_tile_scale": F.col("_finer"), "_tile": _tile_id("_tile_x", "_tile_y", "_finer")})
+        .drop("_finer")
     )
-    tiles_per_cell = f"({tiles_per_degree!r}D / _scale)"
-    tiled = runs.withColumn("tile_y", _cells_between("_south", "_north", tiles_per_cell))
-    return tiled.withColumn("_tile", _tile_id(f"floor(_cell_x * {tiles_per_cell})", "tile_y")).drop("tile_y")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.cleansing import hierarchy
 from blotter.geo import adjacency
-from blotter.geo.grid import cover_cells
+from blotter.geo.cells import cover_cells
 from blotter.geo.shapes import as_wkt, measures, ring_table
 from blotter.geo.validity import make_valid
 from blotter.operators.reshape import stack

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.geo import assembly
-from blotter.geo.grid import edges_in_cells, own_scale
+from blotter.geo.cells import edges_in_cells, own_scale
 from blotter.geo.shapes import edge_rows, with_rings
 from blotter.sources.scratch import materialise
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.geo.adjacency import lsoa_neighbours
-from blotter.geo.grid import BoundaryIndex, cover_cells
+from blotter.geo.cells import cover_cells
+from blotter.geo.grid import POINT, BoundaryIndex
 from blotter.geo.queries import boundary_make_valid
 from blotter.geo.shapes import as_wkt, lsoa_boundaries, measures, ring_table
 from blotter.geo.validity import make_valid
@@ -114,6 +115,27 @@ def test_an_index_too_large_to_broadcast_keeps_repeated_and_unmatched_rows(spark
     assert sum(row[2] is None for row in rows) == 2 * (points.count() - len(matched))
 
 
+def test_a_city_of_tiny_shapes_is_split_over_many_tiles(spark):
+    side = 2**-14
+    plots = {f"plot {x} {y}": (x, y) for x in range(-15, 15) for y in range(-15, 15)}
+    shapes = {code: polygon(square(x * side, 50 + y * side, side)) for code, (x, y) in plots.items()}
+    shapes |= {f"county {x} {y}": polygon(square(x - 0.5, y - 0.5)) for x in range(-25, 25) for y in range(30, 70)}
+    index = BoundaryIndex.build(lsoa_layer(spark, **shapes), "lsoa")
+    assert len(index.splits) > 1
+    assert index.rows.groupBy("_tile").count().agg(F.max("count")).first()[0] <= 256
+
+    steps = [(x / 2, y / 2) for x in range(-33, 34) for y in range(-33, 34, 3)]
+    points = spark.createDataFrame([(x, y, x * side, 50 + y * side) for x, y in steps], ["x", "y", *POINT])
+    in_plots = [
+        (x, y, code)
+        for x, y in steps
+        for code, (west, south) in plots.items()
+        if west <= x <= west + 1 and south <= y <= south + 1
+    ]
+    in_county = [(x, y, "county 0 50") for x, y in steps]
+    assert rows_of(index.locate(points), "x", "y", "lsoa_code") == sorted(in_plots + in_county)
+
+
 def test_the_least_code_can_stand_for_all_matches(puzzle):
     layer, points, matches = puzzle
     located = BoundaryIndex.build(layer, "lsoa").locate(points, least_code=True)
