@@ -22,7 +22,7 @@ from blotter.session import concurrently, create_session
 from blotter.sources.deliveries import Merge
 from blotter.sources.exports import import_sheets, import_table
 from blotter.sources.feeds import FEEDS, STREET, Feed
-from blotter.sources.importer import Dialect, import_new_files, read_feed
+from blotter.sources.importer import Dialect, import_new_files, loaded_files, read_feed
 from blotter.sources.raw import EXPORTED_TABLES, SchemaError
 from blotter.sources.zone import Zone
 from blotter.star.fact import LINKS
@@ -53,9 +53,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _import_feeds(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the feed files that are not in staging yet."""
-    report = import_new_files(options.folder, Zone(spark, options.raw), _dialect(options), options.max_files)
-    sums = [F.sum(name).alias(name) for name in ("loaded_rows", "rejected_lines")]
-    return report.groupBy("feed").agg(F.count("*").alias("files"), *sums)
+    staging = Zone(spark, options.raw)
+    report = import_new_files(options.folder, staging, _dialect(options), options.max_files)
+    files = report.join(stack(loaded_files(staging, feed) for feed in FEEDS).distinct(), "source_file")
+    return files.groupBy("feed").agg(
+        F.count("*").alias("files"),
+        F.count_if(~F.col("header_ok")).alias("unexpected_headers"),
+        *[F.sum(name).alias(name) for name in ("loaded_rows", "rejected_lines")],
+    )
 
 
 def _merge_feeds(spark: SparkSession, options: Namespace) -> DataFrame:

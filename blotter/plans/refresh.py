@@ -13,11 +13,14 @@ from blotter.operators.dispositions import kept
 from blotter.session import concurrently
 from blotter.sources.deliveries import Merge, store_staging
 from blotter.sources.feeds import STREET
+from blotter.sources.files import Journal
 from blotter.sources.scratch import materialise
 from blotter.sources.zone import Zone
 
 INCIDENTS = "street_incidents"
 _MONTH = ["year", "month"]
+_UNDER_WAY = {"state": "under way"}
+_FINISHED = {"state": "finished"}
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,12 @@ class StreetIncidents:
     def refresh(self, delivery: DataFrame) -> DataFrame:
         """Apply delivered staging rows, and compare the incidents per month and force before and after.
 
-        Staging changes last. Until then a repeated run reaches the same decisions from it, so a run
-        that was stopped only has to be started again.
+        If the refresh before was stopped between its two tables, it is finished first.
         """
-        before = self.zone.read(INCIDENTS)
-        merge = Merge.plan(self.zone, STREET.table, delivery)
-        arriving = materialise(self._classify(merge.arrivals()))
-        changing = merge.superseded(before).unionByName(arriving)
-        self.zone.rewrite_partitions(INCIDENTS, changing, lambda rows: merge.survivors(rows).unionByName(arriving))
-        merge.apply()
+        log = Journal(self.zone.root / "_refreshes")
+        if log.latest() == _UNDER_WAY:
+            self._apply(Merge.again(self.zone, STREET.table), log)
+        before = self._apply(Merge.plan(self.zone, STREET.table, delivery), log)
 
         both = before.selectExpr("*", "1L AS before", "0L AS after").unionByName(
             self.zone.read(INCIDENTS).selectExpr("*", "0L AS before", "1L AS after")
@@ -64,6 +64,20 @@ class StreetIncidents:
         keys = [*_MONTH, "force_code"]
         return both.groupBy(*keys).sum("before", "after").toDF(*keys, "incidents_before", "incidents_after")
 
+    def _apply(self, merge: Merge, log: Journal) -> DataFrame:
+        """Update both tables and return the incidents as they were.
+
+        Staging changes last. Until then the same delivery leads to the same decisions, so this can be repeated.
+        """
+        before = self.zone.read(INCIDENTS)
+        arriving = materialise(self._classify(merge.arrivals()))
+        changing = merge.superseded(before).unionByName(arriving)
+        log.add(_UNDER_WAY)
+        self.zone.rewrite_partitions(INCIDENTS, changing, lambda rows: merge.survivors(rows).unionByName(arriving))
+        merge.apply()
+        log.add(_FINISHED)
+        return before
+
     def _classify(self, staged: DataFrame) -> DataFrame:
         lineage = ["source_file"]
         located = kept(located_street(clean_street(staged, lineage), self.forces, lineage))

@@ -67,6 +67,11 @@ class Merge:
         )
         return cls(zone, table, delivery, materialise(winners))
 
+    @classmethod
+    def again(cls, zone: Zone, table: str) -> Merge:
+        """`plan` for the delivery that was planned last."""
+        return cls.plan(zone, table, zone.read_all(f"{table}_delivery"))
+
     def arrivals(self) -> DataFrame:
         """The delivered rows that survive."""
         return self._match(self.delivery, "delivered", "left_semi")

@@ -71,8 +71,9 @@ def test_refresh_rewrites_only_affected_months_and_can_be_repeated(spark, zone,
 
     with stop_before_publishing(STREET.table):
         incidents.refresh(delivery)
-    for _ in range(2):
-        incidents.refresh(delivery)
+    # The stopped refresh is finished even by a run that brings another delivery.
+    for next_delivery in (delivery.limit(0), delivery):
+        incidents.refresh(next_delivery)
         assert rows_of(zone.read(INCIDENTS), "year", "month") == wanted
     assert files & set(zone.read(INCIDENTS).inputFiles()) == {file for file in files if "year=2016" in file}
 
