@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dispositions import disposition
 from blotter.operators.windows import first_rows
+from blotter.session import shuffle_tasks
 
 # The WGS84 ellipsoid: its polar radius and the square of its eccentricity.
 _POLAR_RADIUS_KM = 6356.752314245
@@ -78,8 +79,8 @@ def force_boundaries(force_shapes: DataFrame) -> DataFrame:
     """One clean shape per police force, with its area to 2 places. Unusable shapes are set aside."""
     named = force_shapes.selectExpr("pfa16cd AS force_code", "pfa16nm AS force_name", "wkt")
     # The few, very long outlines come in one file, which a single task would otherwise parse.
-    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = named.repartition(min(tasks, named.sparkSession.sparkContext.defaultParallelism), "force_code")
+    spark = force_shapes.sparkSession
+    spread = named.repartition(min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism), "force_code")
     return _boundary_table(read_shapes(spread), "force", area_places=2)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from blotter.sources.scratch import materialise, scratch_zone
 
+_HOPS_PER_PASS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that has an edge, its `component`, named after an arbitrary member.
@@ -37,25 +39,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Spread the labels of `sources` (`node`, `label`) outward, one hop per pass, as far as they reach.
+    """Spread the labels of `sources` (`node`, `label`) outward, breadth first, as far as they reach.
 
     Returns `node`, `label` and `hops` for every other node that is reached. Among equally near
-    sources the least label wins. `sources` is read several times and should be a stored table.
+    sources the least label wins. `sources` is read twice and should be a stored table.
     """
-    frontier = previous = sources
-    inward = materialise(_both_ways(edges).join(frontier.toDF("b", "label"), "b", "left_anti"))
+    inward = materialise(_both_ways(edges).join(sources.toDF("b", "label"), "b", "left_anti"))
     zone = scratch_zone(edges.sparkSession)
-    hops = 0
-    while hops == 0 or not frontier.isEmpty():
-        hops += 1
-        offered = inward.join(frontier.selectExpr("node AS a", "label"), "a")
-        reached = offered.groupBy(F.col("b").alias("node")).agg(F.min("label").alias("label"))
-        # A neighbour of the frontier is at most one hop nearer, so older passes cannot hold it.
-        known = frontier.select("node").union(previous.select("node"))
-        fresh = reached.join(known, "node", "left_anti").withColumn("hops", F.lit(hops))
-        previous, frontier = frontier, zone.write("reached", fresh, mode="append")
+    known, depth = sources.withColumn("hops", F.lit(0)), 0
+    while depth == 0 or not known.where(F.col("hops") == depth).isEmpty():
+        for level in range(depth, depth + _HOPS_PER_PASS):
+            known = _one_hop_further(known, inward, level)
+        fresh = zone.write("reached", known.where(F.col("hops") > depth), mode="append")
+        depth += _HOPS_PER_PASS
+        # A neighbour of the frontier is at most one hop nearer, so older levels cannot hold it.
+        known = fresh.where(F.col("hops") >= depth - 1)
     return zone.read("reached")
 
 
+def _one_hop_further(known: DataFrame, inward: DataFrame, level: int) -> DataFrame:
+    """The known nodes, without the sources, and the new neighbours of those `level` hops out."""
+    stepped = known.join(inward, F.expr(f"node = a AND hops = {level}"), "left")
+    offers = stepped.selectExpr("label", "stack(2, node, hops, b, hops + 1) AS (node, hops)")
+    best = F.min(F.struct("hops", "label")).alias("best")
+    chosen = offers.where("node IS NOT NULL AND hops > 0").groupBy("node").agg(best)
+    return chosen.select("node", "best.label", "best.hops")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.session import shuffle_tasks
+
 # The most that a lookup table may weigh in memory, in bytes, and still be sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -49,10 +51,12 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that splits every key of `rows` holding more than one task's fair share.
 
-    The salt comes from the input partition, not from the row's values or position. That spreads
-    identical rows too, and a task that is run again sends each row where it went the first time.
+    A hot key gets a run of neighbouring tasks, each with a copy of its rows in `table`. A row picks
+    among them by its input partition, not by its values or position. That spreads identical rows too,
+    keeps them spread through further joins, and sends a row the same way if its task is run again.
     """
-    splits_by_hash = {} if is_plainly_small(rows) else _hot_keys(rows, on)
+    tasks = shuffle_tasks(rows.sparkSession)
+    splits_by_hash = {} if is_plainly_small(rows) else _hot_keys(rows, on, tasks)
     if not splits_by_hash:
         return _join(rows, table, on, how, where, null_safe)
 
@@ -61,13 +65,16 @@ def salted_join(
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     splits = F.coalesce("_splits", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_splits")
+    def placed(side: DataFrame, salt: Column, name: str) -> DataFrame:
+        salted = side.withColumn("_hash", key_hash).join(hot, "_hash", "left").withColumn("_salt", salt)
+        task = ((F.pmod("_hash", tasks) + F.col("_salt")) % tasks).cast("int")
+        return salted.withColumn(name, task).drop("_hash", "_splits", "_salt").repartitionById(tasks, name)
 
-    spread = salted(rows, F.spark_partition_id() % splits)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return _join(spread, copied, [*on, "_salt"], how, where, null_safe).drop("_salt")
+    spread = placed(rows, F.spark_partition_id() % splits, "_task")
+    copied = placed(table, F.explode(F.sequence(F.lit(0), splits - 1)), "_their_task")
+    in_one_task = F.col("_task") == F.col("_their_task")
+    condition = in_one_task if where is None else in_one_task & where
+    return _join(spread, copied, on, how, condition, null_safe).drop("_task", "_their_task")
 
 
 def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -127,21 +134,18 @@ def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None, null_safe: bool
 ) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in on}
-    tests = [
-        F.equal_null(ours, other) if null_safe else F.col(ours) == F.col(other) for ours, other in theirs.items()
-    ]
+    tests = [F.equal_null(ours, other) if null_safe else F.col(ours) == F.col(other) for ours, other in theirs.items()]
     if where is not None:
         tests.append(where)
     return rows.join(table.withColumnsRenamed(theirs), reduce(operator.and_, tests), how).drop(*theirs.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Into how many parts to split each hot key, by the key's hash. There are fewer than tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> dict[int, int]:
+    """Over how many tasks to spread each hot key, by the key's hash. There are fewer such keys than tasks."""
     sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
     largest = dict(sizes.orderBy(F.desc("count")).limit(tasks + 1).collect())
     fair_share = largest.pop(None, 0) / tasks
-    return {key: math.ceil(2 * size / fair_share) for key, size in largest.items() if size > fair_share}
+    return {key: min(math.ceil(4 * size / fair_share), tasks) for key, size in largest.items() if size > fair_share}
 
 
 def _broadcast_limit(table: DataFrame) -> int:

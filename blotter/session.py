@@ -32,6 +32,12 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to all items at once, so that small jobs do not leave the cluster idle.
 

@@ -51,12 +51,21 @@ def test_lookup_equals_a_plain_join_with_and_without_broadcast(spark, skewed, na
         assert rows_of(lookup(skewed, names, ["key"], how, large_enough, null_safe)) == wanted
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, skewed, names):
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(skewed, names.where("name <> 'nought'"), ["key"])
-        assert "SortMergeJoin" in plan_of(joined)
+def test_a_hot_key_stays_spread_over_tasks_through_a_chain_of_joins(spark, skewed, names):
+    with settings(spark, NO_BROADCAST):
+        joined = skewed
+        for _ in range(3):
+            joined = lookup(joined, names.where("name <> 'nought'").select("key"), ["key"])
+        assert "SortMergeJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
         tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
-    assert max(task["count"] for task in tasks) < 4000 / 3
+    assert max(task["count"] for task in tasks) < 4000 / 5
+
+
+def test_both_zeros_meet_in_a_salted_join(spark):
+    points = spark.range(100, numPartitions=4).selectExpr("IF(id < 90, -0D, 0D) AS longitude")
+    meridian = spark.range(1).selectExpr("double(id) AS longitude")
+    with settings(spark, NO_BROADCAST):
+        assert lookup(points, meridian, ["longitude"], "inner").count() == 100
 
 
 def test_a_salted_join_survives_the_loss_of_its_shuffle_halfway(spark, skewed, names):
@@ -178,3 +187,15 @@ def test_nearest_source_prefers_fewer_hops_then_the_least_label(spark):
         (5, "m", 1),
         (9, "m", 2),
     ]
+
+
+def test_nearest_source_on_a_long_ladder(spark):
+    rungs = [(node, node + 1) for node in range(0, 80, 2)]
+    edges = spark.createDataFrame(rungs + [(node, node + 2) for node in range(78)], "a int, b int")
+    sources = {0: "y", 78: "x"}
+
+    def nearest(node):
+        return min((abs(node // 2 - source // 2) + node % 2, label) for source, label in sources.items())
+
+    reached = nearest_source(edges, spark.createDataFrame(sources.items(), "node int, label string"))
+    assert rows_of(reached, "node", "hops", "label") == [(n, *nearest(n)) for n in range(80) if n not in sources]
