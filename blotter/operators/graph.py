@@ -8,34 +8,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialise, scratch_zone
 
 _HOPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` that has an edge, its `component`, named after an arbitrary member.
+    """For each `node` that has an edge, its `component`, named after the least member.
 
     Each pass merges every node into the neighbour, or itself, with the least hash. That shrinks any
     graph by a constant factor on average, so even a long chain takes a logarithmic number of ever
     smaller passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Hubs and giant components are aggregated before they are shuffled, and split in joins.
     """
     graph = materialise(_both_ways(edges))
     merges = []
     while not merges or not graph.isEmpty():
-        seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(end, seed).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
-        merge = graph.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ends))["node"].alias("component"))
+        own, other = (F.xxhash64(end, F.lit(len(merges))) for end in ("a", "b"))
+        winner = F.min_by(F.when(own < other, F.col("a")).otherwise(F.col("b")), F.least(own, other))
+        merge = materialise(graph.groupBy(F.col("a").alias("node")).agg(winner.alias("component")))
         merges.append(merge)
         for end in ("a", "b"):
-            graph = graph.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            graph = lookup(graph, merge.toDF(end, "merged"), [end], "inner").drop(end).withColumnRenamed("merged", end)
         graph = materialise(graph.where("a <> b").distinct())
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    members = merges[0]
+    for merge in merges[1:]:
+        followed = lookup(members, merge.toDF("component", "merged"), ["component"])
+        members = followed.select("node", F.coalesce("merged", "component").alias("component"))
+    members = materialise(members)
+    names = materialise(members.groupBy("component").agg(F.min("node").alias("least")))
+    return lookup(members, names, ["component"], "inner").selectExpr("node", "least AS component")
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,10 +18,11 @@ from blotter.session import shuffle_tasks
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
-# Spark sizes a table by its compressed files. Its estimate is only trusted with this much to spare.
-_COMPRESSION_MARGIN = 16
 _WORD = 8
 
+# The latest measurements, each with the plan and the files that it holds for.
+_measured: deque[tuple[tuple, DataFrame, int]] = deque(maxlen=256)
+
 
 def lookup(
     rows: DataFrame,
@@ -51,12 +53,12 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that splits every key of `rows` holding more than one task's fair share.
 
-    A hot key gets a run of neighbouring tasks, each with a copy of its rows in `table`. A row picks
-    among them by its input partition, not by its values or position. That spreads identical rows too,
-    keeps them spread through further joins, and sends a row the same way if its task is run again.
+    A hot key gets a run of neighbouring tasks, each with a copy of its rows in `table`. Every input
+    partition deals its rows out to them in turn, which spreads even identical rows from one partition.
+    It does so in the order of the rows' hashes, so that a task that is run again deals the same way.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    splits_by_hash = {} if is_plainly_small(rows) else _hot_keys(rows, on, tasks)
+    splits_by_hash = _hot_keys(rows, on, tasks)
     if not splits_by_hash:
         return _join(rows, table, on, how, where, null_safe)
 
@@ -70,7 +72,8 @@ def salted_join(
         task = ((F.pmod("_hash", tasks) + F.col("_salt")) % tasks).cast("int")
         return salted.withColumn(name, task).drop("_hash", "_splits", "_salt").repartitionById(tasks, name)
 
-    spread = placed(rows, F.spark_partition_id() % splits, "_task")
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    spread = placed(rows.sortWithinPartitions(_row_hash(rows)), turn % splits, "_task")
     copied = placed(table, F.explode(F.sequence(F.lit(0), splits - 1)), "_their_task")
     in_one_task = F.col("_task") == F.col("_their_task")
     condition = in_one_task if where is None else in_one_task & where
@@ -97,22 +100,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Check a table against the broadcast limit, measuring it unless its files are plainly small."""
-    if is_plainly_small(table):
-        return True
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_WORD))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
+    """Whether a table is within the broadcast limit."""
+    return memory_bytes(table) <= _broadcast_limit(table)
 
 
-def is_plainly_small(table: DataFrame) -> bool:
-    """Whether all the files behind a table are far below the broadcast limit. This runs no job.
+def memory_bytes(table: DataFrame) -> int:
+    """What a table's rows weigh in memory. The same plan over the same files is measured only once.
 
-    Spark's estimate for the table itself is of no use after a join, where it multiplies the sizes.
-    A table that really is many times larger than its inputs should be materialised before asking.
+    The size of the files is no guide, since Parquet shrinks repeated values without limit.
     """
+    key = (table.semanticHash(), hash(frozenset(table.inputFiles())), file_bytes(table))
+    for known_key, known, size in tuple(_measured):
+        if known_key == key and known.sameSemantics(table):
+            return size
+    row_bytes = " + ".join(_value_bytes(_quoted(field.name), field.dataType) for field in table.schema)
+    size = table.selectExpr(f"sum({_WORD} + {row_bytes})").collect()[0][0] or 0
+    _measured.append((key, table, size))
+    return size
+
+
+def file_bytes(table: DataFrame) -> int:
+    """How many stored bytes a table is computed from. This runs no job."""
     scans = table._jdf.queryExecution().analyzed().collectLeaves()
-    file_bytes = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-    return file_bytes * _COMPRESSION_MARGIN <= _broadcast_limit(table)
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
 def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
@@ -148,17 +158,31 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> dict[int, int]:
     return {key: min(math.ceil(4 * size / fair_share), tasks) for key, size in largest.items() if size > fair_share}
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes no maps, so they are hashed as text."""
+    values = [f"string({_quoted(name)})" if "map<" in kind else _quoted(name) for name, kind in rows.dtypes]
+    return F.expr(f"xxhash64({', '.join(values)})")
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _field_bytes(field: T.StructField) -> Column:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        extra = F.octet_length(field.name)
-    elif isinstance(field.dataType, T.ArrayType):
-        element = field.dataType.elementType
-        words = len(element) + 2 if isinstance(element, T.StructType) else 1
-        extra = F.array_size(field.name) * words * _WORD
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row: one word, and whatever that points to."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, T.StructType):
+        content = " + ".join(_value_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({value})", T.ArrayType(entry))
     else:
-        return F.lit(_WORD)
-    return F.coalesce(extra, F.lit(0)) + _WORD
+        return f"{_WORD}L"
+    return f"{_WORD}L + coalesce({content}, 0)"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

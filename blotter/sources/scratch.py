@@ -21,11 +21,11 @@ def scratch_zone(spark: SparkSession) -> Zone:
     return Zone(spark, scratch_folder(spark))
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into scratch Parquet, which cuts their lineage and reveals their size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_number
 from blotter.functions.periods import fiscal_year, half_year
-from blotter.operators.joins import is_plainly_small, lookup
+from blotter.operators.joins import file_bytes, lookup
 from blotter.operators.reshape import unpivot
 from blotter.sources.scratch import materialise
 
+_CHEAP_TO_READ_AGAIN = 8 * 2**20
+
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
     """The rows below the headers, each with its `label`, the first cell."""
@@ -26,7 +28,7 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
 def only_sheets(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
     """The rows of some sheets. From a large table they are copied out, because tidying reads them repeatedly."""
     rows = sheet_rows.where(F.col("sheet").isin(*sheets))
-    return rows if is_plainly_small(rows) else materialise(rows)
+    return rows if file_bytes(rows) <= _CHEAP_TO_READ_AGAIN else materialise(rows)
 
 
 def read_sheet(

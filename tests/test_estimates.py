@@ -7,7 +7,8 @@ import pytest
 from blotter.analysis.estimates import busiest_points
 from blotter.analysis.queries import approx_area_quantiles, approx_busiest_points, approx_distinct_crimes
 from blotter.quality.queries import staging_profile
-from tests.support import assert_same_rows, rows_of, settings
+from blotter.session import settings
+from tests.support import assert_same_rows, rows_of
 
 
 def near(count):

@@ -13,7 +13,8 @@ from blotter.geo.grid import POINT, BoundaryIndex
 from blotter.geo.queries import boundary_make_valid
 from blotter.geo.shapes import as_wkt, lsoa_boundaries, measures, ring_table
 from blotter.geo.validity import make_valid
-from tests.support import NO_BROADCAST, lsoa_layer, polygon, raw_rows, rows_of, settings, square
+from blotter.session import settings
+from tests.support import NO_BROADCAST, lsoa_layer, polygon, raw_rows, rows_of, square
 
 
 def where_is(point, rings):

@@ -7,11 +7,12 @@ import pytest
 from blotter.cleansing.incidents import clean_street
 from blotter.cli import main
 from blotter.operators.dispositions import kept
+from blotter.session import settings
 from blotter.sources.exports import import_sheets, import_table
 from blotter.sources.feeds import OUTCOMES, SEARCH, STREET, audit_files
 from blotter.sources.importer import Dialect, import_feed, import_new_files, loaded_files, quarantine, read_feed
 from blotter.sources.raw import SchemaError, raw_schema, read_raw
-from tests.support import rows_of, settings, stop_before_publishing
+from tests.support import rows_of, stop_before_publishing
 
 
 def street_line(crime_id="c1", place="Mill Lane", outcome="Arrest", context=""):

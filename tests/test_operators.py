@@ -18,12 +18,22 @@ from blotter.operators.integrity import (
     require_parents,
     require_unique,
 )
-from blotter.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, sift, substrings
+from blotter.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    file_bytes,
+    fits_broadcast,
+    lookup,
+    memory_bytes,
+    salted_join,
+    sift,
+    substrings,
+)
 from blotter.operators.keys import with_dense_id
 from blotter.operators.reshape import collate, pivot, unpivot
 from blotter.operators.windows import fill_down, running_total, tied_positions
+from blotter.session import settings
 from blotter.sources.scratch import materialise
-from tests.support import NO_BROADCAST, plan_of, rows_of, settings
+from tests.support import NO_BROADCAST, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +71,15 @@ def test_a_hot_key_stays_spread_over_tasks_through_a_chain_of_joins(spark, skewe
     assert max(task["count"] for task in tasks) < 4000 / 5
 
 
+@pytest.mark.parametrize("payload", ["id", "0L"])
+def test_a_hot_key_in_one_small_file_is_split(spark, names, payload):
+    rows = materialise(spark.range(40000, numPartitions=1).selectExpr("IF(id < 36000, 1, id) AS key", f"{payload} AS v"))
+    joined = salted_join(rows, names, ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert sum(task["count"] for task in tasks) == 40000
+    assert max(task["count"] for task in tasks) < 2 * 40000 / 8
+
+
 def test_both_zeros_meet_in_a_salted_join(spark):
     points = spark.range(100, numPartitions=4).selectExpr("IF(id < 90, -0D, 0D) AS longitude")
     meridian = spark.range(1).selectExpr("double(id) AS longitude")
@@ -88,6 +107,19 @@ def test_broadcast_check_sees_through_compression(spark):
         assert fits_broadcast(compressible.limit(10))
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast_at_the_default_limit(spark):
+    headers = materialise(spark.range(9_000_000).selectExpr("id div 90 AS release_id", "'Police force area' AS header"))
+    assert file_bytes(headers) < 3 * 2**20
+    assert not fits_broadcast(headers)
+
+
+def test_nested_values_are_weighed_and_a_rewritten_table_is_weighed_again(spark, tmp_path):
+    for length in (10, 100_000):
+        nested = spark.sql(f"SELECT array(named_struct('inner', map('key', repeat('x', {length})))) AS `odd name`")
+        nested.write.mode("overwrite").parquet(str(tmp_path / "table"))
+        assert length < memory_bytes(spark.read.parquet(str(tmp_path / "table"))) < length + 100
+
+
 @pytest.mark.parametrize(("limit", "false_matches"), [("0", 2900), ("1000", 300), ("1000000", 5)])
 def test_sift_never_misses_a_match_however_small_its_bitmap(spark, limit, false_matches):
     rows = spark.range(-1, 3000).selectExpr("string(nullif(id, -1)) AS key")
@@ -173,7 +205,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = chain + [(1000, leaf) for leaf in range(1001, 1050)] + [(2001, 2000)] * 2
     components = connected_components(spark.createDataFrame(edges, "a int, b int"))
     found = components.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(nodes) for _, nodes in found) == [sorted(group) for group in groups]
+    assert {name: set(nodes) for name, nodes in found} == {min(group): group for group in groups}
 
 
 def test_nearest_source_prefers_fewer_hops_then_the_least_label(spark):

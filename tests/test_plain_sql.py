@@ -5,7 +5,8 @@ import pytest
 from blotter.plain_sql import PlainSql
 from blotter.plans.warehouse import build_warehouse
 from blotter.queries import QUERIES
-from tests.support import NO_BROADCAST, assert_same_rows, settings
+from blotter.session import settings
+from tests.support import NO_BROADCAST, assert_same_rows
 
 STATED = [name for name in QUERIES if name in PlainSql().names and not name.endswith("_build")]
 GENERATED_IDS = ("id", "fact_id", "yearly_force_id")
