@@ -1,7 +1,7 @@
 """In how many documents each line has been seen, kept up batch by batch in levelled sorted runs.
 
 A run is a Spark table of line hashes, bucketed and sorted by hash. All runs are bucketed alike, so
-a batch is merge-joined to them, and they are compacted, without ever shuffling the history.
+a batch is merge-joined to them without shuffling the history.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ class LineRuns:
             if len(level) >= self._fan_in:
                 if number + 1 == len(levels):
                     levels.append([])
-                levels[number + 1].append(self._write(self._merged(level)))
+                levels[number + 1].append(self._write(self._merged(level).repartition(self._buckets, "line_hash")))
                 level.clear()
         settings = {"min_documents": self._min_documents, "buckets": self._buckets}
         self._journal.add({**settings, "last_batch": batch_no, "levels": levels})
@@ -65,8 +64,8 @@ class LineRuns:
 
     def unsettled(self, lines: DataFrame) -> DataFrame:
         """The `documents` of each `line_hash` in `lines`, but for those that a run already knows to be repeated."""
-        counts = lines.select("line_hash", "doc_id").distinct().groupBy("line_hash").agg(F.count("*").alias("documents"))
-        counts = counts.repartition(self._buckets, "line_hash")
+        sightings = lines.select("line_hash", "doc_id").distinct().groupBy("line_hash")
+        counts = sightings.agg(F.count("*").alias("documents")).repartition(self._buckets, "line_hash")
         for run in self._runs():
             settled = self._read(run).where(F.col("documents") >= self._min_documents)
             counts = counts.join(settled.hint("merge"), "line_hash", "left_anti")
@@ -82,7 +81,8 @@ class LineRuns:
         return [run for level in reversed(self.levels) for run in level]
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, map(self._read, runs))
+        """The runs are read as plain files: Spark 4.1 loses counts when it groups a union of bucketed scans."""
+        rows = self._spark.read.schema(_RUN_SCHEMA).parquet(*[(self._root / run).path for run in runs])
         return rows.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
     def _write(self, counts: DataFrame) -> str:

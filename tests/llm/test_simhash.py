@@ -19,13 +19,16 @@ def plain_simhash(text):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def test_query_equals_a_comparison_of_all_pairs(spark, corpus_dir):
-    prints = {row.doc_id: plain_simhash(row.text) for row in queries.read_table(spark, corpus_dir, "documents").collect()}
+def test_query_equals_a_comparison_of_all_pairs(spark, corpus_dir, tmp_path):
+    sample = queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    docs = sample.union(sample.where("doc_id < 300").selectExpr("-1 - doc_id", "concat(text, ' postscript')"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    prints = {doc_id: plain_simhash(text) for doc_id, text in docs.collect()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     assert any(prints[a] != prints[b] for a, b in links)
     least = least_reachable(prints, links)
     wanted = sorted((doc_id, f"{bits:016x}", least[doc_id]) for doc_id, bits in prints.items())
-    assert rows_of(queries.simhash_groups(spark, corpus_dir)) == wanted
+    assert rows_of(queries.simhash_groups(spark, str(tmp_path))) == wanted
 
 
 def test_fingerprints_of_odd_texts(spark):
