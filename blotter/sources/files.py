@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,16 @@ class Location:
         finally:
             stream.close()
 
+    def read_blocks(self, start: int, block_bytes: int) -> Iterator[bytes]:
+        """The file from the byte `start` on. Only the last block may be short."""
+        stream = self._system.open(self._handle)
+        try:
+            stream.seek(min(start, self._system.getFileStatus(self._handle).getLen()))
+            while block := bytes(stream.readNBytes(block_bytes)):
+                yield block
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Make a new file appear whole or not at all. An existing one is never replaced."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
