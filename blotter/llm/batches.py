@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,13 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
-    """The texts in order, in slices of about `max_bytes`. Each text weighs a little extra, so empty ones count."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 64
-    return (texts[part] for part in bounded_slices(sizes, max_bytes))
+    """The texts in order, in slices of about `max_bytes`."""
+    return (texts[part] for part in bounded_slices(_weights(texts), max_bytes))
+
+
+def row_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in slices with about `max_bytes` of text in `column`."""
+    return (batch[part] for batch in batches for part in bounded_slices(_weights(batch[column]), max_bytes))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,3 +52,8 @@ def owners_and_ranks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item of some consecutive runs, the number of its run and its place in the run."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return owners, np.arange(len(owners)) - offsets_of(sizes)[owners]
+
+
+def _weights(texts: pa.Array) -> np.ndarray:
+    """Each text weighs a little more than its bytes, so that empty ones count too."""
+    return pc.binary_length(texts).fill_null(0).to_numpy() + 64
