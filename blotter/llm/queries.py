@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, line_dedup, simhash, url_filter
+from blotter.llm import decontamination, embedding_dedup, line_dedup, quality, simhash, toxicity
+from blotter.llm.byte_pairs import BytePairVocabulary
+from blotter.llm.language import LanguageIdentifier
+from blotter.llm.sentence_pieces import PieceModel
 from blotter.llm.text import or_empty
+from blotter.llm.token_shards import TokenShards
+from blotter.llm.training import fold
+from blotter.sources.scratch import scratch_folder
+
+BYTE_PAIR_FILE = "byte_bpe_50k.tiktoken"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # Host, path prefix and verdict.
 SITE_RULES = [
@@ -22,12 +33,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One column of the `labels` table as `label`, without the fifth of the documents that is held out."""
+    return read_table(spark, folder, "labels").where(~_label_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> toxicity.ToxicityClassifier:
+    """The toxicity network, trained on a folder's labelled documents."""
+    labels = training_labels(spark, folder, "toxic")
+    return toxicity.ToxicityClassifier.fit(read_table(spark, folder, "documents"), labels)
+
+
 def site_rules(spark: SparkSession) -> DataFrame:
     """`SITE_RULES` as a table."""
     rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in SITE_RULES])
     return spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("host", "path", "verdict")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language. A quarter of the documents is held out, to judge the result by."""
+    docs, held_out = read_table(spark, folder, "documents"), fold(4) == 2
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).transform(docs)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_family"
+    )
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as shuffled shards of token sequences, and read every sequence back."""
+    docs, vocabulary = read_table(spark, folder, "documents"), BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_FILE))
+    return TokenShards.write(docs, scratch_folder(spark), vocabulary, key="epoch 1").table()
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of the benchmark, and of which items."""
     index = decontamination.scratch_index(read_table(spark, folder, "documents"))
@@ -43,6 +85,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    docs = read_table(spark, folder, "documents")
+    classifier = quality.QualityClassifier.fit(docs, training_labels(spark, folder, "quality"))
+    return _predictions(classifier.transform(docs, "score"), quality.THRESHOLD)
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, and a digest of what stays."""
     rewritten = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -53,3 +102,30 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = PieceModel.load(tokenizer_file(PIECE_MODEL_FILE)).encode(read_table(spark, folder, "documents"))
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), "round_trips")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near copies within its label, and whether it is the one of them to keep."""
+    groups = embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    scored = toxicity_classifier(spark, folder).transform(read_table(spark, folder, "documents"), "score")
+    return _predictions(scored, toxicity.THRESHOLD)
+
+
+def _label_held_out() -> Column:
+    return fold(5) == 0
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _label_held_out().alias("held_out"), "score", predicted)
