@@ -32,15 +32,14 @@ THRESHOLD = 0.3
 STEPS = 400
 
 _PADDING = 256
-_BYTE_DIMENSIONS = 6
-_BYTE_SCALE = 0.3
-_FILTER_WIDTH = 8
-_FILTERS = 32
+_BYTE_DIMENSIONS = 10
+_FILTER_WIDTH = 5
+_FILTERS = 40
 _HIDDEN = 16
 _STRIDE = 256
 _CHUNKS_AT_ONCE = 16
-_BATCH = 32
-_RATE = 0.02
+_BATCH_PER_LABEL = 12
+_RATE = 0.015
 _CENTRING_RATE = 0.1
 
 
@@ -59,11 +58,11 @@ class QualityClassifier:
 
     @classmethod
     def train(cls, texts: Sequence[str], labels: Sequence[int], steps: int = STEPS) -> QualityClassifier:
-        """Minimise the cross-entropy over whole texts. Without any, every text will score 0.5."""
+        """Minimise the cross-entropy over whole texts, both labels weighing alike. Without any, all score 0.5."""
         random = np.random.default_rng(0)
         network = cls(
             {
-                "bytes": random_weights(random, _BYTE_SCALE, _PADDING + 1, _BYTE_DIMENSIONS),
+                "bytes": random_weights(random, 0.05, _PADDING + 1, _BYTE_DIMENSIONS),
                 "filters": random_weights(random, 0.15, _FILTERS, _FILTER_WIDTH * _BYTE_DIMENSIONS),
                 "mean_peaks": np.zeros(_FILTERS, np.float32),
                 "hidden": random_weights(random, 0.15, _FILTERS, _HIDDEN),
@@ -72,12 +71,13 @@ class QualityClassifier:
                 "output_bias": np.zeros(1, np.float32),
             }
         )
-        if texts:
-            optimiser, examples, targets = Adam(network.weights), pa.array(texts), np.array(labels, np.float32)
-            for step, batch in enumerate(minibatches(len(texts), _BATCH, steps, random)):
-                gradients, drift = network.gradients(examples.take(batch), targets[batch])
-                optimiser.step(gradients, _RATE * (1 - step / steps))
-                network.weights["mean_peaks"] += drift * max(_CENTRING_RATE * (1 - step / steps), 1 / (step + 1))
+        optimiser, examples, targets = Adam(network.weights), pa.array(texts), np.array(labels, np.float32)
+        by_label = [np.flatnonzero(targets == label) for label in np.unique(targets)]
+        for step, parts in enumerate(zip(*[minibatches(own, _BATCH_PER_LABEL, steps, random) for own in by_label])):
+            batch, pace = np.concatenate(parts), 1 - step / steps
+            gradients, drift = network.gradients(examples.take(batch), targets[batch])
+            optimiser.step(gradients, _RATE * pace)
+            network.weights["mean_peaks"] += drift * max(_CENTRING_RATE * pace, 1 / (step + 1))
         return network
 
     def transform(self, docs: DataFrame, into: str = "quality") -> DataFrame:

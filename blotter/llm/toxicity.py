@@ -29,7 +29,7 @@ _UNITS = 8
 _STEPS_PER_ROUND = 100
 _BATCH = 64
 _RATE = 0.02
-_EMBEDDING_RATE = 2.0
+_EMBEDDING_RATE = 0.3
 _WORDS_AT_ONCE = 2**15
 _WINDOWS_AT_ONCE = 512
 # By how many standard errors a feature's lean towards toxic texts is discounted.
@@ -117,9 +117,9 @@ class ToxicityClassifier:
             worst = cut.window_bounds[:-1] + [windows.argmax() for windows in by_text]
             # Any window of a clean text is clean, so those found earlier stay in the lessons.
             lessons = np.union1d(worst, lessons[is_toxic[lessons] == 0])
-            for step, batch in enumerate(minibatches(len(lessons), _BATCH, _STEPS_PER_ROUND, random)):
+            for step, batch in enumerate(minibatches(lessons, _BATCH, _STEPS_PER_ROUND, random)):
                 pace = 1 - (round_no + step / _STEPS_PER_ROUND) / rounds
-                network._learn(cut, lessons[batch], is_toxic[lessons[batch]], optimiser, pace)
+                network._learn(cut, batch, is_toxic[batch], optimiser, pace)
         return network
 
     def transform(self, docs: DataFrame, into: str = "toxicity") -> DataFrame:

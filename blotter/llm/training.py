@@ -68,12 +68,12 @@ def text_scorer(score: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     return F.arrow_udf(in_slices, result_type)
 
 
-def minibatches(count: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """`steps` batches of example numbers, going through all `count` of them in ever new orders."""
+def minibatches(examples: np.ndarray, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """`steps` batches of example numbers, going through all of them in ever new orders."""
     waiting = np.empty(0, int)
     for _ in range(steps):
         if len(waiting) < size:
-            waiting = np.concatenate([waiting, random.permutation(count)])
+            waiting = np.concatenate([waiting, random.permutation(examples)])
         yield waiting[:size]
         waiting = waiting[size:]
 

@@ -18,3 +18,9 @@ def corpus_database(corpus_dir: str) -> duckdb.DuckDBPyConnection:
     for name in ("documents", "benchmark"):
         database.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
     return database
+
+
+@pytest.fixture(scope="session")
+def large_corpus_dir() -> str:
+    """Enough labelled documents to measure a classifier by."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))

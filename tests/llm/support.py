@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import random
+from collections.abc import Callable, Iterable
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,11 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return documents(spark, enumerate(texts))
 
 
+def prose(seed: int, words: int = 60) -> str:
+    """A harmless text that is made up from a few words."""
+    return " ".join(random.Random(seed).choices("the river runs past an old mill and under a bridge".split(), k=words))
+
+
 def with_clashing(rows: DataFrame, names: str) -> DataFrame:
     """Add text columns named like those that an operator works with."""
     return rows.withColumns({name: F.lit("extra") for name in names.split()})
@@ -35,3 +43,14 @@ def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
         least, other = sorted(map(root, link))
         parent[other] = least
     return {node: root(node) for node in parent}
+
+
+def assert_gradient(loss: Callable[[], float], values: np.ndarray, gradient: np.ndarray) -> None:
+    """A gradient predicts how `loss` changes when `values` move a little in a random direction."""
+    step = np.random.default_rng(0).normal(0, 1e-7, values.shape)
+    values += step
+    higher = loss()
+    values -= 2 * step
+    lower = loss()
+    values += step
+    assert (gradient * step).sum() == pytest.approx((higher - lower) / 2, rel=1e-3, abs=1e-14)
