@@ -28,9 +28,12 @@ def test_query_is_right_on_held_out_documents(spark, large_corpus_dir):
 def test_gradients_match_the_change_of_the_loss(classifier):
     network = QualityClassifier({name: values.astype(float) for name, values in classifier.weights.items()})
     texts, targets = pa.array([prose(1, 200), "é" + JUNK, ""]), np.array([0.0, 1.0, 1.0])
-    gradients, _ = network.gradients(texts, targets)
-    for name, gradient in gradients.items():
-        assert_gradient(lambda: -np.log(abs(1 - targets - network.score(texts))).mean(), network.weights[name], gradient)
+
+    def loss():
+        return -np.log(abs(1 - targets - network.score(texts))).mean()
+
+    for name, gradient in network.gradients(texts, targets)[0].items():
+        assert_gradient(loss, network.weights[name], gradient)
 
 
 def test_junk_is_found_at_any_place_even_across_chunks(classifier):

@@ -35,7 +35,7 @@ def model_file(scores, kind):
         return bytes([number << 3 | 2, len(content)]) + content
 
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    pieces = [field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items()]
+    pieces = [field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score)) for text, score in scores.items()]
     trainer = field(2, b"\x18" + {"unigram": b"\x01", "bpe": b"\x02"}[kind])
     return b"".join([unknown, *pieces, trainer, field(3, field(1, b"identity"))])
 
