@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from blotter.geo.shapes import edge_rows
 from blotter.operators.graph import connected_components, nearest_source
-from blotter.operators.joins import salted_join
+from blotter.operators.joins import lookup, salted_join
 from blotter.sources.scratch import materialise
 
 
 def lsoa_neighbours(lsoa_boundaries: DataFrame) -> DataFrame:
     """The pairs of LSOAs that have an edge in common, and how many. A common vertex is not enough."""
-    edges = edge_rows(lsoa_boundaries, "lsoa_code").distinct()
-    one, other = (edges.withColumnRenamed("lsoa_code", side) for side in ("lsoa_a", "lsoa_b"))
-    shared = one.join(other, ["x1", "y1", "x2", "y2"]).where("lsoa_a < lsoa_b")
+    edges = materialise(_shared_edges(lsoa_boundaries))
+    one, other = (edges.selectExpr("edge", f"lsoa_code AS {side}") for side in ("lsoa_a", "lsoa_b"))
+    shared = salted_join(one, other, ["edge"], "inner", F.expr("lsoa_a < lsoa_b"))
     return shared.groupBy("lsoa_a", "lsoa_b").agg(F.count("*").alias("shared_edges"))
 
 
@@ -26,17 +26,14 @@ def hotspot_clusters(street: DataFrame, lsoa_boundaries: DataFrame) -> DataFrame
     crimes, lsoas = counts.agg(F.sum("crimes"), F.count("*")).first()
     hot = counts.where(F.col("crimes") > (crimes // lsoas if lsoas else 0))
 
-    borders = lsoa_neighbours(lsoa_boundaries.join(hot, "lsoa_code", "left_semi"))
-    components = connected_components(_as_graph(borders)).withColumnRenamed("node", "lsoa_code")
-    members = materialise(
-        hot.join(components, "lsoa_code", "left").withColumn("component", F.coalesce("component", "lsoa_code"))
-    )
-    clusters = members.groupBy("component").agg(
-        F.min("lsoa_code").alias("cluster_code"),
-        F.count("*").alias("cluster_lsoas"),
-        F.sum("crimes").alias("cluster_crimes"),
+    edges = _shared_edges(lsoa_boundaries.join(hot, "lsoa_code", "left_semi"))
+    links = edges.where("lsoa_code <> least_code").selectExpr("lsoa_code AS a", "least_code AS b").distinct()
+    linked = hot.join(connected_components(links).withColumnRenamed("node", "lsoa_code"), "lsoa_code", "left")
+    members = materialise(linked.selectExpr("lsoa_code", "crimes", "coalesce(component, lsoa_code) AS cluster_code"))
+    clusters = members.groupBy("cluster_code").agg(
+        F.count("*").alias("cluster_lsoas"), F.sum("crimes").alias("cluster_crimes")
     )
-    return salted_join(members, clusters, ["component"], "inner").drop("component")
+    return lookup(members, materialise(clusters), ["cluster_code"], "inner")
 
 
 def fill_hierarchy_gaps(hierarchy: DataFrame, lsoa_boundaries: DataFrame) -> DataFrame:
@@ -45,10 +42,15 @@ def fill_hierarchy_gaps(hierarchy: DataFrame, lsoa_boundaries: DataFrame) -> Dat
     `hops` counts the borders crossed. Both are null where no chain of neighbours leads to one.
     """
     placed = materialise(hierarchy.select("lsoa_code", "force_code"))
-    reached = nearest_source(_as_graph(lsoa_neighbours(lsoa_boundaries)), placed.toDF("node", "label"))
+    members = _shared_edges(lsoa_boundaries).selectExpr("lsoa_code AS node", "edge AS link")
+    reached = nearest_source(members, placed.toDF("node", "label"))
     gaps = lsoa_boundaries.select("lsoa_code").join(placed, "lsoa_code", "left_anti")
     return gaps.join(reached.toDF("lsoa_code", "force_code", "hops"), "lsoa_code", "left")
 
 
-def _as_graph(neighbours: DataFrame) -> DataFrame:
-    return neighbours.selectExpr("lsoa_a AS a", "lsoa_b AS b")
+def _shared_edges(lsoa_boundaries: DataFrame) -> DataFrame:
+    """One row for each LSOA on each `edge` that has several, with the `least_code` among them."""
+    edges = edge_rows(lsoa_boundaries, "lsoa_code").distinct()
+    edges = materialise(edges.select("lsoa_code", F.struct("x1", "y1", "x2", "y2").alias("edge")))
+    owners = edges.groupBy("edge").agg(F.min("lsoa_code").alias("least_code"), F.count("*").alias("lsoas"))
+    return lookup(edges, materialise(owners.where("lsoas > 1").drop("lsoas")), ["edge"], "inner")

@@ -1,4 +1,4 @@
-"""Walks over an undirected graph given as a table of edges (`a`, `b`).
+"""Walks over undirected graphs that are held in tables.
 
 Every pass is written to scratch storage, so plans stay short and a lost executor costs one pass.
 """
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialise, scratch_zone
 
-_HOPS_PER_PASS = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` that has an edge, its `component`, named after the least member.
+    """For each `node` with one of the `edges` (`a`, `b`), its `component`, named after the least member.
 
     Each pass merges every node into the neighbour, or itself, with the least hash. That shrinks any
     graph by a constant factor on average, so even a long chain takes a logarithmic number of ever
@@ -42,33 +40,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, names, ["component"], "inner").selectExpr("node", "least AS component")
 
 
-def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
     """Spread the labels of `sources` (`node`, `label`) outward, breadth first, as far as they reach.
 
-    Returns `node`, `label` and `hops` for every other node that is reached. Among equally near
-    sources the least label wins. `sources` is read twice and should be a stored table.
+    Nodes are neighbours if they are `members` (`node`, `link`) of one link. Labels pass through the
+    links, so a link with many members is never expanded into pairs. Returns `node`, `label` and `hops`
+    for every other node that is reached. Among equally near sources the least label wins.
     """
-    inward = materialise(_both_ways(edges).join(sources.toDF("b", "label"), "b", "left_anti"))
-    zone = scratch_zone(edges.sparkSession)
-    known, depth = sources.withColumn("hops", F.lit(0)), 0
-    while depth == 0 or not known.where(F.col("hops") == depth).isEmpty():
-        for level in range(depth, depth + _HOPS_PER_PASS):
-            known = _one_hop_further(known, inward, level)
-        fresh = zone.write("reached", known.where(F.col("hops") > depth), mode="append")
-        depth += _HOPS_PER_PASS
-        # A neighbour of the frontier is at most one hop nearer, so older levels cannot hold it.
-        known = fresh.where(F.col("hops") >= depth - 1)
+    zone = scratch_zone(members.sparkSession)
+    frontier, hops = sources, 0
+    while hops == 0 or not frontier.isEmpty():
+        hops += 1
+        marked = materialise(lookup(members, frontier.select("node", "label"), ["node"]))
+        offers = marked.dropna(subset="label").groupBy("link").agg(F.min("label").alias("label"))
+        members = marked.where("label IS NULL").drop("label")
+        reached = lookup(members, offers, ["link"], "inner").groupBy("node").agg(F.min("label").alias("label"))
+        frontier = zone.write("reached", reached.withColumn("hops", F.lit(hops)), mode="append")
     return zone.read("reached")
 
 
-def _one_hop_further(known: DataFrame, inward: DataFrame, level: int) -> DataFrame:
-    """The known nodes, without the sources, and the new neighbours of those `level` hops out."""
-    stepped = known.join(inward, F.expr(f"node = a AND hops = {level}"), "left")
-    offers = stepped.selectExpr("label", "stack(2, node, hops, b, hops + 1) AS (node, hops)")
-    best = F.min(F.struct("hops", "label")).alias("best")
-    chosen = offers.where("node IS NOT NULL AND hops > 0").groupBy("node").agg(best)
-    return chosen.select("node", "best.label", "best.hops")
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")

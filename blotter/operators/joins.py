@@ -31,15 +31,17 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table` to `rows` on the columns `on`, which both must have.
 
     The table is broadcast if its size allows, so that the rows are not shuffled at all. Otherwise
     both sides are shuffled and hot keys are spread over several tasks. `how` is inner, left,
     left_semi or left_anti; `where` is a further join condition; with `null_safe`, null matches null.
+    If `rows` are costly, as late in a chain of joins, hot keys can be looked for in `keys_from` instead.
     """
     if not fits_broadcast(table):
-        return salted_join(rows, table, on, how, where, null_safe)
+        return salted_join(rows, table, on, how, where, null_safe, keys_from)
     return _join(rows, F.broadcast(table), on, how, where, null_safe)
 
 
@@ -50,6 +52,7 @@ def salted_join(
     how: str = "left",
     where: Column | None = None,
     null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join that splits every key of `rows` holding more than one task's fair share.
 
@@ -58,7 +61,7 @@ def salted_join(
     It does so in the order of the rows' hashes, so that a task that is run again deals the same way.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    splits_by_hash = _hot_keys(rows, on, tasks)
+    splits_by_hash = _hot_keys(keys_from or rows, on, tasks)
     if not splits_by_hash:
         return _join(rows, table, on, how, where, null_safe)
 
@@ -72,8 +75,10 @@ def salted_join(
         task = ((F.pmod("_hash", tasks) + F.col("_salt")) % tasks).cast("int")
         return salted.withColumn(name, task).drop("_hash", "_splits", "_salt").repartitionById(tasks, name)
 
+    # The turn is taken straight after the sort, which Spark would otherwise drop as needless for a join.
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    spread = placed(rows.sortWithinPartitions(_row_hash(rows)), turn % splits, "_task")
+    dealt = rows.sortWithinPartitions(_row_hash(rows)).withColumn("_turn", turn)
+    spread = placed(dealt, F.col("_turn") % splits, "_task").drop("_turn")
     copied = placed(table, F.explode(F.sequence(F.lit(0), splits - 1)), "_their_task")
     in_one_task = F.col("_task") == F.col("_their_task")
     condition = in_one_task if where is None else in_one_task & where

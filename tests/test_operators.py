@@ -73,8 +73,8 @@ def test_a_hot_key_stays_spread_over_tasks_through_a_chain_of_joins(spark, skewe
 
 @pytest.mark.parametrize("payload", ["id", "0L"])
 def test_a_hot_key_in_one_small_file_is_split(spark, names, payload):
-    rows = materialise(spark.range(40000, numPartitions=1).selectExpr("IF(id < 36000, 1, id) AS key", f"{payload} AS v"))
-    joined = salted_join(rows, names, ["key"])
+    rows = spark.range(40000, numPartitions=1).selectExpr("IF(id < 36000, 1, id) AS key", f"{payload} AS payload")
+    joined = salted_join(materialise(rows), names, ["key"])
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
     assert sum(task["count"] for task in tasks) == 40000
     assert max(task["count"] for task in tasks) < 2 * 40000 / 8
@@ -208,10 +208,20 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert {name: set(nodes) for name, nodes in found} == {min(group): group for group in groups}
 
 
+def as_links(edges):
+    return edges.selectExpr("explode(array(a, b)) AS node", "struct(a, b) AS link")
+
+
+def test_nearest_source_crosses_a_crowded_link_in_one_hop(spark):
+    members = spark.range(50_000).selectExpr("id AS node", "0 AS link")
+    sources = spark.createDataFrame([(7, "z"), (8, "m")], "node long, label string")
+    assert rows_of(nearest_source(members, sources).groupBy("label", "hops").count()) == [("m", 1, 49_998)]
+
+
 def test_nearest_source_prefers_fewer_hops_then_the_least_label(spark):
     edges = spark.createDataFrame([(node, node + 1) for node in range(6)] + [(4, 9), (5, 9), (20, 21)], "a int, b int")
     sources = spark.createDataFrame([(0, "z"), (6, "m"), (30, "a")], "node int, label string")
-    assert rows_of(nearest_source(edges, sources)) == [
+    assert rows_of(nearest_source(as_links(edges), sources)) == [
         (1, "z", 1),
         (2, "z", 2),
         (3, "m", 3),
@@ -229,5 +239,5 @@ def test_nearest_source_on_a_long_ladder(spark):
     def nearest(node):
         return min((abs(node // 2 - source // 2) + node % 2, label) for source, label in sources.items())
 
-    reached = nearest_source(edges, spark.createDataFrame(sources.items(), "node int, label string"))
+    reached = nearest_source(as_links(edges), spark.createDataFrame(sources.items(), "node int, label string"))
     assert rows_of(reached, "node", "hops", "label") == [(n, *nearest(n)) for n in range(80) if n not in sources]
