@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.analysis.maps import place_counts
 from blotter.plans.build import Build
@@ -10,19 +11,21 @@ from blotter.sources.scratch import materialise
 from blotter.star.fact import LINKS, count_facts, link
 
 
-def fact_counts(build: Build, *dimensions: str) -> DataFrame:
+def fact_counts(build: Build, *dimensions: str, year: int | None = None) -> DataFrame:
     """The number of `incidents` by year and by the facts' keys into `dimensions`.
 
-    Without a published fact table, incidents are counted first and only the counts are linked.
+    Given a `year`, the files of all others are not read. Without a published fact table, incidents are
+    counted first and only the counts are linked.
     """
+    chosen = F.lit(True) if year is None else F.col("year") == year
     if build.is_published("fact_incident"):
-        return materialise(count_facts(build.table("fact_incident"), dimensions))
+        return materialise(count_facts(build.table("fact_incident").where(chosen), dimensions))
     tally, *_ = build.tables("incident_tally", *dimensions)
-    linked = link(tally, build.named_tables(*dimensions))
+    linked = link(tally.where(chosen), build.named_tables(*dimensions))
     return linked.select("year", *[LINKS[name].key for name in dimensions], "incidents")
 
 
-def placed_counts(build: Build) -> DataFrame:
+def placed_counts(build: Build, year: int | None = None) -> DataFrame:
     """The counts that have a place on the map, ready for the map's views and their filters."""
-    counts = fact_counts(build, "dim_geo", "dim_crime_outcome")
+    counts = fact_counts(build, "dim_geo", "dim_crime_outcome", year=year)
     return place_counts(counts, *build.tables("dim_geo", "dim_crime_outcome"))

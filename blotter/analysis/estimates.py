@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, merge_group
 from blotter.operators.columns import computed_once
+from blotter.operators.reshape import blank_row, collate
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch that tracks k items miscounts by less than 3.5 / k of all rows.
@@ -22,15 +23,13 @@ def distinct_crimes(street: DataFrame) -> DataFrame:
     details = hashed.groupBy("area", "year").agg(
         F.count("*").alias("rows"), *[distinct_sketch(name).alias(name) for name in ("crimes", "points")]
     )
-    return (
-        details.dropna(subset=["area", "year"])
-        .cube("area", "year")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            distinct_estimate("crimes").alias("approx_crimes"),
-            distinct_estimate("points").alias("approx_points"),
-        )
+    totals = details.dropna(subset=["area", "year"]).cube("area", "year").agg(
+        F.sum("rows").alias("row_count"),
+        distinct_estimate("crimes").alias("approx_crimes"),
+        distinct_estimate("points").alias("approx_points"),
     )
+    # A cube of no rows lacks even its overall total.
+    return collate([totals, blank_row(street.sparkSession)], ["area", "year"]).fillna(0, totals.columns[2:])
 
 
 def area_quantiles(street: DataFrame) -> DataFrame:

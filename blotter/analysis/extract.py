@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.sources.zone import Zone
-from blotter.star.fact import follow
+from blotter.star.fact import follow_all
 
 EXTRACT = "dashboard_extract"
 
@@ -29,9 +29,7 @@ def flatten(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
     Yearly figures are repeated on every row of their year and area, so they must not be summed.
     """
-    rows = facts.dropna(subset=["geo_id", "date_id"])
-    for name, columns in _COLUMNS.items():
-        rows = follow(rows, name, dimensions[name], *columns)
+    rows = follow_all(facts.dropna(subset=["geo_id", "date_id"]), dimensions, _COLUMNS)
     return rows.select("source", "year", *[column for columns in _COLUMNS.values() for column in columns])
 
 
@@ -42,3 +40,10 @@ def publish_extract(facts: DataFrame, dimensions: Mapping[str, DataFrame], zone:
     """
     rows = flatten(facts, dimensions).withColumn("region", F.col("region_code"))
     return zone.write(EXTRACT, rows, partition_by=["region"]).drop("region")
+
+
+def region_folders(zone: Zone) -> DataFrame:
+    """The `folder` that now holds each region's extract, and its `rows`. Any other folder is from an earlier run."""
+    folder = F.regexp_replace(F.input_file_name(), "/[^/]+$", "").alias("folder")
+    files = zone.read(EXTRACT).select("region_code", folder)
+    return files.groupBy("region_code", "folder").agg(F.count("*").alias("rows")).orderBy("region_code")

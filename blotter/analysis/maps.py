@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import total
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import scaffold
+from blotter.sources.scratch import materialise
 from blotter.star.fact import follow
 
 LEVELS = ("region", "force", "lsoa")
@@ -40,7 +41,7 @@ def incident_counts(
         if wanted is not None:
             placed = placed.where(F.col(column).isin(list(wanted)))
     return (
-        placed.select("*", _at_levels(levels))
+        placed.select("*", at_levels(levels))
         .groupBy("level", "area_code", "region_code", "year", "crime_class")
         .agg(
             F.sum("incidents").alias("incidents"),
@@ -57,6 +58,7 @@ def hotspots(placed: DataFrame, threshold: float | None = None) -> DataFrame:
     """
     group = ["year", "crime_class"]
     per_lsoa = placed.dropna(subset=group).groupBy(*group, "lsoa_code").agg(F.sum("incidents").alias("incidents"))
+    per_lsoa = materialise(per_lsoa)
     histogram = per_lsoa.groupBy(*group, "incidents").agg(F.count("*").alias("lsoas"))
 
     whole = Window.partitionBy(*group)
@@ -68,7 +70,7 @@ def hotspots(placed: DataFrame, threshold: float | None = None) -> DataFrame:
         (mean if threshold is None else F.lit(float(threshold))).alias("threshold"),
         (at_least_as_many - F.col("lsoas") + 1).alias("hotspot_rank"),
     )
-    hot = lookup(per_lsoa, ranks.where("incidents > threshold"), [*group, "incidents"], "inner")
+    hot = lookup(per_lsoa, materialise(ranks.where("incidents > threshold")), [*group, "incidents"], "inner")
     return hot.select(*group, "lsoa_code", "incidents", "threshold", "hotspot_rank")
 
 
@@ -86,7 +88,7 @@ def area_profile(counts: DataFrame, geo: DataFrame, population: DataFrame) -> Da
         .join(population.select("lsoa_code", "year", "population"), ["lsoa_code", "year"], "left")
     )
     areas = (
-        lsoa_years.select("*", _at_levels(LEVELS))
+        lsoa_years.select("*", at_levels(LEVELS))
         .dropna(subset="area_code")
         .groupBy("level", "area_code", F.col("year").cast("int").alias("year"))
         .agg(
@@ -103,7 +105,7 @@ def area_profile(counts: DataFrame, geo: DataFrame, population: DataFrame) -> Da
     )
 
 
-def _at_levels(levels: Sequence[str]) -> Column:
+def at_levels(levels: Sequence[str]) -> Column:
     """Generator: one row for each geographic level, as `level` and `area_code`."""
     pairs = [part for level in levels for part in (F.lit(level), F.col(f"{level}_code"))]
     return F.stack(F.lit(len(levels)), *pairs).alias("level", "area_code")

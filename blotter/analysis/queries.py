@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analysis import context, estimates, extract, maps, models, trends
+from blotter.analysis import context, dashboard, estimates, extract, maps, models, trends
 from blotter.analysis.counts import fact_counts, placed_counts
 from blotter.cleansing.classify import classify_street
 from blotter.operators.dispositions import kept
@@ -36,6 +36,11 @@ def area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.area_profile(fact_counts(build, "dim_geo"), *build.tables("dim_geo", "dim_population"))
 
 
+def dashboard_map_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map for every choice of level, year, region and class, with its rates and the areas above the mean."""
+    return dashboard.map_views(Build.open(spark, data_dir))
+
+
 def drug_harm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug seizures beside deaths and hospital admissions per drug user, by region and year."""
     return context.drug_harm(

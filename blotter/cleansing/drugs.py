@@ -16,9 +16,10 @@ from blotter.functions.text import (
     match_key,
     strip_marks,
 )
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, salted_join
 from blotter.operators.reshape import pivot, unpivot
 from blotter.operators.windows import carry_heading, fill_down
+from blotter.sources.scratch import materialise
 from blotter.sources.sheets import by_year, read_sheet
 
 _ENGLAND_CODE = "E92000001"
@@ -68,6 +69,9 @@ _SNAPSHOT_YEAR = 2017
 # The header suffix of each year's admission counts. Odd suffixes are rates.
 _ADMISSION_SUFFIXES = {2017: "", 2016: "2", 2015: "4", 2014: "6"}
 _GENDERS = ("Male", "Female")
+_ADMISSION_CELLS = [(year, gender) for year in _ADMISSION_SUFFIXES for gender in _GENDERS]
+_ADMISSION_AREA = ["release_id", "region_code"]
+_CAUSES = ("mental", "poison")
 
 # Words that mark a heading row in the drug use sheet, and the heading behind each wide column.
 _HEADING_WORDS = ("Powder", "Ecstasy", "Hallucinogens", "Amphetamines", "Cannabis", "Class A", "Any Drug")
@@ -123,36 +127,46 @@ def seizures_by_drug(sheet_rows: DataFrame, forces: DataFrame) -> DataFrame:
 
 
 def drug_admissions(sheet_rows: DataFrame, regions: DataFrame) -> DataFrame:
-    """Hospital admissions for drug-related mental disorders and for poisoning, by year, region and gender."""
-    cells = [(year, gender) for year in _ADMISSION_SUFFIXES for gender in _GENDERS]
-    headers = [gender + _ADMISSION_SUFFIXES[year] for year, gender in cells]
-    area = ["release_id", "region_code"]
-
-    def regional_rows(cause: str) -> DataFrame:
-        rows = read_sheet(sheet_rows, f"admissions_{cause}", headers, {"region_code": "F1"})
-        known = lookup(rows, regions.select("region_code"), ["region_code"], "left_semi")
-        return known.select(*area, F.col("figures").alias(cause)).distinct()
-
-    both = regional_rows("mental").join(regional_rows("poison"), area)
-    years, genders = zip(*cells)
+    """Hospital admissions for drug-related mental disorders and for poisoning, by year, region and gender.
+
+    Each distinct row that one sheet has for a region is paired with each of the other's.
+    """
+    mental, poison = (_admission_rows(sheet_rows, regions, cause) for cause in _CAUSES)
+    years, genders = zip(*_ADMISSION_CELLS)
     side_by_side = F.arrays_zip(
         F.lit(list(years)).alias("year"),
         F.lit(list(genders)).alias("gender"),
         F.col("mental").alias("mental_admissions"),
         F.col("poison").alias("poison_admissions"),
     )
-    return both.select(*area, F.inline(side_by_side)).select(
+    both = salted_join(materialise(mental), poison, _ADMISSION_AREA, "inner")
+    return both.select(*_ADMISSION_AREA, F.inline(side_by_side)).select(
         "release_id", "year", "region_code", "gender", "mental_admissions", "poison_admissions"
     )
 
 
-def drug_admissions_wide(admissions: DataFrame) -> DataFrame:
-    """`drug_admissions` with one column for each cause and gender."""
-    measures = {
-        f"{cause}_admissions": {f"{cause}_{gender.lower()}": gender for gender in _GENDERS}
-        for cause in ("mental", "poison")
-    }
-    return pivot(admissions, ["release_id", "year", "region_code"], "gender", measures, F.sum)
+def drug_admissions_wide(sheet_rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """The sums of `drug_admissions`, with one column for each cause and gender.
+
+    There a figure is repeated for each row of the other sheet, so its sum is multiplied and no pairs are built.
+    """
+
+    def totals(cause: str) -> DataFrame:
+        sums = F.array(*[F.sum(F.get(cause, index)) for index in range(len(_ADMISSION_CELLS))]).alias(cause)
+        rows = _admission_rows(sheet_rows, regions, cause)
+        return rows.groupBy(*_ADMISSION_AREA).agg(sums, F.count("*").alias(f"{cause}_rows"))
+
+    def figures_of(year: int) -> Column:
+        figures = [
+            f"{cause}[{_ADMISSION_CELLS.index((year, gender))}] * {other}_rows AS {cause}_{gender.lower()}"
+            for cause, other in (_CAUSES, _CAUSES[::-1])
+            for gender in _GENDERS
+        ]
+        return F.expr(f"struct({year} AS year, region_code, {', '.join(figures)})")
+
+    mental, poison = map(totals, _CAUSES)
+    years = F.array(*map(figures_of, _ADMISSION_SUFFIXES))
+    return mental.join(poison, _ADMISSION_AREA).select("release_id", F.inline(years))
 
 
 def drug_survey(sheet_rows: DataFrame, regions: DataFrame) -> DataFrame:
@@ -184,3 +198,11 @@ def _seizing_forces(rows: DataFrame, forces: DataFrame) -> DataFrame:
     unmarked = rows.withColumn("label", strip_marks("label"))
     is_total = is_one_of("label", ["Wales"]) | contains_any("label", ["Region", "Total"])
     return with_force(unmarked.where(~is_total), canonical_name("label", _SEIZURE_NAME_RULES), forces)
+
+
+def _admission_rows(sheet_rows: DataFrame, regions: DataFrame, cause: str) -> DataFrame:
+    """The distinct rows that one cause's sheet has for known regions, their figures in a column named after it."""
+    headers = [gender + _ADMISSION_SUFFIXES[year] for year, gender in _ADMISSION_CELLS]
+    rows = read_sheet(sheet_rows, f"admissions_{cause}", headers, {"region_code": "F1"})
+    known = lookup(rows, regions.select("region_code"), ["region_code"], "left_semi")
+    return known.select(*_ADMISSION_AREA, F.col("figures").alias(cause)).distinct()

@@ -17,6 +17,8 @@ from blotter.geo.grid import BoundaryIndex
 from blotter.operators.columns import repair_shift
 from blotter.operators.dispositions import disposition
 from blotter.operators.joins import salted_join
+from blotter.operators.windows import first_rows
+from blotter.sources.scratch import materialise
 
 # Crime types that say little about drugs, weapons or gangs, and are left out of the warehouse.
 EXCLUDED_CRIME_TYPES = (
@@ -106,9 +108,24 @@ def located_street(street: DataFrame, forces: BoundaryIndex, carry: Sequence[str
 
 def located_searches(searches: DataFrame, forces: BoundaryIndex, lsoas: BoundaryIndex) -> DataFrame:
     """Give each search the force and the LSOA that contain it, and set aside those that lack either."""
-    tagged = lsoas.locate(forces.locate(searches, "left"), "left", only=F.isnotnull("force_code"))
+    numbered = searches.withColumn("search_no", F.monotonically_increasing_id())
+    tagged = lsoas.locate(forces.locate(numbered, "left"), "left", only=F.isnotnull("force_code"))
+    return _judge_searches(materialise(tagged))
+
+
+def located_batch(searches: DataFrame, forces: BoundaryIndex, lsoas: BoundaryIndex) -> DataFrame:
+    """`located_searches` for one batch of a stream, which never ends and so may leave no scratch tables behind."""
+    numbered = searches.withColumn("search_no", F.monotonically_increasing_id())
+    in_forces = forces.around(searches).probe(numbered, "left")
+    return _judge_searches(lsoas.around(searches).probe(in_forces, "left", only=F.isnotnull("force_code")))
+
+
+def _judge_searches(tagged: DataFrame) -> DataFrame:
+    """A search on a border has a row for each force. If it lies in no LSOA, it is set aside only once."""
     unplaced = F.isnull("lsoa_code")
-    return tagged.select(
+    in_force_only = unplaced & F.isnotnull("force_code")
+    once = first_rows(tagged.where(in_force_only), ["search_no"], ["force_code"])
+    return tagged.where(~in_force_only).unionByName(once).select(
         "force_code",
         "force_name",
         "lsoa_code",

@@ -33,6 +33,15 @@ _SHOTGUN_CERTIFICATES = {
     "on_issue": "Shotgun certificates on issue as at 31 March",
     "weapons": "Shotguns covered by certificates in force as at 31 March",
 }
+# How these headers start. Their ends may be worded differently from release to release.
+_HEADER_STEMS = (
+    "Firearm certificates on issue",
+    "Firearms covered",
+    "Firearms per 100,000",
+    "Shotgun certificates on issue",
+    "Shotguns covered",
+    "Shotguns per 100,000",
+)
 _DEALERS = {
     **_APPLICATIONS,
     "dealers_removed": "Dealers removed from register",
@@ -96,7 +105,7 @@ def holders_by_age(holders: DataFrame) -> DataFrame:
 def _force_sheet(sheet_rows: DataFrame, sheet: str, whole: Mapping[str, str], rates: Mapping[str, str]) -> DataFrame:
     """Type a sheet with a row per fiscal year and force, leaving out the totals, which are starred."""
     texts = {"period": "Year", "region": "Region", "force_name": "Police force area"}
-    rows = read_sheet(sheet_rows, sheet, [*whole.values(), *rates.values()], texts)
+    rows = read_sheet(sheet_rows, sheet, [*whole.values(), *rates.values()], texts, _HEADER_STEMS)
     details = rows.where(~F.col("force_name").startswith("*")).withColumn("year", ending_year("period"))
     uncut = [F.get("figures", index).alias(name) for index, name in enumerate(rates, len(whole))]
     return details.select(*_KEYS, *counts(whole), *uncut)

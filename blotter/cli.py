@@ -10,20 +10,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.analysis.extract import publish_extract
+from blotter.analysis.dashboard import View, map_views
+from blotter.analysis.extract import publish_extract, region_folders
+from blotter.analysis.maps import LEVELS
+from blotter.cleansing.classify import CRIME_CLASSES
 from blotter.operators.integrity import IntegrityError
 from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build, derive
 from blotter.plans.refresh import StreetIncidents
 from blotter.plans.retention import unused_versions
+from blotter.plans.star_refresh import refresh_warehouse
 from blotter.plans.warehouse import build_clean_zone, build_warehouse, register_views
 from blotter.queries import QUERIES
 from blotter.session import concurrently, create_session
 from blotter.sources.deliveries import Merge
-from blotter.sources.exports import import_sheets, import_table
+from blotter.sources.exports import import_table
 from blotter.sources.feeds import FEEDS, STREET, Feed
 from blotter.sources.importer import Dialect, import_new_files, loaded_files, read_feed
 from blotter.sources.raw import EXPORTED_TABLES, SchemaError
+from blotter.sources.sheet_files import import_sheets, rejected_sheets
 from blotter.sources.zone import Zone
 from blotter.star.fact import LINKS
 from blotter.streaming.arrivals import Intake
@@ -78,8 +83,10 @@ def _merge_feeds(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _import_sheets(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load spreadsheets exported as FOLDER/<release id>/<sheet>.csv."""
-    return import_sheets(options.folder, Zone(spark, options.raw), options.encoding).groupBy("sheet").count()
+    """Load spreadsheets exported as FOLDER/<release id>/<sheet>.csv, and show the files that were rejected."""
+    raw = Zone(spark, options.raw)
+    import_sheets(options.folder, raw)
+    return rejected_sheets(raw)
 
 
 def _import_table(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -107,11 +114,24 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return incidents.refresh(delivery).where("incidents_before <> incidents_after")
 
 
-def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish the dashboard's extract in ZONE, one folder per region."""
-    build = Build.open(spark, options.data)
-    rows = publish_extract(build.table("fact_incident"), build.named_tables(*LINKS), Zone(spark, options.zone))
-    return rows.groupBy("region_code").count()
+def _refresh_warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry a folder of delivered street and search files into MART, keeping the merged feeds in STAGING."""
+    return refresh_warehouse(spark, options.folder, options.mart, options.staging, _dialect(options))
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Publish the dashboard's extract in ZONE, and print each region's rows and current folder."""
+    build, zone = Build.open(spark, options.data), Zone(spark, options.zone)
+    publish_extract(build.table("fact_incident"), build.named_tables(*LINKS), zone)
+    for region in region_folders(zone).toLocalIterator():
+        print(region.region_code, region.rows, region.folder, sep="\t")
+
+
+def _map(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Answer one view of the dashboard's map, busiest areas first."""
+    view = View(options.level, options.year, options.region, options.crime_class)
+    areas = map_views(Build.open(spark, options.data), view, options.threshold)
+    return _show_or_save(areas.orderBy(F.desc("incidents"), "area_code"), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
@@ -198,14 +218,21 @@ def _parser() -> ArgumentParser:
     feeds = command("import-feeds", _import_feeds, "folder", "raw", like=[dialect])
     feeds.add_argument("--max-files", type=int, help="leave the rest of each feed for the next run")
     command("merge-feeds", _merge_feeds, "folder", "raw", like=[dialect])
-    command("import-sheets", _import_sheets, "folder", "raw").add_argument("--encoding", default="utf-8")
+    command("import-sheets", _import_sheets, "folder", "raw")
     command("import-table", _import_table, "path", "raw").add_argument("table", choices=EXPORTED_TABLES)
     command("build-clean", _build_clean, "raw", "clean")
     warehouse = command("build-warehouse", _build_warehouse, "raw", "clean", "mart")
     warehouse.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="where the calendar ends")
     warehouse.add_argument("--replace", action="store_true", help="replace a mart that is already built")
     command("refresh", _refresh, "folder", "data", "zone", like=[dialect])
+    command("refresh-warehouse", _refresh_warehouse, "folder", "mart", "staging", like=[dialect])
     command("extract", _extract, "data", "zone")
+    view = command("map", _map, "data", like=[output])
+    view.add_argument("--level", choices=LEVELS, default="force")
+    view.add_argument("--year", type=int, help="all years by default")
+    view.add_argument("--region", metavar="CODE", help="all regions by default")
+    view.add_argument("--class", dest="crime_class", choices=CRIME_CLASSES, help="all classes by default")
+    view.add_argument("--threshold", type=float, help="mark the areas with more incidents; the mean by default")
     command("query", _query, "data", like=[output]).add_argument("name", choices=QUERIES, metavar="NAME")
     command("sql", _sql, "zone", "statement", like=[output])
     command("list-unused", _list_unused).add_argument("zones", nargs="+", metavar="ZONE")

@@ -1,7 +1,7 @@
 """Chaining the edges of one shape into polygons.
 
 Following an outline from edge to edge is sequential, so this step alone runs in Python, inside the
-tasks and only for shapes that may need repair.
+tasks and only for shapes that may need repair or were merged.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ def assemble(edges: Sequence[tuple[Point, Point]]) -> list[Polygon]:
     return polygons[::-1]
 
 
+def outline(steps: Sequence[tuple[Point, Point]]) -> Polygon:
+    """The shell and the holes of one connected area, from edges that each have it on their left."""
+    forward = set(steps)
+    rings = [ring for walk in _face_walks(steps) if (walk[0], walk[1]) in forward for ring in _simple_rings(walk)]
+    return sorted(rings, key=_signed_area, reverse=True)
+
+
 def same_polygons(some: Iterable[Polygon], others: Iterable[Polygon]) -> bool:
     """Whether two shapes are alike but for the order of their parts and where each ring starts."""
 

@@ -22,12 +22,18 @@ from blotter.operators.joins import salted_join
 
 VERTICES_PER_CELL = 3
 FINEST_SCALE = 2**20
+# At this scale even the largest finite coordinate is only a few cells out.
+COARSEST_SCALE = 2.0**-1020
+
+# The share of a cell by which an edge is taken to be thicker than it is, to outweigh any rounding.
+_MARGIN = "1e-3D"
 
 
 def own_scale(vertices_per_cell: float = VERTICES_PER_CELL) -> Column:
     """The scale that gives a shape one cell for every few vertices."""
     cells_per_degree = F.sqrt(vertex_density() / vertices_per_cell)
-    return F.least(F.pow(2.0, F.rint(F.log2(cells_per_degree))), F.lit(FINEST_SCALE))
+    scale = F.pow(2.0, F.rint(F.log2(cells_per_degree)))
+    return F.least(F.greatest(scale, F.lit(COARSEST_SCALE)), F.lit(FINEST_SCALE))
 
 
 def vertex_count() -> Column:
@@ -53,9 +59,22 @@ def cells_between(low: str, high: str, scale: str | int) -> Column:
 
 
 def edges_in_cells(edges: DataFrame) -> DataFrame:
-    """Repeat each of `edge_rows` for every cell (`cell_x`, `cell_y`) under its bounding box, at its `scale`."""
-    columns = edges.withColumn("cell_x", cells_between("x1", "x2", "scale"))
-    return columns.withColumn("cell_y", cells_between("least(y1, y2)", "greatest(y1, y2)", "scale"))
+    """Repeat each of `edge_rows` for every cell (`cell_x`, `cell_y`) that it passes through, at its `scale`.
+
+    `lowest_y` is the least such row in the cell's column.
+    """
+
+    def height(x: str, if_vertical: int) -> str:
+        share = f"IF(x1 = x2, {if_vertical}, least(1, greatest(0, (({x}) / scale - x1) / (x2 - x1))))"
+        return f"y1 * scale + (y2 * scale - y1 * scale) * {share}"
+
+    columns = edges.withColumn("cell_x", cells_between("x1", "x2", "scale")).selectExpr(
+        "*", height(f"cell_x - {_MARGIN}", 0) + " AS entry_y", height(f"cell_x + 1D + {_MARGIN}", 1) + " AS exit_y"
+    )
+    lowest = f"floor(greatest(least(entry_y, exit_y) - {_MARGIN}, least(y1, y2) * scale))"
+    highest = f"floor(least(greatest(entry_y, exit_y) + {_MARGIN}, greatest(y1, y2) * scale))"
+    rows = F.expr(f"explode(sequence(lowest_y, {highest}))")
+    return columns.withColumn("lowest_y", F.expr(lowest)).withColumn("cell_y", rows).drop("entry_y", "exit_y")
 
 
 def cell_rows(boundaries: DataFrame, shape: Sequence[str], scale: Column) -> DataFrame:
@@ -70,9 +89,9 @@ def cell_rows(boundaries: DataFrame, shape: Sequence[str], scale: Column) -> Dat
         "cell_x",
         "cell_y",
         f"""struct(least(y1, y2) AS south, greatest(y1, y2) AS north, IF(y1 <= y2, x1, x2) AS x_south,
-                   IF(y1 <= y2, x2, x1) AS x_north, IF({leaves_east}, y2, -90D) AS exit_lat) AS edge""",
-        # An edge is counted in its lowest cell, below which it lies wholly to the north.
-        f"{leaves_east} AND floor(least(y1, y2) * scale) = cell_y AS is_exit",
+                   IF(y1 <= y2, x2, x1) AS x_north, IF({leaves_east}, y2, double('-inf')) AS exit_lat) AS edge""",
+        # An edge is counted in its lowest cell of a column, below which it lies wholly to the north.
+        f"{leaves_east} AND lowest_y = cell_y AS is_exit",
     )
     # A list holds some of the edges of one shape, all of which arrived in a single row.
     border_cells = (

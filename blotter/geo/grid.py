@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.geo import cells
 from blotter.operators.columns import computed_once
-from blotter.operators.joins import fits_broadcast, lookup, salted_join
+from blotter.operators.joins import fits_broadcast, lookup, sift
 from blotter.operators.windows import first_rows
 from blotter.sources.scratch import materialise
 
@@ -41,7 +41,6 @@ class BoundaryIndex:
     tiles_per_degree: float
     splits: Sequence[DataFrame]
     is_small: bool
-    by_distinct_points: bool
 
     @classmethod
     def build(cls, boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> BoundaryIndex:
@@ -53,14 +52,19 @@ class BoundaryIndex:
         tiled = materialise(_into_tiles(cells.cell_rows(boundaries, shape, scale), tiles))
 
         splits = []
-        can_be_crowded = fit.most_cells_per_square_degree / tiles**2 > _CROWDED
+        can_be_crowded = fit.most_cells_per_square_degree > _CROWDED * tiles**2
         while can_be_crowded and not (crowded := materialise(_crowded_tiles(tiled))).isEmpty():
             splits.append(crowded)
             tiled = materialise(_split_tiles(tiled, crowded))
 
         rows = tiled.drop("_tile_x", "_tile_y", "_tile_scale")
-        is_small = fits_broadcast(rows)
-        return cls(rows, shape[0], tiles, splits, is_small, by_distinct_points=not is_small)
+        return cls(rows, shape[0], tiles, splits, fits_broadcast(rows))
+
+    def around(self, points: DataFrame) -> BoundaryIndex:
+        """A large index cut down, without a shuffle, to about the tiles in which some points lie."""
+        if self.is_small:
+            return self
+        return replace(self, rows=sift(self.rows, self._with_tile(points.select(*POINT)), "_tile")[0])
 
     def locate(
         self, rows: DataFrame, how: str = "inner", only: Column | None = None, least_code: bool = False
@@ -74,8 +78,10 @@ class BoundaryIndex:
         A small index is broadcast. A large one is joined to the distinct points alone. Feeds snap
         their coordinates to far fewer points than rows, so that answer can usually be broadcast.
         """
-        if not (self.by_distinct_points or least_code):
+        if self.is_small and not least_code:
             return self.probe(rows, how, only)
+        if not self.is_small:
+            rows = materialise(rows)
         places = self.probe(materialise(rows.select(*POINT).distinct()))
         if least_code:
             places = first_rows(places, POINT, [self.code])
@@ -83,19 +89,20 @@ class BoundaryIndex:
 
     def probe(self, rows: DataFrame, how: str = "inner", only: Column | None = None) -> DataFrame:
         """`locate` by a direct join to the index, for rows that are already grouped by point."""
-        wanted = F.expr("abs(longitude) <= 180 AND abs(latitude) <= 90")
-        if only is not None:
-            wanted &= only
         if how == "inner":
             rows = computed_once(rows, *POINT)
+        located = lookup(self._with_tile(rows, only), self.rows, ["_tile"], how, where=cells.contains_point())
+        return located.drop(*[name for name in self.rows.columns if name.startswith("_")])
+
+    def _with_tile(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        wanted = F.expr("longitude IS NOT NULL AND latitude IS NOT NULL")
+        if only is not None:
+            wanted &= only
         tiled = rows.withColumn("_tile", F.when(wanted, _tile_of_point(f"{self.tiles_per_degree!r}D")))
         for crowded in self.splits:
-            finer = F.coalesce(_tile_of_point("_finer"), "_tile")
+            finer = F.when(F.isnull("_finer"), F.col("_tile")).otherwise(_tile_of_point("_finer"))
             tiled = lookup(tiled, crowded, ["_tile"]).withColumn("_tile", finer).drop("_finer")
-
-        join = lookup if self.is_small else salted_join
-        located = join(tiled, self.rows, ["_tile"], how, where=cells.contains_point())
-        return located.drop(*[name for name in self.rows.columns if name.startswith("_")])
+        return tiled
 
 
 @dataclass(frozen=True)
@@ -118,13 +125,13 @@ class _GridFit:
         if not extent:
             return cls()
         per_cell = min(max(cells.VERTICES_PER_CELL, vertices / _CELL_BUDGET), _MAX_VERTICES_PER_CELL)
-        tiles_per_degree = math.sqrt(min(median_density / per_cell, vertices / extent))
+        tiles_per_degree = max(math.sqrt(min(median_density / per_cell, vertices / extent)), cells.COARSEST_SCALE)
         return cls(per_cell, min(tiles_per_degree, cells.FINEST_SCALE), top_density / per_cell)
 
 
 def _tile_id(x: str, y: str, scale: str) -> Column:
-    """Column, row and scale packed into one long. At the finest scale a row needs 28 bits."""
-    return F.expr(f"({x} * {2**28 - 1} + {y}) * 61 + CAST(rint(log2({scale})) AS BIGINT)")
+    """A hash of column, row and scale, which unlike a packed number has room for any coordinates."""
+    return F.expr(f"xxhash64({x}, {y}, {scale})")
 
 
 def _tile_of_point(scale: str) -> Column:

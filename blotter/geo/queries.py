@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.cleansing import hierarchy
-from blotter.geo import adjacency
+from blotter.geo import adjacency, dissolve, overlay
 from blotter.geo.cells import cover_cells
 from blotter.geo.shapes import as_wkt, measures, ring_table
 from blotter.geo.validity import make_valid
@@ -55,10 +55,23 @@ def boundary_make_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every shape of both layers as valid polygons, with its true area and whether it had to be rebuilt."""
     shapes = _for_both_layers(spark, data_dir, lambda table, layer: table.selectExpr(f"{layer}_code AS code", "rings"))
     valid = make_valid(shapes, ["layer", "code"])
-    described = valid.select("layer", "code", "was_rebuilt", *measures(area_places=6), as_wkt().alias("wkt"))
+    described = valid.select("*", *measures(area_places=6), as_wkt().alias("wkt")).drop("rings")
     return scratch_zone(spark).write("valid_boundaries", described)
 
 
+def region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the polygons that each region's LSOAs make together."""
+    outlines = dissolve.region_outlines(*derive(spark, data_dir, "valid_lsoas", "area_lookup"))
+    return scratch_zone(spark).write("region_outlines", outlines)
+
+
+def lsoa_force_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each LSOA's area in each force, and in none, beside the force that its crimes suggest."""
+    lsoas, forces, placed = derive(spark, data_dir, "valid_lsoas", "valid_forces", "area_hierarchy")
+    inferred = placed.selectExpr("lsoa_code", "force_code AS hierarchy_force_code")
+    return overlay.force_shares(lsoas, forces).join(inferred, "lsoa_code", "left")
+
+
 def lsoa_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of LSOAs that share a border."""
     return adjacency.lsoa_neighbours(*derive(spark, data_dir, "lsoa_boundaries"))

@@ -85,14 +85,16 @@ def force_boundaries(force_shapes: DataFrame) -> DataFrame:
 
 
 def lsoa_boundaries(lsoa_shapes: DataFrame) -> DataFrame:
-    """One clean shape per LSOA, with its area to 6 places. Distinct unusable rows are set aside.
+    """One clean shape per LSOA, with its area to 6 places. Unusable rows are set aside.
 
     A code can come with several shapes. The least text wins, so the choice is the same in every run.
     """
-    shapes = read_shapes(lsoa_shapes.selectExpr("lsoa11cd AS lsoa_code", "lsoa11nm AS lsoa_name", "wkt"))
-    if_unusable = F.when(~_is_usable(), F.struct("wkt", "lsoa_name"))
-    chosen = first_rows(shapes, ["lsoa_code", if_unusable], ["wkt", "lsoa_name"])
-    return _boundary_table(chosen, "lsoa", area_places=6)
+    texts = lsoa_shapes.selectExpr("lsoa11cd AS lsoa_code", "lsoa11nm AS lsoa_name", "wkt")
+    shapes = read_shapes(texts.groupBy(*texts.columns).count())
+    if_unusable = F.when(~_is_usable(), F.monotonically_increasing_id())
+    chosen = first_rows(shapes.withColumn("apart", if_unusable), ["lsoa_code", "apart"], ["wkt", "lsoa_name"])
+    copies = F.expr("explode(sequence(1L, IF(apart IS NULL, 1L, count)))")
+    return _boundary_table(chosen.withColumn("copy_no", copies), "lsoa", area_places=6)
 
 
 def read_shapes(rows: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def measures(area_places: int) -> list[Column]:
     return [
         F.expr("array_size(filter(rings, ring -> ring.ring_no = 0)) AS polygons"),
         F.expr("array_size(filter(rings, ring -> ring.ring_no > 0)) AS holes"),
-        F.round(_area_sq_km(), area_places).alias("area_sq_km"),
+        F.round(area_sq_km(), area_places).alias("area_sq_km"),
     ]
 
 
@@ -144,15 +146,21 @@ def edge_rows(boundaries: DataFrame, *columns: str) -> DataFrame:
 
     A vertical edge runs north, so an edge reads the same whichever way its ring runs.
     """
+    return directed_edge_rows(boundaries, *columns).drop("direction")
+
+
+def directed_edge_rows(boundaries: DataFrame, *columns: str) -> DataFrame:
+    """`edge_rows` with a `direction`: 1 if the ring runs as the edge is written, and -1 if against it."""
     return (
         boundaries.selectExpr(*columns, "explode(rings.points) AS points")
         .selectExpr(*columns, f"inline(arrays_zip({_EDGE_ENDS})) AS (start, finish)")
-        .selectExpr(*columns, "least(start, finish) AS west", "greatest(start, finish) AS east")
-        .selectExpr(*columns, "west.lon AS x1", "west.lat AS y1", "east.lon AS x2", "east.lat AS y2")
+        .selectExpr("*", "least(start, finish) AS west", "greatest(start, finish) AS east")
+        .withColumn("direction", F.expr("IF(start < finish, 1, -1)"))
+        .selectExpr(*columns, "west.lon AS x1", "west.lat AS y1", "east.lon AS x2", "east.lat AS y2", "direction")
     )
 
 
-def _area_sq_km() -> Column:
+def area_sq_km() -> Column:
     """The area that oriented `rings` enclose on the WGS84 ellipsoid. Holes subtract by their direction.
 
     By Green's theorem it is the sum, over all edges, of the area between the edge and the equator.
@@ -179,13 +187,14 @@ def _boundary_table(shapes: DataFrame, layer: str, area_places: int) -> DataFram
         "rings",
         F.expr("filter(all_rings, ring -> NOT ring.sound) AS discarded_rings"),
         F.when(~usable, F.col("wkt")).alias("rejected_wkt"),
-        disposition(unreadable=F.isnull("all_rings"), off_the_globe=_is_off_the_globe(), no_shell=~usable),
+        disposition(unreadable=F.isnull("all_rings") | _overflows(), no_shell=~usable),
     )
 
 
-def _is_off_the_globe() -> Column:
-    return F.expr("exists(all_rings, r -> r.west < -180 OR r.east > 180 OR r.south < -90 OR r.north > 90)")
+def _overflows() -> Column:
+    """Whether a coordinate is too large to be a double."""
+    return F.expr("exists(all_rings, r -> greatest(-r.west, r.east, -r.south, r.north) = double('inf'))")
 
 
 def _is_usable() -> Column:
-    return F.expr("array_contains(all_rings.sound, true) IS TRUE") & ~_is_off_the_globe()
+    return F.expr("array_contains(all_rings.sound, true) IS TRUE") & ~_overflows()

@@ -4,8 +4,8 @@ A repaired shape covers what the point-in-polygon join already takes it to cover
 an odd number of its rings. So a bow tie becomes two polygons, a shell within a shell becomes a hole,
 and spikes and seams vanish. Its area, which crossing rings get wrong, becomes the true one.
 
-Edges meet their neighbours in a join on grid cells and are cut where they cross or touch. Stretches
-drawn twice cancel. What is left of each doubtful shape is then chained into rings again.
+Edges are cut where they cross or touch, and stretches drawn twice cancel. What is left of each
+doubtful shape is then chained into rings again.
 """
 
 from __future__ import annotations
@@ -19,90 +19,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.geo import assembly
-from blotter.geo.cells import edges_in_cells, own_scale
-from blotter.geo.shapes import edge_rows, with_rings
+from blotter.geo.cells import own_scale
+from blotter.geo.noding import EDGE, cut_apart, cut_points
+from blotter.geo.shapes import directed_edge_rows, edge_rows, with_rings
+from blotter.operators.reshape import stack
 from blotter.sources.scratch import materialise
 
-# Crossing points are rounded so that several edges through one point agree on it. A vertex this
-# near to an edge, about a micrometre, counts as lying on it.
-_PLACES = 12
-_TOLERANCE = 1e-11
-_MAX_PASSES = 20
-_EDGE = ["x1", "y1", "x2", "y2"]
-
 # Vertices are hashed because Spark compares an array of structs pair by pair.
 _REVISITS_A_VERTEX = "size(array_distinct(transform(rings[0].points, p -> xxhash64(p)))) < rings[0].vertices - 1"
-_CUT_EDGE = """
-    concat(array(struct(x1 AS lon, y1 AS lat)), coalesce(cuts, array()), array(struct(x2 AS lon, y2 AS lat)))
-"""
 
 
 def make_valid(boundaries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each shape's `key`, its valid `rings` and whether it `was_rebuilt`. One that encloses nothing has no rings."""
+    """Each shape's `key`, its valid `rings` and whether it `was_rebuilt`. One that encloses nothing has no rings.
+
+    A shape that cannot be untangled comes back as it was, and is the only kind that is not marked `is_valid`.
+    """
     key = list(key)
     shapes = boundaries.select(*key, "rings", own_scale().alias("scale"))
-    crossing = _cut_points(edge_rows(shapes, *key, "scale"), key).select(*key, F.lit(True).alias("crosses")).distinct()
+    crossing = cut_points(edge_rows(shapes, *key, "scale"), key).select(*key, F.lit(True).alias("crosses")).distinct()
     suspicion = f"crosses OR size(rings) > 1 OR {_REVISITS_A_VERTEX}"
     doubtful = materialise(shapes.join(crossing, key, "left").where(suspicion))
 
+    def drawn_oddly_often(edges: DataFrame) -> DataFrame:
+        counted = edges.groupBy(*key, "scale", *EDGE).agg((F.count("*") % 2).alias("direction"))
+        return counted.where("direction = 1")
+
+    edges, tangled = cut_apart(directed_edge_rows(doubtful, *key, "scale"), key, drawn_oddly_often)
     # A list holds the edges of one shape, which arrived in a single row.
-    outlines = _untangle(edge_rows(doubtful, *key, "scale"), key).groupBy(*key)
-    chained = doubtful.join(outlines.agg(F.collect_list(F.array(*_EDGE)).alias("edges")), key, "left")
+    outlines = edges.groupBy(*key).agg(F.collect_list(F.array(*EDGE)).alias("edges"))
+    chained = doubtful.join(tangled, key, "left_anti").join(outlines, key, "left")
     changed = materialise(chained.select(*key, _polygons_if_changed().alias("shape"))).dropna(subset="shape")
-    return shapes.join(with_rings(changed), key, "left").select(
-        *key, F.isnotnull("all_rings").alias("was_rebuilt"), F.coalesce("all_rings", "rings").alias("rings")
+    verdicts = stack([with_rings(changed), tangled.withColumn("is_tangled", F.lit(True))])
+    return shapes.join(verdicts, key, "left").select(
+        *key,
+        F.isnotnull("all_rings").alias("was_rebuilt"),
+        F.isnull("is_tangled").alias("is_valid"),
+        F.coalesce("all_rings", "rings").alias("rings"),
     )
 
 
-def _untangle(edges: DataFrame, key: list[str]) -> DataFrame:
-    """Cut and cancel edges until they meet only at their ends. A rounded cut can cause another, hence the loop."""
-    for _ in range(_MAX_PASSES):
-        edges = materialise(edges.groupBy(*key, "scale", *_EDGE).count().where("count % 2 = 1").drop("count"))
-        cuts = materialise(_cut_points(edges, key))
-        if cuts.isEmpty():
-            return edges
-        distance = F.expr("(cut.lon - x1) * (x2 - x1) + (cut.lat - y1) * (y2 - y1)")
-        in_order = F.array_sort(F.collect_set(F.struct(distance, "cut")))["cut"]
-        marked = edges.join(cuts.groupBy(*key, *_EDGE).agg(in_order.alias("cuts")), [*key, *_EDGE], "left")
-        edges = edge_rows(marked.withColumn("rings", F.expr(f"array(struct({_CUT_EDGE} AS points))")), *key, "scale")
-    examples = [tuple(row) for row in cuts.select(*key).distinct().take(3)]
-    raise ValueError(f"some shapes cannot be untangled in {_MAX_PASSES} passes, for example {examples}")
-
-
-def _cut_points(edges: DataFrame, key: list[str]) -> DataFrame:
-    """For each edge, the points at which another edge of its shape crosses it or ends on it."""
-    cell = [*key, "cell_x", "cell_y"]
-    placed = edges_in_cells(edges).select(*cell, F.struct(*_EDGE).alias("a"))
-    boxes_meet = f"""
-        a != b AND a.x1 <= b.x2 + {_TOLERANCE} AND b.x1 <= a.x2 + {_TOLERANCE}
-        AND least(a.y1, a.y2) <= greatest(b.y1, b.y2) + {_TOLERANCE}
-        AND least(b.y1, b.y2) <= greatest(a.y1, a.y2) + {_TOLERANCE}
-    """
-    pairs = placed.join(placed.withColumnRenamed("a", "b"), cell).where(boxes_meet)
-
-    def offset(edge: str, other: str, end: int) -> str:
-        """How far an end of `other` lies to the left of the line through `edge`."""
-        run, rise = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
-        cross = f"{run} * ({other}.y{end} - {edge}.y1) - {rise} * ({other}.x{end} - {edge}.x1)"
-        return f"({cross}) / hypot({run}, {rise}) AS {other}{end}"
-
-    def ends_on_a(end: int) -> str:
-        x, y = f"b.x{end}", f"b.y{end}"
-        between_ends = f"({x} - a.x1) * ({x} - a.x2) + ({y} - a.y1) * ({y} - a.y2) < 0"
-        return f"IF(abs(b{end}) <= {_TOLERANCE} AND {between_ends}, struct({x} AS lon, {y} AS lat), NULL)"
-
-    def crossing(axis: str) -> str:
-        """Always measured along the lesser edge, so that both edges get exactly the same point."""
-        on_a, on_b = (f"{e}.{axis}1 + ({e}.{axis}2 - {e}.{axis}1) * {e}1 / ({e}1 - {e}2)" for e in "ab")
-        return f"round(IF(a < b, {on_a}, {on_b}), {_PLACES})"
-
-    crosses = f"a1 * a2 < 0 AND b1 * b2 < 0 AND least(abs(a1), abs(a2), abs(b1), abs(b2)) > {_TOLERANCE}"
-    at_crossing = f"IF({crosses}, struct({crossing('x')} AS lon, {crossing('y')} AS lat), NULL)"
-    measured = pairs.selectExpr("*", *[offset(edge, other, end) for edge, other in ("ab", "ba") for end in (1, 2)])
-    cuts = measured.selectExpr(*key, "a.*", f"stack(3, {ends_on_a(1)}, {ends_on_a(2)}, {at_crossing}) AS cut")
-    return cuts.dropna(subset="cut")
-
-
 def _polygons_if_changed() -> Column:
     """The polygons that `edges` enclose, or null if those are the shape's `rings` anyway."""
     # Shipping the helper with the job spares the executors an installation of this package.

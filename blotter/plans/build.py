@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.dispositions import kept, set_aside
 from blotter.operators.integrity import require_id, require_parents, require_unique
-from blotter.plans.catalog import CATALOG, CLEAN, LATEST, MART, upstream
+from blotter.plans.catalog import CATALOG, CLEAN, LATEST, MART, upstream, worth_storing
 from blotter.plans.runs import PublishedBuild, RunLog
 from blotter.session import concurrently
 from blotter.sources.raw import RAW_COLUMNS, read_raw
@@ -48,7 +48,7 @@ class Build:
         self.zones = zones
         self._store = set(store)
         self._run_id = run_id or uuid.uuid4().hex
-        self._published = published
+        self.published = published
         self._made: dict[str, Any] = {"spark": spark, "as_of": as_of}
         self._failures: dict[str, Exception] = {}
         self._locks: dict[str, Lock] = {}
@@ -83,6 +83,7 @@ class Build:
 
     def tables(self, *names: str) -> list[Any]:
         """Several tables, made side by side."""
+        self._store |= worth_storing(*names)
         concurrently(self.spark, self.table, [name for name in names if name not in self._made])
         return [self._made[name] for name in names]
 
@@ -97,22 +98,28 @@ class Build:
 
     def side_output(self, name: str) -> DataFrame:
         """The rows that a stored table set aside."""
+        return set_aside(self.with_side_output(name))
+
+    def with_side_output(self, name: str) -> DataFrame:
+        """A stored table together with the rows that it set aside."""
         if self.is_published(name):
-            return set_aside(self._published.read_all(name))
+            return self.published.read_all(name)
         self.table(name)
-        return self.zones[CATALOG[name].zone].side_output(name)
+        return self.zones[CATALOG[name].zone].read_all(name)
 
     def is_published(self, name: str) -> bool:
         """Whether the table comes ready-made from the zone that this build was opened on."""
-        return self._published is not None and name in self._published.tables
+        return self.published is not None and name in self.published.tables
 
     def _make(self, name: str) -> Any:
         if name.startswith(LATEST):
             return self._latest_release_of(name.removeprefix(LATEST))
+        if name in RAW_COLUMNS and self.is_published(name):
+            return self.published.read_all(name).select(*RAW_COLUMNS[name])
         if name in RAW_COLUMNS:
             return read_raw(self.spark, self.raw_dir, name)
         if self.is_published(name):
-            return kept(self._published.read_all(name))
+            return kept(self.published.read_all(name))
 
         table = CATALOG[name]
         if table.zone is None:
@@ -125,9 +132,14 @@ class Build:
         manifest = zone.manifest(name)
         if manifest and manifest.mark == self._run_id:
             return zone.read(name, manifest)
-        rows = table.make(*self.tables(*table.inputs))
-        audit = partial(self._audit, name)
-        return zone.write(name, rows, partition_by=table.partition_by, mark=self._run_id, audit=audit)
+        return self._write(name, self.tables(*table.inputs))
+
+    def _write(self, name: str, inputs: list) -> DataFrame:
+        return self._publish(name, CATALOG[name].make(*inputs))
+
+    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
+        table, audit = CATALOG[name], partial(self._audit, name)
+        return self.zones[table.zone].write(name, rows, partition_by=table.partition_by, mark=self._run_id, audit=audit)
 
     def _latest_release_of(self, name: str) -> DataFrame:
         """Filter the table if it is stored anyway. Otherwise tidy that release alone."""

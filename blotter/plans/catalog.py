@@ -6,6 +6,7 @@ Clean tables keep every release of the statistics. The star takes only the lates
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -14,6 +15,7 @@ from typing import Any
 from blotter.cleansing import census, classify, drugs, firearms, forces, hierarchy, incidents, knives, licensing, tasers
 from blotter.geo import shapes
 from blotter.geo.grid import BoundaryIndex
+from blotter.geo.validity import make_valid
 from blotter.sources.raw import RAW_COLUMNS
 from blotter.sources.sheets import latest_release
 from blotter.star import dimensions, fact, supplements, yearly
@@ -28,13 +30,15 @@ class Table:
     """An entry of the catalog. One without a zone is a helper that is never published.
 
     A one-off query stores only the tables that it is asked for and those that are `always_stored`,
-    because they are looked up repeatedly or hold generated ids.
+    because they are looked up repeatedly or hold generated ids. It also stores a table that
+    `is_costly` to compute if it reads it in several ways.
     """
 
     make: Callable[..., Any]
     inputs: Sequence[str]
     zone: str | None = None
     always_stored: bool = False
+    is_costly: bool = False
     partition_by: Sequence[str] = ()
     id_column: str | None = None
     natural_key: Sequence[str] = ()
@@ -67,13 +71,15 @@ CATALOG = {
     "lsoa_boundaries": _clean(shapes.lsoa_boundaries, "lsoa_shapes", always_stored=True),
     "force_index": _helper(partial(BoundaryIndex.build, layer="force"), "force_boundaries"),
     "lsoa_index": _helper(partial(BoundaryIndex.build, layer="lsoa"), "lsoa_boundaries"),
+    "valid_forces": _working(partial(make_valid, key=["force_code"]), "force_boundaries"),
+    "valid_lsoas": _working(partial(make_valid, key=["lsoa_code"]), "lsoa_boundaries"),
     "forces": _helper(forces.official_forces, "force_shapes"),
     "regions": _working(hierarchy.policed_regions, "area_lookup"),
     # Incidents
     "clean_street": _clean(incidents.clean_street, "street_crimes"),
     "clean_searches": _clean(incidents.clean_searches, "stop_searches"),
     "clean_outcomes": _clean(incidents.clean_outcomes, "crime_outcomes", "clean_street"),
-    "located_street": _clean(incidents.located_street, "clean_street", "force_index"),
+    "located_street": Table(incidents.located_street, ("clean_street", "force_index"), CLEAN, is_costly=True),
     "located_searches": _clean(incidents.located_searches, "clean_searches", "force_index", "lsoa_index"),
     "classify_incidents": _clean(classify.classify_incidents, "located_street", "located_searches", "crosswalks"),
     "incident_tally": _working(fact.tally_incidents, "classify_incidents"),
@@ -102,7 +108,7 @@ CATALOG = {
     "drug_seizures": _clean(drugs.drug_seizures, "sheet_rows", "forces"),
     "seizures_by_drug": _clean(drugs.seizures_by_drug, "sheet_rows", "forces"),
     "drug_admissions": _clean(drugs.drug_admissions, "sheet_rows", "regions"),
-    "drug_admissions_wide": _clean(drugs.drug_admissions_wide, "drug_admissions"),
+    "drug_admissions_wide": _clean(drugs.drug_admissions_wide, "sheet_rows", "regions"),
     "drug_survey": _clean(drugs.drug_survey, "sheet_rows", "regions"),
     "drug_survey_wide": _clean(drugs.drug_survey_wide, "drug_survey"),
     "deprivation_ranks_england": _clean(census.deprivation_ranks_england, "england_deprivation"),
@@ -184,6 +190,12 @@ def upstream(*names: str) -> set[str]:
     return plain.union(*[upstream(*CATALOG[name].inputs) for name in plain if name in CATALOG])
 
 
+def worth_storing(*names: str) -> set[str]:
+    """The costly entries that the given ones, or those that they are made from, would compute more than once."""
+    reads = Counter(source for name in upstream(*names) & CATALOG.keys() for source in CATALOG[name].inputs)
+    return {name for name, table in CATALOG.items() if table.is_costly and reads[name] + (name in names) > 1}
+
+
 def raw_inputs(*names: str) -> list[str]:
     """The raw tables that the given entries are made from."""
     return sorted(upstream(*names) & RAW_COLUMNS.keys())

@@ -23,11 +23,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each foreign key of the stored star leaves unlinked or orphaned."""
     children = [name for name, table in CATALOG.items() if table.foreign_keys]
     build = Build.open(spark, data_dir, store=children)
+    tables = build.named_tables(*children)
     findings = scratch_zone(spark)
 
     def report(name: str) -> DataFrame:
         references = CATALOG[name].foreign_keys
-        return keys.foreign_key_report(name, build.table(name), references, build.parents(name), findings)
+        return keys.foreign_key_report(name, tables[name], references, build.parents(name), findings)
 
     return stack(concurrently(spark, report, children))
 

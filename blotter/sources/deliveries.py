@@ -21,11 +21,9 @@ FILE_MONTH = "file_month"
 
 
 def store_staging(zone: Zone, table: str, rows: DataFrame) -> DataFrame:
-    """Store staged rows by the month in their file's name, so that a merge touches few folders.
-
-    Staged rows lie file by file, so each task meets few months and no shuffle is needed.
-    """
-    return zone.write(table, rows.select("*", _file_month("source_file")), partition_by=[FILE_MONTH])
+    """Store staged rows by the month in their file's name, so that a merge touches few folders."""
+    by_month = rows.select("*", _file_month("source_file")).hint("rebalance", FILE_MONTH)
+    return zone.write(table, by_month, partition_by=[FILE_MONTH])
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,13 @@
-"""Loading the CSV exports of spreadsheets, boundaries and lookups into the raw zone."""
+"""Loading the CSV exports of boundaries, lookups and other flat tables into the raw zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_number
-from blotter.functions.text import empty_to_null
-from blotter.sources.feeds import decode, split_quoted
 from blotter.sources.raw import RAW_COLUMNS, SchemaError
 from blotter.sources.zone import Zone
 
-# One CSV record and its line end. Titles in spreadsheets often hold a quoted line break.
-_RECORD = r'(?!\z)((?:"[^"]*+"|[^\r\n])*+)(?:\r\n|\r|\n|\z)'
-_BYTE_ORDER_MARK = r"\A\uFEFF"
-
 
 def import_table(path: str, raw: Zone, table: str) -> DataFrame:
     """Replace a flat raw table by UTF-8 CSV with a header, whose columns are matched by name in any case."""
@@ -24,21 +17,3 @@ def import_table(path: str, raw: Zone, table: str) -> DataFrame:
         raise SchemaError(f"{path} lacks the columns {missing} of {table}")
     typed = [name if kind == "string" else to_number(name).cast(kind) for name, kind in columns.items()]
     return raw.write(table, export.select(*typed).toDF(*columns))
-
-
-def import_sheets(folder: str, raw: Zone, encoding: str = "utf-8") -> DataFrame:
-    """Replace `sheet_rows` by the files `<folder>/<release id>/<sheet>.csv`.
-
-    The position of a row carries meaning, and a split scan would lose it. So each file is read whole,
-    which the row limit of a spreadsheet makes safe, and files are spread over the tasks.
-    """
-    files = raw.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    text = F.regexp_replace(decode("content", encoding), _BYTE_ORDER_MARK, "")
-    records = files.select(
-        F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1).cast("bigint").alias("release_id"),
-        F.regexp_extract("path", r"([^/]+)\.csv\z", 1).alias("sheet"),
-        F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("row_no", "record"),
-    )
-    cells = F.transform(split_quoted(F.col("record")), empty_to_null)
-    rows = records.select("release_id", "sheet", F.col("row_no").cast("bigint").alias("row_no"), cells.alias("cells"))
-    return raw.write("sheet_rows", rows)

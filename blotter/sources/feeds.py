@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import as_column, empty_to_null
 from blotter.operators.columns import computed_once
-from blotter.operators.dispositions import disposition
+from blotter.operators.dispositions import DISPOSITION, disposition
 
 HEADER = "header"
 QUARANTINED = "quarantined"
@@ -180,6 +180,12 @@ def parse_lines(lines: DataFrame, feed: Feed, quoted: bool = False, encoding: st
     )
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The bad lines among the result of `parse_lines`, with their file and the reason."""
+    rejected = parsed.where(F.col(DISPOSITION) == QUARANTINED)
+    return rejected.selectExpr("source_file", "rejected_line AS line", "rejected_because AS reason")
+
+
 def parse_numbered_lines(feed_lines: DataFrame, feed: Feed) -> DataFrame:
     """`parse_lines` for a delivery that is held as a table of numbered lines instead of as files."""
     lines = feed_lines.selectExpr("file_path AS source_file", "line_no = 1 AS is_header", "line_bytes")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Iterator
 from typing import Any
 
@@ -42,6 +43,18 @@ class Location:
         levels = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in self._matches(pattern)]
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file under this folder, whatever its name."""
+        folders = [("", self._handle)]
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in self._system.listStatus(folder):
+                handle = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{handle.getName()}/", handle))
+                else:
+                    yield prefix + handle.getName(), entry.getLen()
+
     def fingerprint(self) -> str:
         """A text that changes when files are added, removed or rewritten here."""
         summary = self._system.getContentSummary(self._handle)
@@ -96,7 +109,11 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
-        self._length = folder.count("*.json")
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        # The numbers have no gaps, so the last is found by halving, without listing a stream's long history.
+        self._length = bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda n: not self._entry(n).exists()) - 1
 
     def latest(self) -> dict[str, Any] | None:
         return json.loads(self._entry(self._length).read_text()) if self._length else None

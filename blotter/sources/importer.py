@@ -3,14 +3,11 @@
 Each load is one pass over the files and one atomic append. Besides the accepted rows it stores the
 rejected lines (the quarantine) and every file's header line. The header lines are the record of
 loaded files, so that record can never disagree with the rows, wherever a run is stopped.
-
-As everywhere in Spark, files and folders whose names start with '_' or '.' are not seen. That is the
-place for a download until it is complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from urllib.parse import unquote, urlsplit
@@ -23,8 +20,9 @@ from pyspark.sql import functions as F
 from blotter.operators.dispositions import DISPOSITION, KEPT
 from blotter.operators.reshape import stack
 from blotter.session import concurrently
-from blotter.sources.feeds import FEEDS, HEADER, QUARANTINED, Feed, parse_lines
+from blotter.sources.feeds import FEEDS, HEADER, QUARANTINED, Feed, parse_lines, rejected_lines
 from blotter.sources.files import Location
+from blotter.sources.odd_files import is_odd, is_plain_file, read_lines
 from blotter.sources.zone import Zone
 
 FILES_PER_LOAD = 5000
@@ -46,13 +44,14 @@ class Dialect:
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
     """The parsed lines of every file of `feed` under `folder`, at any depth, with their dispositions."""
-    text = spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end)
-    return parse_files(text, Location(spark, folder), feed, dialect)
+    root = Location(spark, folder)
+    text = spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end).where(is_plain_file(root))
+    return parse_feed(_all_lines(text, _odd_files(root)[feed.name], root, dialect), feed, dialect)
 
 
-def parse_files(text: DataFrame, root: Location, feed: Feed, dialect: Dialect) -> DataFrame:
-    """Parse a text scan, or stream, of the feed's files under `root`."""
-    rows = parse_lines(_file_lines(text, root.depth()), feed, dialect.quoted, dialect.encoding)
+def parse_feed(lines: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
+    """`parse_lines` in a dialect, for a table or a stream."""
+    rows = parse_lines(lines, feed, dialect.quoted, dialect.encoding)
     if not dialect.strict:
         return rows
     failure = F.raise_error(F.concat_ws(": ", "source_file", "rejected_because"))
@@ -81,14 +80,17 @@ def import_new_files(
     `max_files` ends the run after that many files of each feed and leaves the rest for the next run.
     """
     root = Location(staging.spark, folder)
+    odd_files = _odd_files(root)
 
     def catch_up(feed: Feed) -> None:
-        pending = islice(_pending_files(root, staging, feed), max_files)
+        odd = odd_files[feed.name]
+        pending = islice(_pending_files(root, odd, staging, feed), max_files)
         # Listed after the pending files, so it has them all. The filter below skips whole files.
         all_text = staging.spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end)
-        while (uris := list(islice(pending, files_per_load))) or not staging.manifest(feed.table):
-            text = all_text.where(F.col("_metadata.file_path").isin(uris))
-            staging.write(feed.table, parse_files(text, root, feed, dialect), mode="append")
+        while (uris := dict(islice(pending, files_per_load))) or not staging.manifest(feed.table):
+            text = all_text.where(F.col("_metadata.file_path").isin([uri for uri in uris.values() if uri]))
+            lines = _all_lines(text, {path: odd[path] for path in uris if path in odd}, root, dialect)
+            staging.write(feed.table, parse_feed(lines, feed, dialect), mode="append")
 
     concurrently(staging.spark, catch_up, FEEDS)
     return load_report(staging)
@@ -96,8 +98,7 @@ def import_new_files(
 
 def quarantine(staging: Zone, feed: Feed) -> DataFrame:
     """The lines that were rejected, with their file and the reason."""
-    rejected = staging.side_output(feed.table).where(F.col(DISPOSITION) == QUARANTINED)
-    return rejected.selectExpr("source_file", "rejected_line AS line", "rejected_because AS reason")
+    return rejected_lines(staging.side_output(feed.table))
 
 
 def loaded_files(staging: Zone, feed: Feed) -> DataFrame:
@@ -118,22 +119,14 @@ def load_report(staging: Zone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
 
 
-def _pending_files(root: Location, staging: Zone, feed: Feed) -> Iterator[str]:
-    listing = staging.spark.read.options(**feed.tree_options).format("binaryFile").load(root.path)
-    below_root = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
-    files = listing.select("_metadata.file_path", below_root.alias("source_file"))
-    if staging.manifest(feed.table):
-        files = files.join(loaded_files(staging, feed), "source_file", "left_anti")
-    return (file.file_path for file in files.orderBy("source_file").toLocalIterator())
-
-
-def _file_lines(text: DataFrame, root_depth: int) -> DataFrame:
+def scanned_lines(text: DataFrame, root: Location) -> DataFrame:
     """Name each line's file relative to the root, and flag the first line of each file.
 
     A text scan has no line numbers, and the CSV reader's header option also swallows blank lines.
     But a task reads each block of a file in order, so the header is the first line that it meets
     from a block at offset 0. Large files are still split, and nothing is shuffled.
     """
+    root_depth = root.depth()
 
     def flag_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begun = set()
@@ -152,3 +145,26 @@ def _file_lines(text: DataFrame, root_depth: int) -> DataFrame:
         "_metadata.file_path AS uri", "_metadata.file_block_start AS offset", "CAST(value AS BINARY) AS line"
     )
     return lines.mapInArrow(flag_headers, "source_file string, is_header boolean, line_bytes binary")
+
+
+def _odd_files(root: Location) -> dict[str, dict[str, int]]:
+    """For each feed, the sizes of the files that a scan cannot read."""
+    odd = {path: size for path, size in root.walk() if size and is_odd(path)}
+    return {feed.name: {path: odd[path] for path in odd if path.lower().endswith(feed.suffix)} for feed in FEEDS}
+
+
+def _all_lines(text: DataFrame, odd: Mapping[str, int], root: Location, dialect: Dialect) -> DataFrame:
+    lines = scanned_lines(text, root)
+    return lines.unionByName(read_lines(text.sparkSession, root, odd, dialect.line_end)) if odd else lines
+
+
+def _pending_files(root: Location, odd: Mapping[str, int], staging: Zone, feed: Feed) -> Iterator[tuple[str, str]]:
+    """The path of each file that is not loaded yet, and the URI by which a scan knows it, if it does."""
+    listing = staging.spark.read.options(**feed.tree_options).format("binaryFile").load(root.path)
+    below_root = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
+    files = listing.where(is_plain_file(root)).select(below_root.alias("source_file"), "_metadata.file_path")
+    if odd:
+        files = stack([files, staging.spark.createDataFrame([(path,) for path in odd], "source_file string")])
+    if staging.manifest(feed.table):
+        files = files.join(loaded_files(staging, feed), "source_file", "left_anti")
+    return map(tuple, files.orderBy("source_file").toLocalIterator())

@@ -75,6 +75,7 @@ RAW_COLUMNS = {
     "wales_deprivation": {**_texts("f1"), **_doubles(*WELSH_INDICES.values())},
     "crosswalks": _texts("map_name", "og", "mapped_to"),
     "sheet_rows": {"release_id": "bigint", "sheet": "string", "row_no": "bigint", "cells": "array<string>"},
+    "sheet_files": {"release_id": "bigint", "sheet": "string", "content": "binary"},
 }
 # The flat tables that arrive as a whole, as opposed to the feeds and the spreadsheets.
 EXPORTED_TABLES = (

@@ -6,7 +6,7 @@ per release by a join to row 0, and all releases are read by the same plan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +32,31 @@ def only_sheets(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
 
 
 def read_sheet(
-    sheet_rows: DataFrame, sheet: str, figures: Iterable[str], texts: Mapping[str, str] | None = None
+    sheet_rows: DataFrame,
+    sheet: str,
+    figures: Iterable[str],
+    texts: Mapping[str, str] | None = None,
+    stems: Sequence[str] = (),
 ) -> DataFrame:
     """One row per data row of `sheet`: `release_id`, `row_no`, `label`, the texts and `figures`.
 
     `texts` maps new column names to headers. `figures` lists the headers whose cells are read as
     numbers, into one array in that order. Headers match exactly, the first of equal headers counts,
-    and an absent header or cell reads as null.
+    and an absent header or cell reads as null. But an absent header that starts with one of `stems`
+    is taken to be reworded, and the first that starts alike stands in for it.
     """
     texts = texts or {}
     figures = list(figures)
     rows = only_sheets(sheet_rows, sheet)
-    wanted = F.lit([*figures, *texts.values()])
-    positions = F.transform(wanted, lambda header: (F.array_position("cells", header) - 1).cast("int"))
+    wanted = [*figures, *texts.values()]
+    their_stems = F.lit([next(filter(header.startswith, stems), None) for header in wanted]).cast("array<string>")
+
+    def position(header: Column, stem: Column) -> Column:
+        reworded = F.array_position(F.transform("cells", lambda cell: cell.startswith(stem)), True)
+        exact = F.array_position("cells", header)
+        return (F.when(exact > 0, exact).otherwise(reworded) - 1).cast("int")
+
+    positions = F.zip_with(F.lit(wanted), their_stems, position)
     layouts = rows.where("row_no = 0").select("release_id", positions.alias("positions"))
 
     def cell(index: Column | int) -> Column:

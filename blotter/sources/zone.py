@@ -119,9 +119,15 @@ class Zone:
                 (old if partition.split("/", 1)[1] in outdated else untouched).append(partition)
 
         written = replace(current, folders=[_new_version()])
-        self._save(name, change(self._scan(name, replace(current, folders=old))), written)
+        changed = change(self._scan(name, replace(current, folders=old)))
+        self._save(name, changed.hint("rebalance", *current.partition_by), written)
         journal.add(asdict(replace(written, folders=untouched + written.folders)))
 
+    def restore(self, name: str, manifest: Manifest) -> None:
+        """Make the table again what an earlier manifest says."""
+        if self.manifest(name) != manifest:
+            self._journal(name).add(asdict(manifest))
+
     def _journal(self, name: str) -> Journal:
         return Journal(self.root / f"{name}/_manifests")
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cleansing.classify import SEARCH_DETAILS
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, memory_bytes
 from blotter.operators.keys import with_id
+from blotter.session import concurrently
 from blotter.star.dimensions import search_detail_keys
 
 
@@ -44,23 +45,36 @@ def fact_incident(incidents: DataFrame, *dimensions: DataFrame) -> DataFrame:
 
 def link(incidents: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the key into each of the given dimensions. A miss gives a null key and never loses the row."""
-    rows = incidents.drop("force_code")
-    for name, how in LINKS.items():
-        if name not in dimensions:
-            continue
-        members = dimensions[name]
-        if name == "dim_search_details":
-            rows, members = rows.withColumns(search_detail_keys()), members.withColumns(search_detail_keys())
-        handed_on = ["force_code", "region_code"] if name == "dim_geo" else []
-        ids = members.selectExpr(*how.on, *handed_on, f"id AS {how.key}")
-        rows = lookup(rows, ids, how.on, null_safe=how.null_safe)
+    ids = {name: _member_ids(name, dimensions[name]) for name in LINKS if name in dimensions}
+    concurrently(incidents.sparkSession, memory_bytes, ids.values())
+    rows = keyed = incidents.drop("force_code")
+    if "dim_search_details" in ids:
+        rows = keyed = keyed.withColumns(search_detail_keys())
+    for name, members in ids.items():
+        how = LINKS[name]
+        own_keys = keyed if set(how.on) <= set(keyed.columns) else None
+        rows = lookup(rows, members, how.on, null_safe=how.null_safe, keys_from=own_keys)
     return rows
 
 
 def follow(facts: DataFrame, name: str, dimension: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` of the dimension `name` through the facts' key into it. A null key gives nulls."""
-    key = LINKS[name].key
-    return lookup(facts, dimension.selectExpr(f"id AS {key}", *columns), [key])
+    return follow_all(facts, {name: dimension}, {name: columns})
+
+
+def follow_all(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """`follow` the key into each dimension that `columns` names."""
+    members = {
+        LINKS[name].key: dimensions[name].selectExpr(f"id AS {LINKS[name].key}", *wanted)
+        for name, wanted in columns.items()
+    }
+    concurrently(facts.sparkSession, memory_bytes, members.values())
+    rows = facts
+    for key, values in members.items():
+        rows = lookup(rows, values, [key], keys_from=facts)
+    return rows
 
 
 def describe_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,9 +89,7 @@ def describe_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
         "dim_yearly_national": ["year AS national_year"],
         "dim_population": ["population"],
     }
-    for name, columns in reached.items():
-        facts = follow(facts, name, dimensions[name], *columns).drop(LINKS[name].key)
-    return facts
+    return follow_all(facts, dimensions, reached).drop(*[each.key for each in LINKS.values()])
 
 
 def count_facts(facts: DataFrame, dimensions: Iterable[str]) -> DataFrame:
@@ -91,3 +103,10 @@ def tally_incidents(incidents: DataFrame) -> DataFrame:
     Linking these gives the same totals as `count_facts`, without building a fact table first.
     """
     return incidents.groupBy("year", "lsoa_code", "crime_class", "outcome_flag").agg(F.count("*").alias("incidents"))
+
+
+def _member_ids(name: str, members: DataFrame) -> DataFrame:
+    if name == "dim_search_details":
+        members = members.withColumns(search_detail_keys())
+    handed_on = ["force_code", "region_code"] if name == "dim_geo" else []
+    return members.selectExpr(*LINKS[name].on, *handed_on, f"id AS {LINKS[name].key}")

@@ -3,6 +3,9 @@
 A job's checkpoint lies inside the folder of the table that it maintains. After a stop Spark replays
 the unfinished batch under the same number, and a table's manifest says whether it has that batch.
 No job uses a watermark: files restate months long past, and every row must still count.
+
+A file has arrived once no name in its path starts with '_' or '.', so a download can be finished
+under such a name and then renamed. Its modification time does not matter.
 """
 
 from __future__ import annotations
@@ -11,23 +14,27 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.dispositions import kept
-from blotter.sources.feeds import Feed
+from blotter.sources.feeds import Feed, rejected_lines
 from blotter.sources.files import Location
-from blotter.sources.importer import Dialect, parse_files
+from blotter.sources.importer import Dialect, parse_feed, scanned_lines
 from blotter.sources.raw import raw_schema
 from blotter.sources.zone import Zone
 
+# By default Spark ignores a file that is dated a week before the newest, as unpacked archives often are.
+_ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Intake:
     """How a job takes its input.
 
     Without an `interval` it works off what has arrived and then ends. Files are Parquet with the
-    columns of the staging table or, given a `dialect`, the feed's own CSV files. Bad CSV lines are
-    passed over unless the dialect is strict; importing the same folder puts them in the quarantine.
+    columns of the staging table or, given a `dialect`, the feed's own CSV files. Bad CSV lines go to
+    the job's `quarantine`, unless the dialect is strict.
     """
 
     files_per_batch: int = 1000
@@ -36,42 +43,51 @@ class Intake:
 
 
 def read_arrivals(spark: SparkSession, inbox: str, feed: Feed, intake: Intake) -> DataFrame:
-    """The files that appear in `inbox`, at any depth, as a stream of the feed's staging rows."""
-    reader = spark.readStream.options(maxFilesPerTrigger=intake.files_per_batch, recursiveFileLookup=True)
+    """The files that appear in `inbox`, at any depth, as a stream of staging rows. CSV lines have dispositions."""
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=intake.files_per_batch, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
+    )
     if intake.dialect is None:
         return reader.schema(raw_schema(feed.table)).parquet(inbox)
     text = reader.options(**feed.tree_options).text(inbox, lineSep=intake.dialect.line_end)
-    return kept(parse_files(text, Location(spark, inbox), feed, intake.dialect))
+    return parse_feed(scanned_lines(text, Location(spark, inbox)), feed, intake.dialect)
 
 
 def start(
-    stream: DataFrame,
+    arrivals: DataFrame,
     zone: Zone,
     table: str,
+    prepare: Callable[[DataFrame], DataFrame],
     store_batch: Callable[[DataFrame, int], None],
     intake: Intake,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run `store_batch` on each batch that `table` does not have yet.
+    """`prepare` the accepted arrivals row by row, and run `store_batch` on each batch that `table` does not have yet.
 
     `store_batch` must write `table` last, with the batch's number as its mark.
     """
 
     def unless_stored(batch: DataFrame, batch_no: int) -> None:
-        if not has_batch(zone, table, batch_no):
-            store_batch(batch, batch_no)
-        elif output_mode != "append":
-            # A stateful stream only saves its state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
+        if has_batch(zone, table, batch_no):
+            return
+        if intake.dialect:
+            quarantine(zone, table).upsert(rejected_lines(batch).selectExpr("*", "1L AS copies"), batch_no)
+            batch = prepare(kept(batch))
+        store_batch(batch, batch_no)
+
+    # Parquet rows are prepared in the stream itself, where unused columns are not even read.
+    stream = arrivals if intake.dialect else prepare(arrivals)
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(unless_stored)
-        .option("checkpointLocation", f"{zone.root.path}/{table}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(unless_stored).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{zone.root.path}/{table}/_checkpoint").start()
+
+
+def quarantine(zone: Zone, table: str) -> KeyedTable:
+    """The CSV lines that the job for `table` rejected: `source_file`, `line`, `reason` and number of `copies`."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source_file", "line", "reason").agg(F.sum("copies").alias("copies"))
+
+    return KeyedTable(zone, f"{table}_quarantine", fold)
 
 
 def has_batch(zone: Zone, table: str, batch_no: int) -> bool:
@@ -103,7 +119,9 @@ class KeyedTable:
     max_pending: int = 16
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert the new keys of a batch and update the known ones."""
+        """Insert the new keys of a batch and update the known ones, unless the table has that batch already."""
+        if has_batch(self.zone, self.name, batch_no):
+            return
         manifest = self.zone.manifest(self.name)
         if manifest and len(manifest.folders) >= self.max_pending:
             self.zone.write(self.name, self.fold(self.zone.read(self.name, manifest).unionByName(rows)), mark=batch_no)

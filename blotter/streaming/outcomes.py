@@ -13,7 +13,7 @@ from blotter.operators.joins import sift
 from blotter.operators.reshape import stack
 from blotter.sources.feeds import OUTCOMES, STREET
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import KeyedTable, Intake, append_once, read_arrivals, start
+from blotter.streaming.arrivals import Intake, KeyedTable, read_arrivals, start
 
 CASE_EVENTS = "case_events"
 OUTCOME_PAIRS = "outcome_pairs"
@@ -32,12 +32,13 @@ def latest_outcomes(zone: Zone) -> KeyedTable:
 
 def start_latest_outcomes(inbox: str, zone: Zone, intake: Intake = Intake()) -> StreamingQuery:
     """Upsert the outcomes that arrive in `inbox` into `latest_outcomes`. A late, older one changes only the count."""
+
+    def prepare(staged: DataFrame) -> DataFrame:
+        dated = repair_outcomes(staged).where(F.isnotnull("crime_id") & is_month("outcome_month"))
+        return dated.selectExpr("crime_id", "outcome_month AS latest_month", "outcome_type", "1L AS outcome_rows")
+
     table = latest_outcomes(zone)
-    outcomes = repair_outcomes(read_arrivals(zone.spark, inbox, OUTCOMES, intake))
-    stream = outcomes.where(F.isnotnull("crime_id") & is_month("outcome_month")).selectExpr(
-        "crime_id", "outcome_month AS latest_month", "outcome_type", "1L AS outcome_rows"
-    )
-    return start(stream, zone, table.name, table.upsert, intake)
+    return start(read_arrivals(zone.spark, inbox, OUTCOMES, intake), zone, table.name, prepare, table.upsert, intake)
 
 
 def start_outcome_matching(
@@ -46,24 +47,27 @@ def start_outcome_matching(
     """Append each pair of a crime and a same-month or later outcome of it to `outcome_pairs`, once.
 
     Either may come years after the other, so nothing can ever be forgotten. What has been seen is
-    therefore kept in the table `case_events` rather than in the executors' state, which a restart
+    therefore kept, once, in the table `case_events` rather than in the executors' state, which a restart
     would have to load whole. A batch scans that table but shuffles only the cases that it touches.
     """
-    crimes = clean_street(read_arrivals(zone.spark, crime_inbox, STREET, intake)).select(
-        "crime_id", month_number("year", "month").alias("month_no"), match_key("crime_type").alias("crime_type")
+    history = KeyedTable(zone, CASE_EVENTS, _first_seen)
+
+    def store_batch(events: DataFrame, batch_no: int) -> None:
+        seen = [events.withColumn("batch_no", F.lit(batch_no))]
+        if zone.manifest(CASE_EVENTS):
+            seen.append(sift(zone.read(CASE_EVENTS), events, "crime_id")[0])
+        cases = _first_seen(stack(seen)).persist()
+        try:
+            history.upsert(cases.where(F.col("batch_no") == batch_no), batch_no)
+            zone.write(OUTCOME_PAIRS, _pairs_completed_in(cases, batch_no), mode="append", mark=batch_no)
+        finally:
+            cases.unpersist()
+
+    arrivals = stack(
+        read_arrivals(zone.spark, inbox, feed, intake).withColumn("feed", F.lit(feed.name))
+        for inbox, feed in ((crime_inbox, STREET), (outcome_inbox, OUTCOMES))
     )
-    outcomes = read_arrivals(zone.spark, outcome_inbox, OUTCOMES, intake).select(
-        "crime_id", month_number(*year_and_month("outcome_month")).alias("month_no")
-    )
-    # Every clean crime has a type, so an event without one is an outcome.
-    events = stack([crimes, outcomes]).dropna(subset=["crime_id", "month_no"])
-
-    def store_batch(batch: DataFrame, batch_no: int) -> None:
-        arrived = append_once(zone, CASE_EVENTS, batch.distinct().withColumn("batch_no", F.lit(batch_no)), batch_no)
-        cases, _ = sift(zone.read(CASE_EVENTS), arrived, "crime_id")
-        zone.write(OUTCOME_PAIRS, _pairs_completed_in(cases, batch_no), mode="append", mark=batch_no)
-
-    return start(events, zone, OUTCOME_PAIRS, store_batch, intake)
+    return start(arrivals, zone, OUTCOME_PAIRS, _events, store_batch, intake)
 
 
 def outcome_delays(zone: Zone) -> DataFrame:
@@ -71,12 +75,24 @@ def outcome_delays(zone: Zone) -> DataFrame:
     return zone.read(OUTCOME_PAIRS).groupBy("crime_type", "months_to_outcome").agg(F.count("*").alias("pairs"))
 
 
-def _pairs_completed_in(events: DataFrame, batch_no: int) -> DataFrame:
-    """The pairs whose second half first arrived in this batch.
+def _events(arrivals: DataFrame) -> DataFrame:
+    """The month of each crime and outcome. Every clean crime has a type, so an event without one is an outcome."""
+    crimes = clean_street(arrivals.where(F.col("feed") == STREET.name)).select(
+        "crime_id", month_number("year", "month").alias("month_no"), match_key("crime_type").alias("crime_type")
+    )
+    outcomes = arrivals.where(F.col("feed") == OUTCOMES.name).select(
+        "crime_id", month_number(*year_and_month("outcome_month")).alias("month_no")
+    )
+    return stack([crimes, outcomes]).dropna(subset=["crime_id", "month_no"])
 
-    Repeats are merged first, which leaves an id at most one event per month and crime type.
-    """
-    first_seen = events.groupBy("crime_id", "month_no", "crime_type").agg(F.min("batch_no").alias("batch_no"))
+
+def _first_seen(events: DataFrame) -> DataFrame:
+    """Merge repeats, which leaves an id at most one event per month and crime type."""
+    return events.groupBy("crime_id", "month_no", "crime_type").agg(F.min("batch_no").alias("batch_no"))
+
+
+def _pairs_completed_in(first_seen: DataFrame, batch_no: int) -> DataFrame:
+    """The pairs whose second half first arrived in this batch."""
     crimes = first_seen.where("crime_type IS NOT NULL")
     outcomes = first_seen.where("crime_type IS NULL").selectExpr(
         "crime_id", "month_no AS outcome_month_no", "batch_no AS outcome_batch_no"

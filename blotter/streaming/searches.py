@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.cleansing.incidents import clean_searches, located_searches
+from blotter.cleansing.incidents import clean_searches, located_batch
 from blotter.geo.grid import BoundaryIndex
 from blotter.sources.feeds import SEARCH
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import KeyedTable, Intake, append_once, read_arrivals, start
+from blotter.streaming.arrivals import Intake, KeyedTable, append_once, read_arrivals, start
 
 LOCATED_SEARCHES = "located_searches"
 
@@ -33,11 +31,9 @@ def start_search_geotag(
 ) -> StreamingQuery:
     """Append the searches that arrive in `inbox` to `located_searches`, and add them to `daily_searches`."""
     counts = daily_searches(zone)
-    # Going by distinct points would leave scratch tables behind for every batch of a job that never ends.
-    forces, lsoas = (replace(index, by_distinct_points=False) for index in (forces, lsoas))
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        located = append_once(zone, LOCATED_SEARCHES, located_searches(batch, forces, lsoas), batch_no)
+        located = append_once(zone, LOCATED_SEARCHES, located_batch(batch, forces, lsoas), batch_no)
         days = located.dropna(subset="searched_at").selectExpr(
             "CAST(searched_at AS DATE) AS search_date",
             "force_code",
@@ -48,5 +44,5 @@ def start_search_geotag(
         )
         counts.upsert(days, batch_no)
 
-    stream = clean_searches(read_arrivals(zone.spark, inbox, SEARCH, intake))
-    return start(stream, zone, counts.name, store_batch, intake)
+    arrivals = read_arrivals(zone.spark, inbox, SEARCH, intake)
+    return start(arrivals, zone, counts.name, clean_searches, store_batch, intake)

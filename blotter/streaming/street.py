@@ -10,25 +10,32 @@ from blotter.cleansing.incidents import clean_street
 from blotter.functions.text import match_key
 from blotter.sources.feeds import STREET
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import Intake, read_arrivals, start
+from blotter.streaming.arrivals import Intake, KeyedTable, read_arrivals, start
 
 STREET_COUNTS = "street_counts"
 
+_GROUP = ["year", "month", "area", "crime_type"]
+
 
 def count_crimes(street_crimes: DataFrame) -> DataFrame:
     """Clean crimes, and those with an outcome, per month, reporting force and crime type."""
-    groups = clean_street(street_crimes).groupBy("year", "month", "area", match_key("crime_type").alias("crime_type"))
-    return groups.agg(F.count("*").alias("crimes"), F.count("last_outcome").alias("with_outcome"))
+    return _added_up(_counts_of_one(street_crimes))
 
 
 def start_street_counts(inbox: str, zone: Zone, intake: Intake = Intake()) -> StreamingQuery:
     """Keep `count_crimes` of everything that arrives in `inbox` in the table `street_counts`.
 
-    The state has a row per month, force and type, so it does not grow with the number of crimes.
+    The table does not grow with the number of crimes, so every batch rewrites it whole.
     """
+    counts = KeyedTable(zone, STREET_COUNTS, _added_up, max_pending=1)
+    arrivals = read_arrivals(zone.spark, inbox, STREET, intake)
+    return start(arrivals, zone, STREET_COUNTS, _counts_of_one, counts.upsert, intake)
+
+
+def _counts_of_one(street_crimes: DataFrame) -> DataFrame:
+    crimes = clean_street(street_crimes).withColumn("crime_type", match_key("crime_type"))
+    return crimes.selectExpr(*_GROUP, "1L AS crimes", "bigint(last_outcome IS NOT NULL) AS with_outcome")
 
-    def replace_counts(counts: DataFrame, batch_no: int) -> None:
-        zone.write(STREET_COUNTS, counts, mark=batch_no)
 
-    stream = count_crimes(read_arrivals(zone.spark, inbox, STREET, intake))
-    return start(stream, zone, STREET_COUNTS, replace_counts, intake, output_mode="complete")
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in ("crimes", "with_outcome")])

@@ -29,7 +29,7 @@ _ALWAYS_FILLED = {
     "wales_deprivation": [],
     "crosswalks": ["map_name"],
 }
-_WITHOUT_REPEATS = ("feed_lines", "force_shapes", "area_lookup", "sheet_rows")
+_WITHOUT_REPEATS = ("feed_lines", "force_shapes", "area_lookup", "sheet_rows", "sheet_files")
 _AWKWARD_MAPPINGS = [
     {"map_name": "crime", "og": "ROBBERY", "mapped_to": "Violence & sexual crime"},
     {"map_name": "crime", "og": "Criminal damage", "mapped_to": "A class that the star lacks"},
@@ -45,6 +45,8 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",

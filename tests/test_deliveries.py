@@ -91,3 +91,8 @@ def test_refresh_equals_classifying_the_merged_staging_table(spark, tiny_dir, ex
             report.where(F.col(column) > 0).select("year", "month", "force_code", column),
             expected.query(f"{counted} WHERE source = 'street' GROUP BY ALL"),
         )
+
+
+def test_mixed_input_is_stored_in_one_file_per_month(spark, zone):
+    mixed = spark.range(0, 2400, 1, 8).selectExpr("format_string('a/2015-%02d.csv', id % 12 + 1) AS source_file")
+    assert len(store_staging(zone, STREET.table, mixed).inputFiles()) == 12

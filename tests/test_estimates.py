@@ -4,11 +4,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from blotter.analysis.estimates import busiest_points
+from blotter.analysis.estimates import busiest_points, distinct_crimes
 from blotter.analysis.queries import approx_area_quantiles, approx_busiest_points, approx_distinct_crimes
+from blotter.cleansing.incidents import clean_street
 from blotter.quality.queries import staging_profile
 from blotter.session import settings
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, raw_rows, rows_of
 
 
 def near(count):
@@ -23,6 +24,10 @@ def test_distinct_crimes(spark, rough_dir, expected_rough):
     }
 
 
+def test_no_crimes_still_have_an_overall_total(spark):
+    assert rows_of(distinct_crimes(clean_street(raw_rows(spark, "street_crimes")))) == [(None, None, 0, 0, 0)]
+
+
 def test_staging_profile(spark, rough_dir, expected_rough):
     order = [("table_name", "ascending"), ("column_name", "ascending")]
     estimated = staging_profile(spark, rough_dir).toArrow().sort_by(order)

@@ -7,11 +7,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.geo.adjacency import lsoa_neighbours
-from blotter.geo.cells import cover_cells
+from blotter.cleansing.incidents import clean_searches, located_searches
+from blotter.geo import noding
+from blotter.geo.adjacency import hotspot_clusters, lsoa_neighbours
+from blotter.geo.cells import cover_cells, edges_in_cells
 from blotter.geo.grid import POINT, BoundaryIndex
 from blotter.geo.queries import boundary_make_valid
-from blotter.geo.shapes import as_wkt, lsoa_boundaries, measures, ring_table
+from blotter.geo.shapes import as_wkt, edge_rows, lsoa_boundaries, measures, ring_table
 from blotter.geo.validity import make_valid
 from blotter.session import settings
 from tests.support import NO_BROADCAST, lsoa_layer, polygon, raw_rows, rows_of, square
@@ -55,7 +57,8 @@ def test_unusable_rows_are_set_aside_and_the_least_usable_text_wins(spark):
         ("d", "POLYGON ((0 0,1 1,1 1,0 0))"),
         ("e", "POLYGON ((0 0 1,1 0 1,1 1 1))"),
         ("f", "POLYGON ((0 0,1e400 0,1 1))"),
-        ("g", "POINT (1 1)"),
+        *[("g", "POINT (1 1)")] * 3,
+        *[("h", polygon(square(179, 0, 2)))] * 2,
     ]
     raw = raw_rows(spark, "lsoa_shapes", *[{"lsoa11cd": code, "lsoa11nm": code, "wkt": wkt} for code, wkt in texts])
     assert rows_of(lsoa_boundaries(raw), "lsoa_code", "disposition", "polygons", "holes") == [
@@ -65,8 +68,9 @@ def test_unusable_rows_are_set_aside_and_the_least_usable_text_wins(spark):
         ("c", "unreadable", None, None),
         ("d", "no_shell", None, None),
         ("e", "unreadable", None, None),
-        ("f", "off_the_globe", None, None),
-        ("g", "unreadable", None, None),
+        ("f", "unreadable", None, None),
+        *[("g", "unreadable", None, None)] * 3,
+        ("h", "kept", 1, 0),
     ]
 
 
@@ -137,6 +141,35 @@ def test_a_city_of_tiny_shapes_is_split_over_many_tiles(spark):
     assert rows_of(index.locate(points), "x", "y", "lsoa_code") == sorted(in_plots + in_county)
 
 
+@pytest.mark.parametrize("far", [181, 530_000, 1e200])
+def test_shapes_and_points_may_lie_at_any_finite_coordinates(spark, far):
+    layer = lsoa_layer(spark, near=polygon(square(0, 0)), far=polygon(square(far * 0.99, -far, far * 0.02)))
+    points = spark.createDataFrame([(0.5, 0.5), (far * 1.0, far * -0.99), (far * 1.1, far * -0.99)], list(POINT))
+    located = BoundaryIndex.build(layer, "lsoa").locate(points)
+    assert rows_of(located, "lsoa_code", "longitude") == [("far", far), ("near", 0.5)]
+
+
+def test_a_diagonal_edge_gets_cells_in_proportion_to_its_length(spark):
+    edges = edge_rows(lsoa_layer(spark, a="POLYGON ((0 0,4 4,4 0))")).where("x1 < x2 AND y1 < y2")
+    assert 1024 <= edges_in_cells(edges.withColumn("scale", F.lit(256.0))).count() <= 3 * 1025
+
+
+def test_a_dropped_search_on_a_force_border_is_set_aside_once(spark):
+    halves = lsoa_layer(spark, west=polygon(square(0, 0, 2)), east=polygon(square(2, 0, 2)))
+    forces = BoundaryIndex.build(halves.toDF(*[name.replace("lsoa", "force") for name in halves.columns]), "force")
+    lsoas = BoundaryIndex.build(lsoa_layer(spark, astride=polygon(square(1.5, 0))), "lsoa")
+    points = [{"longitude": "2", "latitude": latitude} for latitude in ("0.5", "1.5", "1.5", "9")]
+    searches = located_searches(clean_searches(raw_rows(spark, "stop_searches", *points)), forces, lsoas)
+    assert rows_of(searches.groupBy("disposition").count()) == [("kept", 2), ("no_force", 1), ("no_lsoa", 2)]
+
+
+def test_thousands_of_lsoas_on_one_edge_form_a_cluster_without_pairs(spark):
+    shapes = {f"hot {number:04}": polygon(square(0, 0)) for number in range(5000)}
+    layer = lsoa_layer(spark, quiet=polygon(square(1, 0)), **shapes)
+    clusters = hotspot_clusters(layer.where("lsoa_code <> 'quiet'"), layer)
+    assert rows_of(clusters.groupBy("cluster_code", "cluster_lsoas").count()) == [("hot 0000", 5000, 5000)]
+
+
 def test_the_least_code_can_stand_for_all_matches(puzzle):
     layer, points, matches = puzzle
     located = BoundaryIndex.build(layer, "lsoa").locate(points, least_code=True)
@@ -186,6 +219,20 @@ def test_repair_of_typical_faults(spark):
     ]
 
 
+def test_a_shape_that_cannot_be_untangled_is_flagged_and_harms_no_other(spark, monkeypatch):
+    real_cuts = noding.cut_points
+
+    def endless_cuts(edges, key):
+        stuck = edges.where("lsoa_code = 'stubborn'").selectExpr(*key, *noding.EDGE, "struct(x1 AS lon, y1 AS lat)")
+        return real_cuts(edges, key).union(stuck)
+
+    monkeypatch.setattr(noding, "cut_points", endless_cuts)
+    monkeypatch.setattr(noding, "_PATIENCE", 1)
+    layer = lsoa_layer(spark, **dict.fromkeys(["bow_tie", "stubborn"], "POLYGON ((0 0,2 2,2 0,0 2))"))
+    repaired = make_valid(layer, ["lsoa_code"]).withColumn("rings", F.size("rings"))
+    assert rows_of(repaired) == [("bow_tie", True, True, 2), ("stubborn", False, False, 1)]
+
+
 def test_repaired_scribbles_are_valid_and_cover_the_same_points(spark):
     def on_the_map(x, y):
         return round(-1.3 + x * 0.0007, 9), round(52.1 + y * 0.0003, 9)

@@ -8,10 +8,13 @@ from blotter.cleansing.incidents import clean_street
 from blotter.cli import main
 from blotter.operators.dispositions import kept
 from blotter.session import settings
-from blotter.sources.exports import import_sheets, import_table
+from blotter.sources.exports import import_table
 from blotter.sources.feeds import OUTCOMES, SEARCH, STREET, audit_files
+from blotter.sources.files import Location
 from blotter.sources.importer import Dialect, import_feed, import_new_files, loaded_files, quarantine, read_feed
+from blotter.sources.odd_files import read_lines
 from blotter.sources.raw import SchemaError, raw_schema, read_raw
+from blotter.streaming import arrivals
 from tests.support import rows_of, stop_before_publishing
 
 
@@ -52,6 +55,29 @@ def test_every_line_is_skipped_loaded_or_quarantined(zone, tmp_path):
     assert rows_of(loaded_files(zone, STREET)) == [("a b/x=1/100%+/[07]-STREET.CSV", True)]
 
 
+@pytest.mark.parametrize("resumable", [False, True])
+def test_files_of_any_name_are_loaded_once_under_their_own_paths(zone, tmp_path, resumable):
+    starts = ["plain-", "a/_late/x-", "_z-", ".w-", "10:30-", "_x=1/", "a:b/c %20-", "_metadata/"]
+    for feed in (STREET, SEARCH, OUTCOMES):
+        for start in starts:
+            folder = deliver(tmp_path / "_in 1", start + feed.suffix, feed.header, "," * (len(feed.fields) - 1), "cut")
+    for max_files in (3, None, None) if resumable else ():
+        import_new_files(folder, zone, max_files=max_files)
+    for feed in (STREET, SEARCH, OUTCOMES):
+        staged = zone.read(feed.table) if resumable else import_feed(folder, zone, feed, Dialect(quoted=feed is STREET))
+        wanted = sorted((start + feed.suffix,) for start in starts)
+        assert rows_of(staged, "source_file") == rows_of(quarantine(zone, feed), "source_file") == wanted
+
+
+@pytest.mark.parametrize(("line_end", "block_bytes"), [("\r\n", 1), ("\r\n", 50), (None, 1), (None, 7)])
+def test_an_oddly_named_file_is_split_between_its_lines(spark, tmp_path, line_end, block_bytes):
+    content = b"\r\nfirst\r\n\r\na\nb\rc\r\r\n" + b"x" * 4095 + b"\r\nunfinished"
+    (tmp_path / "_file").write_bytes(content)
+    lines = read_lines(spark, Location(spark, str(tmp_path)), {"_file": len(content)}, line_end, block_bytes)
+    wanted = content.split(b"\r\n") if line_end else content.splitlines()
+    assert rows_of(lines) == sorted(("_file", number == 0, line) for number, line in enumerate(wanted))
+
+
 def test_only_the_first_line_is_a_header_however_a_file_is_split(spark, zone, tmp_path):
     lines = [street_line(crime_id=str(number)) for number in range(300)]
     folder = deliver(tmp_path, "blank-header-street.csv", "", *lines)
@@ -136,6 +162,17 @@ def test_a_stream_can_follow_the_delivery_folder(zone, tmp_path):
         deliver(tmp_path, f"2018-{month}/outcomes.csv", OUTCOMES.header, street_line())
         assert main(["stream-counts", folder, zone.root.path, "--csv"]) == 0
         assert rows_of(zone.read("street_counts"), "crime_type", "crimes") == [("drugs", wanted)]
+    assert rows_of(arrivals.quarantine(zone, "street_counts").read()) == [
+        (f"2018-{month}/street.csv", "cut,off", "2 fields instead of 12", 1) for month in ("07", "08")
+    ]
+
+
+def test_two_csv_streams_share_a_quarantine(zone, tmp_path):
+    deliver(tmp_path, "street.csv", STREET.header, street_line(), "cut")
+    folder = deliver(tmp_path, "outcomes.csv", OUTCOMES.header, "c1,2018-09,,,,,,,,Charged", "off", "off")
+    assert main(["stream-pairs", folder, folder, zone.root.path, "--csv"]) == 0
+    assert rows_of(zone.read("outcome_pairs"), "crime_id", "months_to_outcome") == [("c1", 2)]
+    assert rows_of(arrivals.quarantine(zone, "outcome_pairs").read(), "line", "copies") == [("cut", 1), ("off", 2)]
 
 
 def test_audit_of_odd_files(spark):
@@ -153,17 +190,6 @@ def test_audit_of_odd_files(spark):
     ]
 
 
-def test_sheet_exports_keep_row_positions(zone, tmp_path):
-    records = ['Year,"Area\nname"', "", '2015,"Avon, ""North"""', ","]
-    folder = deliver(tmp_path, "7/deaths.csv", *records, encoding="utf-8-sig")
-    assert rows_of(import_sheets(folder, zone).orderBy("row_no")) == [
-        (7, "deaths", 0, ["Year", "Area\nname"]),
-        (7, "deaths", 1, [None]),
-        (7, "deaths", 2, ["2015", 'Avon, "North"']),
-        (7, "deaths", 3, [None, None]),
-    ]
-
-
 def test_table_exports_are_matched_by_column_name(zone, tmp_path):
     header = "SHEET_YEAR,area_name,area_code,note,mid_year_population,area_sq_km,people_per_sq_km"
     folder = deliver(tmp_path, "population.csv", header, '2012,"Town, East",L1,x,1500,..,')

@@ -49,5 +49,4 @@ def test_side_outputs_hold_what_reconciliation_reports_as_unlocated(spark, mart_
 
     assert set_aside["located_street"] == lost["street"]["unlocated"]
     assert set_aside["area_hierarchy"] == listed - len(expected_rough.table("area_hierarchy"))
-    # A search on the border of two forces that lies in no LSOA is set aside once for each force.
-    assert set_aside["located_searches"] >= lost["search"]["unlocated"]
+    assert set_aside["located_searches"] == lost["search"]["unlocated"]

@@ -1,15 +1,18 @@
 """Each job is killed in the middle of a batch and restarted, and must end with the batch answer."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from blotter.plans.build import derive
 from blotter.sources.raw import RAW_COLUMNS, read_raw
 from blotter.streaming.arrivals import Intake
 from blotter.streaming.outcomes import (
+    CASE_EVENTS,
     OUTCOME_PAIRS,
     latest_outcomes,
     outcome_delays,
@@ -24,8 +27,11 @@ ONE_FILE = Intake(files_per_batch=1)
 
 
 def arrive(inbox: Path, rows: pa.Table) -> str:
+    """Add a file that is dated a year before the last one, as if it came out of an older archive."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    number = len(list(inbox.iterdir()))
+    pq.write_table(rows, inbox / f"{number}.parquet")
+    os.utime(inbox / f"{number}.parquet", (0, (55 - number) * 365 * 86400))
     return str(inbox)
 
 
@@ -68,9 +74,11 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_counted_again(zone,
     assert rows_of(zone.read(STREET_COUNTS), "crime_type", "crimes") == [("drugs", 2)]
 
 
-def test_search_geotag(spark, zone, tiny_dir, tmp_path, expected_tiny):
+@pytest.mark.parametrize("large_indexes", [False, True])
+def test_search_geotag(spark, zone, tiny_dir, tmp_path, expected_tiny, large_indexes):
     inbox = arrive_in_halves(tmp_path / "inbox", tiny_dir, "stop_searches")
     indexes = derive(spark, tiny_dir, "force_index", "lsoa_index")
+    indexes = [replace(index, is_small=not large_indexes) for index in indexes]
     with stop_before_publishing("daily_searches", after=1):
         start_search_geotag(inbox, zone, *indexes, ONE_FILE).awaitTermination()
     start_search_geotag(inbox, zone, *indexes, ONE_FILE).awaitTermination()
@@ -117,3 +125,12 @@ def test_crimes_and_outcomes_pair_up_once_whichever_comes_first(zone, tmp_path):
         start_outcome_matching(*inboxes, zone).awaitTermination()
     start_outcome_matching(*inboxes, zone).awaitTermination()
     assert rows_of(outcome_delays(zone)) == [("drugs", 0, 1), ("drugs", 2, 1), ("robbery", 72, 1)]
+
+
+def test_the_event_history_stays_free_of_repeats_and_in_few_folders(zone, tmp_path):
+    crime_inbox = arrive(tmp_path / "crimes", crimes(("a", "2015-01", "Drugs")))
+    for number in range(18):
+        outcome_inbox = arrive(tmp_path / "outcomes", outcomes(("a", f"2015-0{number % 3 + 1}")))
+    start_outcome_matching(crime_inbox, outcome_inbox, zone, ONE_FILE).awaitTermination()
+    assert zone.read(CASE_EVENTS).count() == 4 and len(zone.manifest(CASE_EVENTS).folders) == 2
+    assert rows_of(outcome_delays(zone)) == [("drugs", 0, 1), ("drugs", 1, 1), ("drugs", 2, 1)]

@@ -1,14 +1,19 @@
 """The batch entry points: stopping, resuming, repeating and refusing."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.analysis import counts
+from blotter.analysis.dashboard import View, map_views
 from blotter.cli import main
 from blotter.operators.integrity import IntegrityError
 from blotter.plans.build import Build, derive, stored
@@ -16,9 +21,10 @@ from blotter.plans.catalog import CATALOG
 from blotter.plans.retention import unused_versions
 from blotter.plans.warehouse import build_clean_zone, build_warehouse
 from blotter.queries import QUERIES
-from blotter.sources.raw import SchemaError
+from blotter.session import settings
+from blotter.sources.raw import SchemaError, read_raw
 from blotter.sources.zone import Zone
-from tests.support import assert_same_rows, plan_of, stop_before_publishing
+from tests.support import NO_BROADCAST, assert_same_rows, plan_of, rows_of, stop_before_publishing
 
 
 @pytest.fixture(scope="module")
@@ -52,16 +58,56 @@ def test_the_mart_can_be_queried_in_sql(resumed, tmp_path, expected_tiny):
     assert file.read_text().split() == ["facts", str(len(placed))]
 
 
-def test_the_extract_has_a_folder_per_region_and_a_rerun_replaces_it(spark, resumed, zone, expected_tiny):
+def test_the_extract_has_a_folder_per_region_and_a_rerun_replaces_it(spark, resumed, zone, expected_tiny, capsys):
     for _ in range(2):
+        capsys.readouterr()
         assert main(["extract", resumed[0][2], zone.root.path]) == 0
     wanted = expected_tiny.table("dashboard_extract")
     assert_same_rows(zone.read("dashboard_extract").drop("region"), wanted)
 
     (version,) = zone.manifest("dashboard_extract").folders
-    region = wanted["region_code"][0].as_py()
-    alone = spark.read.parquet(f"{zone.root.path}/dashboard_extract/{version}/region={region}")
-    assert [row.region_code for row in alone.select("region_code").distinct().collect()] == [region]
+    region, rows, folder = capsys.readouterr().out.splitlines()[0].split("\t")
+    assert folder.endswith(f"{version}/region={region}")
+    assert rows_of(spark.read.parquet(folder).groupBy("region_code").count()) == [(region, int(rows))]
+
+
+def test_one_view_of_the_map_is_a_slice_of_all_views(spark, resumed, tmp_path, expected_tiny):
+    region = expected_tiny.table("dashboard_map_views")["region_code"].drop_null()[0].as_py()
+    controls = ["--level", "lsoa", "--region", region, "--class", "Drugs", "--threshold", "1"]
+    assert main(["map", resumed[0][2], *controls, "--output", str(tmp_path / "out")]) == 0
+    wanted = expected_tiny.query(f"""
+        SELECT * REPLACE (1::DOUBLE AS threshold, incidents > 1 AS shown) FROM dashboard_map_views
+        WHERE level = 'lsoa' AND year IS NULL AND region_code = '{region}' AND crime_class = 'Drugs'
+    """)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), wanted)
+
+
+def test_a_view_of_one_year_reads_only_that_year(spark, resumed, expected_tiny, monkeypatch):
+    monkeypatch.setattr(counts, "materialise", spy := mock.Mock(side_effect=counts.materialise))
+    areas = map_views(Build.open(spark, resumed[0][2]), View("force", year=2016))
+    assert re.search(r"PartitionFilters: .*\(year#\d+ = 2016\)", plan_of(*spy.call_args.args))
+    all_views = expected_tiny.table("dashboard_map_views")
+    assert_same_rows(areas, all_views.filter((pc.field("level") == "force") & (pc.field("year") == 2016)))
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCAST])
+def test_the_fact_is_built_with_one_scan_of_each_feed(spark, tiny_dir, monkeypatch, session):
+    feeds = {name: read_raw(spark, tiny_dir, name) for name in ("street_crimes", "stop_searches")}
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in feeds}
+
+    def read_and_count(spark, raw_dir, name):
+        def counted(batches):
+            for batch in batches:
+                rows_read[name].add(len(batch))
+                yield batch
+
+        rows = read_raw(spark, raw_dir, name)
+        return rows.mapInArrow(counted, rows.schema) if name in feeds else rows
+
+    monkeypatch.setattr("blotter.plans.build.read_raw", read_and_count)
+    with settings(spark, session):
+        QUERIES["fact_incident"](spark, tiny_dir).count()
+    assert {name: read.value for name, read in rows_read.items()} == {name: feeds[name].count() for name in feeds}
 
 
 def test_readers_see_the_old_mart_until_its_replacement_is_whole(spark, resumed):
