@@ -33,7 +33,7 @@ _EMBEDDING_RATE = 0.3
 _WORDS_AT_ONCE = 2**15
 _WINDOWS_AT_ONCE = 512
 # By how many standard errors a feature's lean towards toxic texts is discounted.
-_DOUBT = 2.5
+_DOUBT = 3.5
 
 
 @dataclass(frozen=True)
