@@ -82,14 +82,6 @@ class LanguageIdentifier:
     families: PairwiseMachines
     languages: dict[str, PairwiseMachines]
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, bound: SampleBound = SAMPLE_BOUND, families: Mapping[str, Sequence[str]] = FAMILIES
-    ) -> LanguageIdentifier:
-        """Learn from a sample, within `bound`, of the `docs` (`doc_id`, `text`, `lang`) whose language is known."""
-        labels = docs.select("doc_id", F.col("lang").alias("label"))
-        return cls.train(*labelled_sample(docs, labels, bound), families)
-
     @classmethod
     def train(
         cls, texts: Sequence[str], languages: Sequence[str], families: Mapping[str, Sequence[str]] = FAMILIES
@@ -132,6 +124,14 @@ class LanguageIdentifier:
         return docs.withColumns({name: result[name] for name in kind.names})
 
 
+def fit_identifier(
+    docs: DataFrame, bound: SampleBound = SAMPLE_BOUND, families: Mapping[str, Sequence[str]] = FAMILIES
+) -> LanguageIdentifier:
+    """Learn from a sample, within `bound`, of the `docs` (`doc_id`, `text`, `lang`) whose language is known."""
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    return LanguageIdentifier.train(*labelled_sample(docs, labels, bound), families)
+
+
 def features(text: str) -> Features:
     """The square roots of the shares of a text's hashed n-grams, which make a vector of length 1."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)

@@ -49,13 +49,6 @@ class QualityClassifier:
 
     weights: Weights
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, steps: int = STEPS
-    ) -> QualityClassifier:
-        """Learn from a sample, within `bound`, of the `docs` that have `labels` (`doc_id`, `label` 0 or 1)."""
-        return cls.train(*labelled_sample(docs, labels.where("label IN (0, 1)"), bound), steps)
-
     @classmethod
     def train(cls, texts: Sequence[str], labels: Sequence[int], steps: int = STEPS) -> QualityClassifier:
         """Minimise the cross-entropy over whole texts, both labels weighing alike. Without any, all score 0.5."""
@@ -144,6 +137,13 @@ class QualityClassifier:
         return hidden, sigmoid(hidden @ self.weights["output"] + self.weights["output_bias"])
 
 
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, steps: int = STEPS
+) -> QualityClassifier:
+    """Learn from a sample, within `bound`, of the `docs` that have `labels` (`doc_id`, `label` 0 or 1)."""
+    return QualityClassifier.train(*labelled_sample(docs, labels.where("label IN (0, 1)"), bound), steps)
+
+
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The overlapping chunks of all texts, and the offsets between the texts. Padding marks a text's two ends."""
     data, offsets = flat_bytes(texts)

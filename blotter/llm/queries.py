@@ -7,9 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, embedding_dedup, line_dedup, quality, simhash, toxicity
+from blotter.llm import decontamination, embedding_dedup, language, line_dedup, quality, simhash, toxicity
 from blotter.llm.byte_pairs import BytePairVocabulary
-from blotter.llm.language import LanguageIdentifier
 from blotter.llm.sentence_pieces import PieceModel
 from blotter.llm.text import or_empty
 from blotter.llm.token_shards import TokenShards
@@ -46,7 +45,7 @@ def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def toxicity_classifier(spark: SparkSession, folder: str) -> toxicity.ToxicityClassifier:
     """The toxicity network, trained on a folder's labelled documents."""
     labels = training_labels(spark, folder, "toxic")
-    return toxicity.ToxicityClassifier.fit(read_table(spark, folder, "documents"), labels)
+    return toxicity.fit_classifier(read_table(spark, folder, "documents"), labels)
 
 
 def site_rules(spark: SparkSession) -> DataFrame:
@@ -58,7 +57,7 @@ def site_rules(spark: SparkSession) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeliest language. A quarter of the documents is held out, to judge the result by."""
     docs, held_out = read_table(spark, folder, "documents"), fold(4) == 2
-    identified = LanguageIdentifier.fit(docs.where(~held_out)).transform(docs)
+    identified = language.fit_identifier(docs.where(~held_out)).transform(docs)
     return identified.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_family"
     )
@@ -88,7 +87,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_table(spark, folder, "documents")
-    classifier = quality.QualityClassifier.fit(docs, training_labels(spark, folder, "quality"))
+    classifier = quality.fit_classifier(docs, training_labels(spark, folder, "quality"))
     return _predictions(classifier.transform(docs, "score"), quality.THRESHOLD)
 
 

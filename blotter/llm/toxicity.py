@@ -96,13 +96,6 @@ class ToxicityClassifier:
     grams: Embedding
     weights: Weights
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, rounds: int = ROUNDS
-    ) -> ToxicityClassifier:
-        """Learn from a sample, within `bound`, of the `docs` that have `labels` (`doc_id`, `label` 0 or 1)."""
-        return cls.train(*labelled_sample(docs, labels.where("label IN (0, 1)"), bound), rounds)
-
     @classmethod
     def train(cls, texts: Sequence[str], labels: Sequence[int], rounds: int = ROUNDS) -> ToxicityClassifier:
         """Learn from whole texts. The empty text is always added as clean, so without labels nothing is toxic."""
@@ -174,6 +167,13 @@ class ToxicityClassifier:
         inputs.descend(np.array(at_vectors, np.float32).T, _EMBEDDING_RATE * pace)
 
 
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, rounds: int = ROUNDS
+) -> ToxicityClassifier:
+    """Learn from a sample, within `bound`, of the `docs` that have `labels` (`doc_id`, `label` 0 or 1)."""
+    return ToxicityClassifier.train(*labelled_sample(docs, labels.where("label IN (0, 1)"), bound), rounds)
+
+
 def _initial_embeddings(cut: WordWindows, targets: np.ndarray) -> tuple[Embedding, Embedding]:
     """Count in how many toxic and clean texts each word occurs. An n-gram has the counts of all its words."""
     texts_with_word = np.zeros((2, len(cut.words)))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +57,9 @@ def assert_gradient(loss: Callable[[], float], values: np.ndarray, gradient: np.
     lower = loss()
     values += step
     assert (gradient * step).sum() == pytest.approx((higher - lower) / 2, rel=1e-3, abs=1e-14)
+
+
+def assert_travels_alone(task: Callable[[], object]) -> None:
+    """A task runs in a process that, like an executor, cannot import this library."""
+    program = "import pickle, sys; sys.modules['blotter'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(task), check=True)

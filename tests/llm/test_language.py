@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from blotter.llm import language, queries
-from blotter.llm.language import LanguageIdentifier, features
-from tests.llm.support import documents, numbered, with_clashing
+from blotter.llm.language import LanguageIdentifier, features, fit_identifier
+from tests.llm.support import assert_travels_alone, documents, numbered, with_clashing
 from tests.support import rows_of
 
 # Texts are made up from these words. Danish and Norwegian share most of theirs.
@@ -61,4 +61,8 @@ def test_nulls_repeats_clashing_columns_and_a_very_long_text(spark, identifier):
 
 def test_empty_tables(spark, identifier):
     assert identifier.transform(numbered(spark, [])).collect() == []
-    assert LanguageIdentifier.fit(with_clashing(numbered(spark, []), "lang")).identify("text") == ("und", 0, None)
+    assert fit_identifier(with_clashing(numbered(spark, []), "lang")).identify("text") == ("und", 0, None)
+
+
+def test_executors_need_no_copy_of_the_library(identifier):
+    assert_travels_alone(lambda: identifier.identify("text"))

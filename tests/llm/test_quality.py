@@ -3,8 +3,8 @@ import pyarrow as pa
 import pytest
 
 from blotter.llm import queries
-from blotter.llm.quality import QualityClassifier
-from tests.llm.support import assert_gradient, documents, numbered, prose, with_clashing
+from blotter.llm.quality import QualityClassifier, fit_classifier
+from tests.llm.support import assert_gradient, assert_travels_alone, documents, numbered, prose, with_clashing
 from tests.support import rows_of
 
 # Junk that is made up for the tests.
@@ -53,5 +53,9 @@ def test_nulls_repeats_clashing_columns_and_very_long_texts(spark, classifier):
 def test_empty_tables(spark, classifier):
     nothing = numbered(spark, [])
     assert classifier.transform(nothing).collect() == []
-    untaught = QualityClassifier.fit(nothing, nothing.selectExpr("doc_id", "1 AS label"))
+    untaught = fit_classifier(nothing, nothing.selectExpr("doc_id", "1 AS label"))
     assert untaught.score(pa.array(["text"])).tolist() == [0.5]
+
+
+def test_executors_need_no_copy_of_the_library(classifier):
+    assert_travels_alone(lambda: classifier.score(pa.array(["text"])))

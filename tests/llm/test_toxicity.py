@@ -4,9 +4,9 @@ import pytest
 
 from blotter.llm import queries
 from blotter.llm.recurrent import Pass, initial_weights
-from blotter.llm.toxicity import ToxicityClassifier
+from blotter.llm.toxicity import ToxicityClassifier, fit_classifier
 from blotter.llm.word_windows import STRIDE, WINDOW, WordWindows
-from tests.llm.support import assert_gradient, documents, numbered, prose, with_clashing
+from tests.llm.support import assert_gradient, assert_travels_alone, documents, numbered, prose, with_clashing
 from tests.support import rows_of
 
 # Insults that are made up for the tests, all from one stem.
@@ -65,5 +65,9 @@ def test_nulls_repeats_clashing_columns_and_very_long_texts(spark, classifier):
 def test_empty_tables(spark, classifier):
     nothing = numbered(spark, [])
     assert classifier.transform(nothing).collect() == []
-    untaught = ToxicityClassifier.fit(nothing, nothing.selectExpr("doc_id", "1 AS label"), rounds=1)
+    untaught = fit_classifier(nothing, nothing.selectExpr("doc_id", "1 AS label"), rounds=1)
     assert untaught.score(pa.array([prose(1), "grobnik", None])).max() < 0.5
+
+
+def test_executors_need_no_copy_of_the_library(classifier):
+    assert_travels_alone(lambda: classifier.score(pa.array(["text"])))
