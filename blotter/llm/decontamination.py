@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.documents import packed, unpacked
 from blotter.llm.positional_index import PositionalIndex, words_of
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialise, scratch_folder
@@ -64,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """
     report = contamination(scratch_index(docs), benchmark, window_words, slop=0)
     quoting = materialise(report.where("n_hit > 0").select("doc_id"))
-    return lookup(docs, quoting, ["doc_id"], "left_anti", null_safe=True)
+    return unpacked(lookup(packed(docs), quoting, ["doc_id"], "left_anti", null_safe=True))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

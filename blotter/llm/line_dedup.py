@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.documents import packed, unpacked
 from blotter.llm.line_runs import LineRuns
 from blotter.llm.text import fold_case, or_empty
 from blotter.operators.joins import lookup
@@ -55,8 +56,8 @@ def remove_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> Data
     doomed = lookup(lines, materialise(unwanted), ["line_hash"], "left_semi")
     edits = materialise(doomed.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("dropped")))
 
-    packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
-    marked = lookup(packed, edits, ["doc_id", "text_hash"], null_safe=True).withColumn("lines", _lines("doc.text"))
+    keyed = packed(docs, F.xxhash64("text").alias("text_hash"))
+    marked = lookup(keyed, edits, ["doc_id", "text_hash"], null_safe=True).withColumn("lines", _lines("doc.text"))
     staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])")
     rewritten = (
         F.col("doc")
@@ -64,7 +65,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> Data
         .withField("n_lines", F.size("lines").cast("long"))
         .withField("n_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
     )
-    return marked.select(rewritten.alias("doc")).select("doc.*")
+    return unpacked(marked.withColumn("doc", rewritten))
 
 
 def _lines(text: str) -> Column:

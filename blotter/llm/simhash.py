@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import bounded_slices
+from blotter.llm.documents import packed, unpacked
 from blotter.llm.text import folded_words
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import lookup
@@ -64,11 +65,12 @@ def drop_near_duplicates(
     groups = near_duplicates(docs, shingle_words, max_distance).dropna().groupBy("doc_id")
     fates = groups.agg(F.expr("every(component_id = doc_id) AS stays"), F.count("*").alias("rows"))
     exceptions = materialise(fates.where("NOT stays OR rows > 1"))
-    single = lookup(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    single = unpacked(lookup(packed(docs), exceptions.select("doc_id"), ["doc_id"], "left_anti"))
     repeated = exceptions.where("stays").select("doc_id")
     if repeated.isEmpty():
         return single
-    return single.unionByName(first_rows(lookup(docs, repeated, ["doc_id"], "left_semi"), ["doc_id"], ["text"]))
+    copies = lookup(packed(docs), repeated, ["doc_id"], "left_semi")
+    return single.union(unpacked(first_rows(copies, ["doc_id"], ["doc.text"])))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

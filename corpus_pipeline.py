@@ -7,14 +7,19 @@ were given, extra ones included and whatever their names. No documents in means
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontamination, line_dedup, simhash
+from blotter.llm.documents import packed, unpacked
 from blotter.llm.queries import PIECE_MODEL_FILE, read_table, tokenizer_file, toxicity_classifier
 from blotter.llm.sentence_pieces import PieceModel
+from blotter.session import create_session
+from blotter.sources.files import Journal, Location
 from blotter.sources.scratch import scratch_folder
-from blotter.sources.zone import Zone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +36,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every row stays, even if nothing is left of its text. Null and empty texts are unchanged, and rows
     that share an id count as one document.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").alias("doc"))
     edited = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     latest = F.when(F.col("n_dropped") > 0, edited).otherwise(F.col("doc"))
-    return line_dedup.remove_repeated_lines(packed).select(latest.alias("doc")).select("doc.*")
+    return unpacked(line_dedup.remove_repeated_lines(packed(docs, "text")).withColumn("doc", latest))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +79,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read back by the next stage.
 
-    With a `work_dir` the results are kept there, and a second run carries on after the last finished stage.
+    With a `work_dir` the results are kept there, and a second run carries on after the last finished
+    stage. Another corpus needs another folder.
     """
-    results = Zone(spark, work_dir or scratch_folder(spark))
-    docs = read_table(spark, sf_dir, "documents")
+    root, docs = Location(spark, work_dir or scratch_folder(spark)), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.read(name) if results.manifest(name) else results.write(name, stage(spark, docs, sf_dir))
+        finished = Journal(root / name)
+        if not finished.latest():
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet((root / attempt).path)
+            finished.add({"folder": attempt})
+        docs = spark.read.parquet((root / finished.latest()["folder"]).path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean and encode a corpus, carrying on from any earlier run.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="where the result of each stage is kept")
+    options = parser.parse_args()
+    encoded = run(create_session(), options.corpus, options.work_dir)
+    encoded.agg(F.count("*").alias("documents"), F.sum(F.array_size("piece_ids")).alias("pieces")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,12 @@
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blotter.llm.queries import read_table
-from blotter.sources.zone import Zone
 from tests.llm.support import prose, with_clashing
-from tests.support import rows_of, stop_before_publishing
+from tests.support import Stopped, rows_of
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -26,7 +27,7 @@ def folder(spark, tmp_path_factory):
     docs = docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in TOXIC | WITH_FOOTER]
     tables = {
-        "documents": with_clashing(docs, "doc n_dropped fingerprint toxicity n_hit piece_ids"),
+        "documents": with_clashing(docs, "doc n_dropped fingerprint piece_ids _their_doc_id _position disposition"),
         "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
         "benchmark": spark.createDataFrame([(1, QUESTION)], "item_id long, text string"),
     }
@@ -36,13 +37,13 @@ def folder(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_a_stopped_run_carries_on(spark, folder, tmp_path):
-    with stop_before_publishing("decontamination"):
+    with mock.patch("blotter.llm.decontamination.drop_contaminated", side_effect=Stopped), pytest.raises(Stopped):
         corpus_pipeline.run(spark, folder, str(tmp_path))
     encoded = corpus_pipeline.run(spark, folder, str(tmp_path))
-    assert len(list(tmp_path.glob("toxicity/version=*"))) == 1
+    assert len(list(tmp_path.glob("toxicity/*/_SUCCESS"))) == 1
 
     docs = read_table(spark, folder, "documents")
-    results = [docs, *map(Zone(spark, str(tmp_path)).read, STAGE_NAMES)]
+    results = [docs, *[spark.read.parquet(f"{tmp_path}/{name}/*/*.parquet") for name in STAGE_NAMES]]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     ids = [{doc_id for (doc_id,) in result.select("doc_id").collect()} for result in results]
     assert [before - after for before, after in zip(ids, ids[1:])] == [set(TOXIC), set(), {2, *COPIES}, {400}, set()]
