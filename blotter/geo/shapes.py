@@ -89,12 +89,10 @@ def lsoa_boundaries(lsoa_shapes: DataFrame) -> DataFrame:
 
     A code can come with several shapes. The least text wins, so the choice is the same in every run.
     """
-    texts = lsoa_shapes.selectExpr("lsoa11cd AS lsoa_code", "lsoa11nm AS lsoa_name", "wkt")
-    shapes = read_shapes(texts.groupBy(*texts.columns).count())
-    if_unusable = F.when(~_is_usable(), F.monotonically_increasing_id())
-    chosen = first_rows(shapes.withColumn("apart", if_unusable), ["lsoa_code", "apart"], ["wkt", "lsoa_name"])
-    copies = F.expr("explode(sequence(1L, IF(apart IS NULL, 1L, count)))")
-    return _boundary_table(chosen.withColumn("copy_no", copies), "lsoa", area_places=6)
+    shapes = read_shapes(lsoa_shapes.selectExpr("lsoa11cd AS lsoa_code", "lsoa11nm AS lsoa_name", "wkt"))
+    marked = shapes.withColumn("unusable_no", F.when(~_is_usable(), F.monotonically_increasing_id()))
+    chosen = first_rows(marked, ["lsoa_code", "unusable_no"], ["wkt", "lsoa_name"])
+    return _boundary_table(chosen, "lsoa", area_places=6)
 
 
 def read_shapes(rows: DataFrame) -> DataFrame:

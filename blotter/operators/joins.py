@@ -6,7 +6,9 @@ import math
 import operator
 from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,12 @@ BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _WORD = 8
+# So few stored bytes are one task's work anyway, and are measured without a shuffle.
+_ONE_TASK_BYTES = 2**20
 
 # The latest measurements, each with the plan and the files that it holds for.
-_measured: deque[tuple[tuple, DataFrame, int]] = deque(maxlen=256)
+_measurements: deque[_Measurement] = deque(maxlen=256)
+_measurements_lock = Lock()
 
 
 def lookup(
@@ -32,6 +37,7 @@ def lookup(
     where: Column | None = None,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    part_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table` to `rows` on the columns `on`, which both must have.
 
@@ -39,8 +45,9 @@ def lookup(
     both sides are shuffled and hot keys are spread over several tasks. `how` is inner, left,
     left_semi or left_anti; `where` is a further join condition; with `null_safe`, null matches null.
     If `rows` are costly, as late in a chain of joins, hot keys can be looked for in `keys_from` instead.
+    If `table` is `part_of` a larger one that fits, one measurement of that serves all its parts.
     """
-    if not fits_broadcast(table):
+    if not (part_of and fits_broadcast(part_of) or fits_broadcast(table)):
         return salted_join(rows, table, on, how, where, null_safe, keys_from)
     return _join(rows, F.broadcast(table), on, how, where, null_safe)
 
@@ -115,13 +122,11 @@ def memory_bytes(table: DataFrame) -> int:
     The size of the files is no guide, since Parquet shrinks repeated values without limit.
     """
     key = (table.semanticHash(), hash(frozenset(table.inputFiles())), file_bytes(table))
-    for known_key, known, size in tuple(_measured):
-        if known_key == key and known.sameSemantics(table):
-            return size
-    row_bytes = " + ".join(_value_bytes(_quoted(field.name), field.dataType) for field in table.schema)
-    size = table.selectExpr(f"sum({_WORD} + {row_bytes})").collect()[0][0] or 0
-    _measured.append((key, table, size))
-    return size
+    with _measurements_lock:
+        measurement = next((known for known in _measurements if known.is_of(key, table)), None)
+        if measurement is None:
+            _measurements.append(measurement := _Measurement(key, table))
+    return measurement.size()
 
 
 def file_bytes(table: DataFrame) -> int:
@@ -145,6 +150,27 @@ def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
     return names.withColumn(into, F.explode(F.array_distinct(pieces)))
 
 
+@dataclass
+class _Measurement:
+    """The size of a table, which the first thread to ask measures for all."""
+
+    key: tuple
+    table: DataFrame
+    known_size: int | None = None
+    lock: Lock = field(default_factory=Lock)
+
+    def is_of(self, key: tuple, table: DataFrame) -> bool:
+        return self.key == key and self.table.sparkSession is table.sparkSession and self.table.sameSemantics(table)
+
+    def size(self) -> int:
+        with self.lock:
+            if self.known_size is None:
+                rows = self.table.coalesce(1) if file_bytes(self.table) <= _ONE_TASK_BYTES else self.table
+                row_bytes = " + ".join(_value_bytes(_quoted(column.name), column.dataType) for column in rows.schema)
+                self.known_size = rows.selectExpr(f"sum({_WORD} + {row_bytes})").collect()[0][0] or 0
+            return self.known_size
+
+
 def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None, null_safe: bool
 ) -> DataFrame:
@@ -178,7 +204,7 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         content = f"octet_length({value})"
     elif isinstance(kind, T.StructType):
-        content = " + ".join(_value_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        content = " + ".join(_value_bytes(f"{value}.{_quoted(part.name)}", part.dataType) for part in kind)
     elif isinstance(kind, T.ArrayType):
         content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
     elif isinstance(kind, T.MapType):

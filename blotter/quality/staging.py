@@ -116,11 +116,11 @@ def remove_copies(staged: DataFrame) -> DataFrame:
     The copy from the greatest file stays. The others are set aside, one row per file with the number
     of `rejected_copies` and the file `rejected_for`. Rows without an id may be separate crimes.
 
-    Copies are first looked for among 8-byte fingerprints, and only suspect rows are then shuffled and
-    compared in full. A false suspicion costs time but never a row.
+    Copies are first looked for among 8-byte fingerprints of id and month, which reads just those two columns.
+    Only suspect rows are then shuffled and compared in full. A false suspicion costs time but never a row.
     """
     content = [column for column in staged.columns if column != "source_file"]
-    printed = staged.withColumn("_print", F.when(F.isnotnull("crime_id"), F.xxhash64(*content)))
+    printed = staged.withColumn("_print", F.when(F.isnotnull("crime_id"), F.xxhash64("crime_id", "crime_month")))
     repeated = materialise(printed.groupBy("_print").count().where("count > 1"))
     suspects, singles = (part.drop("_print") for part in sift(printed, repeated, "_print"))
 

@@ -18,6 +18,7 @@ from blotter.operators.reshape import unpivot
 from blotter.sources.scratch import materialise
 
 _CHEAP_TO_READ_AGAIN = 8 * 2**20
+_USUAL_MOST_COLUMNS = 32
 
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -58,12 +59,15 @@ def read_sheet(
 
     positions = F.zip_with(F.lit(wanted), their_stems, position)
     layouts = rows.where("row_no = 0").select("release_id", positions.alias("positions"))
+    # The layouts of all sheets are measured together, each taken to be wider than it is.
+    widest = F.array_repeat(F.lit(0), max(len(wanted), _USUAL_MOST_COLUMNS))
+    all_layouts = sheet_rows.where("row_no = 0").select("release_id", widest.alias("positions"))
 
     def cell(index: Column | int) -> Column:
         return F.get("cells", F.get("positions", index))
 
     numbers = F.transform(F.sequence(F.lit(0), F.lit(len(figures) - 1)), lambda index: to_number(cell(index)))
-    return lookup(data_rows(rows), layouts, ["release_id"]).select(
+    return lookup(data_rows(rows), layouts, ["release_id"], part_of=all_layouts).select(
         "release_id",
         "row_no",
         "label",

@@ -45,15 +45,15 @@ def fact_incident(incidents: DataFrame, *dimensions: DataFrame) -> DataFrame:
 
 def link(incidents: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the key into each of the given dimensions. A miss gives a null key and never loses the row."""
-    ids = {name: _member_ids(name, dimensions[name]) for name in LINKS if name in dimensions}
-    concurrently(incidents.sparkSession, memory_bytes, ids.values())
+    concurrently(incidents.sparkSession, memory_bytes, dimensions.values())
     rows = keyed = incidents.drop("force_code")
-    if "dim_search_details" in ids:
+    if "dim_search_details" in dimensions:
         rows = keyed = keyed.withColumns(search_detail_keys())
-    for name, members in ids.items():
-        how = LINKS[name]
-        own_keys = keyed if set(how.on) <= set(keyed.columns) else None
-        rows = lookup(rows, members, how.on, null_safe=how.null_safe, keys_from=own_keys)
+    for name, how in LINKS.items():
+        if members := dimensions.get(name):
+            own_keys = keyed if set(how.on) <= set(keyed.columns) else None
+            ids = _member_ids(name, members)
+            rows = lookup(rows, ids, how.on, null_safe=how.null_safe, keys_from=own_keys, part_of=members)
     return rows
 
 
@@ -66,14 +66,10 @@ def follow_all(
     facts: DataFrame, dimensions: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """`follow` the key into each dimension that `columns` names."""
-    members = {
-        LINKS[name].key: dimensions[name].selectExpr(f"id AS {LINKS[name].key}", *wanted)
-        for name, wanted in columns.items()
-    }
-    concurrently(facts.sparkSession, memory_bytes, members.values())
     rows = facts
-    for key, values in members.items():
-        rows = lookup(rows, values, [key], keys_from=facts)
+    for name, wanted in columns.items():
+        key, members = LINKS[name].key, dimensions[name]
+        rows = lookup(rows, members.selectExpr(f"id AS {key}", *wanted), [key], keys_from=facts, part_of=members)
     return rows
 
 

@@ -54,7 +54,7 @@ def test_copies_need_an_id_and_equal_values_in_the_same_columns(spark):
         *[{"crime_id": "a", "source_file": "old"}] * 2,
         *[{"crime_id": "a", "source_file": "young"}] * 3,
         *[{"source_file": "old"}] * 2,
-        # These two have the same fingerprint, because hashing skips nulls.
+        # These two have the same fingerprint, but are no copies.
         {"crime_id": "b", "place": "x", "source_file": "old"},
         {"crime_id": "b", "lsoa_code": "x", "source_file": "old"},
     ]
