@@ -19,6 +19,8 @@ from blotter.session import shuffle_tasks
 # The most that a lookup table may weigh in memory, in bytes, and still be sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+# A hash table takes several times the bytes of its rows, so a small heap lowers the default to this share of it.
+_HEAP_SHARE = 1 / 16
 
 _WORD = 8
 # So few stored bytes are one task's work anyway, and are measured without a shuffle.
@@ -196,7 +198,11 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def _broadcast_limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    spark = table.sparkSession
+    if limit := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(limit)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, int(heap * _HEAP_SHARE))
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:

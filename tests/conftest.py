@@ -47,6 +47,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",

@@ -86,8 +86,9 @@ def test_a_view_of_one_year_reads_only_that_year(spark, resumed, expected_tiny,
     monkeypatch.setattr(counts, "materialise", spy := mock.Mock(side_effect=counts.materialise))
     areas = map_views(Build.open(spark, resumed[0][2]), View("force", year=2016))
     assert re.search(r"PartitionFilters: .*\(year#\d+ = 2016\)", plan_of(*spy.call_args.args))
-    all_views = expected_tiny.table("dashboard_map_views")
-    assert_same_rows(areas, all_views.filter((pc.field("level") == "force") & (pc.field("year") == 2016)))
+    chosen = (pc.field("level") == "force") & (pc.field("year") == 2016)
+    left_at_all = pc.field("region_code").is_null() & pc.field("crime_class").is_null()
+    assert_same_rows(areas, expected_tiny.table("dashboard_map_views").filter(chosen & left_at_all))
 
 
 @pytest.mark.parametrize("session", [{}, NO_BROADCAST])
