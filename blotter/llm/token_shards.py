@@ -144,9 +144,12 @@ class TokenShards:
                 yield from layout.parse(block)
 
     def table(self) -> DataFrame:
-        """Every sequence as read from the files: `slot`, `shard`, `byte_offset`, `sequence_no` and `token_ids`."""
+        """Every sequence as read from the files: `slot`, `shard`, `byte_offset`, `sequence_no` and `token_ids`.
+
+        The ids stay packed as in the shard, in the layout's `id_type`.
+        """
         layout = self.layout
-        schema = "slot long, shard long, byte_offset long, sequence_no long, token_ids array<int>"
+        schema = "slot long, shard long, byte_offset long, sequence_no long, token_ids binary"
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -234,13 +237,12 @@ def _write_shards(pieces: DataFrame, folder: str, layout: ShardLayout, shards: r
 def _as_rows(layout: ShardLayout, shard: int, first: int, records: np.ndarray) -> pa.RecordBatch:
     places = first + np.arange(len(records))
     slots = shard * layout.sequences_per_shard + places
-    ids = pa.FixedSizeListArray.from_arrays(records.astype(np.int32).ravel(), layout.sequence_length)
     return pa.record_batch(
         {
             "slot": slots,
             "shard": np.full(len(records), shard),
             "byte_offset": places * layout.stride,
             "sequence_no": layout.order.backward(slots),
-            "token_ids": ids.cast(pa.list_(pa.int32())),
+            "token_ids": [ids.tobytes() for ids in records],
         }
     )

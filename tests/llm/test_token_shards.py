@@ -17,8 +17,8 @@ def vocabulary():
 
 def stream_text(sequences, vocabulary):
     """The sequences put back in stream order and decoded, with a NUL for each end of a text."""
-    ids = sequences.select("sequence_no", "token_ids").toArrow().sort_by("sequence_no")["token_ids"]
-    stream, encoding = ids.combine_chunks().flatten().to_numpy(), vocabulary.encoding()
+    packed = b"".join(ids for _, ids in rows_of(sequences, "sequence_no", "token_ids"))
+    stream, encoding = np.frombuffer(packed, vocabulary.id_type), vocabulary.encoding()
     texts = np.split(stream, np.flatnonzero(stream == vocabulary.end_of_text) + 1)
     return "\0".join(encoding.decode(text[:-1].tolist()) for text in texts)
 
@@ -63,9 +63,9 @@ def test_shards_have_a_fixed_stride_and_resume_anywhere(spark, tmp_path, vocabul
     files = shard_bytes(tmp_path / "a")
     assert sum(map(len, files.values())) == layout.sequences * 34
     for _, shard, offset, ids in by_slot:
-        assert np.frombuffer(files[f"shard={shard}"], "<u2", 16, offset).tolist() == ids
+        assert np.frombuffer(files[f"shard={shard}"], "<u2", 16, offset).tobytes() == ids
     for slot in (0, 10, 37, layout.sequences - 1, layout.sequences):
-        assert [ids.tolist() for ids in shards.stream(slot)] == [row[3] for row in by_slot[slot:]]
+        assert [ids.tobytes() for ids in shards.stream(slot)] == [row[3] for row in by_slot[slot:]]
 
     with settings(spark, NO_BROADCAST):
         TokenShards.write(docs.repartition(3, "text"), str(tmp_path / "b"), vocabulary, "key", 16, 10, waves=1)
