@@ -3,15 +3,22 @@
 Only ids travel to the buckets. Vectors follow to the few buckets in which two of them meet, and a
 crowded bucket is cut into tiles of bounded size for different tasks. A tile returns each vector's
 count of links and one edge to its component, never the pairs themselves.
+
+Large groups of copies are not compared pair by pair. Equal vectors are merged beforehand, and those
+within half the linking angle of one leader form a clique, whose members all link to each other.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import offsets_of
 from blotter.llm.cross_polytope import CrossPolytopeHash, unit_vectors, visits
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import lookup
@@ -21,6 +28,8 @@ MIN_COSINE = 0.93
 RECALL = 0.99
 TILE_SIZE = 512
 
+# A bucket that is home to more vectors than this offers one of them as the leader of a clique.
+_CROWD = 32
 _VECTORS_AT_ONCE = 256
 _DIGEST = ["digest", "second_digest"]
 _IS_COMPARABLE = """
@@ -48,10 +57,13 @@ def near_duplicates(
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     hashed = materialise(_with_buckets(distinct, CrossPolytopeHash.tuned(largest_label, min_cosine, recall)))
 
-    verified = materialise(_verified(_tiles(hashed, tile_size), min_cosine))
-    components = connected_components(verified.where("node <> root").selectExpr("node AS a", "root AS b"))
-    linked = verified.groupBy(*_DIGEST).agg(F.sum("links").alias("links"))
-    classes = distinct.select(*_DIGEST, "node", "copies").join(linked, _DIGEST, "left").join(components, "node", "left")
+    cliques = materialise(_cliques(hashed, min_cosine))
+    verified = _verified(_tiles(hashed, cliques, tile_size), min_cosine)
+    linked = materialise(verified.unionByName(_within_cliques(cliques)))
+    components = connected_components(linked.where("node <> root").selectExpr("node AS a", "root AS b"))
+
+    links = linked.groupBy(*_DIGEST).agg(F.sum("links").alias("links"))
+    classes = distinct.select(*_DIGEST, "node", "copies").join(links, _DIGEST, "left").join(components, "node", "left")
     in_company = classes.selectExpr(
         *_DIGEST, "coalesce(links, 0) + copies - 1 AS links", "coalesce(component, node) AS component"
     )
@@ -76,59 +88,113 @@ def _with_buckets(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
     return vectors.withColumn("buckets", F.arrow_udf(hash_all, "array<array<long>>")("embedding"))
 
 
-def _tiles(hashed: DataFrame, tile_size: int) -> DataFrame:
-    """The vectors in each bucket that is someone's home and has a second visitor. A resident is a visitor too.
-
-    Residents and visitors are each dealt into blocks, and a tile is one block of either.
-    """
+def _entries(hashed: DataFrame) -> DataFrame:
+    """One narrow row for each `bucket` that a vector visits, in each `table`, saying whether it `is_home` there."""
     tables = hashed.selectExpr(*_DIGEST, "label", "size(embedding) AS length", "posexplode(buckets) AS (table, probes)")
-    entries = tables.selectExpr("*", "posexplode(probes) AS (probe, code)").selectExpr(
+    return tables.selectExpr("*", "posexplode(probes) AS (probe, code)").selectExpr(
         *_DIGEST, "table", "length", "label", "xxhash64(table, length, label, code) AS bucket", "probe = 0 AS is_home"
     )
-    sizes = entries.groupBy("bucket").agg(F.count_if("is_home").alias("residents"), F.count("*").alias("visitors"))
-    blocks = [F.ceil(F.col(role) / tile_size).alias(role) for role in ("residents", "visitors")]
-    meetings = materialise(sizes.where("residents > 0 AND visitors > 1").select("bucket", *blocks))
 
-    as_visitor = "transform(sequence(0, residents - 1), block -> (block, pmod(digest, visitors), false))"
-    as_resident = "transform(sequence(0, visitors - 1), block -> (pmod(digest, residents), block, true))"
-    role = "array<struct<resident_block: long, visitor_block: long, is_resident: boolean>>"
-    roles = f"concat(CAST({as_visitor} AS {role}), IF(is_home, CAST({as_resident} AS {role}), array()))"
-    met = lookup(entries, meetings, ["bucket"], "inner").join(hashed.drop("label"), _DIGEST)
-    return met.selectExpr("*", f"inline({roles})").drop("is_home", "residents", "visitors")
+
+def _cliques(hashed: DataFrame, min_cosine: float) -> DataFrame:
+    """The `clique` of each vector that visits a leader within half the linking angle: the least such leader."""
+    entries, leader = _entries(hashed), ["clique", "leader_digest"]
+    least = [F.min_by(part, "digest").alias(name) for part, name in zip(_DIGEST, leader)]
+    homes = entries.where("is_home").groupBy("bucket").agg(F.count("*").alias("size"), *least)
+    crowds = materialise(homes.where(F.col("size") > _CROWD))
+    centres = lookup(hashed.select(*_DIGEST, "embedding").toDF(*leader, "centre"), crowds, leader, "left_semi")
+    offers = lookup(entries, crowds, ["bucket"], "inner").select(*_DIGEST, *leader).distinct().join(hashed, _DIGEST)
+
+    def dot(one: str, other: str) -> str:
+        return f"aggregate(zip_with({one}, {other}, (a, b) -> double(a) * b), 0D, (sum, term) -> sum + term)"
+
+    # Vectors so long or short that their squares lose precision are left to the tiles.
+    squares = [dot(vector, vector) for vector in ("embedding", "centre")]
+    is_precise = " AND ".join(f"{square} BETWEEN 1e-100D AND 1e100D" for square in squares)
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    is_close = f"{dot('embedding', 'centre')} >= {half_angle_cosine!r}D * sqrt({' * '.join(squares)})"
+    close = lookup(offers, materialise(centres), leader, "inner").where(f"{is_precise} AND {is_close}")
+    return close.groupBy(*_DIGEST, "node", "copies").agg(F.min("clique").alias("clique"))
+
+
+def _within_cliques(cliques: DataFrame) -> DataFrame:
+    """What `_verified` would give for the pairs inside each clique."""
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    members = lookup(cliques, materialise(totals), ["clique"], "inner")
+    return members.selectExpr(*_DIGEST, "node", "rows - copies AS links", "root")
+
+
+def _tiles(hashed: DataFrame, cliques: DataFrame, tile_size: int) -> DataFrame:
+    """One row per tile, with its `table` and `members`: a block of a bucket's residents and one of its visitors.
+
+    A resident is a visitor too. The residents of a bucket's main clique live in a `wing` of their
+    own, which only outsiders visit.
+    """
+    entries = lookup(_entries(hashed), cliques.select(*_DIGEST, "clique"), _DIGEST)
+    main = entries.where("is_home AND clique IS NOT NULL").groupBy("bucket").agg(F.mode("clique").alias("main"))
+    roles = lookup(entries, materialise(main), ["bucket"]).withColumn("in_main", F.expr("(clique = main) IS TRUE"))
+    each_role = """stack(3,
+        true,                             false,   false,
+        is_home,                          in_main, true,
+        main IS NOT NULL AND NOT in_main, true,    false
+    ) AS (applies, wing, is_resident)"""
+    roles = roles.selectExpr("*", each_role).where("applies")
+
+    place, sides = ["bucket", "wing"], {"residents": "is_resident", "visitors": "NOT is_resident"}
+    sizes = roles.groupBy(*place).agg(*[F.count_if(F.expr(test)).alias(side) for side, test in sides.items()])
+    blocks = [F.ceil(F.col(side) / tile_size).alias(side) for side in sides]
+    meetings = materialise(sizes.where("residents > 0 AND visitors > IF(wing, 0, 1)").select(*place, *blocks))
+
+    met = lookup(roles, meetings, place, "inner").join(hashed.drop("label"), _DIGEST)
+    dealt = met.selectExpr("*", "explode(sequence(0, IF(is_resident, visitors, residents) - 1)) AS facing")
+    tile = F.expr("IF(is_resident, array(pmod(digest, residents), facing), array(facing, pmod(digest, visitors)))")
+    circle = F.coalesce("clique", "second_digest").alias("circle")
+    members = F.collect_list(F.struct(*_DIGEST, "node", "copies", circle, "is_resident", "embedding", "buckets"))
+    return dealt.groupBy(*place, "table", "length", "label", tile).agg(members.alias("members"))
 
 
 def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector and tile in which it links: how many rows it `links` to, and the `root` that it is joined to."""
 
-    def verify(tile: pa.Table) -> pa.Table:
-        one, other = _links(tile, min_cosine)
-        ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
-        links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
-        roots = tile["node"].take(_roots(len(tile), ends, partners))
-        result = tile.select([*_DIGEST, "node"]).append_column("links", [links]).append_column("root", roots)
-        return result.filter(links > 0)
-
-    by_tile = tiles.groupBy("bucket", "table", "length", "label", "resident_block", "visitor_block")
-    return by_tile.applyInArrow(verify, "digest long, second_digest long, node long, links long, root long")
-
-
-def _links(tile: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the close pairs that meet here first, so that a pair counts once over all tiles of all tables."""
-    table, is_resident = tile["table"][0].as_py(), tile["is_resident"].to_numpy()
-    vectors = unit_vectors(tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1))
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
-    one, other = np.nonzero(vectors[residents] @ vectors[visitors].T >= min_cosine)
-    one, other = residents[one], visitors[other]
-
-    flat_buckets = tile["buckets"].combine_chunks().flatten(recursive=True).to_numpy()
-    probes = flat_buckets.reshape(len(tile), len(tile["buckets"][0]), -1).swapaxes(0, 1)
-    digests = tile["digest"].to_numpy()
-    counts_here = (digests[one] < digests[other]) | ~visits(probes[table][one], probes[table][other])
-    one, other = one[counts_here], other[counts_here]
-    for earlier in probes[:table]:
-        is_new = ~(visits(earlier[one], earlier[other]) | visits(earlier[other], earlier[one]))
-        one, other = one[is_new], other[is_new]
-    return one, other
+    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
+        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        links, roots, copies = np.zeros(len(members), np.int64), np.arange(len(members)), members["copies"].to_numpy()
+        for tile, one, other in _links(batch, members, min_cosine):
+            ends, partners, size = np.concatenate([one, other]), np.concatenate([other, one]), tile.stop - tile.start
+            links[tile] = np.bincount(ends, copies[tile][partners], size)
+            roots[tile] = tile.start + _roots(size, ends, partners)
+        result = members.select([*_DIGEST, "node"]).append_column("links", links)
+        return result.append_column("root", members["node"].take(roots)).filter(links > 0)
+
+    schema = "digest long, second_digest long, node long, links long, root long"
+    return tiles.select("table", "members").mapInArrow(lambda batches: map(verify, batches), schema)
+
+
+def _links(
+    tiles: pa.RecordBatch, members: pa.RecordBatch, min_cosine: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile's members, and among them the close pairs that meet there first. So a pair counts only once."""
+    is_resident, digests, circles = (members[name].to_numpy(False) for name in ("is_resident", "digest", "circle"))
+    values = members["embedding"].flatten().to_numpy()
+    value_bounds = offsets_of(members["embedding"].value_lengths().to_numpy())
+    tables = len(members["buckets"][0])
+    buckets = members["buckets"].flatten(recursive=True).to_numpy().reshape(len(members), tables, -1)
+
+    bounds = offsets_of(tiles["members"].value_lengths().to_numpy())
+    for table, start, stop in zip(tiles["table"].to_pylist(), bounds, bounds[1:]):
+        tile = slice(start, stop)
+        vectors = unit_vectors(values[value_bounds[start] : value_bounds[stop]].reshape(stop - start, -1))
+        one, other = np.nonzero(vectors[is_resident[tile]] @ vectors[~is_resident[tile]].T >= min_cosine)
+        one, other = np.flatnonzero(is_resident[tile])[one], np.flatnonzero(~is_resident[tile])[other]
+        counts = circles[tile][one] != circles[tile][other]
+        if not counts.any():
+            continue
+        probes = buckets[tile].swapaxes(0, 1)
+        counts &= (digests[tile][one] < digests[tile][other]) | ~visits(probes[table][one], probes[table][other])
+        for earlier in probes[:table]:
+            one, other = one[counts], other[counts]
+            counts = ~(visits(earlier[one], earlier[other]) | visits(earlier[other], earlier[one]))
+        yield tile, one[counts], other[counts]
 
 
 def _roots(count: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:

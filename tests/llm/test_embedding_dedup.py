@@ -60,7 +60,7 @@ def test_a_crowd_cut_into_tiles_counts_every_link_once(spark, session):
     chain = [unit_vectors(random.normal(size=(1, 48)))]
     for _ in range(11):
         chain.append(turned(chain[-1], 0.96, random))
-    crowd = turned(np.repeat(chain[0], 200, axis=0), 0.999, random)
+    crowd = np.concatenate([turned(np.repeat(chain[0], 100, axis=0), cosine, random) for cosine in (0.993, 0.965)])
     vectors = random.permutation(np.concatenate([*chain, crowd, crowd[:30], crowd[:5]]))
     labels = (np.arange(len(vectors)) > 240).astype(int)
     table = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
@@ -68,6 +68,12 @@ def test_a_crowd_cut_into_tiles_counts_every_link_once(spark, session):
         assert rows_of(near_duplicates(table, recall=0.99999, tile_size=40)) == by_brute_force(vectors, labels)
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    noisy = "transform(sequence(1, 16), axis -> axis + hash(id, axis) / 4e9D) AS embedding"
+    groups = near_duplicates(spark.range(40_000).selectExpr("id AS vec_id", noisy, "1 AS label"))
+    assert rows_of(groups.groupBy("n_links", "component_id").count()) == [(39_999, 0, 40_000)]
+
+
 def test_odd_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
