@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -54,6 +56,13 @@ def owners_and_ranks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - offsets_of(sizes)[owners]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _weights(texts: pa.Array) -> np.ndarray:
     """Each text weighs a little more than its bytes, so that empty ones count too."""
     return pc.binary_length(texts).fill_null(0).to_numpy() + 64

@@ -7,8 +7,9 @@ library only reads the model file and applies its normaliser; the ids are the on
 
 from __future__ import annotations
 
+import gc
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from blotter.llm.batches import bounded_slices, cut_bytes, flat_bytes, offsets_of, text_slices
+from blotter.llm.batches import bounded_slices, cut_bytes, flat_bytes, offsets_of, release_memory, text_slices
 from blotter.llm.viterbi import SharedPrefixViterbi
 
 SPACE_MARK = "▁"
 
 _SLICE_BYTES = 2**23
-_IDS_AT_ONCE = 2**20
+_PART_BYTES = 2**19
+_IDS_AT_ONCE = 2**18
 _WORDS_AT_ONCE = 2**12
 
 
@@ -48,11 +50,9 @@ class PieceModel:
         """
 
         def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = PieceCodec(self.proto)
-            for texts in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
-                ids = codec.encode(texts)
-                round_trips = pc.equal(codec.decode(ids), texts).fill_null(True)
-                yield pa.StructArray.from_arrays([ids, round_trips], ["piece_ids", "round_trips"])
+            yield from PieceCodec(self.proto).encode_checked(batches)
+            gc.collect()
+            release_memory()
 
         encoded = F.arrow_udf(encode_all, "piece_ids array<int>, round_trips boolean")("text")
         return docs.withColumns({name: encoded[name] for name in ("piece_ids", "round_trips")})
@@ -96,12 +96,15 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        words, text_bounds = self._marked_words(texts)
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        rank = np.empty(len(order), np.int32)
-        rank[order] = np.arange(len(order))
-        by_word = self._encode_words(words.dictionary.take(order)).take(rank[words.indices.to_numpy()])
-        return pa.ListArray.from_arrays(by_word.offsets.take(text_bounds), by_word.values, mask=texts.is_null())
+        return pa.concat_arrays([ids for _, ids in self._encode_in_parts(texts)])
+
+    def encode_checked(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """The `piece_ids` of all texts in order, and whether each `round_trips`, in small arrays."""
+        for texts in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
+            for part, ids in self._encode_in_parts(texts):
+                round_trips = pc.equal(self.decode(ids), part).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, round_trips], ["piece_ids", "round_trips"])
+            release_memory()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -109,6 +112,18 @@ class PieceCodec:
         texts = [text for part in bounded_slices(sizes, _IDS_AT_ONCE) for text in self._texts(id_lists[part])]
         return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
+    def _encode_in_parts(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Small parts of `texts` with their ids. Only the distinct words of all parts are held together."""
+        parts = [(part, *self._marked_words(part)) for part in text_slices(texts, _PART_BYTES)]
+        distinct = pa.concat_arrays([words.dictionary for _, words, _ in parts]).dictionary_encode()
+        order = pc.sort_indices(distinct.dictionary).to_numpy()
+        word_ids = self._encode_words(distinct.dictionary.take(order))
+        ranks = np.argsort(order)[distinct.indices.to_numpy()]
+        for part, words, text_bounds in parts:
+            own_ranks, ranks = np.split(ranks, [len(words.dictionary)])
+            by_word = word_ids.take(own_ranks[words.indices.to_numpy()])
+            yield part, pa.ListArray.from_arrays(by_word.offsets.take(text_bounds), by_word.values, mask=part.is_null())
+
     def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of the normalised texts, each with the marks before it, and the offsets between the texts."""
         marked = (self._model.normalize(text.as_py() or "") for text in texts)

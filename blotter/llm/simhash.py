@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import bounded_slices
+from blotter.llm.batches import bounded_slices, release_memory
 from blotter.llm.documents import packed, unpacked
 from blotter.llm.text import folded_words
 from blotter.operators.graph import connected_components
@@ -85,6 +85,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": _majority_bits(batch["hashes"])})
+        release_memory()
 
     worded = docs.select(F.col("doc_id").cast("long"), folded_words("text", _WORD).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import text_slices
+from blotter.llm.batches import release_memory, text_slices
 from blotter.llm.text import or_empty
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialise
@@ -63,7 +63,9 @@ def text_scorer(score: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     """Turn a function of a few megabytes of texts into a column function."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score(part) for part in text_slices(texts, SLICE_BYTES)])
+        scores = pa.concat_arrays([score(part) for part in text_slices(texts, SLICE_BYTES)])
+        release_memory()
+        return scores
 
     return F.arrow_udf(in_slices, result_type)
 
