@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from blotter.llm.batches import flat_bytes, offsets_of, text_slices
+from blotter.llm.distinct_words import Words, cut_words, encode_by_word
+
 # The usual split of byte-level vocabularies. The group lets all but the look-ahead run in the fast regex engine.
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 _PART_CHARACTERS = 2**18
 _UP_TO_LAST_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
+_LONGEST_JOINED_WORD = 2**10
+# Whether a character that starts with this byte of UTF-8 is surely no white space.
+_STARTS_NO_BLANK = np.array([code > 32 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
 
 
 @dataclass(frozen=True)
@@ -23,22 +31,46 @@ class BytePairVocabulary:
 
     rank_lines: bytes
     end_of_text: int
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairVocabulary:
+    def load(cls, path: str) -> BytePairVocabulary:
         rank_lines = Path(path).read_bytes()
-        return cls(rank_lines, max(map(int, rank_lines.split()[1::2])) + 1, pattern)
+        return cls(rank_lines, max(map(int, rank_lines.split()[1::2])) + 1)
 
     @property
     def id_type(self) -> np.dtype:
         """The smallest little-endian type that holds every id."""
         return np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
 
-    def encoding(self) -> tiktoken.Encoding:
-        """An encoder without special tokens, so that no text can spell the end of a text."""
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_lines.splitlines())}
-        return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+    def ranks(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_lines.splitlines())}
+
+
+class BytePairEncoder:
+    """One task's encoder. It knows no special tokens, so no text can spell the end of a text."""
+
+    def __init__(self, vocabulary: BytePairVocabulary):
+        ranks = vocabulary.ranks()
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(vocabulary.end_of_text, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The lists of ids of all texts in order, in small arrays."""
+        return (ids for _, ids in encode_by_word(texts, _words, self._encode_words))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that begin with their space are encoded end to end, and told apart by the lengths of their tokens."""
+        data, offsets = flat_bytes(words)
+        sizes = np.diff(offsets)
+        joinable = _starts_word(data)[offsets[:-1]] & (1 < sizes) & (sizes <= _LONGEST_JOINED_WORD)
+        joined = (flat_bytes(part)[0].tobytes() for part in text_slices(words.filter(joinable), _PART_CHARACTERS))
+        runs = [self.encoding.encode_to_numpy(run.decode(), disallowed_special=()) for run in joined]
+        runs += [token_ids(self.encoding, word.decode()) for word in words.filter(~joinable).to_pylist()]
+
+        ids, order = np.concatenate([np.empty(0, np.uint32), *runs]), np.argsort(~joinable, kind="stable")
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes[order]))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids).take(np.argsort(order))
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
@@ -53,3 +85,18 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
         parts.append(text[start:stop])
         start = stop
     return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in [*parts, text[start:]]])
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """The spaces that something other than white space follows. No token reaches across them."""
+    starts = data == ord(" ")
+    starts[:-1] &= _STARTS_NO_BLANK[data[1:]]
+    starts[-1:] = False
+    return starts
+
+
+def _words(texts: pa.Array) -> Words:
+    data, offsets = flat_bytes(texts)
+    starts = _starts_word(data)
+    starts[offsets[offsets > 0] - 1] = False
+    return cut_words(data, offsets, np.flatnonzero(starts))

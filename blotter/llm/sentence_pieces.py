@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from blotter.llm.batches import bounded_slices, cut_bytes, flat_bytes, offsets_of, release_memory, text_slices
+from blotter.llm.batches import bounded_slices, flat_bytes, offsets_of, release_memory, text_slices
+from blotter.llm.distinct_words import Words, cut_words, encode_by_word
 from blotter.llm.viterbi import SharedPrefixViterbi
 
 SPACE_MARK = "▁"
 
 _SLICE_BYTES = 2**23
-_PART_BYTES = 2**19
 _IDS_AT_ONCE = 2**18
 _WORDS_AT_ONCE = 2**12
 
@@ -96,12 +96,12 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        return pa.concat_arrays([ids for _, ids in self._encode_in_parts(texts)])
+        return pa.concat_arrays([ids for _, ids in encode_by_word(texts, self._marked_words, self._encode_words)])
 
     def encode_checked(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The `piece_ids` of all texts in order, and whether each `round_trips`, in small arrays."""
         for texts in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
-            for part, ids in self._encode_in_parts(texts):
+            for part, ids in encode_by_word(texts, self._marked_words, self._encode_words):
                 round_trips = pc.equal(self.decode(ids), part).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, round_trips], ["piece_ids", "round_trips"])
             release_memory()
@@ -112,38 +112,23 @@ class PieceCodec:
         texts = [text for part in bounded_slices(sizes, _IDS_AT_ONCE) for text in self._texts(id_lists[part])]
         return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
-    def _encode_in_parts(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
-        """Small parts of `texts` with their ids. Only the distinct words of all parts are held together."""
-        parts = [(part, *self._marked_words(part)) for part in text_slices(texts, _PART_BYTES)]
-        distinct = pa.concat_arrays([words.dictionary for _, words, _ in parts]).dictionary_encode()
-        order = pc.sort_indices(distinct.dictionary).to_numpy()
-        word_ids = self._encode_words(distinct.dictionary.take(order))
-        ranks = np.argsort(order)[distinct.indices.to_numpy()]
-        for part, words, text_bounds in parts:
-            own_ranks, ranks = np.split(ranks, [len(words.dictionary)])
-            by_word = word_ids.take(own_ranks[words.indices.to_numpy()])
-            yield part, pa.ListArray.from_arrays(by_word.offsets.take(text_bounds), by_word.values, mask=part.is_null())
-
-    def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of the normalised texts, each with the marks before it, and the offsets between the texts."""
+    def _marked_words(self, texts: pa.Array) -> Words:
+        """The words of the normalised texts, each with the marks before it."""
         marked = (self._model.normalize(text.as_py() or "") for text in texts)
         data, offsets = flat_bytes(pa.array([text.encode() for text in marked], pa.large_binary()))
         first, second, third = SPACE_MARK.encode()
         is_mark = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-        starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[3 : len(is_mark)] = is_mark[3:] & ~is_mark[:-3]
-        starts_word[offsets] = True
-        word_bounds = np.flatnonzero(starts_word)
-        return cut_bytes(data, word_bounds).dictionary_encode(), np.searchsorted(word_bounds, offsets)
+        return cut_words(data, offsets, np.flatnonzero(is_mark[3:] & ~is_mark[:-3]) + 3)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        order = pc.sort_indices(words).to_numpy()
+        parts = (words.take(order[start : start + _WORDS_AT_ONCE]) for start in range(0, len(words), _WORDS_AT_ONCE))
         ids, bounds, id_of = array("i"), array("i", [0]), self._ids.get
         for pieces in self._viterbi.segment(word for part in parts for word in part.cast(pa.string()).to_pylist()):
             own = list(map(id_of, pieces))
             ids.extend(self._with_unknown(pieces) if None in own else own)
             bounds.append(len(ids))
-        return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.int32))
+        return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.int32)).take(np.argsort(order))
 
     def _with_unknown(self, pieces: list[str]) -> list[int]:
         """Spell unknown characters in bytes if the model can. If not, a run of them is one unknown piece."""

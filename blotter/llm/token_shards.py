@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import cut_bytes, flat_bytes, offsets_of, owners_and_ranks, row_slices
-from blotter.llm.byte_pairs import BytePairVocabulary, token_ids
+from blotter.llm.batches import cut_bytes, flat_bytes, offsets_of, owners_and_ranks, release_memory, row_slices
+from blotter.llm.byte_pairs import BytePairEncoder, BytePairVocabulary
 from blotter.llm.feistel import FeistelPermutation
 from blotter.llm.text import or_empty
 from blotter.operators.joins import lookup
@@ -37,12 +37,12 @@ SEQUENCES_PER_SHARD = 2048
 
 _MANIFEST = "manifest.json"
 _GUARD = "\n"
-_SLICE_BYTES = 2**18
+_SLICE_BYTES = 2**24
 _RECORDS_AT_ONCE = 128
 _WRITE_SETTINGS = {
     # Frees the disk of one wave's shuffle before the next begins.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A row holds up to a slice of tokens, so the usual 4,096 rows at once would be a gigabyte.
+    # A row holds the tokens of many documents, so the usual 4,096 rows at once would be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "32",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
 }
@@ -170,17 +170,22 @@ def _token_runs(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     Neighbouring rows with consecutive ids stay together in the stream, so they are placed as one.
     """
 
+    def as_runs(doc_ids: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+        lengths = ids.value_lengths().to_numpy()
+        closed = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), vocabulary.end_of_text)
+        firsts = np.flatnonzero(np.diff(doc_ids, prepend=doc_ids[0]) != 1)
+        bounds = offsets_of(lengths + 1)[np.append(firsts, len(lengths))]
+        packed = cut_bytes(closed.astype(vocabulary.id_type), bounds * vocabulary.id_type.itemsize)
+        return pa.record_batch({"doc_id": doc_ids[firsts], "length": np.diff(bounds), "ids": packed.cast("binary")})
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = vocabulary.encoding()
+        encoder = BytePairEncoder(vocabulary)
         for rows in row_slices(batches, "text", _SLICE_BYTES):
-            ids = [token_ids(encoding, text) for text in rows["text"].to_pylist()]
-            lengths = np.array([len(own) for own in ids])
-            closed = np.insert(np.concatenate(ids), np.cumsum(lengths), vocabulary.end_of_text)
-            doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-            firsts = np.flatnonzero(np.diff(doc_ids, prepend=doc_ids[0]) != 1)
-            bounds = offsets_of(lengths + 1)[np.append(firsts, len(lengths))]
-            packed = cut_bytes(closed.astype(vocabulary.id_type), bounds * vocabulary.id_type.itemsize)
-            yield pa.record_batch({"doc_id": doc_ids[firsts], "length": np.diff(bounds), "ids": packed.cast("binary")})
+            waiting = rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            for ids in encoder.encode(rows["text"]):
+                doc_ids, waiting = np.split(waiting, [len(ids)])
+                yield as_runs(doc_ids, ids)
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     runs = texts.mapInArrow(tokenise, "doc_id long, length long, ids binary")

@@ -1,8 +1,11 @@
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import queries
-from blotter.llm.byte_pairs import BytePairVocabulary, token_ids
+from blotter.llm.byte_pairs import BytePairEncoder, BytePairVocabulary, token_ids
 from blotter.llm.feistel import FeistelPermutation
 from blotter.llm.token_shards import TokenShards
 from blotter.session import settings
@@ -18,7 +21,7 @@ def vocabulary():
 def stream_text(sequences, vocabulary):
     """The sequences put back in stream order and decoded, with a NUL for each end of a text."""
     packed = b"".join(ids for _, ids in rows_of(sequences, "sequence_no", "token_ids"))
-    stream, encoding = np.frombuffer(packed, vocabulary.id_type), vocabulary.encoding()
+    stream, encoding = np.frombuffer(packed, vocabulary.id_type), BytePairEncoder(vocabulary).encoding
     texts = np.split(stream, np.flatnonzero(stream == vocabulary.end_of_text) + 1)
     return "\0".join(encoding.decode(text[:-1].tolist()) for text in texts)
 
@@ -44,8 +47,17 @@ def test_the_permutation_mixes_and_depends_on_its_key():
         huge.forward(np.array([-1]))
 
 
+def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(vocabulary):
+    chance, encoder = random.Random(0), BytePairEncoder(vocabulary)
+    symbols = [*"    \n\t\x1c\x85\xa0\u2003\u3000\u1680'.1éя語—", "the", "s", "re"]
+    mixed = ["".join(chance.choices(symbols, k=chance.randrange(30))) for _ in range(20_000)]
+    for texts in ([*mixed, " " + "x" * 3000], [""], [" "], ["a ", "b"]):
+        found = [ids for part in encoder.encode(pa.array(texts)) for ids in part.to_pylist()]
+        assert found == list(map(encoder.encoding.encode_ordinary, texts))
+
+
 def test_a_long_text_gets_the_same_ids_in_parts(vocabulary):
-    text, encoding = "It's  a\n \nlong, long   text. " * 30_000, vocabulary.encoding()
+    text, encoding = "It's  a\n \nlong, long   text. " * 30_000, BytePairEncoder(vocabulary).encoding
     assert token_ids(encoding, text).tolist() == encoding.encode_ordinary(text)
 
 
