@@ -7,6 +7,7 @@ each text's worst window and learning the text's label from that window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ _WORDS_AT_ONCE = 2**15
 _WINDOWS_AT_ONCE = 512
 # By how many standard errors a feature's lean towards toxic texts is discounted.
 _DOUBT = 3.5
+# The chance that a window's label is wrong, because its text's label is or the abuse lies in another window.
+_LABEL_NOISE = 0.1
 
 
 @dataclass(frozen=True)
@@ -156,12 +159,12 @@ class ToxicityClassifier:
         return so_far[cut.stops] - so_far[cut.starts]
 
     def _learn(self, cut: WordWindows, windows: np.ndarray, targets: np.ndarray, optimiser: Adam, pace: float) -> None:
-        """One step down the mean cross-entropy of some windows."""
+        """One step down the mean cross-entropy of some windows, whose labels may be wrong."""
         indices, present = cut.grid(windows)
         used = np.unique(indices[indices < len(cut.words)])
         inputs, indices = WordInputs(self.whole, self.grams, cut.words.take(used)), np.searchsorted(used, indices)
         run = self._run(inputs.vectors, indices, present)
-        gradients, at_steps = run.backward((sigmoid(run.logits) - targets) / len(targets))
+        gradients, at_steps = run.backward(noisy_label_gradient(run.logits, targets) / len(targets))
         at_vectors = [np.bincount(indices.ravel(), at.ravel(), len(used) + 1) for at in at_steps.swapaxes(0, 1)]
         optimiser.step(gradients, _RATE * pace)
         inputs.descend(np.array(at_vectors, np.float32).T, _EMBEDDING_RATE * pace)
@@ -174,6 +177,15 @@ def fit_classifier(
     return ToxicityClassifier.train(*labelled_sample(docs, labels.where("label IN (0, 1)"), bound), rounds)
 
 
+def noisy_label_gradient(logits: np.ndarray, labels: np.ndarray, noise: float = _LABEL_NOISE) -> np.ndarray:
+    """The gradient at the logits of the cross-entropy of labels that were flipped with the chance `noise`.
+
+    It fades where the network is sure that a label is wrong, so mislabelled texts are not learnt by heart.
+    """
+    evidence = (2 * labels - 1) * math.log((1 - noise) / noise)
+    return sigmoid(logits) - sigmoid(logits + evidence)
+
+
 def _initial_embeddings(cut: WordWindows, targets: np.ndarray) -> tuple[Embedding, Embedding]:
     """Count in how many toxic and clean texts each word occurs. An n-gram has the counts of all its words."""
     texts_with_word = np.zeros((2, len(cut.words)))

@@ -4,7 +4,8 @@ import pytest
 
 from blotter.llm import queries
 from blotter.llm.recurrent import Pass, initial_weights
-from blotter.llm.toxicity import ToxicityClassifier, fit_classifier
+from blotter.llm.toxicity import ToxicityClassifier, fit_classifier, noisy_label_gradient
+from blotter.llm.training import sigmoid
 from blotter.llm.word_windows import STRIDE, WINDOW, WordWindows
 from tests.llm.support import assert_gradient, assert_travels_alone, documents, numbered, prose, with_clashing
 from tests.support import rows_of
@@ -37,6 +38,13 @@ def test_gradients_match_the_change_of_the_logits():
         assert_gradient(lambda: Pass(weights, inputs, present).logits @ shares, values, gradient)
 
 
+def test_a_surely_wrong_label_teaches_next_to_nothing():
+    logits, labels = np.array([-9.0, -1.0, 0.5, 2.0, 9.0]), np.array([1, 1, 0, 1, 0])
+    gradient = noisy_label_gradient(logits, labels, noise=0.1)
+    assert_gradient(lambda: -np.log(0.1 + 0.8 * sigmoid((2 * labels - 1) * logits)).sum(), logits, gradient)
+    assert abs(gradient[[0, -1]]).max() < 0.01 < abs(gradient[1:-1]).min()
+
+
 def test_windows_overlap_and_cover_every_word():
     lengths = [0, 1, WINDOW, WINDOW + 1, 3 * STRIDE + WINDOW, 500]
     cut = WordWindows.of(pa.array([", ".join(map(str, range(length))) for length in lengths]))
