@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import release_memory, text_slices
@@ -39,24 +39,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     """Distinct whole texts of `docs` and their labels (`doc_id`, `label`), drawn at random within the bound.
 
     The draw depends only on the ids, not on how the tables are partitioned. Null labels and ids are
-    left out, a null text is empty, and a text that does not fit in what is left of the bound is skipped.
+    left out, a null text is empty, and rows that share an id offer one of their texts. Texts are chosen
+    by their sizes before any is fetched, so those beyond the bound never leave the executors.
     """
     known = labels.select("doc_id", "label").dropna()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
     counted = lookup(known.withColumn("draw", draw), materialise(known.groupBy("label").count()), ["label"], "inner")
     drawn = materialise(counted.where(F.col("draw") * F.col("count") < bound.documents).drop("count"))
     candidates = lookup(docs.select("doc_id", or_empty("text").alias("text")), drawn, ["doc_id"], "inner")
-    distinct = candidates.groupBy("text", "label").agg(F.min("draw").alias("draw"))
-
-    texts, targets, documents, text_bytes = [], [], Counter(), Counter()
-    for text, label, _ in distinct.orderBy("draw", "label", "text").toLocalIterator(prefetchPartitions=True):
-        size = len(text.encode())
-        if documents[label] < bound.documents and text_bytes[label] + size <= bound.text_bytes:
-            texts.append(text)
-            targets.append(label)
+    candidates = materialise(candidates.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")}))
+
+    offers = candidates.groupBy("draw", "label").agg(F.min(F.struct("digest", "size")).alias("offer"))
+    chosen = _within_bound(sorted(offers.select("draw", "label", "offer.*").collect()), bound)
+    if not chosen:
+        return [], []
+    digests = ", ".join(f"{digest}L" for digest, _ in chosen)
+    texts = dict(candidates.where(f"digest IN ({digests})").select("digest", "text").distinct().collect())
+    return [texts[digest] for digest, _ in chosen], [label for _, label in chosen]
+
+
+def _within_bound(offers: Iterable[Row], bound: SampleBound) -> list[tuple[int, Any]]:
+    """The distinct digests and labels of the offers, in order, without those that no longer fit in the bound."""
+    chosen, documents, text_bytes = {}, Counter(), Counter()
+    for _, label, digest, size in offers:
+        fits = documents[label] < bound.documents and text_bytes[label] + size <= bound.text_bytes
+        if fits and (digest, label) not in chosen:
+            chosen[digest, label] = size
             documents[label] += 1
             text_bytes[label] += size
-    return texts, targets
+    return list(chosen)
 
 
 def text_scorer(score: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

@@ -3,6 +3,7 @@ from zlib import crc32
 
 from blotter.llm.queries import read_table, training_labels
 from blotter.llm.training import SampleBound, labelled_sample
+from blotter.session import settings
 from tests.llm.support import documents
 from tests.support import rows_of
 
@@ -27,6 +28,22 @@ def test_the_sample_holds_copies_once_and_no_null_label(spark):
     assert labelled_sample(docs.limit(0), labels.limit(0), SampleBound(10, 100)) == ([], [])
 
 
+def test_rows_that_share_an_id_offer_one_text(spark):
+    rows = spark.range(500).selectExpr("7L AS doc_id", "string(id) AS text")
+    texts, labels = labelled_sample(rows, spark.sql("SELECT 7L AS doc_id, 1 AS label"), SampleBound(10, 100))
+    assert len(texts) == 1 and labels == [1]
+
+
+def test_the_sample_takes_no_job_for_each_shuffle_partition(spark):
+    rows = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS label", "string(id) AS text")
+    unmerged = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    with settings(spark, unmerged):
+        assert len(labelled_sample(rows, rows, SampleBound(100, 1000))[0]) == 200
+    assert 0 < len(set(jobs()) - before) < 20
+
+
 def test_held_out_labels_are_never_offered_for_training(spark, corpus_dir):
     known = rows_of(read_table(spark, corpus_dir, "labels"), "doc_id", "toxic")
     wanted = [(doc_id, label) for doc_id, label in known if crc32(str(doc_id).encode()) % 5]
