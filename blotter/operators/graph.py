@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
+from blotter.operators.joins import gathered_if_tiny, lookup, memory_bytes
 from blotter.sources.scratch import materialise, scratch_zone
 
 
@@ -18,11 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the neighbour, or itself, with the least hash. That shrinks any
     graph by a constant factor on average, so even a long chain takes a logarithmic number of ever
     smaller passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Hubs and giant components are aggregated before they are shuffled, and split in joins.
+    Hubs and giant components are aggregated before they are shuffled, and split in joins. Once
+    the graph has shrunk to a few megabytes, the remaining passes take no shuffle.
     """
     graph = materialise(_both_ways(edges))
     merges = []
-    while not merges or not graph.isEmpty():
+    while not merges or memory_bytes(graph):
+        graph = gathered_if_tiny(graph)
         own, other = (F.xxhash64(end, F.lit(len(merges))) for end in ("a", "b"))
         winner = F.min_by(F.when(own < other, F.col("a")).otherwise(F.col("b")), F.least(own, other))
         merge = materialise(graph.groupBy(F.col("a").alias("node")).agg(winner.alias("component")))
@@ -36,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = lookup(members, merge.toDF("component", "merged"), ["component"])
         members = followed.select("node", F.coalesce("merged", "component").alias("component"))
     members = materialise(members)
-    names = materialise(members.groupBy("component").agg(F.min("node").alias("least")))
+    names = materialise(gathered_if_tiny(members).groupBy("component").agg(F.min("node").alias("least")))
     return lookup(members, names, ["component"], "inner").selectExpr("node", "least AS component")
 
 

@@ -25,6 +25,8 @@ _HEAP_SHARE = 1 / 16
 _WORD = 8
 # So few stored bytes are one task's work anyway, and are measured without a shuffle.
 _ONE_TASK_BYTES = 2**20
+# Rows that weigh no more in memory are grouped faster by one task than by a shuffle.
+_ONE_TASK_MEMORY = 4 * 2**20
 
 # The latest measurements, each with the plan and the files that it holds for.
 _measurements: deque[_Measurement] = deque(maxlen=256)
@@ -118,6 +120,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return memory_bytes(table) <= _broadcast_limit(table)
 
 
+def gathered_if_tiny(table: DataFrame) -> DataFrame:
+    """A stored table of a few megabytes as one partition, which needs no shuffle to be grouped. Others stay spread."""
+    return table.coalesce(1) if memory_bytes(table) <= min(_ONE_TASK_MEMORY, _broadcast_limit(table)) else table
+
+
 def memory_bytes(table: DataFrame) -> int:
     """What a table's rows weigh in memory. The same plan over the same files is measured only once.
 

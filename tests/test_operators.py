@@ -22,6 +22,7 @@ from blotter.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     file_bytes,
     fits_broadcast,
+    gathered_if_tiny,
     lookup,
     memory_bytes,
     salted_join,
@@ -208,6 +209,17 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert {name: set(nodes) for name, nodes in found} == {min(group): group for group in groups}
 
 
+def test_components_of_a_graph_that_is_tiny_only_after_some_passes(spark):
+    edges = spark.range(150_000).where("id % 10 > 0").selectExpr("id AS a", "id - 1 AS b")
+    components = connected_components(edges)
+    assert components.count() == components.where("component = node - node % 10").count() == 150_000
+
+
+def test_only_a_tiny_table_is_grouped_without_a_shuffle(spark):
+    for rows, is_shuffled in ((1000, False), (1_000_000, True)):
+        assert ("Exchange" in plan_of(gathered_if_tiny(materialise(spark.range(rows))).distinct())) == is_shuffled
+
+
 def as_links(edges):
     return edges.selectExpr("explode(array(a, b)) AS node", "struct(a, b) AS link")
 
