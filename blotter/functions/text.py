@@ -89,3 +89,8 @@ class Replace:
 def canonical_name(label: Column | str, rules: Sequence[Rename | Replace]) -> Column:
     """Apply name rules in order, each to the result of the one before."""
     return reduce(lambda name, rule: rule(name), rules, as_column(label))
+
+
+def quoted_name(name: str) -> str:
+    """Any column or field name as SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"

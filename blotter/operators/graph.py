@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import gathered_if_tiny, lookup, memory_bytes
+from blotter.operators.joins import gathered_if_tiny, lookup
+from blotter.operators.weights import is_empty
 from blotter.sources.scratch import materialise, scratch_zone
 
 
@@ -23,19 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = materialise(_both_ways(edges))
     merges = []
-    while not merges or memory_bytes(graph):
+    while not merges or not is_empty(graph):
         graph = gathered_if_tiny(graph)
         own, other = (F.xxhash64(end, F.lit(len(merges))) for end in ("a", "b"))
         winner = F.min_by(F.when(own < other, F.col("a")).otherwise(F.col("b")), F.least(own, other))
         merge = materialise(graph.groupBy(F.col("a").alias("node")).agg(winner.alias("component")))
         merges.append(merge)
         for end in ("a", "b"):
-            graph = lookup(graph, merge.toDF(end, "merged"), [end], "inner").drop(end).withColumnRenamed("merged", end)
+            renamed = lookup(graph, merge.toDF(end, "merged"), [end], "inner", part_of=merge)
+            graph = renamed.drop(end).withColumnRenamed("merged", end)
         graph = materialise(graph.where("a <> b").distinct())
 
     members = merges[0]
     for merge in merges[1:]:
-        followed = lookup(members, merge.toDF("component", "merged"), ["component"])
+        followed = lookup(members, merge.toDF("component", "merged"), ["component"], part_of=merge)
         members = followed.select("node", F.coalesce("merged", "component").alias("component"))
     members = materialise(members)
     names = materialise(gathered_if_tiny(members).groupBy("component").agg(F.min("node").alias("least")))
@@ -51,9 +53,9 @@ def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
     """
     zone = scratch_zone(members.sparkSession)
     frontier, hops = sources, 0
-    while hops == 0 or not frontier.isEmpty():
+    while hops == 0 or not is_empty(frontier):
         hops += 1
-        marked = materialise(lookup(members, frontier.select("node", "label"), ["node"]))
+        marked = materialise(lookup(members, frontier.select("node", "label"), ["node"], part_of=frontier))
         offers = marked.dropna(subset="label").groupBy("link").agg(F.min("label").alias("label"))
         members = marked.where("label IS NULL").drop("label")
         reached = lookup(members, offers, ["link"], "inner").groupBy("node").agg(F.min("label").alias("label"))

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import math
 import operator
-from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import reduce
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from blotter.functions.text import quoted_name
+from blotter.operators.weights import WORD_BYTES, memory_bytes
 from blotter.session import shuffle_tasks
 
 # The most that a lookup table may weigh in memory, in bytes, and still be sent to every executor.
@@ -22,16 +20,9 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 # A hash table takes several times the bytes of its rows, so a small heap lowers the default to this share of it.
 _HEAP_SHARE = 1 / 16
 
-_WORD = 8
-# So few stored bytes are one task's work anyway, and are measured without a shuffle.
-_ONE_TASK_BYTES = 2**20
 # Rows that weigh no more in memory are grouped faster by one task than by a shuffle.
 _ONE_TASK_MEMORY = 4 * 2**20
 
-# The latest measurements, each with the plan and the files that it holds for.
-_measurements: deque[_Measurement] = deque(maxlen=256)
-_measurements_lock = Lock()
-
 
 def lookup(
     rows: DataFrame,
@@ -102,7 +93,7 @@ def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataF
     The keys of `others` are hashed into a bitmap that cannot outgrow the broadcast limit, however many
     there are. The fuller it gets, the more false matches the first part holds. Null matches nothing.
     """
-    words = max(1, _broadcast_limit(rows) // (4 * _WORD))
+    words = max(1, _broadcast_limit(rows) // (4 * WORD_BYTES))
     word = F.when(F.isnotnull(key), F.pmod(F.shiftright(F.xxhash64(key), 6), words))
     bit = F.expr(f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))")
     bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
@@ -125,25 +116,6 @@ def gathered_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if memory_bytes(table) <= min(_ONE_TASK_MEMORY, _broadcast_limit(table)) else table
 
 
-def memory_bytes(table: DataFrame) -> int:
-    """What a table's rows weigh in memory. The same plan over the same files is measured only once.
-
-    The size of the files is no guide, since Parquet shrinks repeated values without limit.
-    """
-    key = (table.semanticHash(), hash(frozenset(table.inputFiles())), file_bytes(table))
-    with _measurements_lock:
-        measurement = next((known for known in _measurements if known.is_of(key, table)), None)
-        if measurement is None:
-            _measurements.append(measurement := _Measurement(key, table))
-    return measurement.size()
-
-
-def file_bytes(table: DataFrame) -> int:
-    """How many stored bytes a table is computed from. This runs no job."""
-    scans = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-
-
 def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
     """One row per row of `names` and distinct substring of its name in lower case, the empty one included.
 
@@ -159,27 +131,6 @@ def substrings(names: DataFrame, column: str, into: str) -> DataFrame:
     return names.withColumn(into, F.explode(F.array_distinct(pieces)))
 
 
-@dataclass
-class _Measurement:
-    """The size of a table, which the first thread to ask measures for all."""
-
-    key: tuple
-    table: DataFrame
-    known_size: int | None = None
-    lock: Lock = field(default_factory=Lock)
-
-    def is_of(self, key: tuple, table: DataFrame) -> bool:
-        return self.key == key and self.table.sparkSession is table.sparkSession and self.table.sameSemantics(table)
-
-    def size(self) -> int:
-        with self.lock:
-            if self.known_size is None:
-                rows = self.table.coalesce(1) if file_bytes(self.table) <= _ONE_TASK_BYTES else self.table
-                row_bytes = " + ".join(_value_bytes(_quoted(column.name), column.dataType) for column in rows.schema)
-                self.known_size = rows.selectExpr(f"sum({_WORD} + {row_bytes})").collect()[0][0] or 0
-            return self.known_size
-
-
 def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None, null_safe: bool
 ) -> DataFrame:
@@ -200,7 +151,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> dict[int, int]:
 
 def _row_hash(rows: DataFrame) -> Column:
     """Spark hashes no maps, so they are hashed as text."""
-    values = [f"string({_quoted(name)})" if "map<" in kind else _quoted(name) for name, kind in rows.dtypes]
+    values = [f"string({quoted_name(name)})" if "map<" in kind else quoted_name(name) for name, kind in rows.dtypes]
     return F.expr(f"xxhash64({', '.join(values)})")
 
 
@@ -210,23 +161,3 @@ def _broadcast_limit(table: DataFrame) -> int:
         return int(limit)
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
     return min(DEFAULT_BROADCAST_LIMIT, int(heap * _HEAP_SHARE))
-
-
-def _value_bytes(value: str, kind: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a row: one word, and whatever that points to."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = f"octet_length({value})"
-    elif isinstance(kind, T.StructType):
-        content = " + ".join(_value_bytes(f"{value}.{_quoted(part.name)}", part.dataType) for part in kind)
-    elif isinstance(kind, T.ArrayType):
-        content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
-    elif isinstance(kind, T.MapType):
-        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _value_bytes(f"map_entries({value})", T.ArrayType(entry))
-    else:
-        return f"{_WORD}L"
-    return f"{_WORD}L + coalesce({content}, 0)"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -119,7 +119,7 @@ class Build:
         if name in RAW_COLUMNS:
             return read_raw(self.spark, self.raw_dir, name)
         if self.is_published(name):
-            return kept(self.published.read_all(name))
+            return self.published.read(name)
 
         table = CATALOG[name]
         if table.zone is None:

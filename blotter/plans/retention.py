@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from blotter.plans.runs import RunLog
-from blotter.sources.zone import Zone
+from blotter.sources.zone import Zone, version_of
 
 
 def unused_versions(zones: Sequence[Zone]) -> list[str]:
@@ -19,7 +19,7 @@ def unused_versions(zones: Sequence[Zone]) -> list[str]:
         if published := RunLog(zone).published():
             tables += [(name, *home) for name, home in published.tables.items()]
     in_use = {
-        f"{zone.root.qualified()}/{name}/{folder.split('/')[0]}"
+        f"{zone.root.qualified()}/{name}/{version_of(folder)}"
         for name, zone, manifest in tables
         for folder in manifest.folders
     }

@@ -26,6 +26,11 @@ class PublishedBuild:
     as_of: date
     tables: Mapping[str, tuple[Zone, Manifest]]
 
+    def read(self, name: str) -> DataFrame:
+        """A table without its side output."""
+        zone, manifest = self.tables[name]
+        return zone.read(name, manifest)
+
     def read_all(self, name: str) -> DataFrame:
         """A table together with its side output."""
         zone, manifest = self.tables[name]

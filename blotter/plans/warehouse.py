@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.dispositions import kept
 from blotter.operators.integrity import id_counts, key_usage, orphan_rows
 from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build
@@ -63,7 +62,7 @@ def register_views(spark: SparkSession, zone_dir: str) -> list[str]:
     if published is None:
         raise FileNotFoundError(f"{zone_dir} holds no finished build")
     for name in published.tables:
-        kept(published.read_all(name)).createOrReplaceTempView(name)
+        published.read(name).createOrReplaceTempView(name)
     return list(published.tables)
 
 

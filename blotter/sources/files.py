@@ -6,6 +6,7 @@ import json
 import uuid
 from bisect import bisect
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,10 @@ class Location:
                 else:
                     yield prefix + handle.getName(), entry.getLen()
 
+    def stored_bytes(self) -> int:
+        """The size of all files here."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files are added, removed or rewritten here."""
         summary = self._system.getContentSummary(self._handle)
@@ -89,13 +94,27 @@ class Location:
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was written by another job in the meantime")
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Create a folder of a fresh name in this one. It goes away when the application ends."""
+    def new_folder(self, prefix: str) -> Location:
+        """Create a folder of a fresh name in this one."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(folder._handle)
+        return folder
+
+    def new_temporary_folder(self, prefix: str) -> Location:
+        """A `new_folder` that goes away when the application ends."""
+        folder = self.new_folder(prefix)
         self._system.deleteOnExit(folder._handle)
         return folder
 
+    @contextmanager
+    def folder_for_a_while(self, prefix: str) -> Iterator[Location]:
+        """A `new_folder` that goes away when the block ends."""
+        folder = self.new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._handle, True)
+
     def _matches(self, pattern: str):
         return self._system.globStatus((self / pattern)._handle) or []
 

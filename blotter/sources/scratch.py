@@ -4,29 +4,48 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.weights import with_weight, write_and_weigh
 from blotter.sources.files import Location
 from blotter.sources.zone import Zone
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """A new folder under `spark.checkpoint.dir` that lasts until the application, or the `scratch_scope`, ends."""
+    if scope := _scope.get():
+        return scope.new_folder("step").path
     return Location(spark, _shared_root(spark)).new_temporary_folder("blotter").path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables of a block go away at its end, as they must in a stream that runs for months."""
+    with Location(spark, _shared_root(spark)).folder_for_a_while("blotter") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def scratch_zone(spark: SparkSession) -> Zone:
     """An empty zone in a new scratch folder."""
     return Zone(spark, scratch_folder(spark))
 
 
 def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute `rows` once into scratch Parquet, which cuts their lineage and reveals their size."""
+    """Compute `rows` once into scratch Parquet, which cuts their lineage and weighs them."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    weight = write_and_weigh(rows, lambda observed: observed.write.parquet(path, compression=compression))
+    return with_weight(spark.read.schema(rows.schema).parquet(path), weight)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_number
 from blotter.functions.periods import fiscal_year, half_year
-from blotter.operators.joins import file_bytes, lookup
+from blotter.operators.joins import lookup
 from blotter.operators.reshape import unpivot
+from blotter.operators.weights import file_bytes
 from blotter.sources.scratch import materialise
 
 _CHEAP_TO_READ_AGAIN = 8 * 2**20

@@ -7,35 +7,52 @@ make up the table:
     <zone>/<table>/version=<stamp>/[year=2016/...]part-*.parquet
     <zone>/<table>/_manifests/00000001.json
 
-Readers see the old table or the new one, never a mixture. Nothing is ever deleted here;
-`blotter.plans.retention` lists the folders that are no longer needed.
+Readers see the old table or the new one, never a mixture. Appending merges the small folders that
+have piled up. Nothing is ever deleted here; `blotter.plans.retention` lists the folders that are no
+longer needed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from bisect import bisect
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.dispositions import DISPOSITION, kept, set_aside
+from blotter.operators.dispositions import DISPOSITION, KEPT, kept, set_aside
+from blotter.operators.weights import with_weight, write_and_weigh
 from blotter.sources.files import Journal, Location
 
+# So many versions of one size class are merged into one. A version beyond the last class is left
+# alone, so a row is copied only a few times and a bulk load never.
+MERGED_AT_ONCE = 16
+SIZE_CLASSES = (32 * 2**20, 512 * 2**20)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a table consists of. `mark` is the writer's note of how far it has got."""
+    """What a table consists of.
+
+    `mark` is the writer's note of how far it has got, and `weight` what the kept rows take in memory.
+    `derived` has the SQL for those of `partition_by` that are no columns of the table. `sizes` has
+    the stored bytes of each version that an append has looked at.
+    """
 
     schema: dict[str, Any]
     partition_by: list[str]
     folders: list[str]
     mark: str | int | None = None
+    weight: int | None = None
+    derived: dict[str, str] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 class Zone:
@@ -56,7 +73,8 @@ class Zone:
 
     def read(self, name: str, manifest: Manifest | None = None) -> DataFrame:
         """The table as it is now, or as an earlier manifest had it. Later writes do not affect the result."""
-        return kept(self.read_all(name, manifest))
+        manifest = self._require(name, manifest or self.manifest(name))
+        return with_weight(kept(self._scan(name, manifest)), manifest.weight)
 
     def side_output(self, name: str) -> DataFrame:
         """The rows that were set aside when the table was written."""
@@ -74,11 +92,13 @@ class Zone:
         partition_by: Sequence[str] = (),
         mark: str | int | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        derived: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Store `rows` and return them as read back from their files.
 
-        'create' refuses a table that exists. `audit` sees the written rows before they are
-        published; if it raises, the table stays as it was.
+        'create' refuses a table that exists. After 'append', the new rows are the manifest's last
+        folder. `audit` sees the written rows before they are published; if it raises, the table
+        stays as it was. The table can be divided by values that are `derived` from its columns by SQL.
         """
         if mode not in ("replace", "append", "create"):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -86,42 +106,45 @@ class Zone:
         current = _latest(journal)
         if DISPOSITION in rows.columns:
             partition_by = [DISPOSITION, *partition_by]
-        written = Manifest(rows.schema.jsonValue(), list(partition_by), [_new_version()], mark)
+        layout = Manifest(rows.schema.jsonValue(), list(partition_by), [], mark, derived=dict(derived or {}))
         if current and mode == "create":
             raise FileExistsError(f"table {name} already exists in {self.root.path}")
-        if current and mode == "append" and _layout(current) != _layout(written):
-            raise ValueError(f"cannot append {_layout(written)} to table {name}, which is {_layout(current)}")
+        if current and mode == "append" and _layout(current) != _layout(layout):
+            raise ValueError(f"cannot append {_layout(layout)} to table {name}, which is {_layout(current)}")
 
-        self._save(name, rows, written)
-        stored = kept(self._scan(name, written))
+        written = self._save(name, rows, layout)
+        stored = self.read(name, written)
         if audit:
             audit(stored)
-        earlier = current.folders if current and mode == "append" else []
-        journal.add(asdict(replace(written, folders=earlier + written.folders)))
+        if current and mode == "append":
+            written = _followed_by(self._compacted(name, current), written)
+        journal.add(asdict(written))
         return stored
 
-    def rewrite_partitions(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_partitions(
+        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame], mark: str | int | None = None
+    ) -> None:
         """Replace the partitions in which rows of `touched` fall by `change` of their rows, in one step.
 
-        The table must be divided by whole numbers. A partition for which `change` returns nothing is
-        emptied, and the files of all other partitions are not even listed.
+        The table must be divided by whole numbers, and a partition includes its side output. One for
+        which `change` returns nothing is emptied, and rows that it returns for others are added to
+        those. The files of all other partitions are not even listed.
         """
         journal = self._journal(name)
         current = self._require(name, _latest(journal))
-        partitions = touched.select(*current.partition_by).distinct().collect()
-        if not partitions:
+        keys = [column for column in current.partition_by if column != DISPOSITION]
+        outdated = {_partition_folder(keys, values) for values in touched.select(*keys).distinct().collect()}
+        if not outdated:
             return
-        outdated = {_partition_folder(current.partition_by, values) for values in partitions}
         leaves = [f"{column}=*" for column in current.partition_by]
         old, untouched = [], []
         for folder in current.folders:
             for partition in [folder] if "/" in folder else (self.root / name).glob("/".join([folder, *leaves])):
-                (old if partition.split("/", 1)[1] in outdated else untouched).append(partition)
+                (old if "/".join(partition.split("/")[-len(keys) :]) in outdated else untouched).append(partition)
 
-        written = replace(current, folders=[_new_version()])
         changed = change(self._scan(name, replace(current, folders=old)))
-        self._save(name, changed.hint("rebalance", *current.partition_by), written)
-        journal.add(asdict(replace(written, folders=untouched + written.folders)))
+        written = self._save(name, changed, current if mark is None else replace(current, mark=mark), even_files=True)
+        journal.add(asdict(_followed_by(replace(current, folders=untouched, weight=None), written)))
 
     def restore(self, name: str, manifest: Manifest) -> None:
         """Make the table again what an earlier manifest says."""
@@ -136,9 +159,33 @@ class Zone:
             raise FileNotFoundError(f"no table {name} in {self.root.path}")
         return manifest
 
-    def _save(self, name: str, rows: DataFrame, manifest: Manifest) -> None:
-        (folder,) = manifest.folders
-        rows.write.partitionBy(*manifest.partition_by).parquet(f"{self.root.path}/{name}/{folder}")
+    def _compacted(self, name: str, manifest: Manifest) -> Manifest:
+        """A manifest of the same rows, in which the versions of any size class that has filled up are merged."""
+        for size_class in range(len(SIZE_CLASSES)):
+            versions = dict.fromkeys(map(version_of, manifest.folders))
+            if len(versions) < MERGED_AT_ONCE:
+                break
+            sizes = {each: manifest.sizes.get(each) or (self.root / name / each).stored_bytes() for each in versions}
+            alike = {version for version, size in sizes.items() if bisect(SIZE_CLASSES, size) == size_class}
+            manifest = replace(manifest, sizes=sizes)
+            if len(alike) >= MERGED_AT_ONCE:
+                piled_up = [folder for folder in manifest.folders if version_of(folder) in alike]
+                others = [folder for folder in manifest.folders if version_of(folder) not in alike]
+                rows = self._scan(name, replace(manifest, folders=piled_up))
+                manifest = replace(manifest, folders=others + self._save(name, rows, manifest, even_files=True).folders)
+        return manifest
+
+    def _save(self, name: str, rows: DataFrame, layout: Manifest, even_files: bool = False) -> Manifest:
+        """Write a new version, and return a manifest of that alone."""
+        folder, divisions = _new_version(), layout.partition_by
+        if layout.derived:
+            rows = rows.withColumns({column: F.expr(sql) for column, sql in layout.derived.items()})
+        weight = write_and_weigh(
+            rows.hint("rebalance", *divisions) if even_files else rows,
+            lambda observed: observed.write.partitionBy(*divisions).parquet(f"{self.root.path}/{name}/{folder}"),
+            only=F.col(DISPOSITION) == KEPT if DISPOSITION in divisions else None,
+        )
+        return replace(layout, folders=[folder], weight=weight)
 
     def _scan(self, name: str, manifest: Manifest) -> DataFrame:
         table = f"{self.root.path}/{name}"
@@ -148,6 +195,16 @@ class Zone:
         return reader.parquet(*[f"{table}/{folder}" for folder in manifest.folders]).selectExpr(*columns)
 
 
+def version_of(folder: str) -> str:
+    """The version that a folder of a manifest is, or is a partition of."""
+    return folder.split("/")[0]
+
+
+def _followed_by(earlier: Manifest, written: Manifest) -> Manifest:
+    weight = None if None in (earlier.weight, written.weight) else earlier.weight + written.weight
+    return replace(written, folders=earlier.folders + written.folders, weight=weight, sizes=earlier.sizes)
+
+
 def _latest(journal: Journal) -> Manifest | None:
     document = journal.latest()
     return Manifest(**document) if document else None

@@ -20,21 +20,20 @@ from blotter.operators.integrity import (
 )
 from blotter.operators.joins import (
     BROADCAST_LIMIT_SETTING,
-    file_bytes,
     fits_broadcast,
     gathered_if_tiny,
     lookup,
-    memory_bytes,
     salted_join,
     sift,
     substrings,
 )
 from blotter.operators.keys import with_dense_id
 from blotter.operators.reshape import collate, pivot, unpivot
+from blotter.operators.weights import file_bytes, is_empty, memory_bytes
 from blotter.operators.windows import fill_down, running_total, tied_positions
 from blotter.session import settings
 from blotter.sources.scratch import materialise
-from tests.support import NO_BROADCAST, plan_of, rows_of
+from tests.support import NO_BROADCAST, jobs_run, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +120,29 @@ def test_nested_values_are_weighed_and_a_rewritten_table_is_weighed_again(spark,
         assert length < memory_bytes(spark.read.parquet(str(tmp_path / "table"))) < length + 100
 
 
+def test_a_stored_table_is_weighed_by_its_write_and_weighs_what_a_scan_finds(spark, skewed):
+    values = ["id AS key", "string(nullif(id, 3))", "array_repeat(struct(id, 1D), int(id))", "map('a', array('bc'))"]
+    table = materialise(spark.range(50).selectExpr(*values).toDF("key", "text", "points", "odd `name"))
+    nothing = [materialise(table.where(condition)) for condition in ("key < 0", "false")]
+    with jobs_run(spark) as jobs:
+        weight = memory_bytes(table)
+        assert all(map(is_empty, nothing)) and not is_empty(table)
+        assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, ["key"]))
+    assert not jobs
+    assert weight == memory_bytes(table.where("key >= 0")) > 1225 * 24
+
+
+def test_a_weight_that_spark_fails_to_report_is_measured_afterwards(spark, monkeypatch):
+    def unobserved(rows, observation, *figures):
+        observe(rows.limit(0), observation, *figures)
+        return rows
+
+    observe = type(spark.range(0)).observe
+    monkeypatch.setattr(type(spark.range(0)), "observe", unobserved)
+    monkeypatch.setattr("blotter.operators.weights._OBSERVATION_SECONDS", 0)
+    assert memory_bytes(materialise(spark.range(10))) == 160
+
+
 @pytest.mark.parametrize(("limit", "false_matches"), [("0", 2900), ("1000", 300), ("1000000", 5)])
 def test_sift_never_misses_a_match_however_small_its_bitmap(spark, limit, false_matches):
     rows = spark.range(-1, 3000).selectExpr("string(nullif(id, -1)) AS key")

@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.dispositions import disposition
+from blotter.operators.weights import memory_bytes
+from blotter.plans.retention import unused_versions
+from blotter.session import concurrently
 from blotter.sources.files import Journal
 from blotter.sources.raw import read_raw
-from blotter.sources.scratch import scratch_folder
-from tests.support import raw_rows, rows_of, stop_before_publishing
+from blotter.sources.scratch import scratch_folder, scratch_scope
+from blotter.sources.zone import MERGED_AT_ONCE, Zone
+from blotter.streaming.arrivals import append_once
+from tests.support import jobs_run, raw_rows, rows_of, stop_before_publishing
 
 
 def test_write_modes(spark, zone):
@@ -76,6 +81,66 @@ def test_rewriting_partitions_leaves_other_files_alone(spark, zone):
     assert set(before) & set(zone.read("notes").inputFiles()) == {file for file in before if "month=2" in file}
 
 
+def test_a_derived_partition_is_rewritten_together_with_its_side_output(spark, zone):
+    def table(*numbers):
+        rows = spark.createDataFrame([(number,) for number in numbers], "id int")
+        return rows.select("id", disposition(odd=F.col("id") % 2 == 1))
+
+    zone.write("numbers", table(10, 11, 20, 21), partition_by=["tens"], derived={"tens": "id div 10"})
+    before = set(zone.read_all("numbers").inputFiles())
+    zone.rewrite_partitions("numbers", spark.sql("SELECT 2 AS tens"), lambda _: table(22, 23), mark=7)
+
+    assert rows_of(zone.read_all("numbers")) == [(10, "kept"), (11, "odd"), (22, "kept"), (23, "odd")]
+    assert before & set(zone.read_all("numbers").inputFiles()) == {file for file in before if "tens=1" in file}
+    assert zone.manifest("numbers").mark == 7
+
+
+def test_five_hundred_batches_stay_in_few_folders(spark, zone):
+    for batch_no in range(500):
+        append_once(zone, "numbers", spark.range(batch_no, batch_no + 1, 1, 1), batch_no)
+        assert len(zone.manifest("numbers").folders) <= MERGED_AT_ONCE
+    assert rows_of(zone.read("numbers")) == [(number,) for number in range(500)]
+    assert len(zone.read("numbers").inputFiles()) <= MERGED_AT_ONCE
+    assert rows_of(append_once(zone, "numbers", spark.range(5), 499)) == [(499,)]
+
+
+def test_compaction_spares_large_versions_and_survives_a_stop(spark, zone, monkeypatch):
+    def append(count):
+        rows = spark.range(count, numPartitions=1).select(F.xxhash64("id").alias("id"), disposition(odd=F.lit(False)))
+        zone.write("numbers", rows.union(spark.sql("SELECT 1L, 'odd'")), mode="append")
+
+    monkeypatch.setattr("blotter.sources.zone.MERGED_AT_ONCE", 2)
+    monkeypatch.setattr("blotter.sources.zone.SIZE_CLASSES", (10_000, 100_000))
+    for count in (20_000, 20_000, 2_000, 1, 1):
+        append(count)
+    before, early_reader = zone.manifest("numbers").folders, zone.read("numbers")
+    with stop_before_publishing("numbers"):
+        append(1)
+    append(1)
+
+    after = zone.manifest("numbers").folders
+    assert after[:3] == before[:3] and len(after) == 5
+    assert set(before[3:]) < {folder.split("/")[-1] for folder in unused_versions([zone])}
+    counts = [rows.count() for rows in (early_reader, zone.read("numbers"), zone.side_output("numbers"))]
+    assert counts == [42_002, 42_003, 6]
+
+
+def test_the_weight_of_the_kept_rows_is_stored_with_the_table(spark, zone):
+    for _ in range(2):
+        zone.write("numbers", spark.range(10).select("id", disposition(large=F.col("id") > 2)), mode="append")
+    with jobs_run(spark) as jobs:
+        assert memory_bytes(Zone(spark, zone.root.path).read("numbers")) == 6 * (3 * 8 + len("kept"))
+    assert not jobs
+
+
+def test_a_scope_takes_only_its_own_scratch_folders_with_it(spark):
+    lasting = Path(scratch_folder(spark))
+    with scratch_scope(spark):
+        passing = [Path(folder) for folder in concurrently(spark, scratch_folder, [spark, spark])]
+        assert all(map(Path.exists, passing))
+    assert lasting.exists() and not any(map(Path.exists, passing))
+
+
 def test_an_imported_table_may_not_hide_a_raw_file(spark, zone):
     crosswalks = raw_rows(spark, "crosswalks", {"map_name": "crime"})
     crosswalks.write.parquet(f"{zone.root.path}/crosswalks.parquet")
