@@ -1,16 +1,12 @@
 """Near-duplicate documents by SimHash (Charikar, "Similarity estimation techniques", 2002).
 
-Two fingerprints within k bits differ in k of their eight bytes at most, so they share at least
-8 - k bytes at equal positions. An inverted index on those positional bytes proposes pairs, the count
-of shared bytes filters them, and the bit distance verifies the rest. No link is missed.
+Equal fingerprints are merged, `byte_index` finds the close pairs among the rest, and the connected
+components of those pairs are the groups.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import bounded_slices, release_memory
+from blotter.llm.byte_index import close_pairs
 from blotter.llm.documents import packed, unpacked
 from blotter.llm.text import folded_words
 from blotter.operators.graph import connected_components
@@ -27,7 +24,6 @@ from blotter.sources.scratch import materialise
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-MAX_LIST_LENGTH = 32
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BYTES = range(8)
@@ -40,7 +36,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Fingerprints link if they differ in `max_distance` bits or fewer. Equal ones are merged before any
     pair is formed, so copies cost no more than one document. Null and wordless texts have the
     fingerprint 0 and link like any other. Repeated rows each get a row. A row without an id gets
-    its fingerprint, but has no component and links nothing.
+    its fingerprint, but has no component and links nothing. Texts of any length count whole, and
+    other columns are neither read nor returned.
     """
     prints = materialise(fingerprints(docs, shingle_words))
     classes = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))
@@ -93,57 +90,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return worded.select("doc_id", hashes.alias("hashes")).mapInArrow(vote, "doc_id long, fingerprint long")
 
 
-def close_pairs(prints: DataFrame, max_distance: int, max_list_length: int = MAX_LIST_LENGTH) -> DataFrame:
-    """Each pair of nodes `a`, `b` whose distinct fingerprints (`node`, `fingerprint`) are close, once.
-
-    There are only 2,048 positional bytes, so their lists alone would grow with the corpus. A list
-    longer than `max_list_length` is therefore intersected with the lists of later positions before
-    pairs are drawn from it. Once its members agree in 8 - k bytes it cannot exceed 256 ** k of them.
-    """
-    if not 0 <= max_distance < len(_BYTES):
-        raise ValueError("max_distance must be from 0 to 7")
-    needed = len(_BYTES) - max_distance
-    widths = sorted({1, math.ceil(needed / 2), needed})
-    postings = _narrowed(prints.select("node", "fingerprint", F.lit(0).alias("positions")), 0, 1, max_distance)
-    for width, next_width in zip(widths, widths[1:]):
-        lengths = postings.groupBy("positions", "bytes").count()
-        crowded = materialise(lengths.where(F.col("count") > max_list_length))
-        marked = lookup(postings, crowded, ["positions", "bytes"])
-        postings = _narrowed(marked, width, next_width, max_distance, F.isnotnull("count"))
-
-    ends = [postings.selectExpr("positions", "bytes", f"node AS {end}", f"fingerprint AS {end}_bits") for end in "ab"]
-    pairs = ends[0].join(ends[1], ["positions", "bytes"]).where("a_bits < b_bits")
-    difference = F.col("a_bits").bitwiseXOR(F.col("b_bits"))
-    shared = sum(F.when(_byte(difference, at) == 0, 1 << at).otherwise(0) for at in _BYTES)
-    tallied = pairs.withColumn("shared", shared).where(F.bit_count("shared") >= needed)
-    # A pair may meet in several lists. It counts in that of its first shared positions.
-    elsewhere = F.col("shared") - F.col("positions")
-    first_meeting = (elsewhere == 0) | (elsewhere.bitwiseAND(-elsewhere) > F.col("positions"))
-    return tallied.where(first_meeting & (F.bit_count(difference) <= max_distance)).select("a", "b")
-
-
-def _narrowed(
-    postings: DataFrame, width: int, next_width: int, max_distance: int, only: Column | None = None
-) -> DataFrame:
-    """Move postings from lists on `width` byte positions (a bit set) to lists on `next_width` of them.
-
-    The first n positions that a close pair shares lie among the first n + k, so no others are indexed.
-    """
-    wider = defaultdict(list)
-    for chosen in combinations([1 << at for at in range(next_width + max_distance)], next_width):
-        wider[sum(chosen[:width])].append(sum(chosen))
-    targets = F.create_map(*[F.lit(part) for entry in wider.items() for part in entry])[F.col("positions")]
-    if only is not None:
-        targets = F.when(only, targets).otherwise(F.array("positions"))
-    moved = postings.select("node", "fingerprint", F.explode(targets).alias("positions"))
-    chosen_bytes = [F.shiftleft(_byte("fingerprint", at) * F.getbit("positions", F.lit(at)), 8 * at) for at in _BYTES]
-    return moved.withColumn("bytes", sum(chosen_bytes))
-
-
-def _byte(bits: Column | str, position: int) -> Column:
-    return F.shiftright(bits, 8 * position).bitwiseAND(255)
-
-
 def _majority_bits(hashes: pa.Array) -> pa.Array:
     """Count each byte value at each position, which gives the votes for eight bits at once."""
     bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)

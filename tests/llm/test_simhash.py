@@ -6,7 +6,8 @@ import pytest
 import xxhash
 
 from blotter.llm import queries
-from blotter.llm.simhash import close_pairs, drop_near_duplicates, fingerprints, near_duplicates
+from blotter.llm.byte_index import close_pairs, shard_entries, shared_positions
+from blotter.llm.simhash import drop_near_duplicates, fingerprints, near_duplicates
 from blotter.session import settings
 from tests.llm.support import documents, least_reachable, numbered, with_clashing
 from tests.support import NO_BROADCAST, rows_of
@@ -38,18 +39,41 @@ def test_fingerprints_of_odd_texts(spark):
     assert [bits % 2**64 for _, bits in found] == list(map(plain_simhash, texts))
 
 
-@pytest.mark.parametrize(("max_distance", "max_list_length"), [(1, 1), (2, 1), (2, 20), (2, 1000), (3, 20)])
-def test_every_close_pair_is_found_once_however_lists_are_split(spark, max_distance, max_list_length):
+def fingerprint_table(spark, prints):
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    return spark.createDataFrame(enumerate(signed), "node long, fingerprint long")
+
+
+@pytest.mark.parametrize(("max_distance", "block_size"), [(0, 9), (1, 1), (2, 1), (2, 20), (2, 1000), (3, 20), (7, 99)])
+def test_every_close_pair_is_found_once_however_lists_are_split(spark, max_distance, block_size):
     chance = random.Random(3)
     prints = [0, *[chance.getrandbits(64) for _ in range(5)]]
     for _ in range(500):
         prints.append(chance.choice(prints) ^ (1 << chance.randrange(64)))
     prints = sorted(set(prints))
-    signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    table = spark.createDataFrame(enumerate(signed), "node long, fingerprint long")
-    found = sorted(tuple(sorted(pair)) for pair in close_pairs(table, max_distance, max_list_length).collect())
+    found = close_pairs(fingerprint_table(spark, prints), max_distance, block_size).collect()
     pairs = combinations(range(len(prints)), 2)
-    assert found == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    wanted = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    assert sorted(tuple(sorted(pair)) for pair in found) == wanted
+
+
+def test_the_postings_tally_the_bytes_that_each_pair_of_a_tile_shares():
+    values = np.random.default_rng(0).integers(3, size=(40, 8), dtype=np.uint8)
+    tiles, is_indexed = np.arange(40) // 25, np.broadcast_to(np.arange(8) >= 4, values.shape)
+    tallies = {(a, b): (values[a] == values[b])[4:].sum() for a, b in combinations(range(40), 2) if tiles[a] == tiles[b]}
+    one, other, shared = shared_positions(values, is_indexed, tiles)
+    assert dict(zip(zip(one, other), shared)) == {pair: tally for pair, tally in tallies.items() if tally}
+
+
+def test_a_fingerprint_has_as_many_entries_in_a_crowd_as_alone(spark):
+    scattered = [random.Random(seed).getrandbits(64) for seed in range(2000)]
+    for prints in (scattered, list(range(2000))):
+        assert shard_entries(fingerprint_table(spark, prints), max_distance=2).count() == 6 * 2000
+
+
+def test_of_rows_that_share_an_id_the_least_text_stays(spark):
+    docs = documents(spark, [(1, "pears and plums"), (1, "apples and very many cherries"), (1, "quinces")])
+    assert rows_of(drop_near_duplicates(docs)) == [(1, "apples and very many cherries")]
 
 
 @pytest.mark.parametrize("session", [{}, NO_BROADCAST])
