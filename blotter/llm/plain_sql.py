@@ -41,3 +41,34 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_FOLDED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+), totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS (
+    SELECT lang, run, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+          FROM pieces, range(1, 6) sizes(size))
+    GROUP BY ALL HAVING f >= 100
+), contained AS (
+    SELECT lang, f, unnest([run[i:i + size - 1] FOR i IN range(1, len(run) - size + 2)]) AS run
+    FROM counts, range(2, 5) sizes(size) WHERE size < len(counts.run)
+), cuts AS (
+    SELECT lang, run, f AS a, unnest(range(1, len(run))) AS k
+    FROM counts c WHERE NOT EXISTS (FROM contained o WHERE o.lang = c.lang AND o.run = c.run AND o.f >= c.f)
+), scored AS (
+    SELECT c.lang, array_to_string(c.run, ' ') AS phrase, a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.run = c.run[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.run = c.run[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.run ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, embedding_dedup, language, line_dedup, quality, simhash, toxicity
+from blotter.llm import (
+    collocations,
+    decontamination,
+    embedding_dedup,
+    importance,
+    language,
+    line_dedup,
+    personal_data,
+    quality,
+    recognisers,
+    simhash,
+    toxicity,
+)
 from blotter.llm.byte_pairs import BytePairVocabulary
 from blotter.llm.sentence_pieces import PieceModel
 from blotter.llm.text import or_empty
@@ -121,6 +133,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(scored, toxicity.THRESHOLD)
 
 
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is in the tenth that is drawn."""
+    docs = read_table(spark, folder, "documents")
+    model = importance.ImportanceModel.fit(docs, read_table(spark, folder, "benchmark"))
+    return importance.draw(model.transform(docs)).drop("n_words")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words that occur a hundred times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's numbers of emails, IP addresses, cards and phones, a digest of their spans, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [recogniser.kind for recogniser in recognisers.BASE]
+    return personal_data.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def _label_held_out() -> Column:
     return fold(5) == 0
 
