@@ -6,6 +6,7 @@ import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,11 @@ from blotter.llm.distinct_words import Words, cut_words, encode_by_word
 # The usual split of byte-level vocabularies. The group lets all but the look-ahead run in the fast regex engine.
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
-_PART_CHARACTERS = 2**18
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
+# Unicode's White_Space, which is what the pattern above means by a blank. Python's own class is wider.
+_BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The piece that the pattern makes of a long run of blanks: all of it, but for the last if a word follows.
+_LONG_BLANK_PIECE = re.compile(rf"((?<![{_BLANKS}])[{_BLANKS}]{{1024,}}(?![^{_BLANKS}]))")
+_JOINED_BYTES = 2**18
 _LONGEST_JOINED_WORD = 2**10
 # Whether a character that starts with this byte of UTF-8 is surely no white space.
 _STARTS_NO_BLANK = np.array([code > 32 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
@@ -50,7 +54,7 @@ class BytePairEncoder:
     """One task's encoder. It knows no special tokens, so no text can spell the end of a text."""
 
     def __init__(self, vocabulary: BytePairVocabulary):
-        ranks = vocabulary.ranks()
+        self._ranks = ranks = vocabulary.ranks()
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(vocabulary.end_of_text, np.int32)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
@@ -59,34 +63,36 @@ class BytePairEncoder:
         """The lists of ids of all texts in order, in small arrays."""
         return (ids for _, ids in encode_by_word(texts, _words, self._encode_words))
 
+    def token_ids(self, text: str) -> np.ndarray:
+        """The ids of a whole text of any length.
+
+        The splitter overflows on a huge run of blanks. Such a piece is therefore cut out where the
+        splitter would cut it, and merged whole.
+        """
+        parts = [
+            (self._unsplit if number % 2 else self.encoding).encode_to_numpy(part, disallowed_special=())
+            for number, part in enumerate(_LONG_BLANK_PIECE.split(text))
+        ]
+        return np.concatenate(parts)
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that begin with their space are encoded end to end, and told apart by the lengths of their tokens."""
         data, offsets = flat_bytes(words)
         sizes = np.diff(offsets)
         joinable = _starts_word(data)[offsets[:-1]] & (1 < sizes) & (sizes <= _LONGEST_JOINED_WORD)
-        joined = (flat_bytes(part)[0].tobytes() for part in text_slices(words.filter(joinable), _PART_CHARACTERS))
+        joined = (flat_bytes(part)[0].tobytes() for part in text_slices(words.filter(joinable), _JOINED_BYTES))
         runs = [self.encoding.encode_to_numpy(run.decode(), disallowed_special=()) for run in joined]
-        runs += [token_ids(self.encoding, word.decode()) for word in words.filter(~joinable).to_pylist()]
+        runs += [self.token_ids(word.decode()) for word in words.filter(~joinable).to_pylist()]
 
         ids, order = np.concatenate([np.empty(0, np.uint32), *runs]), np.argsort(~joinable, kind="stable")
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes[order]))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids).take(np.argsort(order))
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a whole text. The splitter overflows on a huge run of blanks, so long texts go in parts.
-
-    Parts end where a word does, which leaves the ids as they are. Only a part without any is cut elsewhere.
-    """
-    parts, start = [], 0
-    while len(text) - start > _PART_CHARACTERS:
-        words = _UP_TO_LAST_WORD_END.match(text, start, start + _PART_CHARACTERS)
-        stop = words.end() if words else start + _PART_CHARACTERS
-        parts.append(text[start:stop])
-        start = stop
-    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in [*parts, text[start:]]])
-
-
 def _starts_word(data: np.ndarray) -> np.ndarray:
     """The spaces that something other than white space follows. No token reaches across them."""
     starts = data == ord(" ")

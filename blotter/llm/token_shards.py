@@ -112,6 +112,7 @@ class TokenShards:
         The bytes depend on the rows and the key, not on the partitioning. Null and empty texts give
         just an end-of-text id, which also pads the last sequence. Every row is written, repeated ones
         each time; those without a `doc_id` come first, and those that share one in no fixed order.
+        A text of any length gets exactly the tokenizer's ids, and other columns are not read.
         No rows give no shards. The manifest is written last, so a folder that has one is complete.
 
         The shards are written in `waves`, so the shuffle needs disk for only one wave's share of the corpus.

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from blotter.llm import queries
-from blotter.llm.byte_pairs import BytePairEncoder, BytePairVocabulary, token_ids
+from blotter.llm.byte_pairs import BytePairEncoder, BytePairVocabulary
 from blotter.llm.feistel import FeistelPermutation
 from blotter.llm.token_shards import TokenShards
 from blotter.session import settings
@@ -56,9 +56,24 @@ def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(vocabulary):
         assert found == list(map(encoder.encoding.encode_ordinary, texts))
 
 
-def test_a_long_text_gets_the_same_ids_in_parts(vocabulary):
-    text, encoding = "It's  a\n \nlong, long   text. " * 30_000, BytePairEncoder(vocabulary).encoding
-    assert token_ids(encoding, text).tolist() == encoding.encode_ordinary(text)
+def test_long_texts_get_the_ids_of_the_tokenizer_whatever_separates_their_words(vocabulary):
+    encoder = BytePairEncoder(vocabulary)
+    units = ["It's  a\n \nlong, long   text. ", "international\n", "information\t", '{"quantity":[12345,null]},', "ab"]
+    blanks = [" " * 5000, "\n" * 1025, "\n" * 1024, "\n\u3000 " * 700, "\n" * 2000 + "\x1c" + " " * 2000]
+    texts = [unit * (350_000 // len(unit)) for unit in units]
+    texts += [start + run + end for start in ("", "it") for run in blanks for end in ("", "'s", "word", " word")]
+    found = [ids for part in encoder.encode(pa.array(texts)) for ids in part.to_pylist()]
+    assert found == list(map(encoder.encoding.encode_ordinary, texts))
+
+
+def test_query_equals_tokenising_cutting_and_permuting_in_one_process(spark, corpus_dir, vocabulary):
+    encoding, end = BytePairEncoder(vocabulary).encoding, vocabulary.end_of_text
+    texts = rows_of(queries.read_table(spark, corpus_dir, "documents"), "doc_id", "text")
+    stream = [token for _, text in texts for token in [*encoding.encode_ordinary(text), end]]
+    sequences = np.array(stream + [end] * (-len(stream) % 2048), "<u2").reshape(-1, 2048)
+    slots = FeistelPermutation(len(sequences), "epoch 1").forward(np.arange(len(sequences)))
+    found = rows_of(queries.training_sequences(spark, corpus_dir), "slot", "token_ids")
+    assert found == sorted((slot, ids.tobytes()) for slot, ids in zip(slots.tolist(), sequences))
 
 
 def test_query_holds_every_document_in_id_order(spark, corpus_dir, vocabulary):
