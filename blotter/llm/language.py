@@ -1,7 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a vote of one-versus-one linear support vector machines over hashed character n-grams.
-A machine for two related languages sees only those two, so all its weight goes to their differences.
+Both steps use linear support vector machines over hashed character n-grams. Each family has one
+machine against all the rest, so the model grows with their number and not with its square. Within a
+family one-versus-one machines vote: each sees only two relatives, so all its weight goes to their differences.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from blotter.llm.training import SampleBound, labelled_sample, sigmoid, text_sco
 
 UNDETERMINED = "und"
 SAMPLE_BOUND = SampleBound(documents=500, text_bytes=2 * 2**20)
+# The model is broadcast to every executor with the tasks. This is room for 512 machines.
+MAX_MODEL_BYTES = 64 * 2**20
 
 # ISO 639-1 codes by family. Any other language is a family of its own.
 FAMILIES = {
@@ -47,6 +50,27 @@ _MARGIN_SLOPE = 4
 Features = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class RivalMachines:
+    """One column of `weights` for each of `classes`, positive for it and negative for all the rest."""
+
+    classes: list[str]
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: Sequence[tuple[Features, str]]) -> RivalMachines:
+        classes = sorted({label for _, label in examples})
+        signs = {label: [1 if label == own else -1 for own in classes] for label in classes}
+        return cls(classes, _support_vector_machines(examples, signs, len(classes)))
+
+    def vote(self, vector: Features) -> tuple[str, float]:
+        """The class with the widest margin, and how sure its lead is. Of equal ones the first name wins."""
+        slots, values = vector
+        margins = values @ self.weights[slots]
+        *_, runner_up, widest = -np.inf, *np.sort(margins)
+        return self.classes[margins.argmax()], float(sigmoid(_MARGIN_SLOPE * (widest - runner_up) / 2))
+
+
 @dataclass(frozen=True)
 class PairwiseMachines:
     """One column of `weights` for each pair of `classes`, positive for the first of the two."""
@@ -58,11 +82,8 @@ class PairwiseMachines:
     def fit(cls, examples: Sequence[tuple[Features, str]]) -> PairwiseMachines:
         classes = sorted({label for _, label in examples})
         pairs = list(combinations(classes, 2))
-        weights = np.zeros((2**_FEATURE_BITS, len(pairs)), np.float32)
-        for column, pair in enumerate(pairs):
-            signed = [(vector, 1 if label == pair[0] else -1) for vector, label in examples if label in pair]
-            weights[:, column] = _support_vector_machine(signed)
-        return cls(classes, weights)
+        signs = {label: [(label == first) - (label == second) for first, second in pairs] for label in classes}
+        return cls(classes, _support_vector_machines(examples, signs, len(pairs)))
 
     def vote(self, vector: Features) -> tuple[str, float]:
         """The class that wins most pairs, and how sure its closest one is. That breaks ties, and then the name."""
@@ -79,7 +100,7 @@ class PairwiseMachines:
 class LanguageIdentifier:
     """The machines that choose a family, and for each family those that choose a language."""
 
-    families: PairwiseMachines
+    families: RivalMachines
     languages: dict[str, PairwiseMachines]
 
     @classmethod
@@ -96,10 +117,14 @@ class LanguageIdentifier:
 
         family_of = {language: language for language in languages}
         family_of |= {language: family for family, members in families.items() for language in members}
-        top = PairwiseMachines.fit([(vector, family_of[language]) for vector, language in examples])
+        top = RivalMachines.fit([(vector, family_of[language]) for vector, language in examples])
         within = {family: [pair for pair in examples if family_of[pair[1]] == family] for family in top.classes}
         return cls(top, {family: PairwiseMachines.fit(own) for family, own in within.items()})
 
+    @property
+    def model_bytes(self) -> int:
+        return sum(machines.weights.nbytes for machines in (self.families, *self.languages.values()))
+
     def identify(self, text: str | None) -> tuple[str, float, str | None]:
         """A whole text's language, how sure that is from 0 to 1, and its family."""
         if not self.languages or not _has_letter(text):
@@ -110,11 +135,13 @@ class LanguageIdentifier:
         return language, family_score * language_score, family
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """Set `lang_pred`, `lang_score` and `lang_family` on every row, from its `text` alone.
+        """Set `lang_pred`, `lang_score` and `lang_family` on every row, from its whole `text` alone.
 
         Columns of those names are replaced, and repeated rows get equal results. A text that is null or
         has no letter is 'und' with score 0 and no family, as is any text if nothing was learnt.
         """
+        if self.model_bytes > MAX_MODEL_BYTES:
+            raise ValueError(f"a model of {self.model_bytes} bytes is too large to broadcast; use smaller families")
         kind = pa.struct({"lang_pred": pa.string(), "lang_score": pa.float64(), "lang_family": pa.string()})
 
         def identify_all(texts: pa.Array) -> pa.Array:
@@ -152,19 +179,24 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def _support_vector_machine(examples: Sequence[tuple[Features, int]]) -> np.ndarray:
+def _support_vector_machines(
+    examples: Sequence[tuple[Features, str]], signs: Mapping[str, Sequence[int]], machines: int
+) -> np.ndarray:
     """Minimise the squared hinge loss (Hsieh et al., "A dual coordinate descent method", 2008).
 
+    All machines learn in one sweep. A label has a sign for each, which is 0 if that machine ignores it.
     The vectors have length 1 and share their commonest n-grams, which do the work of a bias term.
     """
-    random = np.random.default_rng(0)
-    weights, duals, ridge = np.zeros(2**_FEATURE_BITS, np.float32), [0.0] * len(examples), 0.5 / _COST
-    for _ in range(_EPOCHS):
+    random, ridge = np.random.default_rng(0), 0.5 / _COST
+    sides = {label: np.array(own, np.float32) for label, own in signs.items()}
+    weights, duals = (np.zeros((rows, machines), np.float32) for rows in (2**_FEATURE_BITS, len(examples)))
+    for _ in range(_EPOCHS if machines else 0):
         for number in random.permutation(len(examples)):
-            (slots, values), sign = examples[number]
-            slope = sign * float(values @ weights[slots]) - 1 + ridge * duals[number]
-            change = max(-duals[number], -slope / (1 + ridge))
-            if change:
+            (slots, values), label = examples[number]
+            side, used = sides[label], weights.take(slots, axis=0)
+            slope = side * (values @ used - side) + ridge * duals[number]
+            change = np.maximum(-duals[number], -slope / (1 + ridge))
+            if change.any():
                 duals[number] += change
-                weights[slots] += change * sign * values
+                weights[slots] = used + np.outer(values, change * side)
     return weights

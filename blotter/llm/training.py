@@ -24,10 +24,11 @@ SLICE_BYTES = 2**21
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most documents, and bytes of text, that are learnt from for each label."""
+    """The most documents, and bytes of text, that are learnt from for each label. More `labels` are refused."""
 
     documents: int
     text_bytes: int
+    labels: int = 256
 
 
 def fold(folds: int) -> Column:
@@ -44,7 +45,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     """
     known = labels.select("doc_id", "label").dropna()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    counted = lookup(known.withColumn("draw", draw), materialise(known.groupBy("label").count()), ["label"], "inner")
+    per_label = materialise(known.groupBy("label").count())
+    if (found := per_label.count()) > bound.labels:
+        raise ValueError(f"there are {found} different labels, and the sample's bound allows {bound.labels}")
+    counted = lookup(known.withColumn("draw", draw), per_label, ["label"], "inner")
     drawn = materialise(counted.where(F.col("draw") * F.col("count") < bound.documents).drop("count"))
     candidates = lookup(docs.select("doc_id", or_empty("text").alias("text")), drawn, ["doc_id"], "inner")
     candidates = materialise(candidates.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")}))

@@ -1,11 +1,15 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
 import pytest
 
 from blotter.llm import language, queries
-from blotter.llm.language import LanguageIdentifier, features, fit_identifier
+from blotter.llm.language import LanguageIdentifier, PairwiseMachines, RivalMachines, features, fit_identifier
+from blotter.llm.training import SampleBound
 from tests.llm.support import assert_travels_alone, documents, numbered, with_clashing
 from tests.support import rows_of
 
@@ -42,6 +46,53 @@ def test_close_relatives_are_told_apart_within_their_family(identifier):
     assert all(identifier.identify(text)[0] == code for text, code in made_up(25, seed=1))
 
 
+def plain_identification(identifier, text):
+    framed, counts = f" {text.lower()} ", Counter()
+    for start in range(len(framed)):
+        state = 0
+        for character in framed[start : start + 4]:
+            state = (state + ord(character)) * 0x9E3779B1 % 2**32
+            counts[state >> 17] += 1
+
+    def margins(machines):
+        shares = {slot: math.sqrt(count / counts.total()) for slot, count in counts.items()}
+        return [sum(share * float(column[slot]) for slot, share in shares.items()) for column in machines.weights.T]
+
+    (runner_up, _), (widest, family) = sorted(zip(margins(identifier.families), identifier.families.classes))[-2:]
+    within = identifier.languages[family]
+    code, score = within.classes[0], 1 / (1 + math.exp(2 * (runner_up - widest)))
+    for pair, margin in zip(combinations(within.classes, 2), margins(within)):
+        code, score = pair[margin < 0], score / (1 + math.exp(-4 * abs(margin)))
+    return code, pytest.approx(score, rel=1e-4), family
+
+
+def test_scoring_equals_a_plain_loop_over_the_same_weights(spark, identifier):
+    texts = [text[:length] for text, _ in made_up(3, seed=2) for length in (9, 200)]
+    found = rows_of(identifier.transform(numbered(spark, texts)))
+    assert [row[2:] for row in found] == [plain_identification(identifier, text) for text in texts]
+
+
+def test_ties_go_to_the_narrowest_defeat_and_then_to_the_first_name():
+    vector, classes = (np.array([0]), np.array([1.0])), ["a", "b", "c"]
+    assert PairwiseMachines(classes, np.array([[2.0, -3.0, 1.0]])).vote(vector)[0] == "c"
+    assert PairwiseMachines(classes, np.array([[1.0, -1.0, 1.0]])).vote(vector)[0] == "a"
+    assert RivalMachines(classes, np.array([[0.0, 1.0, 1.0]])).vote(vector) == ("b", 0.5)
+
+
+def test_a_hundred_families_make_a_small_model_and_sizes_are_checked(spark, monkeypatch):
+    texts = {f"l{number}": "".join(chr(0x4E00 + 3 * number + at % 3) for at in range(30)) for number in range(100)}
+    identifier = LanguageIdentifier.train(list(texts.values()), list(texts))
+    assert identifier.model_bytes < 13 * 2**20
+    assert [identifier.identify(text[1:12])[0] for text in texts.values()] == list(texts)
+
+    docs = numbered(spark, texts.values()).selectExpr("*", "string(doc_id) AS lang")
+    with pytest.raises(ValueError, match="100 different labels"):
+        fit_identifier(docs, SampleBound(10, 1000, labels=99))
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 2**20)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        identifier.transform(docs)
+
+
 def test_features_do_not_depend_on_how_a_long_text_is_cut(monkeypatch):
     text = " ".join(WORDS.values())
     whole = features(text)
