@@ -5,7 +5,9 @@ crowded bucket is cut into tiles of bounded size for different tasks. A tile ret
 count of links and one edge to its component, never the pairs themselves.
 
 Large groups of copies are not compared pair by pair. Equal vectors are merged beforehand, and those
-within half the linking angle of one leader form a clique, whose members all link to each other.
+within half the linking angle of one leader form a clique, whose members all link to each other. A
+looser group would meet again in every table. So those within twice the linking angle of one leader
+form a crowd, whose pairs are verified once, in tiles of its own, and passed over in the buckets.
 """
 
 from __future__ import annotations
@@ -20,16 +22,20 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import offsets_of
 from blotter.llm.cross_polytope import CrossPolytopeHash, unit_vectors, visits
+from blotter.operators.columns import computed_once
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import lookup
+from blotter.operators.reshape import stack
 from blotter.sources.scratch import materialise
 
 MIN_COSINE = 0.93
 RECALL = 0.99
 TILE_SIZE = 512
 
-# A bucket that is home to more vectors than this offers one of them as the leader of a clique.
-_CROWD = 32
+# A bucket that is home to more vectors than this offers one of them as a leader.
+_CROWDED = 32
+# The number of the table in which each crowd is a bucket.
+_CROWDS = -1
 _VECTORS_AT_ONCE = 256
 _DIGEST = ["digest", "second_digest"]
 _IS_COMPARABLE = """
@@ -46,7 +52,8 @@ def near_duplicates(
     Vectors of one label and length link if their cosine is `min_cosine` or more. No pair below it is
     linked; one just at it is found with the probability `recall`, closer ones more surely, and exact
     copies always. A row links with nothing if its id or label is null, or its vector is null, empty,
-    zero, or has a null or non-finite component. A repeated row is a copy like any other.
+    zero, or has a null or non-finite component. A repeated row is a copy like any other. Vectors may
+    have any length, and other columns are neither read nor returned.
     """
     digests = {name: F.xxhash64(F.lit(name), "label", "embedding") for name in _DIGEST}
     rows = embeddings.select("vec_id", "embedding", "label").withColumns(
@@ -57,9 +64,9 @@ def near_duplicates(
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     hashed = materialise(_with_buckets(distinct, CrossPolytopeHash.tuned(largest_label, min_cosine, recall)))
 
-    cliques = materialise(_cliques(hashed, min_cosine))
-    verified = _verified(_tiles(hashed, cliques, tile_size), min_cosine)
-    linked = materialise(verified.unionByName(_within_cliques(cliques)))
+    followers = materialise(_followers(hashed, min_cosine))
+    verified = _verified(_tiles(hashed, followers, tile_size), min_cosine)
+    linked = materialise(verified.unionByName(_within_cliques(followers.dropna(subset="clique"))))
     components = connected_components(linked.where("node <> root").selectExpr("node AS a", "root AS b"))
 
     links = linked.groupBy(*_DIGEST).agg(F.sum("links").alias("links"))
@@ -96,12 +103,15 @@ def _entries(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _cliques(hashed: DataFrame, min_cosine: float) -> DataFrame:
-    """The `clique` of each vector that visits a leader within half the linking angle: the least such leader."""
-    entries, leader = _entries(hashed), ["clique", "leader_digest"]
+def _followers(hashed: DataFrame, min_cosine: float) -> DataFrame:
+    """The `crowd` of each vector that visits a leader near enough, and its `clique` in that if it has one.
+
+    Every vector follows the least leader that it can, so those of one group mostly agree.
+    """
+    entries, leader = _entries(hashed), ["leader", "leader_digest"]
     least = [F.min_by(part, "digest").alias(name) for part, name in zip(_DIGEST, leader)]
     homes = entries.where("is_home").groupBy("bucket").agg(F.count("*").alias("size"), *least)
-    crowds = materialise(homes.where(F.col("size") > _CROWD))
+    crowds = materialise(homes.where(F.col("size") > _CROWDED))
     centres = lookup(hashed.select(*_DIGEST, "embedding").toDF(*leader, "centre"), crowds, leader, "left_semi")
     offers = lookup(entries, crowds, ["bucket"], "inner").select(*_DIGEST, *leader).distinct().join(hashed, _DIGEST)
 
@@ -111,10 +121,12 @@ def _cliques(hashed: DataFrame, min_cosine: float) -> DataFrame:
     # Vectors so long or short that their squares lose precision are left to the tiles.
     squares = [dot(vector, vector) for vector in ("embedding", "centre")]
     is_precise = " AND ".join(f"{square} BETWEEN 1e-100D AND 1e100D" for square in squares)
-    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
-    is_close = f"{dot('embedding', 'centre')} >= {half_angle_cosine!r}D * sqrt({' * '.join(squares)})"
-    close = lookup(offers, materialise(centres), leader, "inner").where(f"{is_precise} AND {is_close}")
-    return close.groupBy(*_DIGEST, "node", "copies").agg(F.min("clique").alias("clique"))
+    cosine = F.expr(f"IF({is_precise}, {dot('embedding', 'centre')} / sqrt({' * '.join(squares)}), NULL)")
+    measured = lookup(offers, materialise(centres), leader, "inner").withColumn("cosine", cosine)
+    near = computed_once(measured, "cosine").where(F.col("cosine") >= 2 * min_cosine**2 - 1)
+    closest = F.min(F.when(F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + 1e-9, F.col("leader")))
+    clique = F.when(closest.isNotNull(), F.xxhash64(F.min("leader"), closest))
+    return near.groupBy(*_DIGEST, "node", "copies").agg(F.min("leader").alias("crowd"), clique.alias("clique"))
 
 
 def _within_cliques(cliques: DataFrame) -> DataFrame:
@@ -124,19 +136,24 @@ def _within_cliques(cliques: DataFrame) -> DataFrame:
     return members.selectExpr(*_DIGEST, "node", "rows - copies AS links", "root")
 
 
-def _tiles(hashed: DataFrame, cliques: DataFrame, tile_size: int) -> DataFrame:
+def _tiles(hashed: DataFrame, followers: DataFrame, tile_size: int) -> DataFrame:
     """One row per tile, with its `table` and `members`: a block of a bucket's residents and one of its visitors.
 
-    A resident is a visitor too. The residents of a bucket's main clique live in a `wing` of their
-    own, which only outsiders visit.
+    A resident is a visitor too. Members of one `circle` are dealt with elsewhere: in a bucket that is
+    their crowd, and in a crowd their clique. The residents of a bucket's main circle live in a `wing`
+    of their own, which only outsiders visit. In a crowd everyone is at home, so half its tiles will do.
     """
-    entries = lookup(_entries(hashed), cliques.select(*_DIGEST, "clique"), _DIGEST)
-    main = entries.where("is_home AND clique IS NOT NULL").groupBy("bucket").agg(F.mode("clique").alias("main"))
-    roles = lookup(entries, materialise(main), ["bucket"]).withColumn("in_main", F.expr("(clique = main) IS TRUE"))
-    each_role = """stack(3,
-        true,                             false,   false,
-        is_home,                          in_main, true,
-        main IS NOT NULL AND NOT in_main, true,    false
+    crowds = followers.selectExpr(*_DIGEST, "crowd AS circle")
+    in_crowds = followers.selectExpr(
+        *_DIGEST, f"{_CROWDS} AS table", "crowd AS bucket", "true AS is_home", "clique AS circle"
+    )
+    entries = stack([lookup(_entries(hashed), crowds, _DIGEST, part_of=followers), in_crowds])
+    main = entries.where("is_home AND circle IS NOT NULL").groupBy("bucket").agg(F.mode("circle").alias("main"))
+    roles = lookup(entries, materialise(main), ["bucket"]).withColumn("in_main", F.expr("(circle = main) IS TRUE"))
+    each_role = f"""stack(3,
+        table <> {_CROWDS} OR NOT in_main, false,   false,
+        is_home,                           in_main, true,
+        main IS NOT NULL AND NOT in_main,  true,    false
     ) AS (applies, wing, is_resident)"""
     roles = roles.selectExpr("*", each_role).where("applies")
 
@@ -148,9 +165,12 @@ def _tiles(hashed: DataFrame, cliques: DataFrame, tile_size: int) -> DataFrame:
     met = lookup(roles, meetings, place, "inner").join(hashed.drop("label"), _DIGEST)
     dealt = met.selectExpr("*", "explode(sequence(0, IF(is_resident, visitors, residents) - 1)) AS facing")
     tile = F.expr("IF(is_resident, array(pmod(digest, residents), facing), array(facing, pmod(digest, visitors)))")
-    circle = F.coalesce("clique", "second_digest").alias("circle")
-    members = F.collect_list(F.struct(*_DIGEST, "node", "copies", circle, "is_resident", "embedding", "buckets"))
-    return dealt.groupBy(*place, "table", "length", "label", tile).agg(members.alias("members"))
+    needed = dealt.withColumn("tile", tile).where(f"table <> {_CROWDS} OR wing OR tile[0] <= tile[1]")
+    circle = F.coalesce("circle", "second_digest").alias("circle")
+    buckets = F.when(F.col("table") != _CROWDS, F.col("buckets")).alias("buckets")
+    members = F.collect_list(F.struct(*_DIGEST, "node", "copies", circle, "is_resident", "embedding", buckets))
+    tiles = needed.groupBy(*place, "table", "length", "label", "tile").agg(members.alias("members"))
+    return tiles.selectExpr("table", "NOT wing AND tile[0] = tile[1] AS is_diagonal", "members")
 
 
 def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
@@ -167,7 +187,7 @@ def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
         return result.append_column("root", members["node"].take(roots)).filter(links > 0)
 
     schema = "digest long, second_digest long, node long, links long, root long"
-    return tiles.select("table", "members").mapInArrow(lambda batches: map(verify, batches), schema)
+    return tiles.mapInArrow(lambda batches: map(verify, batches), schema)
 
 
 def _links(
@@ -177,11 +197,10 @@ def _links(
     is_resident, digests, circles = (members[name].to_numpy(False) for name in ("is_resident", "digest", "circle"))
     values = members["embedding"].flatten().to_numpy()
     value_bounds = offsets_of(members["embedding"].value_lengths().to_numpy())
-    tables = len(members["buckets"][0])
-    buckets = members["buckets"].flatten(recursive=True).to_numpy().reshape(len(members), tables, -1)
+    tables, diagonals = tiles["table"].to_pylist(), tiles["is_diagonal"].to_pylist()
 
     bounds = offsets_of(tiles["members"].value_lengths().to_numpy())
-    for table, start, stop in zip(tiles["table"].to_pylist(), bounds, bounds[1:]):
+    for table, is_diagonal, start, stop in zip(tables, diagonals, bounds, bounds[1:]):
         tile = slice(start, stop)
         vectors = unit_vectors(values[value_bounds[start] : value_bounds[stop]].reshape(stop - start, -1))
         one, other = np.nonzero(vectors[is_resident[tile]] @ vectors[~is_resident[tile]].T >= min_cosine)
@@ -189,11 +208,16 @@ def _links(
         counts = circles[tile][one] != circles[tile][other]
         if not counts.any():
             continue
-        probes = buckets[tile].swapaxes(0, 1)
-        counts &= (digests[tile][one] < digests[tile][other]) | ~visits(probes[table][one], probes[table][other])
-        for earlier in probes[:table]:
-            one, other = one[counts], other[counts]
-            counts = ~(visits(earlier[one], earlier[other]) | visits(earlier[other], earlier[one]))
+        in_order = digests[tile][one] < digests[tile][other]
+        if table == _CROWDS:
+            counts &= in_order | (not is_diagonal)
+        else:
+            buckets = members["buckets"][tile]
+            probes = buckets.flatten(recursive=True).to_numpy().reshape(len(buckets), len(buckets[0]), -1)
+            counts &= in_order | ~visits(probes[one, table], probes[other, table])
+            for earlier in probes.swapaxes(0, 1)[:table]:
+                one, other = one[counts], other[counts]
+                counts = ~(visits(earlier[one], earlier[other]) | visits(earlier[other], earlier[one]))
         yield tile, one[counts], other[counts]
 
 

@@ -1,9 +1,10 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from blotter.llm import queries
+from blotter.llm import embedding_dedup, queries
 from blotter.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_vectors, visits
 from blotter.llm.embedding_dedup import near_duplicates
 from blotter.session import settings
@@ -74,6 +75,25 @@ def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark
     assert rows_of(groups.groupBy("n_links", "component_id").count()) == [(39_999, 0, 40_000)]
 
 
+def test_a_loose_group_takes_about_one_cosine_per_pair(spark, monkeypatch):
+    random, count = np.random.default_rng(4), 1200
+    centre = np.repeat(unit_vectors(random.normal(size=(1, 64))), count, axis=0)
+    vectors, labels = turned(centre, 0.965, random), np.zeros(count, int)
+    monkeypatch.setattr(embedding_dedup, "_verified", spy := mock.Mock(side_effect=embedding_dedup._verified))
+    table = embeddings(spark, zip(range(count), vectors.tolist(), labels.tolist()))
+    assert rows_of(near_duplicates(table, recall=1 - 1e-9, tile_size=100)) == by_brute_force(vectors, labels)
+
+    residents = "size(filter(members, member -> member.is_resident))"
+    (cosines,) = spy.call_args.args[0].selectExpr(f"sum({residents} * (size(members) - {residents}))").first()
+    assert cosines < 1.5 * math.comb(count, 2)
+
+
+def test_a_pair_exactly_on_the_threshold_links(spark):
+    table = embeddings(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0, 1.0, 1.0, 1.0], 0)])
+    for threshold, links in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        assert rows_of(near_duplicates(table, threshold, recall=0.99999), "n_links") == [(links,), (links,)]
+
+
 def test_odd_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
@@ -88,7 +108,12 @@ def test_an_empty_table(spark):
     assert near_duplicates(embeddings(spark, [])).count() == 0
 
 
-def test_query_equals_brute_force(spark, corpus_dir):
+def test_query_equals_brute_force_on_the_sample_with_near_copies_added(spark, corpus_dir, tmp_path):
     _, vectors, labels = zip(*rows_of(queries.read_table(spark, corpus_dir, "embeddings")))
-    wanted = [(*row, row[0] == row[2]) for row in by_brute_force(np.array(vectors), np.array(labels))]
-    assert rows_of(queries.embedding_groups(spark, corpus_dir)) == wanted
+    vectors = np.concatenate([vectors, turned(unit_vectors(np.array(vectors[:50])), 0.98, np.random.default_rng(5))])
+    labels = np.array(labels + labels[:50])
+    table = embeddings(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    wanted = [(*row, row[0] == row[2]) for row in by_brute_force(vectors, labels)]
+    assert sum(not row[-1] for row in wanted) >= 50
+    assert rows_of(queries.embedding_groups(spark, str(tmp_path))) == wanted
