@@ -36,7 +36,8 @@ def contamination(
 
     Null and empty texts have no words, on either side. Documents are reported row by row, whether
     their ids are null or repeat. An item that repeats counts once, and one without an id marks
-    words but is not listed. Against an empty benchmark every document is clean.
+    words but is not listed. Against an empty benchmark every document is clean. Texts of any length
+    are searched whole, and the other columns of both tables are neither read nor returned.
     """
     windows = materialise(_windows(benchmark, window_words))
     matches = index.search(windows, slop)

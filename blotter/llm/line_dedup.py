@@ -28,6 +28,7 @@ def remove_repeated_lines(
     A null or empty text is one empty line and stays as it is. Rows that share a `doc_id`, null
     included, count as one document, and each is rewritten from its own text. The lines are counted
     in `batches` parts, which bounds the size of each shuffle and has no bearing on the result.
+    Texts and lines of any length are compared whole.
     """
     spark = docs.sparkSession
     batched = line_hashes(docs, min_length).withColumn("batch", F.pmod(F.xxhash64("doc_id"), batches))

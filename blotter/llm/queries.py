@@ -19,6 +19,7 @@ from blotter.llm import (
     recognisers,
     simhash,
     toxicity,
+    url_filter,
 )
 from blotter.llm.byte_pairs import BytePairVocabulary
 from blotter.llm.sentence_pieces import PieceModel
@@ -46,7 +47,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder or not os.path.isfile(path := os.path.join(folder, name)):
+        raise FileNotFoundError(f"no vocabulary {name}; set TOKENIZER_DIR to the folder that holds it")
+    return path
 
 
 def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,6 +100,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str, blocked_urls: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict by the site rules and by a list of URLs, by default the folder's `blocked_urls`."""
+    blocked_urls = blocked_urls or read_table(spark, folder, "blocked_urls")
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), site_rules(spark), blocked_urls)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_table(spark, folder, "documents")

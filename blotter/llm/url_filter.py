@@ -50,6 +50,7 @@ def judge_urls(
 
     A null or malformed URL has an empty host and path and is allowed. Pages are judged row by row,
     whatever their ids. Rules and entries with a null are ignored, and their repeats do not matter.
+    A URL of any length is compared whole. Other columns of `pages` are neither read nor returned.
     """
     parts = [url_host("url").alias("host"), url_path("url").alias("path"), canonical_url("url").alias("canonical")]
     addresses = materialise(pages.select("page_id", *parts))

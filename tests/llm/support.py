@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 import subprocess
 import sys
 from collections.abc import Callable, Iterable
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +30,17 @@ def prose(seed: int, words: int = 60) -> str:
     return " ".join(random.Random(seed).choices("the river runs past an old mill and under a bridge".split(), k=words))
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """The runs of ASCII letters, digits and other scripts' characters, with A to Z lower-cased."""
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def assert_a_fifth_is_held_out(rows: Iterable[Row], docs: DataFrame) -> None:
+    """Every document has one row, which says whether its fold is the held-out one."""
+    wanted = [(doc_id, crc32(str(doc_id).encode()) % 5 == 0) for (doc_id,) in docs.select("doc_id").collect()]
+    assert sorted((row.doc_id, row.held_out) for row in rows) == sorted(wanted)
+
+
 def with_clashing(rows: DataFrame, names: str) -> DataFrame:
     """Add text columns named like those that an operator works with."""
     return rows.withColumns({name: F.lit("extra") for name in names.split()})

@@ -87,7 +87,8 @@ def test_scores_absorption_and_ties_equal_a_plain_loop(spark, odd_rows, absorb_p
     with settings(spark, session):
         found = rows_of(collocations(docs, min_count=4, top=60, absorb_percent=absorb_percent))
     assert found == plain_collocations(odd_rows, 4, 60, absorb_percent)
-    assert [row[2] for row in found if row[0] == "fr"][:2] == ["deux trois quatre cinq six", "un deux trois quatre cinq"]
+    french = [row[2] for row in found if row[0] == "fr"]
+    assert french[:2] == ["deux trois quatre cinq six", "un deux trois quatre cinq"]
 
 
 def test_a_pair_and_a_passage_that_fill_the_corpus_overload_no_route(spark):

@@ -57,3 +57,16 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_carries_on(spark, fo
 def test_no_documents_in_none_out(spark, folder, name):
     nothing = read_table(spark, folder, "documents").where("doc_id < 0")
     assert dict(corpus_pipeline.STAGES)[name](spark, nothing, folder).collect() == []
+
+
+def test_a_run_on_three_empty_tables(spark, folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_missing_vocabulary_is_reported_before_any_stage_runs(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert not list(tmp_path.iterdir())

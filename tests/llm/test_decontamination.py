@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -6,7 +8,7 @@ from blotter.llm import plain_sql, queries
 from blotter.llm.decontamination import contamination, drop_contaminated, scratch_index
 from blotter.llm.positional_index import PositionalIndex
 from blotter.session import settings
-from tests.llm.support import documents, numbered, with_clashing
+from tests.llm.support import documents, numbered, plain_words, with_clashing
 from tests.support import NO_BROADCAST, assert_same_rows, rows_of
 
 TWELVE_WORDS = "one two three four five six seven eight nine ten eleven twelve"
@@ -29,10 +31,28 @@ def matches_by_scanning(texts, phrases, slop):
                 yield doc_id, phrase_id, start, end, end - start + 1 - len(phrase)
 
 
-def test_query_equals_its_sql(spark, corpus_dir, corpus_database):
+def plain_overlap(docs, benchmark):
+    owners = defaultdict(set)
+    for item_id, words in ((item_id, plain_words(text)) for item_id, text in benchmark):
+        for start in range(max(len(words) - 9, 1) if words else 0):
+            owners[tuple(words[start : start + 10])].add(str(item_id))
+    sizes = set(map(len, owners))
+    for doc_id, words in ((doc_id, tuple(plain_words(text))) for doc_id, text in docs):
+        spans = [(at, at + size) for size in sizes for at in range(len(words) - size + 1)]
+        spans = [(start, stop) for start, stop in spans if words[start:stop] in owners]
+        quoted = sorted({item for start, stop in spans for item in owners[words[start:stop]]})
+        hit = {at for span in spans for at in range(*span)}
+        yield doc_id, len(words), len(hit), len(quoted), sha256(",".join(quoted).encode()).hexdigest(), bool(hit)
+
+
+def test_query_equals_its_sql_and_plain_python(spark, corpus_dir, corpus_database):
     wanted = corpus_database.sql(plain_sql.BENCHMARK_OVERLAP).to_arrow_table()
     assert any(wanted["contaminated"].to_pylist())
-    assert_same_rows(queries.benchmark_overlap(spark, corpus_dir).select(wanted.column_names), wanted)
+    found = queries.benchmark_overlap(spark, corpus_dir).select(wanted.column_names).toArrow()
+    assert_same_rows(found, wanted)
+    tables = ("SELECT doc_id, text FROM documents", "SELECT item_id, text FROM benchmark")
+    by_hand = plain_overlap(*[corpus_database.sql(table).fetchall() for table in tables])
+    assert sorted(zip(*found.to_pydict().values())) == sorted(by_hand)
 
 
 @pytest.mark.parametrize(("slop", "session"), [(0, {}), (1, NO_BROADCAST), (3, {})])

@@ -1,6 +1,5 @@
 import math
 import random
-import re
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -13,14 +12,10 @@ from blotter.llm import queries
 from blotter.llm.crc import crc32
 from blotter.llm.importance import HashedGrams, ImportanceModel, draw, resample
 from blotter.session import settings
-from tests.llm.support import assert_travels_alone, documents, numbered, prose, with_clashing
+from tests.llm.support import assert_travels_alone, documents, numbered, plain_words, prose, with_clashing
 from tests.support import rows_of
 
 
-def plain_words(text):
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-
-
 def plain_draw(rows, target_texts, max_words=1, buckets=10_000, percent=10):
     """The id, number of features, weight, score and rank of every row, one feature at a time."""
 
@@ -45,8 +40,9 @@ def plain_draw(rows, target_texts, max_words=1, buckets=10_000, percent=10):
         results.append([doc_id, len(own), weight, None if doc_id is None else weight + noise(doc_id), None])
         if doc_id is not None and len(plain_words(text)) >= 20:
             entrants.append(results[-1])
-    for rank, result in enumerate(sorted(entrants, key=lambda row: (-row[3], row[0]))[: len(entrants) * percent // 100]):
-        result[-1] = rank + 1
+    entrants.sort(key=lambda row: (-row[3], row[0]))
+    for rank, result in enumerate(entrants[: len(entrants) * percent // 100], 1):
+        result[-1] = rank
     return Counter(map(tuple, results))
 
 

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from hashlib import md5
+from hashlib import md5, sha256
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +14,20 @@ from tests.llm.support import documents, numbered, with_clashing
 from tests.support import NO_BROADCAST, assert_same_rows, plan_of, rows_of
 
 
-def test_query_equals_its_sql(spark, corpus_dir, corpus_database):
+def plain_removal(docs):
+    lines = {doc_id: text.encode().split(b"\n") for doc_id, text in docs}
+    holders = Counter(key for own in lines.values() for key in {line.strip().lower() for line in own} if key)
+    for doc_id, own in lines.items():
+        staying = [line for line in own if holders[line.strip().lower()] < 10]
+        yield doc_id, len(own), len(own) - len(staying), sha256(b"\n".join(staying)).hexdigest()
+
+
+def test_query_equals_its_sql_and_plain_python(spark, corpus_dir, corpus_database):
     wanted = corpus_database.sql(plain_sql.REPEATED_LINES).to_arrow_table()
     assert any(wanted["n_dropped"].to_pylist())
-    assert_same_rows(queries.repeated_lines(spark, corpus_dir), wanted)
+    found = queries.repeated_lines(spark, corpus_dir)
+    assert_same_rows(found, wanted)
+    assert rows_of(found) == sorted(plain_removal(corpus_database.sql("SELECT doc_id, text FROM documents").fetchall()))
 
 
 @pytest.mark.parametrize(("batches", "session"), [(1, {}), (4, NO_BROADCAST)])

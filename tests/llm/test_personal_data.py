@@ -116,7 +116,7 @@ def test_redaction_replaces_exactly_the_spans_and_merges_those_that_overlap(spar
 
 
 def test_nulls_repeats_and_clashing_columns(spark):
-    docs = with_clashing(documents(spark, [(None, None), (1, ""), (2, "a@b.c"), (2, "a@b.c")]), "spans kind start power")
+    docs = with_clashing(documents(spark, [(None, None), (1, ""), (2, "a@b.c"), (2, "a@b.c")]), "spans kind power")
     spans = [[tuple(span) for span in own] for _, own in rows_of(find_personal_data(docs), "doc_id", "spans")]
     assert spans == [[], [], *[[("email", 0, 5, 0.85)]] * 2]
     assert rows_of(redact(docs), "text", "spans") == [(text, "extra") for text in (None, "", "<EMAIL>", "<EMAIL>")]

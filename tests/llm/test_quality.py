@@ -4,7 +4,15 @@ import pytest
 
 from blotter.llm import queries
 from blotter.llm.quality import QualityClassifier, fit_classifier
-from tests.llm.support import assert_gradient, assert_travels_alone, documents, numbered, prose, with_clashing
+from tests.llm.support import (
+    assert_a_fifth_is_held_out,
+    assert_gradient,
+    assert_travels_alone,
+    documents,
+    numbered,
+    prose,
+    with_clashing,
+)
 from tests.support import rows_of
 
 # Junk that is made up for the tests.
@@ -20,11 +28,27 @@ def classifier():
 def test_query_is_right_on_held_out_documents(spark, large_corpus_dir):
     labels = queries.read_table(spark, large_corpus_dir, "labels")
     rows = queries.quality_scores(spark, large_corpus_dir).join(labels, "doc_id", "left").collect()
+    assert_a_fifth_is_held_out(rows, queries.read_table(spark, large_corpus_dir, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label, least in ((1, 0.98), (0, 0.9)):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) > least
 
 
+def plain_score(weights, text):
+    """One run of five bytes after another, over the text between its paddings."""
+    own = list(text.encode())
+    padded = [256, *own] + [256] * (259 - len(own) % 256)
+    responses = [weights["filters"] @ weights["bytes"][padded[at : at + 5]].ravel() for at in range(len(padded) - 4)]
+    hidden = np.tanh((np.max(responses, axis=0) - weights["mean_peaks"]) @ weights["hidden"] + weights["hidden_bias"])
+    return 1 / (1 + np.exp(-hidden @ weights["output"] - weights["output_bias"][0]))
+
+
+def test_scoring_equals_a_plain_loop_over_the_same_weights(spark, classifier):
+    texts = ["", "é" + JUNK, *[prose(length, 400)[:length] + "$" for length in (1, 254, 255, 256, 511, 1500)]]
+    scores = [score for _, _, score in rows_of(classifier.transform(numbered(spark, texts)))]
+    assert scores == pytest.approx([plain_score(classifier.weights, text) for text in texts], rel=1e-4)
+
+
 def test_gradients_match_the_change_of_the_loss(classifier):
     network = QualityClassifier({name: values.astype(float) for name, values in classifier.weights.items()})
     texts, targets = pa.array([prose(1, 200), "é" + JUNK, ""]), np.array([0.0, 1.0, 1.0])

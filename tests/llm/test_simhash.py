@@ -60,7 +60,8 @@ def test_every_close_pair_is_found_once_however_lists_are_split(spark, max_dista
 def test_the_postings_tally_the_bytes_that_each_pair_of_a_tile_shares():
     values = np.random.default_rng(0).integers(3, size=(40, 8), dtype=np.uint8)
     tiles, is_indexed = np.arange(40) // 25, np.broadcast_to(np.arange(8) >= 4, values.shape)
-    tallies = {(a, b): (values[a] == values[b])[4:].sum() for a, b in combinations(range(40), 2) if tiles[a] == tiles[b]}
+    pairs = [(a, b) for a, b in combinations(range(40), 2) if tiles[a] == tiles[b]]
+    tallies = {(a, b): (values[a] == values[b])[4:].sum() for a, b in pairs}
     one, other, shared = shared_positions(values, is_indexed, tiles)
     assert dict(zip(zip(one, other), shared)) == {pair: tally for pair, tally in tallies.items() if tally}
 

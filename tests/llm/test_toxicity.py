@@ -7,7 +7,15 @@ from blotter.llm.recurrent import Pass, initial_weights
 from blotter.llm.toxicity import ToxicityClassifier, fit_classifier, noisy_label_gradient
 from blotter.llm.training import sigmoid
 from blotter.llm.word_windows import STRIDE, WINDOW, WordWindows
-from tests.llm.support import assert_gradient, assert_travels_alone, documents, numbered, prose, with_clashing
+from tests.llm.support import (
+    assert_a_fifth_is_held_out,
+    assert_gradient,
+    assert_travels_alone,
+    documents,
+    numbered,
+    prose,
+    with_clashing,
+)
 from tests.support import rows_of
 
 # Insults that are made up for the tests, all from one stem.
@@ -23,11 +31,55 @@ def classifier():
 def test_query_is_right_on_held_out_documents(spark, large_corpus_dir):
     labels = queries.read_table(spark, large_corpus_dir, "labels")
     rows = queries.toxicity_scores(spark, large_corpus_dir).join(labels, "doc_id", "left").collect()
+    assert_a_fifth_is_held_out(rows, queries.read_table(spark, large_corpus_dir, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.98), (1, 0.88)):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.toxic == label]) > least
 
 
+def plain_input(classifier, word):
+    framed = f" {word} ".encode()
+    grams = [framed[at : at + size] for size in (4, 6, 8) for at in range(len(framed) - size + 1)]
+    halves = []
+    for embedding, keys in ((classifier.whole, [word.encode()]), (classifier.grams, map(little_endian, grams))):
+        known = dict(zip(embedding.keys.to_pylist(), embedding.vectors))
+        halves.append(sum((known[key] for key in keys if key in known), np.zeros(4)))
+    return np.arcsinh(np.concatenate(halves))
+
+
+def little_endian(gram):
+    return int.from_bytes(gram, "little")
+
+
+def plain_states(weights, direction, inputs):
+    state = np.zeros(8)
+    for vector in inputs:
+        read = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+        recalled = np.split(weights["state"][direction] @ state, 3)
+        reset, update = sigmoid(read[1] + recalled[1]), sigmoid(read[2] + recalled[2])
+        state = update * state + (1 - update) * np.tanh(read[0] + reset * recalled[0])
+        yield state
+
+
+def plain_score(classifier, text):
+    """One window after another, and in each one word after another."""
+    weights, inputs, logits = classifier.weights, [plain_input(classifier, word) for word in text.lower().split()], []
+    last_start = max(len(inputs) - WINDOW, 0)
+    for start in [*range(0, last_start, STRIDE), last_start]:
+        window = (inputs[start : start + WINDOW] + [np.zeros(8)] * WINDOW)[:WINDOW]
+        forward, backward = list(plain_states(weights, 0, window)), list(plain_states(weights, 1, window[::-1]))
+        outputs = np.hstack([forward, backward[::-1]])[: max(len(inputs), 1)]
+        attention = np.exp(outputs @ weights["attention"])
+        logits.append(attention / attention.sum() @ outputs @ weights["output"] + weights["output_bias"][0])
+    return sigmoid(max(logits))
+
+
+def test_scoring_equals_a_plain_loop_over_the_same_weights(spark, classifier):
+    texts = ["", "Grobnikdom", prose(1, 32), prose(2, 33), f"{prose(3, 70)} grobniks é {prose(4, 9)}"]
+    scores = [score for _, _, score in rows_of(classifier.transform(numbered(spark, texts)))]
+    assert scores == pytest.approx([plain_score(classifier, text) for text in texts], rel=1e-3)
+
+
 def test_gradients_match_the_change_of_the_logits():
     chance = np.random.default_rng(1)
     weights = {name: chance.normal(size=values.shape) for name, values in initial_weights(chance, 3, 4).items()}

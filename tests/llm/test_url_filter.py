@@ -1,7 +1,9 @@
+from urllib.parse import urlsplit
+
 import pytest
 
 from blotter.llm.bloom import BlockedBloomFilter, bloom_join
-from blotter.llm.queries import site_rules
+from blotter.llm.queries import SITE_RULES, read_table, site_rules, url_verdicts
 from blotter.llm.url_filter import canonical_url, judge_urls
 from blotter.session import settings
 from tests.llm.support import with_clashing
@@ -38,6 +40,35 @@ def rules(spark, *rows):
     return spark.createDataFrame(list(rows), "host string, path string, verdict string")
 
 
+def plain_canonical(url):
+    parts = urlsplit(url)
+    telling = [pair for pair in parts.query.split("&") if pair and not pair.startswith(("utm_", "ref="))]
+    return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), *sorted(telling)
+
+
+def plain_verdict(url, blocked):
+    host, path, listed = urlsplit(url).netloc.lower(), urlsplit(url).path, plain_canonical(url) in blocked
+    fitting = [rule for rule in SITE_RULES if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+    if not fitting:
+        return host, path, None, "block" if listed else "allow", listed
+    rule_host, rule_path, verdict = max(fitting, key=lambda rule: len(rule[0] + rule[1]))
+    return host, path, rule_host + rule_path, verdict, listed
+
+
+def test_query_equals_plain_python_even_if_the_filter_lets_every_page_through(spark, large_corpus_dir, tmp_path):
+    crawled = read_table(spark, large_corpus_dir, "pages").select("page_id", "url")
+    rows = rows_of(crawled)
+    listed = [f"{url}#reported" for _, url in rows[::7]] + [f"http://gone.test/{number}" for number in range(2000)]
+    crawled.write.parquet(str(tmp_path / "pages.parquet"))
+    urls(spark, *listed).write.parquet(str(tmp_path / "blocked_urls.parquet"))
+
+    blocked = set(map(plain_canonical, listed))
+    wanted = [(page_id, *plain_verdict(url, blocked)) for page_id, url in rows]
+    assert {row[3:] for row in wanted} > {(None, "block", True), (None, "allow", False)}
+    assert rows_of(url_verdicts(spark, str(tmp_path))) == wanted
+    assert rows_of(judge_urls(crawled, site_rules(spark), urls(spark, *listed), max_filter_bytes=64)) == wanted
+
+
 @pytest.mark.parametrize("session", [{}, NO_BROADCAST])
 def test_rules_decide_before_the_list(spark, session):
     crawled = with_clashing(pages(spark, enumerate(case[0] for case in JUDGED)), "host path rule verdict canonical")
