@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which
 holds the `documents`, `labels` and `benchmark` tables. All but the last return the columns that they
-were given, extra ones included and whatever their names. No documents in means none out.
+were given, extra ones included and whatever their names. No documents in means none out, also if
+there are no labels and no benchmark.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from blotter.sources.scratch import scratch_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network trained on the folder's labels finds toxic.
 
-    Each row is judged by its text alone, so repeated rows share a fate. Null and empty texts stay.
+    Each row is judged by its text alone, so repeated rows share a fate. Null and empty texts stay. A
+    text of any length goes if one of its windows is toxic.
     """
     return toxicity_classifier(spark, sf_dir).drop_toxic(docs)
 
@@ -34,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Take out the lines that ten or more documents share, and bring `n_chars` up to date where a text changed.
 
     Every row stays, even if nothing is left of its text. Null and empty texts are unchanged, and rows
-    that share an id count as one document.
+    that share an id count as one document. Texts and lines of any length are compared whole.
     """
     edited = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -47,6 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the least id of each group whose SimHashes, over three-word shingles, link within two bits.
 
     Null and wordless texts form one group. Of rows that share an id one stays at most; rows without one all stay.
+    Every shingle of a text counts, however long that is.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -54,7 +57,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item, or the whole of a shorter one.
 
-    Null and empty texts stay. Rows that share an id, null included, go together.
+    Null and empty texts stay. Rows that share an id, null included, go together. A text of any
+    length is searched to its end.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -63,6 +67,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Set each row's SentencePiece `piece_ids`, and `round_trips`: whether they decode to its text.
 
     Columns of those names are replaced. Every row stays; a null text has null ids and an empty one none.
+    A text of any length is encoded whole, and repeated rows each time.
     """
     return PieceModel.load(tokenizer_file(PIECE_MODEL_FILE)).encode(docs)
 
@@ -80,8 +85,9 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read back by the next stage.
 
     With a `work_dir` the results are kept there, and a second run carries on after the last finished
-    stage. Another corpus needs another folder.
+    stage. Another corpus needs another folder. A missing vocabulary is reported before any stage runs.
     """
+    tokenizer_file(PIECE_MODEL_FILE)
     root, docs = Location(spark, work_dir or scratch_folder(spark)), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         finished = Journal(root / name)
