@@ -58,22 +58,29 @@ def cells_between(low: str, high: str, scale: str | int) -> Column:
     return F.expr(f"explode(sequence(floor({low} * {scale}), floor({high} * {scale})))")
 
 
-def edges_in_cells(edges: DataFrame) -> DataFrame:
+def edges_in_cells(edges: DataFrame, clipped: bool = False) -> DataFrame:
     """Repeat each of `edge_rows` for every cell (`cell_x`, `cell_y`) that it passes through, at its `scale`.
 
-    `lowest_y` is the least such row in the cell's column.
+    `lowest_y` is the least such row in the cell's column. If `clipped`, only the cells from
+    (`first_x`, `first_y`) to (`last_x`, `last_y`) count.
     """
 
+    def each_cell(low: str, high: str, axis: str) -> Column:
+        if not clipped:
+            return F.expr(f"explode(sequence({low}, {high}))")
+        low, high = f"greatest({low}, first_{axis})", f"least({high}, last_{axis})"
+        return F.expr(f"explode(IF({low} <= {high}, sequence({low}, {high}), NULL))")
+
     def height(x: str, if_vertical: int) -> str:
         share = f"IF(x1 = x2, {if_vertical}, least(1, greatest(0, (({x}) / scale - x1) / (x2 - x1))))"
         return f"y1 * scale + (y2 * scale - y1 * scale) * {share}"
 
-    columns = edges.withColumn("cell_x", cells_between("x1", "x2", "scale")).selectExpr(
+    columns = edges.withColumn("cell_x", each_cell("floor(x1 * scale)", "floor(x2 * scale)", "x")).selectExpr(
         "*", height(f"cell_x - {_MARGIN}", 0) + " AS entry_y", height(f"cell_x + 1D + {_MARGIN}", 1) + " AS exit_y"
     )
     lowest = f"floor(greatest(least(entry_y, exit_y) - {_MARGIN}, least(y1, y2) * scale))"
     highest = f"floor(least(greatest(entry_y, exit_y) + {_MARGIN}, greatest(y1, y2) * scale))"
-    rows = F.expr(f"explode(sequence(lowest_y, {highest}))")
+    rows = each_cell("lowest_y", highest, "y")
     return columns.withColumn("lowest_y", F.expr(lowest)).withColumn("cell_y", rows).drop("entry_y", "exit_y")
 
 

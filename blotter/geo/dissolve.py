@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from blotter.geo import assembly
 from blotter.geo.grid import BoundaryIndex
-from blotter.geo.noding import EDGE, cut_apart
-from blotter.geo.shapes import area_sq_km, as_wkt, directed_edge_rows, with_rings
+from blotter.geo.noding import cut_apart
+from blotter.geo.shapes import EDGE, area_sq_km, as_wkt, directed_edge_rows, with_rings
+from blotter.geo.validity import refuse_tangled, require_valid
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import lookup
 from blotter.operators.keys import with_id
@@ -57,14 +58,17 @@ def region_outlines(lsoas: DataFrame, area_lookup: DataFrame) -> DataFrame:
 def dissolve(shapes: DataFrame, group: str, member: str) -> DataFrame:
     """One row per polygon of the union of each `group`'s shapes: its `rings`, and how many `members` are in it.
 
-    Areas that touch only at points stay apart.
+    Areas that touch only at points stay apart. An invalid shape, or a group whose edges cannot be
+    cut apart, raises `GeometryError` with the keys.
     """
+    require_valid(shapes, member)
     one_by_one = "transform(array_distinct(rings.polygon_no), no -> filter(rings, ring -> ring.polygon_no = no))"
     parts = materialise(with_id(shapes.selectExpr(group, member, f"explode({one_by_one}) AS rings"), "part"))
     open_edges, bordering = _cancel_shared(materialise(directed_edge_rows(parts, group, "part")), group)
 
     scaled = open_edges.withColumn("scale", F.lit(edge_scale(open_edges)))
-    pieces, _ = cut_apart(scaled, [group], lambda edges: _net_direction(edges, group))
+    pieces, tangled = cut_apart(scaled, [group], lambda edges: _net_direction(edges, group))
+    refuse_tangled(tangled)
     open_pieces, touching = _cancel_shared(pieces, group)
     covered = materialise(_covered(open_pieces, parts, group))
 

@@ -1,4 +1,4 @@
-"""Cutting edges until they meet only at their ends. Edges find their neighbours in a join on grid cells."""
+"""Cutting edges until they meet only at their ends."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.geo.cells import edges_in_cells
-from blotter.geo.shapes import directed_edge_rows
+from blotter.geo.edge_pairs import candidate_pairs
+from blotter.geo.shapes import EDGE, directed_edge_rows
 from blotter.sources.scratch import materialise
 
-EDGE = ["x1", "y1", "x2", "y2"]
-
 # Crossing points are rounded so that several edges through one point agree on it. A vertex this
 # near to an edge, about a micrometre, counts as lying on it.
 _PLACES = 12
@@ -51,14 +49,12 @@ def cut_apart(
 
 def cut_points(edges: DataFrame, key: list[str]) -> DataFrame:
     """For each edge, the points at which another edge with its `key` crosses it or ends on it."""
-    cell = [*key, "cell_x", "cell_y"]
-    placed = edges_in_cells(edges).select(*cell, F.struct(*EDGE).alias("a"))
     boxes_meet = f"""
         a != b AND a.x1 <= b.x2 + {_TOLERANCE} AND b.x1 <= a.x2 + {_TOLERANCE}
         AND least(a.y1, a.y2) <= greatest(b.y1, b.y2) + {_TOLERANCE}
         AND least(b.y1, b.y2) <= greatest(a.y1, a.y2) + {_TOLERANCE}
     """
-    pairs = placed.join(placed.withColumnRenamed("a", "b"), cell).where(boxes_meet)
+    pairs = candidate_pairs(edges, key).where(boxes_meet)
 
     def offset(edge: str, other: str, end: int) -> str:
         """How far an end of `other` lies to the left of the line through `edge`."""

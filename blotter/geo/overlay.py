@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.geo.cells import cells_between
 from blotter.geo.dissolve import dissolve, edge_scale
 from blotter.geo.shapes import directed_edge_rows, edge_rows
+from blotter.geo.validity import require_valid
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
 from blotter.sources.scratch import materialise
@@ -24,7 +25,9 @@ def force_shares(lsoas: DataFrame, forces: DataFrame, least_share: float = LEAST
     """The `share` of each LSOA's planar area in each force, and under a null code that in none, without slivers.
 
     The part in no force is measured against the union of the forces, so it is right even if they overlap.
+    An invalid shape in either layer raises `GeometryError` with the codes.
     """
+    require_valid(lsoas, "lsoa_code")
     policed = materialise(dissolve(forces.withColumn("country", F.lit(0)), "country", "force_code"))
     in_any = shares(lsoas, "lsoa_code", policed, "country")
     in_none = lsoas.where("size(rings) > 0").join(in_any, "lsoa_code", "left")

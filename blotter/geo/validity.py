@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from blotter.geo import assembly
 from blotter.geo.cells import own_scale
-from blotter.geo.noding import EDGE, cut_apart, cut_points
-from blotter.geo.shapes import directed_edge_rows, edge_rows, with_rings
+from blotter.geo.noding import cut_apart, cut_points
+from blotter.geo.shapes import EDGE, directed_edge_rows, edge_rows, with_rings
 from blotter.operators.reshape import stack
 from blotter.sources.scratch import materialise
 
@@ -29,6 +29,10 @@ from blotter.sources.scratch import materialise
 _REVISITS_A_VERTEX = "size(array_distinct(transform(rings[0].points, p -> xxhash64(p)))) < rings[0].vertices - 1"
 
 
+class GeometryError(ValueError):
+    """Shapes could not be untangled, so no union or overlay of them can be trusted."""
+
+
 def make_valid(boundaries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each shape's `key`, its valid `rings` and whether it `was_rebuilt`. One that encloses nothing has no rings.
 
@@ -58,6 +62,18 @@ def make_valid(boundaries: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def require_valid(shapes: DataFrame, key: str) -> None:
+    """Raise if `make_valid` gave up on a shape. A layer that did not come from it is taken on trust."""
+    if "is_valid" in shapes.columns:
+        refuse_tangled(shapes.where("NOT is_valid").select(key))
+
+
+def refuse_tangled(keys: DataFrame) -> None:
+    """Raise, naming the first few, if there are any keys in this one-column table."""
+    if examples := [key for (key,) in keys.orderBy(*keys.columns).take(10)]:
+        raise GeometryError(f"edges still cross for {keys.count()} values of {keys.columns[0]}, first {examples}")
+
+
 def _polygons_if_changed() -> Column:
     """The polygons that `edges` enclose, or null if those are the shape's `rings` anyway."""
     # Shipping the helper with the job spares the executors an installation of this package.

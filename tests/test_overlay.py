@@ -8,6 +8,7 @@ import pytest
 from blotter.geo.dissolve import region_outlines
 from blotter.geo.overlay import force_shares
 from blotter.geo.shapes import as_wkt
+from blotter.geo.validity import GeometryError
 from blotter.plans.build import derive
 from tests.support import lsoa_layer, polygon, raw_rows, rows_of, square
 
@@ -88,6 +89,21 @@ def test_shares_among_overlapping_forces_with_holes(spark):
     assert_shares(spark, lsoas, forces.withColumnRenamed("lsoa_code", "force_code"))
 
 
+def test_tangled_or_invalid_shapes_are_refused_by_name(spark, monkeypatch):
+    layer = lsoa_layer(spark, one=polygon(square(0, 0, 2)), other=polygon(square(1, 1, 2)))
+    regions = lookup_of(spark, {"one": "R", "other": "R"})
+    flagged = layer.selectExpr("*", "lsoa_code = 'one' AS is_valid")
+    with pytest.raises(GeometryError, match=r"lsoa_code, first \['other'\]"):
+        region_outlines(flagged, regions)
+    for lsoas, forces in ((flagged, layer), (layer, flagged)):
+        with pytest.raises(GeometryError, match="other"):
+            force_shares(lsoas, forces.withColumnRenamed("lsoa_code", "force_code"))
+
+    monkeypatch.setattr("blotter.geo.noding._PATIENCE", 0)
+    with pytest.raises(GeometryError, match=r"region_code, first \['R'\]"):
+        region_outlines(layer, regions)
+
+
 def test_the_sample_layers(spark, rough_dir):
     lsoas, forces, area_lookup = derive(spark, rough_dir, "valid_lsoas", "valid_forces", "area_lookup")
     assert_outlines(spark, lsoas, area_lookup)
