@@ -34,14 +34,7 @@ _SHOTGUN_CERTIFICATES = {
     "weapons": "Shotguns covered by certificates in force as at 31 March",
 }
 # How these headers start. Their ends may be worded differently from release to release.
-_HEADER_STEMS = (
-    "Firearm certificates on issue",
-    "Firearms covered",
-    "Firearms per 100,000",
-    "Shotgun certificates on issue",
-    "Shotguns covered",
-    "Shotguns per 100,000",
-)
+_HEADER_STEMS = ("Shotgun certificates on issue", "Shotguns covered", "Shotguns per 100,000")
 _DEALERS = {
     **_APPLICATIONS,
     "dealers_removed": "Dealers removed from register",

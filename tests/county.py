@@ -24,10 +24,10 @@ _HOLDERS = [
     *["13 and _under1", "14 to 171", "18 to 341", "35 to 491", "50 to 641", "65 and _over1"],
 ]
 _FIREARMS_HELD = [
-    "Firearm certificates on issue (revised)",
+    "Firearm certificates on issue as at 31 March",
     "Firearms covered last year",
     "Firearms covered by certificates on issue as at 31 March",
-    "Firearms per 100,000 people",
+    "Firearms per 100,000 people as at 31 March",
 ]
 _SHOTGUNS_HELD = ["Shotgun certificates on issue", "Shotguns covered", "Shotguns per 100,000 people as at 31 March"]
 _ADMISSIONS = ["F1", "Male", "Female", "Male2", "Female2"]

@@ -6,6 +6,7 @@ from blotter.cleansing.drugs import drug_deaths, drug_seizures
 from blotter.cleansing.firearms import firearm_by_force, firearm_by_injury, firearm_by_location
 from blotter.cleansing.incidents import clean_outcomes, clean_street
 from blotter.cleansing.knives import knife_by_offence
+from blotter.cleansing.licensing import firearm_certificates, shotgun_certificates
 from blotter.cleansing.tasers import taser_use
 from blotter.operators.dispositions import kept, set_aside
 from blotter.operators.reshape import stack
@@ -150,3 +151,9 @@ def test_the_unknown_search_member_exists_once(spark):
 
 def test_the_calendar_ends_with_the_last_month_begun(spark):
     assert [dim_date(spark, date(2018, 10, day)).count() for day in (1, 2, 18)] == [165, 166, 166]
+
+
+def test_only_the_shotgun_sheet_may_reword_its_headers(spark):
+    rows = ["Police force area", "Firearms covered (revised)", "Shotguns covered (revised)"], ["Kent", "1", "2"]
+    assert rows_of(firearm_certificates(sheet(spark, "firearm_certs", *rows)), "weapons") == [(None,)]
+    assert rows_of(shotgun_certificates(sheet(spark, "shotgun_certs", *rows)), "weapons") == [(2,)]
