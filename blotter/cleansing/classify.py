@@ -59,13 +59,16 @@ def with_crime_class(crimes: DataFrame, crosswalks: DataFrame) -> DataFrame:
     return lookup(labelled, crime_map(crosswalks), ["crime_label"], "inner").drop("crime_label")
 
 
-def classify_incidents(street: DataFrame, searches: DataFrame, crosswalks: DataFrame) -> DataFrame:
+def classify_incidents(
+    street: DataFrame, searches: DataFrame, crosswalks: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Located crimes and searches in one table, each with its class and outcome flag.
 
     Searches keep their details. Incidents with a label that the crosswalks lack are set aside.
     """
     dated = searches.withColumns({"year": F.year("searched_at"), "month": F.month("searched_at")})
-    return _classify(stack([_incidents(street, "street"), _incidents(dated, "search", SEARCH_DETAILS)]), crosswalks)
+    both = [_incidents(street, "street", carry), _incidents(dated, "search", [*SEARCH_DETAILS, *carry])]
+    return _classify(stack(both), crosswalks)
 
 
 def classify_street(street: DataFrame, crosswalks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

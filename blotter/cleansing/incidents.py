@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import is_number, to_flag, to_number
 from blotter.functions.periods import to_minute, year_and_month
 from blotter.functions.text import is_one_of, recode
-from blotter.geo.grid import BoundaryIndex
+from blotter.geo.grid import BoundaryIndex, geotag
 from blotter.operators.columns import repair_shift
 from blotter.operators.dispositions import disposition
 from blotter.operators.joins import salted_join
-from blotter.operators.windows import first_rows
-from blotter.sources.scratch import materialise
 
 # Crime types that say little about drugs, weapons or gangs, and are left out of the warehouse.
 EXCLUDED_CRIME_TYPES = (
@@ -56,7 +54,7 @@ def clean_street(street_crimes: DataFrame, carry: Sequence[str] = ()) -> DataFra
     return typed.select(*_crime_columns("crime_month"), "crime_type", "last_outcome", *carry)
 
 
-def clean_searches(stop_searches: DataFrame) -> DataFrame:
+def clean_searches(stop_searches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every stop and search, typed and recoded. Ethnicity is dropped so that no analysis can use it."""
     return stop_searches.withColumns(_coordinates()).select(
         "longitude",
@@ -69,6 +67,7 @@ def clean_searches(stop_searches: DataFrame) -> DataFrame:
         "legislation",
         recode("object_of_search", SEARCH_OBJECTS).alias("object_of_search"),
         "outcome",
+        *carry,
     )
 
 
@@ -106,26 +105,12 @@ def located_street(street: DataFrame, forces: BoundaryIndex, carry: Sequence[str
     )
 
 
-def located_searches(searches: DataFrame, forces: BoundaryIndex, lsoas: BoundaryIndex) -> DataFrame:
-    """Give each search the force and the LSOA that contain it, and set aside those that lack either."""
-    numbered = searches.withColumn("search_no", F.monotonically_increasing_id())
-    tagged = lsoas.locate(forces.locate(numbered, "left"), "left", only=F.isnotnull("force_code"))
-    return _judge_searches(materialise(tagged))
-
-
-def located_batch(searches: DataFrame, forces: BoundaryIndex, lsoas: BoundaryIndex) -> DataFrame:
-    """`located_searches` for one batch of a stream, which never ends and so may leave no scratch tables behind."""
-    numbered = searches.withColumn("search_no", F.monotonically_increasing_id())
-    in_forces = forces.around(searches).probe(numbered, "left")
-    return _judge_searches(lsoas.around(searches).probe(in_forces, "left", only=F.isnotnull("force_code")))
-
-
-def _judge_searches(tagged: DataFrame) -> DataFrame:
-    """A search on a border has a row for each force. If it lies in no LSOA, it is set aside only once."""
+def located_searches(
+    searches: DataFrame, forces: BoundaryIndex, lsoas: BoundaryIndex, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Give each search the force and the LSOA that contain it. One that lacks either is set aside, once."""
     unplaced = F.isnull("lsoa_code")
-    in_force_only = unplaced & F.isnotnull("force_code")
-    once = first_rows(tagged.where(in_force_only), ["search_no"], ["force_code"])
-    return tagged.where(~in_force_only).unionByName(once).select(
+    return geotag(searches, forces, lsoas).select(
         "force_code",
         "force_name",
         "lsoa_code",
@@ -138,6 +123,7 @@ def _judge_searches(tagged: DataFrame) -> DataFrame:
         "age_range",
         "legislation",
         "outcome",
+        *carry,
         *[F.when(unplaced, F.col(axis)).alias(f"rejected_{axis}") for axis in ("longitude", "latitude")],
         disposition(no_point=_has_no_point(), no_force=F.isnull("force_code"), no_lsoa=unplaced),
     )

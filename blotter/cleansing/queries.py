@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.cleansing.classify import SEARCH_DETAILS
-from blotter.operators.integrity import require_id
+from blotter.operators.integrity import require_keys
 from blotter.operators.keys import with_dense_id
 from blotter.plans.build import derive, stored
 from blotter.plans.catalog import BREAKDOWNS
@@ -181,4 +181,4 @@ def street_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean street crimes numbered from 1 without gaps, since the feed's own ids are no key."""
     (street,) = derive(spark, data_dir, "clean_street")
     keyed = with_dense_id(street.select("crime_id", "year", "month", "lsoa_code", "crime_type"))
-    return scratch_zone(spark).write("keyed_street", keyed, audit=lambda rows: require_id(rows, "id", "keyed_street"))
+    return scratch_zone(spark).write("keyed_street", keyed, audit=lambda rows: require_keys(rows, "keyed_street", "id"))

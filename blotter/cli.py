@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from blotter.analysis.dashboard import View, map_views
 from blotter.analysis.extract import publish_extract, region_folders
 from blotter.analysis.maps import LEVELS
 from blotter.cleansing.classify import CRIME_CLASSES
+from blotter.geo.validity import GeometryError
 from blotter.operators.integrity import IntegrityError
 from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build, derive
 from blotter.plans.refresh import StreetIncidents
+from blotter.plans.release_refresh import refresh_release
 from blotter.plans.retention import unused_versions
 from blotter.plans.star_refresh import refresh_warehouse
 from blotter.plans.warehouse import build_clean_zone, build_warehouse, register_views
@@ -31,7 +34,9 @@ from blotter.sources.raw import EXPORTED_TABLES, SchemaError
 from blotter.sources.sheet_files import import_sheets, rejected_sheets
 from blotter.sources.zone import Zone
 from blotter.star.fact import LINKS
-from blotter.streaming.arrivals import Intake
+from blotter.streaming.arrivals import passed_over
+from blotter.streaming.inbox import Intake
+from blotter.streaming.ledger import ledger_report, start_delivery_ledger
 from blotter.streaming.outcomes import start_latest_outcomes, start_outcome_matching
 from blotter.streaming.searches import start_search_geotag
 from blotter.streaming.street import start_street_counts
@@ -48,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.run(SparkSession.getActiveSession() or create_session(options.master), options)
-    except (FileExistsError, FileNotFoundError, IntegrityError, SchemaError) as error:
+    except (FileExistsError, FileNotFoundError, GeometryError, IntegrityError, SchemaError) as error:
         print(f"blotter: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -119,6 +124,12 @@ def _refresh_warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh_warehouse(spark, options.folder, options.mart, options.staging, _dialect(options))
 
 
+def _refresh_sheets(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Carry spreadsheets exported as FOLDER/<release id>/<sheet>.csv into MART, and show the figures that change."""
+    figures = refresh_release(spark, options.folder, options.mart, options.staging)
+    return _show_or_save(figures.where("figure_before IS DISTINCT FROM figure_after"), options)
+
+
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Publish the dashboard's extract in ZONE, and print each region's rows and current folder."""
     build, zone = Build.open(spark, options.data), Zone(spark, options.zone)
@@ -173,6 +184,24 @@ def _stream_pairs(spark: SparkSession, options: Namespace) -> None:
     start_outcome_matching(options.crime_inbox, options.outcome_inbox, zone, _intake(options)).awaitTermination()
 
 
+def _stream_deliveries(spark: SparkSession, options: Namespace) -> None:
+    """Carry the feed files that arrive in FOLDER through to classified incidents, withdrawing restated ones."""
+    lookups = derive(spark, options.data, "force_index", "lsoa_index", "crosswalks")
+    intake = replace(_intake(options), dialect=_dialect(options))
+    start_delivery_ledger(options.folder, Zone(spark, options.zone), *lookups, intake).awaitTermination()
+
+
+def _ledger(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Account for every file that stream-deliveries has seen."""
+    return _show_or_save(ledger_report(Zone(spark, options.zone)).orderBy("source_file"), options)
+
+
+def _passed_over(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """List the odd, waiting, ignored and unreadable files that the stream behind TABLE has met, latest first."""
+    log = passed_over(Zone(spark, options.zone), options.table)
+    return _show_or_save(log.orderBy(F.desc("batch_no"), "source_file"), options)
+
+
 def _show_or_save(result: DataFrame, options: Namespace) -> DataFrame | None:
     if options.output is None:
         return result
@@ -185,7 +214,7 @@ def _dialect(options: Namespace) -> Dialect:
 
 
 def _intake(options: Namespace) -> Intake:
-    return Intake(options.files_per_batch, options.every, _dialect(options) if options.csv else None)
+    return Intake(options.files_per_batch, options.every, _dialect(options) if options.csv else None, options.waiting)
 
 
 def _parser() -> ArgumentParser:
@@ -211,6 +240,7 @@ def _parser() -> ArgumentParser:
     intake.add_argument("--csv", action="store_true", help="the inbox holds feed files, not staged Parquet")
     intake.add_argument("--files-per-batch", type=int, default=Intake.files_per_batch)
     intake.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    intake.add_argument("--waiting", default=Intake.waiting, metavar="REGEX", help="the paths of unfinished files")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result to this new folder")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
@@ -226,6 +256,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--replace", action="store_true", help="replace a mart that is already built")
     command("refresh", _refresh, "folder", "data", "zone", like=[dialect])
     command("refresh-warehouse", _refresh_warehouse, "folder", "mart", "staging", like=[dialect])
+    command("refresh-sheets", _refresh_sheets, "folder", "mart", "staging", like=[output])
     command("extract", _extract, "data", "zone")
     view = command("map", _map, "data", like=[output])
     view.add_argument("--level", choices=LEVELS, default="force")
@@ -240,4 +271,7 @@ def _parser() -> ArgumentParser:
     command("stream-searches", _stream_searches, "inbox", "data", "zone", like=[intake])
     command("stream-outcomes", _stream_outcomes, "inbox", "zone", like=[intake])
     command("stream-pairs", _stream_pairs, "crime_inbox", "outcome_inbox", "zone", like=[intake])
+    command("stream-deliveries", _stream_deliveries, "folder", "data", "zone", like=[intake])
+    command("ledger", _ledger, "zone", like=[output])
+    command("passed-over", _passed_over, "zone", "table", like=[output])
     return parser

@@ -11,12 +11,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.geo import cells
 from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, sift
+from blotter.operators.weights import is_empty, memory_bytes, with_weight
 from blotter.operators.windows import first_rows
 from blotter.sources.scratch import materialise
 
@@ -53,11 +54,11 @@ class BoundaryIndex:
 
         splits = []
         can_be_crowded = fit.most_cells_per_square_degree > _CROWDED * tiles**2
-        while can_be_crowded and not (crowded := materialise(_crowded_tiles(tiled))).isEmpty():
+        while can_be_crowded and not is_empty(crowded := materialise(_crowded_tiles(tiled))):
             splits.append(crowded)
             tiled = materialise(_split_tiles(tiled, crowded))
 
-        rows = tiled.drop("_tile_x", "_tile_y", "_tile_scale")
+        rows = with_weight(tiled.drop("_tile_x", "_tile_y", "_tile_scale"), memory_bytes(tiled))
         return cls(rows, shape[0], tiles, splits, fits_broadcast(rows))
 
     def around(self, points: DataFrame) -> BoundaryIndex:
@@ -82,7 +83,8 @@ class BoundaryIndex:
             return self.probe(rows, how, only)
         if not self.is_small:
             rows = materialise(rows)
-        places = self.probe(materialise(rows.select(*POINT).distinct()))
+        points = materialise(rows.select(*POINT).distinct())
+        places = self.around(points).probe(points)
         if least_code:
             places = first_rows(places, POINT, [self.code])
         return lookup(rows, materialise(places), POINT, how, where=only)
@@ -105,6 +107,27 @@ class BoundaryIndex:
         return tiled
 
 
+def geotag(rows: DataFrame, *layers: BoundaryIndex) -> DataFrame:
+    """Add the code and name of each layer's shape that contains the row's `longitude` and `latitude`.
+
+    A row on a border comes back for every combination of shapes. One that a layer lacks comes back
+    once, with the least codes of the layers before that and nulls from there on.
+
+    The rows are computed and stored once. All layers are then resolved for each distinct point, so
+    however many layers there are, the rows take part in a single join.
+    """
+    rows = materialise(rows)
+    points = rows.select(*POINT).dropna().distinct()
+    if not all(layer.is_small for layer in layers):
+        points = materialise(points)
+    places, in_all = points, F.lit(True)
+    for layer in layers:
+        places, in_all = layer.around(points).probe(places, "left", only=in_all), F.isnotnull(layer.code)
+    choice = F.row_number().over(Window.partitionBy(*POINT).orderBy(*[layer.code for layer in layers]))
+    settled = places.withColumn("_choice", choice).where(in_all | (F.col("_choice") == 1)).drop("_choice")
+    return lookup(rows, materialise(settled), POINT)
+
+
 @dataclass(frozen=True)
 class _GridFit:
     """The sizes of cells and tiles that suit a layer."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,25 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import total
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
+from blotter.operators.weights import gathered_if_few_bytes
+
+NATURAL_KEY = "natural key"
 
 
 class IntegrityError(ValueError):
     """A table breaks one of its keys."""
 
 
+@dataclass(frozen=True)
+class KeyCheck:
+    """How a table keeps one key. `faults` are the rows without a value of their own, or the values without a parent."""
+
+    row_count: int = 0
+    distinct_values: int = 0
+    faults: int = 0
+    example: str | None = None
+
+
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of a primary key that are repeated or hold a null, with `problem` and `row_count`."""
     has_null = reduce(operator.or_, map(F.isnull, keys))
@@ -25,29 +39,64 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.select(*keys, F.when(has_null, "null").otherwise("repeated").alias("problem"), "row_count")
 
 
-def id_counts(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row with the table's `row_count` and its exact number of `distinct_ids`.
+def check_keys(
+    rows: DataFrame,
+    id_column: str | None = None,
+    natural_key: Sequence[str] = (),
+    parents: Mapping[str, DataFrame] | None = None,
+) -> dict[str, KeyCheck]:
+    """Check all keys of a table exactly, in one scan and one grouping. The result is by column, and `NATURAL_KEY`.
 
-    Ids are packed 64 to a word before the shuffle, which is that much smaller for runs of them.
+    Every row needs an id of its own. The natural key may hold nulls, which equal each other. A column
+    named in `parents` must be null or an `id` of that table. Whole numbers are packed 64 to a word
+    before the shuffle, where the parents' ids meet them, so there is no join and no key can be hot.
     """
-    words = rows.groupBy(F.shiftright(id_column, 6)).agg(
-        F.count("*").alias("rows"), F.expr(f"bit_or(shiftleft(1L, CAST({id_column} & 63 AS INT)))").alias("bits")
+    parents = parents or {}
+    names = [*([NATURAL_KEY] if natural_key else []), *([id_column] if id_column else []), *parents]
+    if not names:
+        return {}
+    values = F.array(*[(F.lit(0) if name == NATURAL_KEY else F.col(name)).cast("long") for name in names])
+    members = F.struct(*natural_key) if natural_key else F.lit(None).cast("int")
+    used = rows.select(members.alias("members"), F.posexplode(values).alias("key_no", "value"))
+    entries = [used.selectExpr("key_no", "value", "IF(key_no = 0, members, NULL) AS members", "true AS is_own")] + [
+        parent.selectExpr(f"{names.index(column)} AS key_no", "bigint(id) AS value", "false AS is_own")
+        for column, parent in parents.items()
+    ]
+
+    bits = "coalesce(bit_or(shiftleft(1L, int(value & 63))) FILTER (WHERE {}), 0)"
+    words = gathered_if_few_bytes(stack(entries)).groupBy("key_no", F.shiftright("value", 6).alias("word"), "members")
+    counted = words.agg(
+        F.count_if("is_own").alias("rows"),
+        F.expr(f"bit_count({bits.format('is_own')}) AS distinct_values"),
+        F.expr(f"{bits.format('is_own')} & ~{bits.format('NOT is_own')} AS orphans"),
     )
-    return words.agg(total("rows").alias("row_count"), total(F.bit_count("bits")).alias("distinct_ids"))
-
-
-def require_id(rows: DataFrame, id_column: str, table: str) -> None:
-    """Raise unless every row has an id of its own."""
-    row_count, distinct_ids = id_counts(rows, id_column).first()
-    if row_count != distinct_ids:
-        raise IntegrityError(f"{table} has {row_count} rows but {distinct_ids} distinct values of {id_column}")
-
-
-def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> None:
-    """Raise if a natural key is repeated. It may hold nulls, which equal each other."""
-    examples = rows.groupBy(*keys).count().where("count > 1").orderBy(F.desc("count")).take(3)
-    if examples:
-        raise IntegrityError(f"{table} repeats its key, for example {[row.asDict() for row in examples]}")
+    is_foreign = f"key_no >= {len(names) - len(parents)}"
+    faults = f"IF({is_foreign}, bit_count(orphans), rows - distinct_values)"
+    first_orphan = "word * 64 + filter(sequence(0, 63), bit -> getbit(orphans, bit) = 1)[0]"
+    example = F.expr(f"min(IF({is_foreign}, string({first_orphan}), string(members))) FILTER (WHERE {faults} > 0)")
+    per_key = counted.groupBy("key_no").agg(total("rows"), total("distinct_values"), total(F.expr(faults)), example)
+    return dict.fromkeys(names, KeyCheck()) | {names[key_no]: KeyCheck(*found) for key_no, *found in per_key.collect()}
+
+
+def require_keys(
+    rows: DataFrame,
+    table: str,
+    id_column: str | None = None,
+    natural_key: Sequence[str] = (),
+    parents: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Raise one error that names every key that `check_keys` finds broken."""
+
+    def complaint(name: str, check: KeyCheck) -> str:
+        if name == id_column:
+            return f"{table} has {check.row_count} rows but {check.distinct_values} distinct values of {name}"
+        if name == NATURAL_KEY:
+            return f"{table} repeats its key ({', '.join(natural_key)}), for example {check.example}"
+        return f"{table} has {check.faults} values of {name} without a parent, for example {check.example}"
+
+    checks = check_keys(rows, id_column, natural_key, parents)
+    if complaints := [complaint(name, check) for name, check in checks.items() if check.faults]:
+        raise IntegrityError("; ".join(complaints))
 
 
 def key_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,13 +113,6 @@ def key_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     return matched.selectExpr("key_column", "key", "rows", "key IS NOT NULL AND known IS NULL AS is_orphan")
 
 
-def require_parents(child: DataFrame, parents: Mapping[str, DataFrame], table: str) -> None:
-    """Raise if a foreign key is neither null nor an id of its parent."""
-    examples = key_usage(child, parents).where("is_orphan").drop("is_orphan").orderBy(F.desc("rows")).take(3)
-    if examples:
-        raise IntegrityError(f"{table} has keys without a parent, for example {[row.asDict() for row in examples]}")
-
-
 def orphan_rows(child: DataFrame, usage: DataFrame) -> DataFrame:
     """The rows that hold any orphan key of a stored `key_usage`. A sound child is not read again."""
     orphans = usage.where("is_orphan")

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.dispositions import kept, set_aside
-from blotter.operators.integrity import require_id, require_parents, require_unique
+from blotter.operators.integrity import require_keys
 from blotter.plans.catalog import CATALOG, CLEAN, LATEST, MART, upstream, worth_storing
 from blotter.plans.runs import PublishedBuild, RunLog
 from blotter.session import concurrently
@@ -31,6 +31,7 @@ class Build:
     Asking for a table first makes its inputs, side by side. Tables named in `store` are written to
     their zone, checked, and read back for whatever depends on them; the others stay lazy. A table
     that this `run_id` has already written is read, not made again, which is how a build resumes.
+    A `one_off` build is never refreshed, so it spares itself dividing the clean tables by year.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class Build:
         as_of: date = DEFAULT_AS_OF,
         run_id: str | None = None,
         published: PublishedBuild | None = None,
+        one_off: bool = False,
     ):
         self.spark = spark
         self.raw_dir = raw_dir
@@ -49,6 +51,7 @@ class Build:
         self._store = set(store)
         self._run_id = run_id or uuid.uuid4().hex
         self.published = published
+        self._one_off = one_off
         self._made: dict[str, Any] = {"spark": spark, "as_of": as_of}
         self._failures: dict[str, Exception] = {}
         self._locks: dict[str, Lock] = {}
@@ -63,8 +66,8 @@ class Build:
         zones = dict.fromkeys((CLEAN, MART), scratch_zone(spark))
         published = RunLog(Zone(spark, data_dir)).published()
         if published is None:
-            return cls(spark, data_dir, zones, store)
-        return cls(spark, published.raw_dir, zones, store, published.as_of, published=published)
+            return cls(spark, data_dir, zones, store, one_off=True)
+        return cls(spark, published.raw_dir, zones, store, published.as_of, published=published, one_off=True)
 
     def table(self, name: str) -> Any:
         """A raw table or an entry of the catalog."""
@@ -105,7 +108,7 @@ class Build:
         if self.is_published(name):
             return self.published.read_all(name)
         self.table(name)
-        return self.zones[CATALOG[name].zone].read_all(name)
+        return self._home(name).read_all(name)
 
     def is_published(self, name: str) -> bool:
         """Whether the table comes ready-made from the zone that this build was opened on."""
@@ -128,7 +131,7 @@ class Build:
         if not (table.always_stored or name in self._store):
             return kept(table.make(*self.tables(*table.inputs)))
 
-        zone = self.zones[table.zone]
+        zone = self._home(name)
         manifest = zone.manifest(name)
         if manifest and manifest.mark == self._run_id:
             return zone.read(name, manifest)
@@ -137,9 +140,14 @@ class Build:
     def _write(self, name: str, inputs: list) -> DataFrame:
         return self._publish(name, CATALOG[name].make(*inputs))
 
+    def _home(self, name: str) -> Zone:
+        return self.zones[CATALOG[name].zone]
+
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        table, audit = CATALOG[name], partial(self._audit, name)
-        return self.zones[table.zone].write(name, rows, partition_by=table.partition_by, mark=self._run_id, audit=audit)
+        table = CATALOG[name]
+        is_divided = table.zone == MART or not self._one_off
+        layout = {"partition_by": table.partition_by, "derived": table.derived} if is_divided else {}
+        return self._home(name).write(name, rows, mark=self._run_id, audit=partial(self._audit, name), **layout)
 
     def _latest_release_of(self, name: str) -> DataFrame:
         """Filter the table if it is stored anyway. Otherwise tidy that release alone."""
@@ -147,20 +155,16 @@ class Build:
             return materialise(of_release(*self.tables(name, "release")))
         if name in self._store or self.is_published(name):
             return of_release(*self.tables(name, "release"))
+        return self._tidy_latest_release(name)
+
+    def _tidy_latest_release(self, name: str) -> DataFrame:
         table = CATALOG[name]
         inputs = [LATEST + source if "sheet_rows" in upstream(source) else source for source in table.inputs]
         return table.make(*self.tables(*inputs))
 
     def _audit(self, name: str, rows: DataFrame) -> None:
         table = CATALOG[name]
-        checks = []
-        if table.id_column:
-            checks.append(partial(require_id, rows, table.id_column, name))
-        if table.natural_key:
-            checks.append(partial(require_unique, rows, table.natural_key, name))
-        if table.foreign_keys:
-            checks.append(partial(require_parents, rows, self.parents(name), name))
-        concurrently(self.spark, lambda check: check(), checks)
+        require_keys(rows, name, table.id_column, table.natural_key, self.parents(name))
 
 
 def derive(spark: SparkSession, data_dir: str, *names: str) -> list[Any]:

@@ -40,6 +40,7 @@ class Table:
     always_stored: bool = False
     is_costly: bool = False
     partition_by: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
     id_column: str | None = None
     natural_key: Sequence[str] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
@@ -57,6 +58,14 @@ def _clean(make: Callable[..., Any], *inputs: str, always_stored: bool = False)
     return Table(make, inputs, CLEAN, always_stored)
 
 
+def _crimes(make: Callable[..., Any], *inputs: str, is_costly: bool = False) -> Table:
+    return Table(make, inputs, CLEAN, is_costly=is_costly, partition_by=["year"])
+
+
+def _searches(make: Callable[..., Any], *inputs: str) -> Table:
+    return Table(make, inputs, CLEAN, partition_by=["year"], derived={"year": "year(searched_at)"})
+
+
 def _dimension(make: Callable[..., Any], *inputs: str, key: Sequence[str]) -> Table:
     return Table(make, inputs, MART, always_stored=True, id_column="id", natural_key=key)
 
@@ -76,11 +85,11 @@ CATALOG = {
     "forces": _helper(forces.official_forces, "force_shapes"),
     "regions": _working(hierarchy.policed_regions, "area_lookup"),
     # Incidents
-    "clean_street": _clean(incidents.clean_street, "street_crimes"),
-    "clean_searches": _clean(incidents.clean_searches, "stop_searches"),
+    "clean_street": _crimes(incidents.clean_street, "street_crimes"),
+    "clean_searches": _searches(incidents.clean_searches, "stop_searches"),
     "clean_outcomes": _clean(incidents.clean_outcomes, "crime_outcomes", "clean_street"),
-    "located_street": Table(incidents.located_street, ("clean_street", "force_index"), CLEAN, is_costly=True),
-    "located_searches": _clean(incidents.located_searches, "clean_searches", "force_index", "lsoa_index"),
+    "located_street": _crimes(incidents.located_street, "clean_street", "force_index", is_costly=True),
+    "located_searches": _searches(incidents.located_searches, "clean_searches", "force_index", "lsoa_index"),
     "classify_incidents": _clean(classify.classify_incidents, "located_street", "located_searches", "crosswalks"),
     "incident_tally": _working(fact.tally_incidents, "classify_incidents"),
     "listed_lsoas": _working(hierarchy.listed_lsoas, "area_lookup", "latest:firearm_dealers"),

@@ -1,42 +1,36 @@
 """Carrying a delivery of street and search files into a built star, so that it equals a fresh build.
 
-Only the years that the delivery changes are cleaned and located again. Dimension members keep their
-ids, so the facts of other years stay valid, unless one of their LSOAs has entered, left or moved.
+Only the years that the delivery changes are cleaned, located and written again, in the clean zone as
+in the fact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import total
-from blotter.functions.periods import to_minute, year_and_month
-from blotter.operators.joins import lookup, null_safe_join
+from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
 from blotter.plans.build import Build
-from blotter.plans.catalog import CATALOG, CLEAN, MART, MART_TABLES, upstream
-from blotter.plans.runs import PublishedBuild, RunLog
+from blotter.plans.catalog import CATALOG, MART_TABLES
+from blotter.plans.star_update import FACT, StarUpdate, Years, differences, is_in, years_of
 from blotter.session import concurrently
 from blotter.sources.deliveries import Merge, store_staging
 from blotter.sources.feeds import SEARCH, STREET, Feed
 from blotter.sources.importer import Dialect, read_feed
 from blotter.sources.scratch import materialise
 from blotter.sources.zone import Zone
-from blotter.star.dimensions import search_detail_keys
-from blotter.star.fact import LINKS, describe_facts, fact_incident
+from blotter.star.fact import LINKS, describe_facts
 
-_FACT = "fact_incident"
 _FEEDS = (STREET, SEARCH)
 # The tables that follow row by row from their first input.
 _ROW_BY_ROW = ("clean_street", "located_street", "clean_searches", "located_searches")
 # Generated ids, and the count of searches that is kept beside the search details.
 _NOT_COMPARED = ("id", "fact_id", "yearly_force_id", "searches")
 
-Years = Collection[int | None]
-
 
 def refresh_warehouse(
     spark: SparkSession, delivery_dir: str, mart_dir: str, staging_dir: str, dialect: Dialect = Dialect()
@@ -47,80 +41,24 @@ def refresh_warehouse(
     ones, and for the delivery's rejected lines. Readers see the old star until the new one has passed
     all its key checks. So a stopped refresh is simply run again, and a repeated one changes nothing.
     """
-    log, staging = RunLog(Zone(spark, mart_dir)), Zone(spark, staging_dir)
-    published = log.published()
-    if published is None or _FACT not in published.tables:
-        raise FileNotFoundError(f"{mart_dir} holds no finished star")
-    homes = {name: zone for name, (zone, _) in published.tables.items() if name in CATALOG}
-    if staging.root.qualified() in {published.raw_dir, *[zone.root.qualified() for zone in homes.values()]}:
-        raise ValueError("the merged feeds need a folder of their own")
-    before = Build.open(spark, mart_dir)
+    update = _DeliveryUpdate(spark, mart_dir, staging_dir)
 
     def merged_years(feed: Feed) -> Years:
-        zone, manifest = published.tables.get(feed.table, (None, None))
-        if zone and zone.root.qualified() == staging.root.qualified():
-            staging.restore(feed.table, manifest)
-        else:
-            store_staging(staging, feed.table, before.table(feed.table))
-        return _merge(staging, feed, read_feed(spark, delivery_dir, feed, dialect))
-
-    years = set().union(*concurrently(spark, merged_years, _FEEDS))
-    feeds = {feed.table: (staging, staging.manifest(feed.table)) for feed in _FEEDS}
-    outdated = [name for name in homes if upstream(name) & feeds.keys()] if years else []
-    tables = {name: stored for name, stored in published.tables.items() if name not in outdated} | feeds
-    zones = {CLEAN: homes["located_street"], MART: homes[_FACT]}
-    _Refresh(before, replace(published, tables=tables), zones, outdated, years).tables(*outdated)
-
-    renewed = {name: (homes[name], homes[name].manifest(name)) for name in outdated}
-    log.finish(replace(published, tables=tables | renewed))
-    return _report(before, Build.open(spark, mart_dir))
-
+        if not update.reset_staged(feed.table):
+            store_staging(update.staging, feed.table, update.before.table(feed.table))
+        return _merge(update.staging, feed, read_feed(spark, delivery_dir, feed, dialect))
 
-def keep_ids(members: DataFrame, earlier: DataFrame, key: Mapping[str, Column]) -> DataFrame:
-    """Give each member the `id` that the `earlier` one with its key had, and new members ids above all those."""
-    old_ids = earlier.withColumns(key).select(*key, F.col("id").alias("old_id"))
-    matched = null_safe_join(members.withColumns(key), old_ids, list(key), "left")
-    return matched.withColumn("id", F.coalesce("old_id", F.col("id") + _highest(earlier, "id"))).select(members.columns)
+    update.years = set().union(*concurrently(spark, merged_years, _FEEDS))
+    return _report(update.before, update.finish([feed.table for feed in _FEEDS], rebuild=bool(update.years)))
 
 
-class _Refresh(Build):
-    """A build that makes the outdated tables from the star `before`, given the `years` whose incidents changed."""
-
-    def __init__(
-        self, before: Build, current: PublishedBuild, zones: Mapping[str, Zone], outdated: Collection[str], years: Years
-    ):
-        super().__init__(before.spark, current.raw_dir, zones, outdated, current.as_of, published=current)
-        self._before, self._years = before, years
-
+class _DeliveryUpdate(StarUpdate):
     def _write(self, name: str, inputs: list) -> DataFrame:
-        table = CATALOG[name]
-        if name == _FACT:
-            return self._rewrite_facts(*inputs)
-        if name in _ROW_BY_ROW:
-            source, earlier = inputs[0], self._before.with_side_output(name)
-            redone = table.make(source.where(_is_in(source, self._years)), *inputs[1:])
-            return self._publish(name, earlier.where(~_is_in(earlier, self._years)).unionByName(redone))
-        rows = table.make(*inputs)
-        if table.id_column:
-            exact_key = {column: F.col(column) for column in table.natural_key}
-            key = search_detail_keys() if name == "dim_search_details" else exact_key
-            rows = keep_ids(rows, self._before.table(name), key)
-        return self._publish(name, rows)
-
-    def _rewrite_facts(self, incidents: DataFrame, *dimensions: DataFrame) -> DataFrame:
-        builds = (self._before, self)
-        places = [build.table("dim_geo").select("lsoa_code", "force_code", "region_code") for build in builds]
-        moved = materialise(_differences(*places).select("lsoa_code"))
-        years = {*self._years, *_years(lookup(incidents, moved, ["lsoa_code"], "left_semi"))}
-
-        facts = fact_incident(incidents.where(_is_in(incidents, years)), *dimensions)
-        facts = facts.withColumn("fact_id", F.col("fact_id") + _highest(self._before.table(_FACT), "fact_id"))
-        mart = self.zones[MART]
-        mart.restore(_FACT, self._before.published.tables[_FACT][1])
-        touched = self.spark.createDataFrame([(year,) for year in years], "year int")
-        mart.rewrite_partitions(_FACT, touched, lambda _: materialise(facts))
-        self._audit(_FACT, mart.read(_FACT))
-        return mart.read(_FACT)
+        if name not in _ROW_BY_ROW:
+            return super()._write(name, inputs)
+        source, *indexes = inputs
+        redone = CATALOG[name].make(source.where(is_in(source, self.years)), *indexes)
+        return self._rewrite_years(name, self.years, redone)
 
 
 def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> Years:
@@ -128,7 +66,7 @@ def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> Years:
     merge = Merge.plan(staging, feed.table, delivery)
     content = [field.name for field in feed.fields]
     leaving = merge.superseded(staging.read(feed.table))
-    years = _years(_differences(leaving.select(content), merge.arrivals().select(content)))
+    years = years_of(differences(leaving.select(content), merge.arrivals().select(content)))
     merge.apply()
     return years
 
@@ -136,8 +74,8 @@ def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> Years:
 def _report(before: Build, after: Build) -> DataFrame:
     def compare(name: str) -> DataFrame:
         old, new = before.table(name), after.table(name)
-        sides = _facts_to_compare(before, after) if name == _FACT else (old, new)
-        return _differences(*[side.drop(*_NOT_COMPARED) for side in sides]).agg(
+        sides = _facts_to_compare(before, after) if name == FACT else (old, new)
+        return differences(*[side.drop(*_NOT_COMPARED) for side in sides]).agg(
             F.lit(name).alias("table_name"),
             F.lit(old.count()).cast("long").alias("rows_before"),
             F.lit(new.count()).cast("long").alias("rows_after"),
@@ -151,40 +89,10 @@ def _report(before: Build, after: Build) -> DataFrame:
 def _facts_to_compare(before: Build, after: Build) -> Iterable[DataFrame]:
     """The described facts of the rewritten years, which have new ids, and those whose search details were respelled."""
     builds = (before, after)
-    years = _years(_differences(*[build.table(_FACT).groupBy("year").agg(F.max("fact_id")) for build in builds]))
-    details = _differences(*[build.table("dim_search_details").drop("searches") for build in builds])
+    years = years_of(differences(*[build.table(FACT).groupBy("year").agg(F.max("fact_id")) for build in builds]))
+    details = differences(*[build.table("dim_search_details").drop("searches") for build in builds])
     respelled = materialise(details.selectExpr("id AS search_details_id", "true AS respelled").distinct())
     for build in builds:
-        facts = lookup(build.table(_FACT), respelled, ["search_details_id"])
-        chosen = facts.where(_is_in(facts, years) | F.col("respelled")).drop("respelled")
+        facts = lookup(build.table(FACT), respelled, ["search_details_id"])
+        chosen = facts.where(is_in(facts, years) | F.col("respelled")).drop("respelled")
         yield describe_facts(chosen, build.named_tables(*LINKS))
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that the two do not hold equally often, with how many copies were `gained`, or lost if negative."""
-    both = old.withColumn("gained", F.lit(-1)).unionByName(new.withColumn("gained", F.lit(1)))
-    return both.groupBy(*old.columns).agg(F.sum("gained").alias("gained")).where("gained <> 0")
-
-
-def _year(rows: DataFrame) -> Column:
-    """The year of an incident, at whatever stage between staging and the fact."""
-    by_column = {
-        "year": F.col("year"),
-        "searched_at": F.year("searched_at"),
-        "crime_month": year_and_month("crime_month")[0],
-        "search_time": F.year(to_minute("search_time")),
-    }
-    return next(year for column, year in by_column.items() if column in rows.columns)
-
-
-def _years(rows: DataFrame) -> Years:
-    """Years have four digits, which bounds this set."""
-    return {year for (year,) in rows.select(_year(rows)).distinct().collect()}
-
-
-def _is_in(rows: DataFrame, years: Years) -> Column:
-    return F.coalesce(_year(rows), F.lit(-1)).isin([-1 if year is None else year for year in years])
-
-
-def _highest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(column)).first()[0] or 0

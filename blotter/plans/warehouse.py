@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.integrity import id_counts, key_usage, orphan_rows
-from blotter.operators.reshape import stack
+from blotter.operators.integrity import check_keys, key_usage, orphan_rows
+from blotter.operators.reshape import blank_row, stack
 from blotter.plans.build import DEFAULT_AS_OF, Build
 from blotter.plans.catalog import (
     BREAKDOWN_TABLES,
@@ -70,12 +70,17 @@ def mart_report(build: Build) -> DataFrame:
     """For each stored table of the star: its rows, its distinct ids and its rows with an orphan key."""
 
     def measure(name: str) -> DataFrame:
-        table, rows = CATALOG[name], build.table(name)
-        counts = id_counts(rows, table.id_column) if table.id_column else rows.agg(F.count("*").alias("row_count"))
-        orphans = 0
-        if table.foreign_keys:
-            orphans = orphan_rows(rows, materialise(key_usage(rows, build.parents(name)))).count()
-        return counts.selectExpr(f"'{name}' AS table_name", "*", f"{orphans}L AS orphan_rows")
+        id_column, rows, parents = CATALOG[name].id_column, build.table(name), build.parents(name)
+        checks, orphans = check_keys(rows, id_column, parents=parents), 0
+        if any(checks[column].faults for column in parents):
+            orphans = orphan_rows(rows, materialise(key_usage(rows, parents))).count()
+        counts = {
+            "row_count": next(iter(checks.values())).row_count,
+            "distinct_ids": checks[id_column].distinct_values if id_column else None,
+            "orphan_rows": orphans,
+        }
+        figures = [F.lit(count).cast("long").alias(column) for column, count in counts.items()]
+        return blank_row(build.spark).select(F.lit(name).alias("table_name"), *figures)
 
     return stack(concurrently(build.spark, measure, MART_TABLES))
 

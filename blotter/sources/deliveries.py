@@ -22,7 +22,7 @@ FILE_MONTH = "file_month"
 
 def store_staging(zone: Zone, table: str, rows: DataFrame) -> DataFrame:
     """Store staged rows by the month in their file's name, so that a merge touches few folders."""
-    by_month = rows.select("*", _file_month("source_file")).hint("rebalance", FILE_MONTH)
+    by_month = rows.select("*", file_month("source_file")).hint("rebalance", FILE_MONTH)
     return zone.write(table, by_month, partition_by=[FILE_MONTH])
 
 
@@ -56,7 +56,7 @@ class Merge:
             side.groupBy("source_file").count().withColumn("delivered", F.lit(delivered))
             for side, delivered in ((stored, False), (delivery, True))
         )
-        copies = _with_origin(files).groupBy("file_name", "archive", "delivered").agg(F.sum("count").alias("rows"))
+        copies = with_origin(files).groupBy("file_name", "archive", "delivered").agg(F.sum("count").alias("rows"))
         winner = F.max(F.struct("archive", "delivered", "rows"))
         winners = copies.groupBy("file_name").agg(
             winner["archive"].alias("archive"),
@@ -84,28 +84,29 @@ class Merge:
 
     def apply(self) -> None:
         """Rewrite the months of the staging table in which anything changes."""
-        changed = self.winners.where("delivered OR dropped_rows > 0").select(_file_month("file_name"))
-        arriving = self.arrivals().select("*", _file_month("source_file"))
+        changed = self.winners.where("delivered OR dropped_rows > 0").select(file_month("file_name"))
+        arriving = self.arrivals().select("*", file_month("source_file"))
         self.zone.rewrite_partitions(self.table, changed, lambda rows: self.survivors(rows).unionByName(arriving))
 
     def report(self) -> DataFrame:
         """Per file name of a merged table of crimes or outcomes: its archive, rows, distinct ids and rows dropped."""
-        held = _with_origin(self.zone.read(self.table)).groupBy("file_name", "archive")
+        held = with_origin(self.zone.read(self.table)).groupBy("file_name", "archive")
         counted = held.agg(F.count("*").alias("kept_rows"), F.count_distinct("crime_id").alias("crime_ids"))
         return counted.join(self.winners.select("file_name", "dropped_rows"), "file_name")
 
     def _match(self, rows: DataFrame, side: str, how: str) -> DataFrame:
         origin = ["file_name", "archive"]
-        return lookup(_with_origin(rows), self.winners.where(side).select(*origin), origin, how).drop(*origin)
+        return lookup(with_origin(rows), self.winners.where(side).select(*origin), origin, how).drop(*origin)
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add the `archive` and the `file_name` of each row's `source_file`."""
     return rows.withColumns(
         {"archive": F.substring_index("source_file", "/", 1), "file_name": F.substring_index("source_file", "/", -1)}
     )
 
 
-def _file_month(path: str) -> Column:
+def file_month(path: str) -> Column:
     """201807 for a file named '2018-07-...', and 0 for a name without a month."""
     prefix = F.left(F.substring_index(path, "/", -1), F.lit(7))
     digits = F.when(prefix.rlike(r"\A\d{4}-[01]\d\z"), F.replace(prefix, F.lit("-")))

@@ -39,12 +39,6 @@ class Feed:
     def suffix(self) -> str:
         return f"{self.name}.csv"
 
-    @property
-    def tree_options(self) -> dict[str, str]:
-        """Reader options that find the feed's files at any depth and in any case."""
-        in_any_case = "".join(f"[{char}{char.upper()}]" for char in self.suffix)
-        return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{in_any_case}"}
-
     @property
     def header(self) -> str:
         return ",".join(field.title for field in self.fields)
@@ -118,6 +112,11 @@ _QUOTED_FIELD = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _WELL_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 
+def feed_of(path: Column | str) -> Column:
+    """The name of the feed that a file belongs to, or null."""
+    return F.coalesce(*[F.when(feed.owns(path), feed.name) for feed in FEEDS])
+
+
 def decode(data: Column | str, encoding: str = "cp1252") -> Column:
     """Text from bytes in UTF-8 or in any single-byte code page. No byte is an error.
 
@@ -212,11 +211,10 @@ def audit_files(feed_lines: DataFrame) -> DataFrame:
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    feed_name = F.coalesce(*[F.when(feed.owns("file_path"), feed.name) for feed in FEEDS])
     expected = F.coalesce(*[F.when(F.col("feed") == feed.name, len(feed.fields)) for feed in FEEDS])
     has_feed = F.isnotnull("feed")
     return (
-        kinds_of_line.withColumn("feed", feed_name)
+        kinds_of_line.withColumn("feed", feed_of("file_path"))
         .groupBy("file_path", "feed")
         .agg(
             F.when(has_feed, F.bool_or(F.equal_null("header_of", "feed"))).alias("header_ok"),

@@ -7,13 +7,10 @@ loaded files, so that record can never disagree with the rows, wherever a run is
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
-from urllib.parse import unquote, urlsplit
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +18,7 @@ from blotter.operators.dispositions import DISPOSITION, KEPT
 from blotter.operators.reshape import stack
 from blotter.session import concurrently
 from blotter.sources.feeds import FEEDS, HEADER, QUARANTINED, Feed, parse_lines, rejected_lines
-from blotter.sources.files import Location
-from blotter.sources.odd_files import is_odd, is_plain_file, read_lines
+from blotter.sources.trees import FileTree
 from blotter.sources.zone import Zone
 
 FILES_PER_LOAD = 5000
@@ -44,9 +40,7 @@ class Dialect:
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
     """The parsed lines of every file of `feed` under `folder`, at any depth, with their dispositions."""
-    root = Location(spark, folder)
-    text = spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end).where(is_plain_file(root))
-    return parse_feed(_all_lines(text, _odd_files(root)[feed.name], root, dialect), feed, dialect)
+    return parse_feed(FileTree(spark, folder, feed.suffix).lines(dialect.line_end), feed, dialect)
 
 
 def parse_feed(lines: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
@@ -79,18 +73,13 @@ def import_new_files(
     A file is known by its path below `folder`. A stop costs at most the load that was under way.
     `max_files` ends the run after that many files of each feed and leaves the rest for the next run.
     """
-    root = Location(staging.spark, folder)
-    odd_files = _odd_files(root)
+    tree = FileTree(staging.spark, folder, *[feed.suffix for feed in FEEDS])
+    files = tree.files.where("size > 0")
 
     def catch_up(feed: Feed) -> None:
-        odd = odd_files[feed.name]
-        pending = islice(_pending_files(root, odd, staging, feed), max_files)
-        # Listed after the pending files, so it has them all. The filter below skips whole files.
-        all_text = staging.spark.read.options(**feed.tree_options).text(folder, lineSep=dialect.line_end)
-        while (uris := dict(islice(pending, files_per_load))) or not staging.manifest(feed.table):
-            text = all_text.where(F.col("_metadata.file_path").isin([uri for uri in uris.values() if uri]))
-            lines = _all_lines(text, {path: odd[path] for path in uris if path in odd}, root, dialect)
-            staging.write(feed.table, parse_feed(lines, feed, dialect), mode="append")
+        pending = islice(_pending_files(files, staging, feed), max_files)
+        while (paths := list(islice(pending, files_per_load))) or not staging.manifest(feed.table):
+            staging.write(feed.table, parse_feed(tree.lines(dialect.line_end, paths), feed, dialect), mode="append")
 
     concurrently(staging.spark, catch_up, FEEDS)
     return load_report(staging)
@@ -119,52 +108,9 @@ def load_report(staging: Zone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
 
 
-def scanned_lines(text: DataFrame, root: Location) -> DataFrame:
-    """Name each line's file relative to the root, and flag the first line of each file.
-
-    A text scan has no line numbers, and the CSV reader's header option also swallows blank lines.
-    But a task reads each block of a file in order, so the header is the first line that it meets
-    from a block at offset 0. Large files are still split, and nothing is shuffled.
-    """
-    root_depth = root.depth()
-
-    def flag_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = set()
-        for batch in batches:
-            files = batch["uri"].dictionary_encode()
-            names = [unquote(urlsplit(uri).path).split("/", root_depth + 1)[-1] for uri in files.dictionary.to_pylist()]
-            candidates = np.flatnonzero(batch["offset"].to_numpy() == 0)
-            is_header = np.zeros(batch.num_rows, dtype=bool)
-            for file, first in zip(*np.unique(files.indices.to_numpy()[candidates], return_index=True)):
-                is_header[candidates[first]] = names[file] not in begun
-                begun.add(names[file])
-            source_file = pa.array(names, pa.string()).take(files.indices)
-            yield pa.record_batch({"source_file": source_file, "is_header": is_header, "line_bytes": batch["line"]})
-
-    lines = text.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS offset", "CAST(value AS BINARY) AS line"
-    )
-    return lines.mapInArrow(flag_headers, "source_file string, is_header boolean, line_bytes binary")
-
-
-def _odd_files(root: Location) -> dict[str, dict[str, int]]:
-    """For each feed, the sizes of the files that a scan cannot read."""
-    odd = {path: size for path, size in root.walk() if size and is_odd(path)}
-    return {feed.name: {path: odd[path] for path in odd if path.lower().endswith(feed.suffix)} for feed in FEEDS}
-
-
-def _all_lines(text: DataFrame, odd: Mapping[str, int], root: Location, dialect: Dialect) -> DataFrame:
-    lines = scanned_lines(text, root)
-    return lines.unionByName(read_lines(text.sparkSession, root, odd, dialect.line_end)) if odd else lines
-
-
-def _pending_files(root: Location, odd: Mapping[str, int], staging: Zone, feed: Feed) -> Iterator[tuple[str, str]]:
-    """The path of each file that is not loaded yet, and the URI by which a scan knows it, if it does."""
-    listing = staging.spark.read.options(**feed.tree_options).format("binaryFile").load(root.path)
-    below_root = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2))
-    files = listing.where(is_plain_file(root)).select(below_root.alias("source_file"), "_metadata.file_path")
-    if odd:
-        files = stack([files, staging.spark.createDataFrame([(path,) for path in odd], "source_file string")])
+def _pending_files(files: DataFrame, staging: Zone, feed: Feed) -> Iterator[str]:
+    """The paths of a feed's files that are not loaded yet, fetched one partition at a time."""
+    own = files.where(feed.owns("source_file")).select("source_file")
     if staging.manifest(feed.table):
-        files = files.join(loaded_files(staging, feed), "source_file", "left_anti")
-    return map(tuple, files.orderBy("source_file").toLocalIterator())
+        own = own.join(loaded_files(staging, feed), "source_file", "left_anti")
+    return (path for (path,) in own.orderBy("source_file").toLocalIterator())

@@ -1,58 +1,54 @@
 """Reading the files that Spark's own scan passes over or cannot open.
 
 Spark skips names that start with '_' or '.', and Hadoop's local file system fails on a colon. Tasks
-read such files through PyArrow instead, which reaches local and mounted disks, HDFS, S3 and GCS.
+read such files through PyArrow instead. They are given as rows of `listing.list_files`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from urllib.parse import quote
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from blotter.session import shuffle_tasks
 from blotter.sources.files import Location
+from blotter.sources.listing import arrow_uri
 
 BLOCK_BYTES = 2**25
 
-_ODD_PATH = r"(^|/)[_.]|\._COPYING_/|:"
+_ODD_PATH = r"(^|/)[_.]|\._COPYING_(/|\z)|:"
 _PROBE_BYTES = 2**12
 
 
-def is_odd(path: str) -> bool:
+def is_odd(path: Column) -> Column:
     """Whether a file, named by its path below the folder that is read, needs this module."""
-    return re.search(_ODD_PATH, path) is not None
+    return path.rlike(_ODD_PATH)
 
 
-def is_plain_file(root: Location) -> Column:
-    """The opposite of `is_odd`, for a scan under `root`. Spark applies it before it opens a file."""
-    below_root = F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.depth()}}}", "")
-    return ~below_root.rlike(_ODD_PATH)
+def line_end_pattern(line_end: str | None) -> str:
+    """A regular expression for a line end, or without one for any."""
+    return re.escape(line_end) if line_end else r"\r\n|\r|\n"
 
 
-def read_whole(spark: SparkSession, root: Location, sizes: Mapping[str, int]) -> DataFrame:
-    """The `source_file` and `content` of each file in `sizes`."""
-    open_file = _opener(root)
+def read_whole(root: Location, files: DataFrame) -> DataFrame:
+    """The `source_file` and `content` of each file."""
+    open_file = opener(root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            with open_file(row["path"]) if row["size"] else pa.BufferReader(b"") as file:
-                yield pa.record_batch({"source_file": [row["path"]], "content": [file.read()]})
+            with open_file(row["source_file"]) if row["size"] else pa.BufferReader(b"") as file:
+                yield pa.record_batch({"source_file": [row["source_file"]], "content": [file.read()]})
 
-    files = spark.createDataFrame(list(sizes.items()), "path string, size long")
-    return files.mapInArrow(read, "source_file string, content binary")
+    return dealt_out(files.select("source_file", "size")).mapInArrow(read, "source_file string, content binary")
 
 
-def read_lines(
-    spark: SparkSession, root: Location, sizes: Mapping[str, int], line_end: str | None, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The lines (`source_file`, `is_header`, `line_bytes`) of the files in `sizes`. Large files are split."""
-    open_file = _opener(root)
-    separator = re.compile(re.escape(line_end.encode()) if line_end else rb"\r\n|\r|\n")
+def read_lines(root: Location, files: DataFrame, line_end: str | None) -> DataFrame:
+    """The lines (`source_file`, `is_header`, `line_bytes`) of the files. Large ones are split into blocks."""
+    open_file, block_bytes = opener(root), BLOCK_BYTES
+    separator = re.compile(line_end_pattern(line_end).encode())
 
     def line_start(file: pa.NativeFile, offset: int) -> int:
         """Where a block really begins: after the first line end from its offset on."""
@@ -69,23 +65,28 @@ def read_lines(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"source_file": pa.string(), "is_header": pa.bool_(), "line_bytes": pa.binary()})
         for block in (row for batch in batches for row in batch.to_pylist()):
-            with open_file(block["path"]) as file:
+            with open_file(block["source_file"]) as file:
                 start, stop = line_start(file, block["offset"]), line_start(file, block["offset"] + block_bytes)
                 *lines, unfinished = separator.split(file.read_at(stop - start, start))
             lines += [unfinished] if unfinished else []
             is_header = [start == number == 0 for number in range(len(lines))]
-            yield pa.record_batch([[block["path"]] * len(lines), is_header, lines], schema)
+            yield pa.record_batch([[block["source_file"]] * len(lines), is_header, lines], schema)
 
-    blocks = [(path, offset) for path, size in sizes.items() for offset in range(0, size, block_bytes)]
-    spread = spark.createDataFrame(blocks, "path string, offset long")
-    return spread.mapInArrow(read, "source_file string, is_header boolean, line_bytes binary")
+    blocks = files.selectExpr("source_file", f"explode(sequence(0, size - 1, {block_bytes})) AS offset")
+    return dealt_out(blocks).mapInArrow(read, "source_file string, is_header boolean, line_bytes binary")
 
 
-def _opener(root: Location) -> Callable[[str], pa.NativeFile]:
-    uri = quote(re.sub("^s3[an]:", "s3:", root.qualified()), safe=":/@")
+def opener(root: Location) -> Callable[[str], pa.NativeFile]:
+    """A function with which a task opens a file by its path below `root`."""
+    uri = arrow_uri(root)
 
     def open_file(path: str) -> pa.NativeFile:
         system, folder = FileSystem.from_uri(uri)
         return system.open_input_file(f"{folder}/{path}")
 
     return open_file
+
+
+def dealt_out(work: DataFrame) -> DataFrame:
+    """Spread rows over all tasks. Each is tiny but stands for much reading, which Spark cannot know."""
+    return work.repartition(shuffle_tasks(work.sparkSession), *work.columns)

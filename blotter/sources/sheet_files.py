@@ -16,8 +16,7 @@ from blotter.functions.text import empty_to_null
 from blotter.operators.dispositions import disposition
 from blotter.operators.joins import lookup
 from blotter.sources.feeds import QUARANTINED, decode, split_quoted
-from blotter.sources.files import Location
-from blotter.sources.odd_files import is_odd, is_plain_file, read_whole
+from blotter.sources.trees import FileTree
 from blotter.sources.zone import Zone
 
 SHEET_ROWS = "sheet_rows"
@@ -37,14 +36,14 @@ _NUMBERED_HEADERS = """
 """
 
 
-def import_sheets(folder: str, raw: Zone) -> DataFrame:
-    """Replace `sheet_rows`, and its quarantine, by the files `<folder>/<release id>/<sheet>.csv`."""
-    return raw.write(SHEET_ROWS, parse_sheets(_read_files(raw.spark, folder)))
+def import_sheets(folder: str, zone: Zone, table: str = SHEET_ROWS) -> DataFrame:
+    """Replace a table of sheet rows, and its quarantine, by the files `<folder>/<release id>/<sheet>.csv`."""
+    return zone.write(table, parse_sheets(_read_files(zone.spark, folder)))
 
 
-def rejected_sheets(raw: Zone) -> DataFrame:
+def rejected_sheets(zone: Zone, table: str = SHEET_ROWS) -> DataFrame:
     """The files that the last import rejected, with the reason."""
-    return raw.side_output(SHEET_ROWS).selectExpr("release_id", "sheet", "rejected_because AS reason")
+    return zone.side_output(table).selectExpr("release_id", "sheet", "rejected_because AS reason")
 
 
 def parse_sheets(files: DataFrame) -> DataFrame:
@@ -86,14 +85,8 @@ def named_cells(sheet_rows: DataFrame) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's scan passes over empty files as well as oddly named ones, so both are added to it."""
-    root = Location(spark, folder)
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = scan.where(is_plain_file(root)).selectExpr("path AS source_file", "content")
-    if missed := {path: size for path, size in root.walk() if path.endswith(".csv") and (is_odd(path) or not size)}:
-        files = files.unionByName(read_whole(spark, root, missed))
-    return files.select(
+    return FileTree(spark, folder, ".csv").contents().select(
         F.regexp_extract("source_file", r"([^/]+)/[^/]+\z", 1).try_cast("long").alias("release_id"),
-        F.regexp_extract("source_file", r"([^/]*)\.csv\z", 1).alias("sheet"),
+        F.regexp_extract("source_file", r"(?i)([^/]*)\.csv\z", 1).alias("sheet"),
         "content",
     )

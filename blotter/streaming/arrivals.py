@@ -3,84 +3,107 @@
 A job's checkpoint lies inside the folder of the table that it maintains. After a stop Spark replays
 the unfinished batch under the same number, and a table's manifest says whether it has that batch.
 No job uses a watermark: files restate months long past, and every row must still count.
-
-A file has arrived once no name in its path starts with '_' or '.', so a download can be finished
-under such a name and then renamed. Its modification time does not matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.dispositions import kept
+from blotter.operators.reshape import stack
+from blotter.operators.weights import is_empty
 from blotter.sources.feeds import Feed, rejected_lines
-from blotter.sources.files import Location
-from blotter.sources.importer import Dialect, parse_feed, scanned_lines
-from blotter.sources.raw import raw_schema
+from blotter.sources.importer import parse_feed
+from blotter.sources.scratch import materialise, scratch_scope
 from blotter.sources.zone import Zone
+from blotter.streaming.inbox import READ, Inbox, Intake
 
-# By default Spark ignores a file that is dated a week before the newest, as unpacked archives often are.
-_ANY_FILE_AGE = "365000d"
-
+StoreBatch = Callable[[DataFrame, int], None]
 
-@dataclass(frozen=True)
-class Intake:
-    """How a job takes its input.
 
-    Without an `interval` it works off what has arrived and then ends. Files are Parquet with the
-    columns of the staging table or, given a `dialect`, the feed's own CSV files. Bad CSV lines go to
-    the job's `quarantine`, unless the dialect is strict.
-    """
+def start(
+    folders: Mapping[Feed, str],
+    zone: Zone,
+    table: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    store_batch: StoreBatch,
+    intake: Intake,
+) -> StreamingQuery:
+    """`follow` a folder for each feed, and `prepare` the accepted staging rows, which name their `feed`, row by row."""
 
-    files_per_batch: int = 1000
-    interval: str | None = None
-    dialect: Dialect | None = None
+    def staged(*records: DataFrame) -> DataFrame:
+        if intake.dialect:
+            records = [parse_feed(lines, feed, intake.dialect) for feed, lines in zip(folders, records)]
+        rows = stack(own.withColumn("feed", F.lit(feed.name)) for feed, own in zip(folders, records))
+        # Parquet rows are prepared in the stream itself, where unused columns are not even read.
+        return rows if intake.dialect else prepare(rows)
 
+    def store_accepted(batch: DataFrame, batch_no: int) -> None:
+        quarantine(zone, table).upsert(rejected_lines(batch).selectExpr("*", "1L AS copies"), batch_no)
+        store_batch(prepare(kept(batch)), batch_no)
 
-def read_arrivals(spark: SparkSession, inbox: str, feed: Feed, intake: Intake) -> DataFrame:
-    """The files that appear in `inbox`, at any depth, as a stream of staging rows. CSV lines have dispositions."""
-    reader = spark.readStream.options(
-        maxFilesPerTrigger=intake.files_per_batch, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
-    )
-    if intake.dialect is None:
-        return reader.schema(raw_schema(feed.table)).parquet(inbox)
-    text = reader.options(**feed.tree_options).text(inbox, lineSep=intake.dialect.line_end)
-    return parse_feed(scanned_lines(text, Location(spark, inbox)), feed, intake.dialect)
+    inboxes = [Inbox(zone.spark, folder, [feed], intake) for feed, folder in folders.items()]
+    return follow(inboxes, staged, zone, table, store_accepted if intake.dialect else store_batch, intake)
 
 
-def start(
-    arrivals: DataFrame,
+def follow(
+    inboxes: Sequence[Inbox],
+    combine: Callable[..., DataFrame],
     zone: Zone,
     table: str,
-    prepare: Callable[[DataFrame], DataFrame],
-    store_batch: Callable[[DataFrame, int], None],
+    store_batch: StoreBatch,
     intake: Intake,
 ) -> StreamingQuery:
-    """`prepare` the accepted arrivals row by row, and run `store_batch` on each batch that `table` does not have yet.
+    """`combine` the records of the inboxes, and run `store_batch` on each batch that `table` does not have yet.
 
-    `store_batch` must write `table` last, with the batch's number as its mark.
+    `store_batch` must write `table` last, with the batch's number as its mark. Its scratch tables go
+    away with the batch. The files that Spark's source passes over are looked for at every interval, or
+    else once. They are logged before anything is stored, so a replayed batch takes just the same ones.
     """
+    log, has_swept = _log_of(table), False
+
+    def run_batch(batch: DataFrame, batch_no: int) -> None:
+        nonlocal has_swept
+        if not has_batch(zone, log, batch_no):
+            due = intake.interval or not has_swept
+            news, has_swept = _sweep(inboxes, zone, log) if due else zone.read(log).limit(0), True
+            if intake.interval and is_empty(news) and zone.manifest(table) and batch.isEmpty():
+                return
+            zone.write(log, news.withColumn("batch_no", F.lit(batch_no).cast("long")), "append", mark=batch_no)
+        stragglers = zone.read(log).where((F.col("batch_no") == batch_no) & (F.col("status") == READ))
+        if not stragglers.isEmpty():
+            records = [inbox.read(stragglers.where(F.col("inbox") == inbox.name)) for inbox in inboxes]
+            batch = batch.unionByName(combine(*records))
+        store_batch(batch, batch_no)
 
     def unless_stored(batch: DataFrame, batch_no: int) -> None:
-        if has_batch(zone, table, batch_no):
-            return
-        if intake.dialect:
-            quarantine(zone, table).upsert(rejected_lines(batch).selectExpr("*", "1L AS copies"), batch_no)
-            batch = prepare(kept(batch))
-        store_batch(batch, batch_no)
+        if not has_batch(zone, table, batch_no):
+            with scratch_scope(zone.spark):
+                run_batch(batch, batch_no)
 
-    # Parquet rows are prepared in the stream itself, where unused columns are not even read.
-    stream = arrivals if intake.dialect else prepare(arrivals)
+    # This source gives no rows. It only makes a batch start even if the file source sees nothing new.
+    pulse = zone.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("false").select()
+    stream = stack([combine(*[inbox.stream() for inbox in inboxes]), pulse])
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(unless_stored).trigger(**trigger)
     return writer.option("checkpointLocation", f"{zone.root.path}/{table}/_checkpoint").start()
 
 
+def passed_over(zone: Zone, table: str) -> DataFrame:
+    """The log of the files that Spark's source did not deliver to the job for `table`.
+
+    A file (`inbox`, `source_file`, `size`) has a row for each `status` that it has had, with the
+    `batch_no` that first found it so: read, waiting, ignored, empty, or unreadable with its `problem`.
+    Only 'read' is final.
+    """
+    return zone.read(_log_of(table))
+
+
 def quarantine(zone: Zone, table: str) -> KeyedTable:
     """The CSV lines that the job for `table` rejected: `source_file`, `line`, `reason` and number of `copies`."""
 
@@ -137,3 +160,22 @@ class KeyedTable:
     def compact(self) -> DataFrame:
         """Store exactly one row per key now, and return them. Call this while the job is not running."""
         return self.zone.write(self.name, self.read(), mark=self.zone.manifest(self.name).mark)
+
+
+def _log_of(table: str) -> str:
+    return f"{table}_passed_over"
+
+
+def _sweep(inboxes: Sequence[Inbox], zone: Zone, log: str) -> DataFrame:
+    """The files that the source passes over, unless they were read before or the log has them as they are."""
+
+    def news(inbox: Inbox) -> DataFrame:
+        files = inbox.passed_over()
+        if not zone.manifest(log):
+            return inbox.tried(files)
+        logged = zone.read(log).where(F.col("inbox") == inbox.name)
+        unread = files.join(logged.where(F.col("status") == READ), "source_file", "left_anti")
+        return inbox.tried(unread).join(logged, ["source_file", "status"], "left_anti")
+
+    found = stack(news(inbox).withColumn("inbox", F.lit(inbox.name)) for inbox in inboxes)
+    return materialise(found.select("inbox", "source_file", "size", "status", "problem"))

@@ -13,7 +13,8 @@ from blotter.operators.joins import sift
 from blotter.operators.reshape import stack
 from blotter.sources.feeds import OUTCOMES, STREET
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import Intake, KeyedTable, read_arrivals, start
+from blotter.streaming.arrivals import KeyedTable, start
+from blotter.streaming.inbox import Intake
 
 CASE_EVENTS = "case_events"
 OUTCOME_PAIRS = "outcome_pairs"
@@ -38,7 +39,7 @@ def start_latest_outcomes(inbox: str, zone: Zone, intake: Intake = Intake()) ->
         return dated.selectExpr("crime_id", "outcome_month AS latest_month", "outcome_type", "1L AS outcome_rows")
 
     table = latest_outcomes(zone)
-    return start(read_arrivals(zone.spark, inbox, OUTCOMES, intake), zone, table.name, prepare, table.upsert, intake)
+    return start({OUTCOMES: inbox}, zone, table.name, prepare, table.upsert, intake)
 
 
 def start_outcome_matching(
@@ -63,11 +64,7 @@ def start_outcome_matching(
         finally:
             cases.unpersist()
 
-    arrivals = stack(
-        read_arrivals(zone.spark, inbox, feed, intake).withColumn("feed", F.lit(feed.name))
-        for inbox, feed in ((crime_inbox, STREET), (outcome_inbox, OUTCOMES))
-    )
-    return start(arrivals, zone, OUTCOME_PAIRS, _events, store_batch, intake)
+    return start({STREET: crime_inbox, OUTCOMES: outcome_inbox}, zone, OUTCOME_PAIRS, _events, store_batch, intake)
 
 
 def outcome_delays(zone: Zone) -> DataFrame:

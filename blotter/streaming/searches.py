@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.cleansing.incidents import clean_searches, located_batch
+from blotter.cleansing.incidents import clean_searches, located_searches
 from blotter.geo.grid import BoundaryIndex
 from blotter.sources.feeds import SEARCH
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import Intake, KeyedTable, append_once, read_arrivals, start
+from blotter.streaming.arrivals import KeyedTable, append_once, start
+from blotter.streaming.inbox import Intake
 
 LOCATED_SEARCHES = "located_searches"
 
@@ -33,7 +34,7 @@ def start_search_geotag(
     counts = daily_searches(zone)
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        located = append_once(zone, LOCATED_SEARCHES, located_batch(batch, forces, lsoas), batch_no)
+        located = append_once(zone, LOCATED_SEARCHES, located_searches(batch, forces, lsoas), batch_no)
         days = located.dropna(subset="searched_at").selectExpr(
             "CAST(searched_at AS DATE) AS search_date",
             "force_code",
@@ -44,5 +45,4 @@ def start_search_geotag(
         )
         counts.upsert(days, batch_no)
 
-    arrivals = read_arrivals(zone.spark, inbox, SEARCH, intake)
-    return start(arrivals, zone, counts.name, clean_searches, store_batch, intake)
+    return start({SEARCH: inbox}, zone, counts.name, clean_searches, store_batch, intake)

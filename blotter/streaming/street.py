@@ -10,7 +10,8 @@ from blotter.cleansing.incidents import clean_street
 from blotter.functions.text import match_key
 from blotter.sources.feeds import STREET
 from blotter.sources.zone import Zone
-from blotter.streaming.arrivals import Intake, KeyedTable, read_arrivals, start
+from blotter.streaming.arrivals import KeyedTable, start
+from blotter.streaming.inbox import Intake
 
 STREET_COUNTS = "street_counts"
 
@@ -28,8 +29,7 @@ def start_street_counts(inbox: str, zone: Zone, intake: Intake = Intake()) -> St
     The table does not grow with the number of crimes, so every batch rewrites it whole.
     """
     counts = KeyedTable(zone, STREET_COUNTS, _added_up, max_pending=1)
-    arrivals = read_arrivals(zone.spark, inbox, STREET, intake)
-    return start(arrivals, zone, STREET_COUNTS, _counts_of_one, counts.upsert, intake)
+    return start({STREET: inbox}, zone, STREET_COUNTS, _counts_of_one, counts.upsert, intake)
 
 
 def _counts_of_one(street_crimes: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import itertools
 import math
 import uuid
+from codecs import BOM_UTF8
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -77,6 +79,32 @@ def sheet(spark: SparkSession, name: str, *rows: list[str | None], release: int
     return spark.createDataFrame([(release, name, *numbered) for numbered in enumerate(rows)], raw_schema("sheet_rows"))
 
 
+def deliver(folder: Path, name: str, *lines: str, encoding: str = "cp1252", line_end: str = "\r\n") -> str:
+    """Add a file to a tree of delivered files, and return the tree's folder."""
+    file = folder / "delivery" / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(line + line_end for line in lines).encode(encoding))
+    return str(folder / "delivery")
+
+
+def export_sheets(folder: Path, files: Mapping[str, bytes]) -> str:
+    """Add files, named `<release>/<sheet>`, to a tree of exported spreadsheets, and return the tree's folder."""
+    for name, content in files.items():
+        file = folder / "exports" / f"{name}.csv"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    return str(folder / "exports")
+
+
+def plain_records(content: bytes) -> list[list[str]]:
+    """An exported spreadsheet as the standard library reads it. A broken one has no records."""
+    try:
+        text = content.decode("utf-8-sig") if content.startswith(BOM_UTF8) else content.decode("cp1252", "replace")
+        return list(csv.reader(io.StringIO(text, newline=""), strict=True))
+    except (UnicodeDecodeError, csv.Error):
+        return []
+
+
 def lsoa_layer(spark: SparkSession, **shapes: str | None) -> DataFrame:
     """A stored boundary table from well-known text by code."""
     rows = [{"lsoa11cd": code, "lsoa11nm": code, "wkt": wkt} for code, wkt in shapes.items()]

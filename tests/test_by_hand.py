@@ -334,6 +334,9 @@ def test_a_delivery_moves_one_lsoa_and_brings_in_another(spark, tmp_path):
         assert old.join(new.toDF("key", "new_id"), "key").where("id <> new_id").isEmpty()
     (untouched,) = set(before.table("fact_incident").inputFiles()) & set(after.table("fact_incident").inputFiles())
     assert "year=__HIVE_DEFAULT_PARTITION__" in untouched
+    for name in ("clean_street", "located_street", "clean_searches", "located_searches"):
+        old, new = (set(build.with_side_output(name).inputFiles()) for build in (before, after))
+        assert old & new and new - old and all("year=2018" in file for file in old ^ new)
 
     for feed in (STREET, SEARCH):
         after.table(feed.table).write.parquet(str(tmp_path / f"raw/{feed.table}.parquet"), mode="overwrite")

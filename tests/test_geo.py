@@ -3,14 +3,16 @@
 import random
 from fractions import Fraction
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.cleansing.incidents import clean_searches, located_searches
-from blotter.geo import noding
+from blotter.geo import grid, noding
 from blotter.geo.adjacency import hotspot_clusters, lsoa_neighbours
 from blotter.geo.cells import cover_cells, edges_in_cells
+from blotter.geo.edge_pairs import candidate_pairs
 from blotter.geo.grid import POINT, BoundaryIndex
 from blotter.geo.queries import boundary_make_valid
 from blotter.geo.shapes import as_wkt, edge_rows, lsoa_boundaries, measures, ring_table
@@ -154,13 +156,42 @@ def test_a_diagonal_edge_gets_cells_in_proportion_to_its_length(spark):
     assert 1024 <= edges_in_cells(edges.withColumn("scale", F.lit(256.0))).count() <= 3 * 1025
 
 
-def test_a_dropped_search_on_a_force_border_is_set_aside_once(spark):
+def city_edges(spark, count):
+    """So many crossing little edges in one city, and a few long ones through it, on a grid of whole degrees."""
+    x, y = (f"0.3 + pmod(hash(id, '{axis}'), 100000) / 1e7D" for axis in "xy")
+    length = f"IF(id < 5, 0.5, 0.01D / sqrt({count}))"
+    starts = spark.range(count).selectExpr("0 AS layer", "1D AS scale", f"{x} AS x1", f"{y} AS y1", "id")
+    return starts.selectExpr("*", f"x1 + {length} AS x2", f"y1 + {length} * sin(id) AS y2").drop("id")
+
+
+def test_four_times_the_edges_in_a_city_give_about_four_times_the_pairs(spark):
+    few, many = (candidate_pairs(city_edges(spark, count), ["layer"]).count() for count in (10_000, 40_000))
+    assert many < 4.5 * few < 4.5 * 20 * 10_000
+
+
+def test_subdividing_and_sharing_out_cells_loses_no_cut(spark, monkeypatch):
+    ends = ["0.1D AS x1", "5.1 + id / 1e3D AS y1", "0.9D AS x2", "5.1 + (id + 3 * sin(id)) / 1e3D AS y2"]
+    edges = city_edges(spark, 1500).union(spark.range(600).selectExpr("0 AS layer", "1D AS scale", *ends))
+    found = set(noding.cut_points(edges, ["layer"]).collect())
+
+    boxed = edges.select("layer", F.struct(*noding.EDGE).alias("a"))
+    monkeypatch.setattr(noding, "candidate_pairs", lambda *_: boxed.join(boxed.toDF("layer", "b"), "layer"))
+    assert found == set(noding.cut_points(edges, ["layer"]).collect()) and len(found) > 1000
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCAST])
+def test_searches_are_stored_once_and_one_dropped_on_a_force_border_is_set_aside_once(spark, monkeypatch, session):
     halves = lsoa_layer(spark, west=polygon(square(0, 0, 2)), east=polygon(square(2, 0, 2)))
-    forces = BoundaryIndex.build(halves.toDF(*[name.replace("lsoa", "force") for name in halves.columns]), "force")
-    lsoas = BoundaryIndex.build(lsoa_layer(spark, astride=polygon(square(1.5, 0))), "lsoa")
-    points = [{"longitude": "2", "latitude": latitude} for latitude in ("0.5", "1.5", "1.5", "9")]
-    searches = located_searches(clean_searches(raw_rows(spark, "stop_searches", *points)), forces, lsoas)
-    assert rows_of(searches.groupBy("disposition").count()) == [("kept", 2), ("no_force", 1), ("no_lsoa", 2)]
+    halves = halves.toDF(*[name.replace("lsoa", "force") for name in halves.columns])
+    astride = lsoa_layer(spark, astride=polygon(square(1.5, 0)))
+    points = [{"longitude": "2", "latitude": latitude} for latitude in ("0.5", "1.5", "1.5", "9", None)]
+    with settings(spark, session):
+        indexes = BoundaryIndex.build(halves, "force"), BoundaryIndex.build(astride, "lsoa")
+        monkeypatch.setattr(grid, "materialise", spy := mock.Mock(side_effect=grid.materialise))
+        searches = located_searches(clean_searches(raw_rows(spark, "stop_searches", *points)), *indexes)
+        fates = rows_of(searches.groupBy("disposition").count())
+    assert fates == [("kept", 2), ("no_force", 1), ("no_lsoa", 2), ("no_point", 1)]
+    assert sum("gender" in call.args[0].columns for call in spy.call_args_list) == 1
 
 
 def test_thousands_of_lsoas_on_one_edge_form_a_cluster_without_pairs(spark):

@@ -1,6 +1,6 @@
 """Loading CSV files. All lines here, sound and damaged, are made up for the tests."""
 
-from pathlib import Path
+import re
 
 import pytest
 
@@ -10,25 +10,17 @@ from blotter.operators.dispositions import kept
 from blotter.session import settings
 from blotter.sources.exports import import_table
 from blotter.sources.feeds import OUTCOMES, SEARCH, STREET, audit_files
-from blotter.sources.files import Location
 from blotter.sources.importer import Dialect, import_feed, import_new_files, loaded_files, quarantine, read_feed
-from blotter.sources.odd_files import read_lines
 from blotter.sources.raw import SchemaError, raw_schema, read_raw
+from blotter.sources.trees import FileTree
 from blotter.streaming import arrivals
-from tests.support import rows_of, stop_before_publishing
+from tests.support import deliver, plan_of, rows_of, stop_before_publishing
 
 
 def street_line(crime_id="c1", place="Mill Lane", outcome="Arrest", context=""):
     return f"{crime_id},2018-07,Force,Force,-1.5,52.5,{place},L1,Town 001A,Drugs,{outcome},{context}"
 
 
-def deliver(folder: Path, name: str, *lines: str, encoding="cp1252", line_end="\r\n") -> str:
-    file = folder / "delivery" / name
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes("".join(line + line_end for line in lines).encode(encoding))
-    return str(folder / "delivery")
-
-
 def test_every_line_is_skipped_loaded_or_quarantined(zone, tmp_path):
     folder = deliver(
         tmp_path,
@@ -69,16 +61,27 @@ def test_files_of_any_name_are_loaded_once_under_their_own_paths(zone, tmp_path,
         assert rows_of(staged, "source_file") == rows_of(quarantine(zone, feed), "source_file") == wanted
 
 
-@pytest.mark.parametrize(("line_end", "block_bytes"), [("\r\n", 1), ("\r\n", 50), (None, 1), (None, 7)])
-def test_an_oddly_named_file_is_split_between_its_lines(spark, tmp_path, line_end, block_bytes):
-    content = b"\r\nfirst\r\n\r\na\nb\rc\r\r\n" + b"x" * 4095 + b"\r\nunfinished"
-    (tmp_path / "_file").write_bytes(content)
-    lines = read_lines(spark, Location(spark, str(tmp_path)), {"_file": len(content)}, line_end, block_bytes)
+@pytest.mark.parametrize("line_end", ["\r\n", None])
+@pytest.mark.parametrize(("name", "block_bytes"), [("_a.csv", 1), ("_a.csv", 50), ("a.csv", 7), ("a.csv", 5000)])
+def test_a_file_gives_the_same_lines_whole_or_in_blocks(spark, tmp_path, monkeypatch, line_end, name, block_bytes):
+    content = b"\r\nfirst\r\n\r\na\nb\rc\r\r\n" + b"x" * 4095 + b"\r\n\xe9\x85\x00\xc3\xa9 unfinished"
+    (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr("blotter.sources.odd_files.BLOCK_BYTES", block_bytes)
     wanted = content.split(b"\r\n") if line_end else content.splitlines()
-    assert rows_of(lines) == sorted(("_file", number == 0, line) for number, line in enumerate(wanted))
+    lines = FileTree(spark, str(tmp_path), ".csv").lines(line_end)
+    assert rows_of(lines) == sorted((name, number == 0, line) for number, line in enumerate(wanted))
+
+
+def test_plainly_named_files_are_parsed_without_python_or_a_shuffle(spark, zone, tmp_path):
+    folder = deliver(tmp_path, "2018-08/street.csv", STREET.header, street_line(), encoding="utf-8-sig")
+    assert not re.search("Python|Arrow|Exchange", plan_of(read_feed(spark, folder, STREET)))
+    import_feed(folder, zone, STREET)
+    assert rows_of(loaded_files(zone, STREET)) == [("2018-08/street.csv", True)]
 
 
-def test_only_the_first_line_is_a_header_however_a_file_is_split(spark, zone, tmp_path):
+@pytest.mark.parametrize("block_bytes", [4000, 10**6])
+def test_only_the_first_line_is_a_header_however_a_file_is_split(spark, zone, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr("blotter.sources.odd_files.BLOCK_BYTES", block_bytes)
     lines = [street_line(crime_id=str(number)) for number in range(300)]
     folder = deliver(tmp_path, "blank-header-street.csv", "", *lines)
     deliver(tmp_path, "no-header-street.csv", *lines)
@@ -167,6 +170,20 @@ def test_a_stream_can_follow_the_delivery_folder(zone, tmp_path):
     ]
 
 
+def test_a_stream_reads_odd_names_and_reports_the_files_that_wait(zone, tmp_path):
+    for name in ("a-street.csv", "_late/b-street.csv", "10:30-street.csv", ".part/c-street.csv"):
+        folder = deliver(tmp_path, name, STREET.header, street_line())
+    for rule, crimes in (([], 3), (["--waiting", ""], 4)):
+        assert main(["stream-counts", folder, zone.root.path, "--csv", *rule]) == 0
+        assert rows_of(zone.read("street_counts"), "crimes") == [(crimes,)]
+    assert rows_of(arrivals.passed_over(zone, "street_counts"), "batch_no", "source_file", "status") == [
+        (0, ".part/c-street.csv", "waiting"),
+        (0, "10:30-street.csv", "read"),
+        (0, "_late/b-street.csv", "read"),
+        (1, ".part/c-street.csv", "read"),
+    ]
+
+
 def test_two_csv_streams_share_a_quarantine(zone, tmp_path):
     deliver(tmp_path, "street.csv", STREET.header, street_line(), "cut")
     folder = deliver(tmp_path, "outcomes.csv", OUTCOMES.header, "c1,2018-09,,,,,,,,Charged", "off", "off")

@@ -3,21 +3,14 @@
 import os
 import random
 from collections import Counter
+from dataclasses import astuple
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.graph import connected_components, nearest_source
-from blotter.operators.integrity import (
-    IntegrityError,
-    id_counts,
-    key_usage,
-    orphan_rows,
-    require_id,
-    require_parents,
-    require_unique,
-)
+from blotter.operators.integrity import NATURAL_KEY, IntegrityError, check_keys, key_usage, orphan_rows, require_keys
 from blotter.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     fits_broadcast,
@@ -33,7 +26,7 @@ from blotter.operators.weights import file_bytes, is_empty, memory_bytes
 from blotter.operators.windows import fill_down, running_total, tied_positions
 from blotter.session import settings
 from blotter.sources.scratch import materialise
-from tests.support import NO_BROADCAST, jobs_run, plan_of, rows_of
+from tests.support import NO_BROADCAST, jobs_run, plan_of, rows_of, with_read_counter
 
 
 @pytest.fixture(scope="module")
@@ -204,12 +197,12 @@ def test_dense_ids_cover_identical_rows_and_empty_partitions(spark):
 
 def test_key_checks(spark):
     ids = spark.createDataFrame([(value,) for value in (0, 63, 63, 64, -1, -64, 2**40, None)], "id long")
-    assert tuple(id_counts(ids, "id").first()) == (8, 6)
+    assert astuple(check_keys(ids, "id")["id"])[:3] == (8, 6, 2)
     with pytest.raises(IntegrityError, match="8 rows but 6"):
-        require_id(ids, "id", "things")
+        require_keys(ids, "things", "id")
     with pytest.raises(IntegrityError, match="63"):
-        require_unique(ids, ["id"], "things")
-    require_unique(ids.distinct(), ["id"], "things")
+        require_keys(ids, "things", natural_key=["id"])
+    require_keys(ids.distinct(), "things", natural_key=["id"])
 
 
 def test_orphans_are_found_and_null_keys_allowed(spark):
@@ -218,8 +211,30 @@ def test_orphans_are_found_and_null_keys_allowed(spark):
 
     assert rows_of(orphan_rows(child, materialise(key_usage(child, parents)))) == [(1, 6), (5, 6)]
     with pytest.raises(IntegrityError, match="without a parent"):
-        require_parents(child, parents, "child")
-    require_parents(child.where("b_id = 1"), parents, "child")
+        require_keys(child, "child", parents=parents)
+    require_keys(child.where("b_id = 1"), "child", parents=parents)
+
+
+def test_all_keys_are_checked_exactly_in_one_scan(spark):
+    chance, extremes = random.Random(0), [None, -(2**63), -65, -1, 63, 2**63 - 1]
+    rows = [tuple(chance.choice([*extremes, *range(top)]) for top in (300, 9, 9, 200, 0)) for _ in range(500)]
+    table, rows_read = with_read_counter(spark.createDataFrame(rows, "id long, value long, word long, a long, b long"))
+    known = {"a": set(range(0, 200, 3)), "b": set(extremes[1:])}
+    parents = {name: spark.createDataFrame(zip([*ids, *ids]), "id long") for name, ids in known.items()}
+    checks = check_keys(table, "id", ["value", "word"], parents)
+
+    ids, _, _, a_keys, _ = ({*column} - {None} for column in zip(*rows))
+    assert rows_read.value == 500
+    assert {name: check.faults for name, check in checks.items()} == {
+        "id": 500 - len(ids),
+        NATURAL_KEY: 500 - len({row[1:3] for row in rows}),
+        "a": len(a_keys - known["a"]),
+        "b": 0,
+    }
+    assert int(checks["a"].example) in a_keys - known["a"]
+    with pytest.raises(IntegrityError, match="repeats its key.*distinct values of id.*values of a without a parent"):
+        require_keys(table, "things", "id", ["value", "word"], parents)
+    require_keys(table.limit(0), "things", "id", ["value"], parents)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -1,33 +1,15 @@
 """Loading exported spreadsheets. All files here, sound and damaged, are made up for the tests."""
 
-import csv
-import io
 from codecs import BOM_UTF8
 
 from blotter.sources.raw import read_raw
 from blotter.sources.sheet_files import import_sheets, named_cells, parse_sheets, rejected_sheets
-from tests.support import rows_of
-
-
-def export(tmp_path, files):
-    for name, content in files.items():
-        file = tmp_path / "exports" / f"{name}.csv"
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(content)
-    return str(tmp_path / "exports")
-
-
-def records_by_the_standard_library(content):
-    try:
-        text = content.decode("utf-8-sig") if content.startswith(BOM_UTF8) else content.decode("cp1252", "replace")
-        return list(csv.reader(io.StringIO(text, newline=""), strict=True))
-    except (UnicodeDecodeError, csv.Error):
-        return []
+from tests.support import export_sheets, plain_records, rows_of
 
 
 def test_rows_keep_their_positions_and_headers_get_their_names(zone, tmp_path):
     records = 'Year,"Area\r\nname",,Year,F3,Year,Year1\r\n\n2015,"Avon,\n""North""",5" é\\,"",a\rb\r\n,'
-    folder = export(tmp_path, {"7/deaths": BOM_UTF8 + records.encode(), "8/_notes": b"Cooper\x92s\n1,2\n"})
+    folder = export_sheets(tmp_path, {"7/deaths": BOM_UTF8 + records.encode(), "8/_notes": b"Cooper\x92s\n1,2\n"})
     for _ in range(2):
         rows = import_sheets(folder, zone)
     assert rows_of(rows) == [
@@ -43,7 +25,7 @@ def test_rows_keep_their_positions_and_headers_get_their_names(zone, tmp_path):
 
 def test_broken_files_are_rejected_whole(zone, tmp_path):
     broken = {"a": b"", "b": BOM_UTF8, "c": BOM_UTF8 + b"x\n\xe9", "d": b'x\n1,"y""\n', "e": b'x\n"y" ,1\n2\n'}
-    folder = export(tmp_path, {f"1/{sheet}": content for sheet, content in broken.items()} | {"notes/f": b"x"})
+    folder = export_sheets(tmp_path, {f"1/{sheet}": data for sheet, data in broken.items()} | {"notes/f": b"x"})
     assert import_sheets(folder, zone).isEmpty()
     assert rows_of(rejected_sheets(zone)) == [
         (None, "f", "not in the folder of a release"),
@@ -60,7 +42,7 @@ def test_the_sample_files_read_as_in_the_standard_library(spark, rough_dir):
     wanted = [
         (release_id, sheet, row_no, [cell or None for cell in record or [""]])
         for release_id, sheet, content in rows_of(files)
-        for row_no, record in enumerate(records_by_the_standard_library(content))
+        for row_no, record in enumerate(plain_records(content))
         if row_no
     ]
     assert rows_of(parse_sheets(files).where("row_no > 0"), "release_id", "sheet", "row_no", "cells") == wanted

@@ -1,6 +1,7 @@
 """Each job is killed in the middle of a batch and restarted, and must end with the batch answer."""
 
 import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +11,8 @@ import pytest
 
 from blotter.plans.build import derive
 from blotter.sources.raw import RAW_COLUMNS, read_raw
-from blotter.streaming.arrivals import Intake
+from blotter.streaming.arrivals import passed_over
+from blotter.streaming.inbox import Intake
 from blotter.streaming.outcomes import (
     CASE_EVENTS,
     OUTCOME_PAIRS,
@@ -74,6 +76,45 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_counted_again(zone,
     assert rows_of(zone.read(STREET_COUNTS), "crime_type", "crimes") == [("drugs", 2)]
 
 
+def test_oddly_named_parquet_is_read_and_a_broken_file_is_logged_and_tried_again(zone, tmp_path, monkeypatch):
+    inbox, scratch = tmp_path / "inbox", tmp_path / "scratch"
+    monkeypatch.setattr("blotter.sources.scratch._shared_root", lambda _: str(scratch))
+    arrive(inbox, crimes(("a", "2015-01", "Drugs")))
+    arrive(inbox / "_late", crimes(("b", "2015-01", "Drugs")).drop_columns("place"))
+    (inbox / "_SUCCESS").touch()
+    (inbox / "10:30.parquet").write_text("made up, and no Parquet")
+    for wanted in (2, 3):
+        start_street_counts(str(inbox), zone).awaitTermination()
+        assert rows_of(zone.read(STREET_COUNTS), "crimes") == [(wanted,)]
+        pq.write_table(crimes(("c", "2015-01", "Drugs")), inbox / "10:30.parquet")
+    assert rows_of(passed_over(zone, STREET_COUNTS).selectExpr("source_file", "status", "isnotnull(problem)")) == [
+        ("10:30.parquet", "read", False),
+        ("10:30.parquet", "unreadable", True),
+        ("_SUCCESS", "ignored", False),
+        ("_late/0.parquet", "read", False),
+    ]
+    assert not list(scratch.iterdir())
+
+
+def test_a_running_stream_notices_a_lone_odd_file_and_stores_nothing_while_idle(zone, tmp_path):
+    def wait_for_batches(count):
+        goal, deadline = len(job.recentProgress) + count, time.monotonic() + 120
+        while len(job.recentProgress) < goal:
+            assert job.isActive and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    inbox = arrive(tmp_path / "inbox", crimes(("a", "2015-01", "Drugs")))
+    job = start_street_counts(inbox, zone, Intake(interval="100 milliseconds"))
+    try:
+        wait_for_batches(2)
+        Path(arrive(tmp_path / "download", crimes(("b", "2015-01", "Drugs")))).rename(Path(inbox, "_late"))
+        wait_for_batches(3)
+    finally:
+        job.stop()
+    assert rows_of(zone.read(STREET_COUNTS), "crimes") == [(2,)]
+    assert zone.root.count(f"{STREET_COUNTS}/version=*") == 2
+
+
 @pytest.mark.parametrize("large_indexes", [False, True])
 def test_search_geotag(spark, zone, tiny_dir, tmp_path, expected_tiny, large_indexes):
     inbox = arrive_in_halves(tmp_path / "inbox", tiny_dir, "stop_searches")

@@ -24,7 +24,7 @@ from blotter.queries import QUERIES
 from blotter.session import settings
 from blotter.sources.raw import SchemaError, read_raw
 from blotter.sources.zone import Zone
-from tests.support import NO_BROADCAST, assert_same_rows, plan_of, rows_of, stop_before_publishing
+from tests.support import NO_BROADCAST, assert_same_rows, plan_of, rows_of, stop_before_publishing, with_read_counter
 
 
 @pytest.fixture(scope="module")
@@ -94,21 +94,15 @@ def test_a_view_of_one_year_reads_only_that_year(spark, resumed, expected_tiny,
 @pytest.mark.parametrize("session", [{}, NO_BROADCAST])
 def test_the_fact_is_built_with_one_scan_of_each_feed(spark, tiny_dir, monkeypatch, session):
     feeds = {name: read_raw(spark, tiny_dir, name) for name in ("street_crimes", "stop_searches")}
-    rows_read = {name: spark.sparkContext.accumulator(0) for name in feeds}
+    counted = {name: with_read_counter(rows) for name, rows in feeds.items()}
 
     def read_and_count(spark, raw_dir, name):
-        def counted(batches):
-            for batch in batches:
-                rows_read[name].add(len(batch))
-                yield batch
-
-        rows = read_raw(spark, raw_dir, name)
-        return rows.mapInArrow(counted, rows.schema) if name in feeds else rows
+        return counted[name][0] if name in feeds else read_raw(spark, raw_dir, name)
 
     monkeypatch.setattr("blotter.plans.build.read_raw", read_and_count)
     with settings(spark, session):
         QUERIES["fact_incident"](spark, tiny_dir).count()
-    assert {name: read.value for name, read in rows_read.items()} == {name: feeds[name].count() for name in feeds}
+    assert {name: read.value for name, (_, read) in counted.items()} == {name: feeds[name].count() for name in feeds}
 
 
 def test_readers_see_the_old_mart_until_its_replacement_is_whole(spark, resumed):
