@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import match_key
 from blotter.operators.dispositions import disposition
-from blotter.operators.joins import lookup
+from blotter.operators.joins import gathered_if_tiny, lookup
 from blotter.operators.reshape import stack
 
 # The classes that crimes and searches share.
@@ -82,8 +82,10 @@ def _incidents(located: DataFrame, source: str, carry: Sequence[str] = ()) -> Da
 
 
 def _classify(incidents: DataFrame, crosswalks: DataFrame) -> DataFrame:
-    classed = lookup(incidents, crime_map(crosswalks).withColumn("has_class", F.lit(True)), ["crime_label"])
-    flagged = lookup(classed, outcome_map(crosswalks), ["outcome_label"])
+    mappings = gathered_if_tiny(crosswalks)
+    classes = crime_map(mappings).withColumn("has_class", F.lit(True))
+    classed = lookup(incidents, classes, ["crime_label"], part_of=crosswalks)
+    flagged = lookup(classed, outcome_map(mappings), ["outcome_label"], part_of=crosswalks)
     no_class, no_flag = F.isnull("has_class"), F.isnull("outcome_flag")
     return flagged.select(
         "*",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.geo import cells
 from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, sift
-from blotter.operators.weights import is_empty, memory_bytes, with_weight
+from blotter.operators.weights import gathered_if_few_bytes, is_empty, memory_bytes, with_weight
 from blotter.operators.windows import first_rows
 from blotter.sources.scratch import materialise
 
@@ -139,7 +139,7 @@ class _GridFit:
     @classmethod
     def of(cls, boundaries: DataFrame) -> _GridFit:
         """Tiles follow the median shape, but huge shapes may not make them outnumber the vertices."""
-        vertices, extent, median_density, top_density = boundaries.agg(
+        vertices, extent, median_density, top_density = gathered_if_few_bytes(boundaries).agg(
             F.sum(cells.vertex_count()),
             F.sum(cells.extent()),
             F.percentile_approx(cells.vertex_density(), 0.5, 100),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.dispositions import kept, set_aside
 from blotter.operators.integrity import require_keys
+from blotter.operators.joins import gathered_if_tiny
 from blotter.plans.catalog import CATALOG, CLEAN, LATEST, MART, upstream, worth_storing
 from blotter.plans.runs import PublishedBuild, RunLog
 from blotter.session import concurrently
@@ -152,7 +153,7 @@ class Build:
     def _latest_release_of(self, name: str) -> DataFrame:
         """Filter the table if it is stored anyway. Otherwise tidy that release alone."""
         if name == "sheet_rows":
-            return materialise(of_release(*self.tables(name, "release")))
+            return gathered_if_tiny(materialise(of_release(*self.tables(name, "release"))))
         if name in self._store or self.is_published(name):
             return of_release(*self.tables(name, "release"))
         return self._tidy_latest_release(name)

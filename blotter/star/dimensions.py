@@ -59,7 +59,8 @@ def dim_geo(
     """Each placed LSOA that has a boundary and deprivation ranks."""
     lsoa_areas = lsoa_boundaries.selectExpr("lsoa_code", "area_sq_km AS lsoa_sq_km")
     force_areas = force_boundaries.selectExpr("force_code", "area_sq_km AS force_sq_km")
-    described = lookup(hierarchy, force_areas, ["force_code"]).join(lsoa_areas, "lsoa_code").join(ranks, "lsoa_code")
+    in_forces = lookup(hierarchy, force_areas, ["force_code"], part_of=force_boundaries)
+    described = in_forces.join(lsoa_areas, "lsoa_code").join(ranks, "lsoa_code")
     return with_id(described.select(*hierarchy.columns, "lsoa_sq_km", "force_sq_km", "rank_domain", *SHARED_RANKS))
 
 

@@ -166,7 +166,9 @@ def city_edges(spark, count):
 
 def test_four_times_the_edges_in_a_city_give_about_four_times_the_pairs(spark):
     few, many = (candidate_pairs(city_edges(spark, count), ["layer"]).count() for count in (10_000, 40_000))
-    assert many < 4.5 * few < 4.5 * 20 * 10_000
+    assert many < 4.5 * few
+    # No cell keeps more than 32 edges, and an edge lies in fewer than two cells on average.
+    assert few < 2 * 32 * 10_000
 
 
 def test_subdividing_and_sharing_out_cells_loses_no_cut(spark, monkeypatch):
