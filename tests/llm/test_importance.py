@@ -63,8 +63,8 @@ def test_query_equals_a_plain_loop(spark, corpus_dir):
 
 
 def test_longer_runs_nulls_ties_clashing_columns_and_very_long_texts(spark):
-    odd = [(1, None), (2, ""), (3, "?!"), (4, "É é_A1\x00b"), (None, prose(1)), (5, "x" * 10**6), (6, prose(2, 10**6))]
-    rows = [*odd, (7, prose(3, 19)), (8, prose(3, 20)), *[(9, prose(4))] * 30]
+    odd = [(1, None), (2, ""), (3, "?!"), (4, "É é_A1\x00b"), (None, prose(1)), (5, "x" * 10**6)]
+    rows = [*odd, (6, prose(2, 10**6)), (7, prose(3, 19)), (8, prose(3, 20)), *[(9, prose(4))] * 30]
     target, grams = [prose(5), None, "The mill", "The mill"], HashedGrams(max_words=3, buckets=97)
     docs = with_clashing(documents(spark, rows), "weight score rank row_no n_words")
     drawn = draw(ImportanceModel.fit(docs, numbered(spark, target), grams).transform(docs), percent=50)
