@@ -17,7 +17,7 @@ from blotter.session import shuffle_tasks
 from blotter.sources.files import Location
 from blotter.sources.listing import arrow_uri
 
-BLOCK_BYTES = 2**25
+BLOCK_BYTES = 2**23
 
 _ODD_PATH = r"(^|/)[_.]|\._COPYING_(/|\z)|:"
 _PROBE_BYTES = 2**12
@@ -88,5 +88,5 @@ def opener(root: Location) -> Callable[[str], pa.NativeFile]:
 
 
 def dealt_out(work: DataFrame) -> DataFrame:
-    """Spread rows over all tasks. Each is tiny but stands for much reading, which Spark cannot know."""
-    return work.repartition(shuffle_tasks(work.sparkSession), *work.columns)
+    """Spread rows evenly over all tasks. Each is tiny but stands for much reading, which Spark cannot know."""
+    return work.repartition(shuffle_tasks(work.sparkSession))

@@ -19,6 +19,9 @@ from blotter.sources import odd_files
 from blotter.sources.files import Location
 from blotter.sources.listing import list_files
 
+# A file of up to so many blocks, which is 32 MiB, is read whole.
+_WHOLE_BLOCKS = 4
+
 
 class FileTree:
     """The files at any depth under a folder whose names end in one of `suffixes`, in any case."""
@@ -91,7 +94,7 @@ class FileTree:
 
 def is_scanned_whole(path: Column, size: Column) -> Column:
     """Whether Spark's own scan reads a file of lines, as one row."""
-    return ~odd_files.is_odd(path) & size.between(1, odd_files.BLOCK_BYTES)
+    return ~odd_files.is_odd(path) & size.between(1, _WHOLE_BLOCKS * odd_files.BLOCK_BYTES)
 
 
 def _is_among(paths: Sequence[str] | None) -> Column:
