@@ -15,7 +15,7 @@ from blotter.analysis.dashboard import View, map_views
 from blotter.analysis.extract import publish_extract, region_folders
 from blotter.analysis.maps import LEVELS
 from blotter.cleansing.classify import CRIME_CLASSES
-from blotter.geo.validity import GeometryError
+from blotter.geo.validity import GeometryError, with_valid_wkt
 from blotter.operators.integrity import IntegrityError
 from blotter.operators.reshape import stack
 from blotter.plans.build import DEFAULT_AS_OF, Build, derive
@@ -30,7 +30,7 @@ from blotter.sources.deliveries import Merge
 from blotter.sources.exports import import_table
 from blotter.sources.feeds import FEEDS, STREET, Feed
 from blotter.sources.importer import Dialect, import_new_files, loaded_files, read_feed
-from blotter.sources.raw import EXPORTED_TABLES, SchemaError
+from blotter.sources.raw import EXPORTED_TABLES, RAW_COLUMNS, SchemaError
 from blotter.sources.sheet_files import import_sheets, rejected_sheets
 from blotter.sources.zone import Zone
 from blotter.star.fact import LINKS
@@ -95,8 +95,9 @@ def _import_sheets(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _import_table(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load boundaries, a lookup or the crosswalks from CSV."""
-    return import_table(options.path, Zone(spark, options.raw), options.table)
+    """Load boundaries, a lookup or the crosswalks from CSV. Invalid shapes are repaired on the way."""
+    repair = with_valid_wkt if "wkt" in RAW_COLUMNS[options.table] and not options.as_drawn else None
+    return import_table(options.path, Zone(spark, options.raw), options.table, repair)
 
 
 def _build_clean(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -249,7 +250,9 @@ def _parser() -> ArgumentParser:
     feeds.add_argument("--max-files", type=int, help="leave the rest of each feed for the next run")
     command("merge-feeds", _merge_feeds, "folder", "raw", like=[dialect])
     command("import-sheets", _import_sheets, "folder", "raw")
-    command("import-table", _import_table, "path", "raw").add_argument("table", choices=EXPORTED_TABLES)
+    table = command("import-table", _import_table, "path", "raw")
+    table.add_argument("table", choices=EXPORTED_TABLES)
+    table.add_argument("--as-drawn", action="store_true", help="store invalid shapes without repairing them")
     command("build-clean", _build_clean, "raw", "clean")
     warehouse = command("build-warehouse", _build_warehouse, "raw", "clean", "mart")
     warehouse.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="where the calendar ends")

@@ -117,6 +117,11 @@ def with_rings(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("shape", "all_rings")
 
 
+def usable_rings() -> Column:
+    """The sound ones of `all_rings`, or null if the shape cannot be used at all."""
+    return F.when(_is_usable(), F.expr("filter(all_rings, ring -> ring.sound)"))
+
+
 def measures(area_places: int) -> list[Column]:
     """The number of `polygons` and `holes` among a shape's `rings`, and its `area_sq_km`."""
     return [
@@ -180,7 +185,7 @@ def area_sq_km() -> Column:
 
 def _boundary_table(shapes: DataFrame, layer: str, area_places: int) -> DataFrame:
     usable = _is_usable()
-    return shapes.withColumn("rings", F.when(usable, F.expr("filter(all_rings, ring -> ring.sound)"))).select(
+    return shapes.withColumn("rings", usable_rings()).select(
         f"{layer}_code",
         f"{layer}_name",
         *measures(area_places),

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from blotter.geo import assembly
 from blotter.geo.cells import own_scale
 from blotter.geo.noding import cut_apart, cut_points
-from blotter.geo.shapes import EDGE, directed_edge_rows, edge_rows, with_rings
+from blotter.geo.shapes import EDGE, as_wkt, directed_edge_rows, edge_rows, read_shapes, usable_rings, with_rings
+from blotter.operators.joins import lookup
+from blotter.operators.keys import with_id
 from blotter.operators.reshape import stack
 from blotter.sources.scratch import materialise
 
@@ -62,6 +64,18 @@ def make_valid(boundaries: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def with_valid_wkt(rows: DataFrame) -> DataFrame:
+    """A raw boundary table with the `wkt` of each invalid shape repaired, so that all later areas are true ones.
+
+    Valid, unreadable and stubborn shapes keep their text, and every row stays.
+    """
+    numbered = materialise(with_id(rows, "shape_no"))
+    shapes = read_shapes(numbered).select("shape_no", usable_rings().alias("rings"))
+    rebuilt = make_valid(materialise(shapes).dropna(), ["shape_no"]).where("was_rebuilt")
+    texts = lookup(numbered, materialise(rebuilt.select("shape_no", as_wkt().alias("valid_wkt"))), ["shape_no"])
+    return texts.withColumn("wkt", F.coalesce("valid_wkt", "wkt")).select(rows.columns)
+
+
 def require_valid(shapes: DataFrame, key: str) -> None:
     """Raise if `make_valid` gave up on a shape. A layer that did not come from it is taken on trust."""
     if "is_valid" in shapes.columns:

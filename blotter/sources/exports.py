@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from blotter.functions.numbers import to_number
@@ -9,11 +11,15 @@ from blotter.sources.raw import RAW_COLUMNS, SchemaError
 from blotter.sources.zone import Zone
 
 
-def import_table(path: str, raw: Zone, table: str) -> DataFrame:
-    """Replace a flat raw table by UTF-8 CSV with a header, whose columns are matched by name in any case."""
+def import_table(path: str, raw: Zone, table: str, repair: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Replace a flat raw table by UTF-8 CSV with a header, whose columns are matched by name in any case.
+
+    `repair` is applied to the rows before they are stored.
+    """
     export = raw.spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     columns = RAW_COLUMNS[table]
     if missing := sorted(columns.keys() - {name.lower() for name in export.columns}):
         raise SchemaError(f"{path} lacks the columns {missing} of {table}")
     typed = [name if kind == "string" else to_number(name).cast(kind) for name, kind in columns.items()]
-    return raw.write(table, export.select(*typed).toDF(*columns))
+    rows = export.select(*typed).toDF(*columns)
+    return raw.write(table, repair(rows) if repair else rows)

@@ -6,6 +6,7 @@ import pytest
 
 from blotter.cleansing.incidents import clean_street
 from blotter.cli import main
+from blotter.geo.queries import lsoa_boundaries
 from blotter.operators.dispositions import kept
 from blotter.session import settings
 from blotter.sources.exports import import_table
@@ -213,3 +214,19 @@ def test_table_exports_are_matched_by_column_name(zone, tmp_path):
     assert rows_of(import_table(folder, zone, "population_sheets")) == [("L1", "Town, East", 1500.0, None, None, 2012)]
     with pytest.raises(SchemaError, match="map_name"):
         import_table(folder, zone, "crosswalks")
+
+
+def test_imported_shapes_are_repaired_before_they_are_measured(spark, zone, tmp_path):
+    shapes = {
+        "bow tie": "POLYGON ((0 0,2 2,2 0,0 2))",
+        "cut off": "POLYGON ((0 0,1",
+        "its halves": "MULTIPOLYGON (((0 0,1 1,0 2)),((2 0,2 2,1 1)))",
+    }
+    lines = [f'{code},Town,"{wkt}"' for code, wkt in shapes.items()]
+    folder = deliver(tmp_path, "shapes.csv", "lsoa11cd,lsoa11nm,wkt", *lines)
+    assert main(["import-table", folder, zone.root.path, "lsoa_shapes"]) == 0
+
+    stored = dict(zone.read("lsoa_shapes").select("lsoa11cd", "wkt").collect())
+    assert [code for code in shapes if stored[code] != shapes[code]] == ["bow tie"]
+    bow_tie, halves = rows_of(lsoa_boundaries(spark, zone.root.path), "polygons", "area_sq_km")
+    assert bow_tie == halves == (2, pytest.approx(2 * 12308, rel=1e-3))
