@@ -31,8 +31,8 @@ READ, WAITING, IGNORED, EMPTY, UNREADABLE = "read", "waiting", "ignored", "empty
 # By default Spark ignores a file that is dated a week before the newest, as unpacked archives often are.
 _ANY_FILE_AGE = "365000d"
 _WHOLE_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
-# What Parquet writers leave beside their data, such as _SUCCESS and _metadata.
-_MARKER = r"(^|/)_[^/.]*\z"
+# What Parquet writers leave beside their data, such as _SUCCESS, _metadata and a sink's log.
+_MARKER = r"(^|/)(_[^/.]*\z|_spark_metadata/)"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ class Intake:
     columns of the staging table or, given a `dialect`, the feed's own CSV files. Bad CSV lines go to
     the job's `quarantine`, unless the dialect is strict. A file is left alone while its path below
     the inbox matches the pattern `waiting`, so a download can be finished there and then renamed.
+    Spark's source remembers a plain name that it has seen, so such a file is freed only by renaming it.
     """
 
     files_per_batch: int = 1000
