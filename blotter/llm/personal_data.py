@@ -105,7 +105,8 @@ def _masked(text: Column, spans: Column) -> Column:
             mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
 
-        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), between(F.array_max(reach), F.length(text)))
+        rest = between(F.array_max(reach), F.shiftright(F.length(wide), 2))
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
     furthest_ends = _running(spans["end"], F.greatest)
     return _let(F.encode(text, "UTF-32"), lambda wide: _let(furthest_ends, lambda reach: rebuilt(wide, reach)))
