@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import cut_bytes, flat_bytes, release_memory, text_slices
@@ -23,7 +23,7 @@ from blotter.llm.language import UNDETERMINED
 from blotter.llm.suffix_routes import CROWDED_SHARE, Passage, Routing
 from blotter.llm.suffix_sort import Suffixes, frequent_prefixes
 from blotter.operators.joins import lookup
-from blotter.operators.windows import first_rows
+from blotter.operators.keys import with_dense_id
 from blotter.session import shuffle_tasks
 from blotter.sources.scratch import materialise
 
@@ -57,11 +57,10 @@ def collocations(
     """
     counts = materialise(frequent_phrases(docs, min_count, max_words))
     scored = _weakest_cuts(_unabsorbed(counts.where("words > 1"), absorb_percent), counts)
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    # Heats keep a large language out of a single task.
-    heat = F.pmod(F.xxhash64("phrase"), shuffle_tasks(docs.sparkSession))
-    finalists = first_rows(scored, ["lang", heat], order, top)
-    ranked = finalists.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+    # One range-partitioned sort numbers all languages, so that a large one does not land in a single task.
+    numbered = with_dense_id(scored.orderBy("lang", F.desc("score"), F.desc("a"), "phrase"), "position")
+    firsts = materialise(numbered.groupBy("lang").agg(F.min("position").alias("first")))
+    ranked = lookup(numbered, firsts, ["lang"], "inner").withColumn("rank", F.col("position") - F.col("first") + 1)
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
