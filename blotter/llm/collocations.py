@@ -36,7 +36,9 @@ _BLANKS = b" \t"
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _SLICE_BYTES = 2**21
 _SUFFIXES_AT_ONCE = 2**19
+# A task takes a few routes, or more if there would be more tasks than a shuffle can keep track of.
 _ROUTES_PER_TASK = 8
+_MAX_TASKS = 2**16
 # The bitmap of crowded prefixes has at most so many 64-bit words, which is 32 MiB.
 _MAX_BITMAP_WORDS = 2**22
 # What travels beside the suffixes of a parcel, each as a packed array.
@@ -102,7 +104,7 @@ def routed_suffixes(docs: DataFrame, max_words: int, route_size: int) -> DataFra
 
     notes = ", ".join(f"{name} binary" for name in _NOTES)
     parcels = texts.mapInArrow(pack, f"route long, lang string, suffixes binary, {notes}")
-    tasks = max(shuffle_tasks(docs.sparkSession), math.ceil(routing.routes / _ROUTES_PER_TASK))
+    tasks = max(shuffle_tasks(docs.sparkSession), min(math.ceil(routing.routes / _ROUTES_PER_TASK), _MAX_TASKS))
     return parcels.withColumn("task", (F.col("route") % tasks).cast("int")).repartitionById(tasks, "task")
 
 

@@ -1,7 +1,7 @@
 """The kinds of personal data, each with its pattern, its validator and the words that go with it.
 
-All repetition is possessive or bounded, and a pattern is not tried again in the middle of a run that
-it has just failed on. So matching takes linear time and no stack, on any text.
+Groups repeat possessively or a bounded number of times, and no pattern is tried again in the middle
+of a long run that it has just failed on. So matching takes linear time and no stack, on any text.
 """
 
 from __future__ import annotations
