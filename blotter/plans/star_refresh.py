@@ -56,9 +56,12 @@ class _DeliveryUpdate(StarUpdate):
     def _write(self, name: str, inputs: list) -> DataFrame:
         if name not in _ROW_BY_ROW:
             return super()._write(name, inputs)
-        source, *indexes = inputs
-        redone = CATALOG[name].make(source.where(is_in(source, self.years)), *indexes)
-        return self._rewrite_years(name, self.years, redone)
+        table, (source, *indexes) = CATALOG[name], inputs
+        if (step_before := table.inputs[0]) in _ROW_BY_ROW:
+            changed = self._home(step_before).read_last_write(step_before)
+        else:
+            changed = source.where(is_in(source, self.years))
+        return self._rewrite_years(name, self.years, table.make(changed, *indexes))
 
 
 def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> Years:

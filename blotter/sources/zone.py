@@ -76,6 +76,11 @@ class Zone:
         manifest = self._require(name, manifest or self.manifest(name))
         return with_weight(kept(self._scan(name, manifest)), manifest.weight)
 
+    def read_last_write(self, name: str) -> DataFrame:
+        """Only the rows that the last append, or the last rewrite of partitions, has stored."""
+        manifest = self._require(name, self.manifest(name))
+        return self.read(name, replace(manifest, folders=manifest.folders[-1:], weight=None))
+
     def side_output(self, name: str) -> DataFrame:
         """The rows that were set aside when the table was written."""
         return set_aside(self.read_all(name))
@@ -96,9 +101,9 @@ class Zone:
     ) -> DataFrame:
         """Store `rows` and return them as read back from their files.
 
-        'create' refuses a table that exists. After 'append', the new rows are the manifest's last
-        folder. `audit` sees the written rows before they are published; if it raises, the table
-        stays as it was. The table can be divided by values that are `derived` from its columns by SQL.
+        'create' refuses a table that exists. `audit` sees the written rows before they are
+        published; if it raises, the table stays as it was. The table can also be divided by values
+        that are `derived` from its columns by SQL, and that readers do not see.
         """
         if mode not in ("replace", "append", "create"):
             raise ValueError(f"unknown write mode {mode!r}")

@@ -8,7 +8,7 @@ No job uses a watermark: files restate months long past, and every row must stil
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,8 +123,7 @@ def append_once(zone: Zone, table: str, rows: DataFrame, batch_no: int) -> DataF
     """Append a batch unless the table has it already. Either way, return the batch as stored."""
     if not has_batch(zone, table, batch_no):
         return zone.write(table, rows, mode="append", mark=batch_no)
-    manifest = zone.manifest(table)
-    return zone.read(table, replace(manifest, folders=manifest.folders[-1:]))
+    return zone.read_last_write(table)
 
 
 @dataclass(frozen=True)
