@@ -138,6 +138,8 @@ class Zone:
         journal = self._journal(name)
         current = self._require(name, _latest(journal))
         keys = [column for column in current.partition_by if column != DISPOSITION]
+        if not keys:
+            raise ValueError(f"table {name} in {self.root.path} is not divided; write it again as a whole")
         outdated = {_partition_folder(keys, values) for values in touched.select(*keys).distinct().collect()}
         if not outdated:
             return

@@ -1,8 +1,9 @@
 """Carrying delivered files through to classified incidents as they arrive, and accounting for each file.
 
 Every archive restates some files of the one before, and archives may come in any order. Staged rows
-and incidents therefore keep their `source_file` and are divided by the month in its name. A batch
-appends to them, and rewrites a month only if it withdraws one of that month's files.
+and incidents therefore keep their `source_file`. They are divided by the month in its name and by
+the `segment` of the stream in which it arrived. A batch appends to them, and rewrites only the
+partitions that hold a file which it withdraws, however large the rest of that month is.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ from blotter.streaming.inbox import EMPTY, IGNORED, Inbox, Intake
 
 LEDGER = "delivery_ledger"
 INCIDENTS = "incidents"
+# A new segment begins after so many accepted lines. Small batches share one, so their files can be merged.
+SEGMENT_LINES = 2**24
 
 _LINEAGE = ["source_file"]
+_PARTITION = [FILE_MONTH, "segment"]
 
 
 def start_delivery_ledger(
@@ -58,8 +62,9 @@ def start_delivery_ledger(
     def store_batch(lines: DataFrame, batch_no: int) -> None:
         lines = materialise(lines)
         parsed = concurrently(spark, lambda feed: materialise(parse_feed(lines, feed, intake.dialect)), FEEDS)
-        entries = materialise(_entries(zone, stack(parsed), batch_no))
-        batch = _Batch(zone, batch_no, dict(zip(FEEDS, parsed)), materialise(_newest_archives(zone, entries)))
+        segment = _current_segment(zone)
+        entries = materialise(_entries(zone, stack(parsed), batch_no).withColumn("segment", F.lit(segment)))
+        batch = _Batch(zone, batch_no, segment, dict(zip(FEEDS, parsed)), materialise(_newest_archives(zone, entries)))
         rejected = rejected_lines(stack(parsed)).selectExpr("*", "1L AS copies")
         writes = [
             lambda: concurrently(spark, lambda feed: batch.store(feed.table, batch.staged(feed), [feed]), FEEDS),
@@ -102,6 +107,7 @@ class _Batch:
 
     zone: Zone
     number: int
+    segment: int
     parsed: Mapping[Feed, DataFrame]
     archives: DataFrame
 
@@ -113,13 +119,13 @@ class _Batch:
         """Add rows to a table that follows from `feeds`, and withdraw those they supersede, in one step."""
         if has_batch(self.zone, table, self.number):
             return
-        rows = rows.select("*", file_month("source_file"))
-        ours = feed_of("file_name").isin([feed.name for feed in feeds])
-        months = self.archives.where(F.col("withdraws") & ours).select(file_month("file_name"))
-        if months.isEmpty():
-            self.zone.write(table, rows.hint("rebalance", FILE_MONTH), "append", [FILE_MONTH], self.number)
+        rows = rows.select("*", file_month("source_file"), F.lit(self.segment).alias("segment"))
+        ours = self.archives.where(feed_of("file_name").isin([feed.name for feed in feeds]))
+        stale = ours.select(file_month("file_name"), F.explode("withdrawn_from").alias("segment"))
+        if stale.isEmpty():
+            self.zone.write(table, rows.hint("rebalance", FILE_MONTH), "append", _PARTITION, self.number)
         else:
-            self.zone.rewrite_partitions(table, months, lambda old: self._current(old).unionByName(rows), self.number)
+            self.zone.rewrite_partitions(table, stale, lambda old: self._current(old).unionByName(rows), self.number)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         is_older = F.col("archive") < F.col("newest")
@@ -137,12 +143,19 @@ def _entries(zone: Zone, parsed: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
+def _current_segment(zone: Zone) -> int:
+    lines_so_far = zone.read(LEDGER).agg(total("accepted_lines")).first()[0] if zone.manifest(LEDGER) else 0
+    return lines_so_far // SEGMENT_LINES
+
+
 def _newest_archives(zone: Zone, entries: DataFrame) -> DataFrame:
-    """For each `file_name` that a batch fills: its `newest` archive so far, and whether that `withdraws` another."""
-    arriving = with_origin(entries.where("accepted_lines > 0"))
-    copies = [arriving.withColumn("is_stored", F.lit(False))]
+    """For each `file_name` that a batch fills: its `newest` archive, and the segments that it is `withdrawn_from`."""
+    arriving = with_origin(entries.where("accepted_lines > 0")).select("file_name", "archive")
+    copies = [arriving.withColumn("segment", F.lit(None).cast("int"))]
     if zone.manifest(LEDGER):
-        stored = with_origin(zone.read(LEDGER).where("accepted_lines > 0")).withColumn("is_stored", F.lit(True))
-        copies.append(lookup(stored, arriving.select("file_name"), ["file_name"], "left_semi", part_of=entries))
-    withdraws = F.expr("(max(archive) > max(archive) FILTER (WHERE is_stored)) IS TRUE AS withdraws")
-    return stack(copies).groupBy("file_name").agg(F.max("archive").alias("newest"), withdraws)
+        earlier = with_origin(zone.read(LEDGER).where("accepted_lines > 0"))
+        copies.append(lookup(earlier, arriving.select("file_name"), ["file_name"], "left_semi", part_of=entries))
+    archives = stack(copies).groupBy("file_name", "archive").agg(F.collect_set("segment").alias("segments"))
+    held = F.expr("max(struct(archive, segments)) FILTER (WHERE size(segments) > 0)")
+    withdrawn_from = F.when(held["archive"] < F.max("archive"), held["segments"])
+    return archives.groupBy("file_name").agg(F.max("archive").alias("newest"), withdrawn_from.alias("withdrawn_from"))

@@ -21,7 +21,8 @@ def crime(crime_id, crime_type="Drugs"):
     return f"{crime_id},2018-07,,,0.5,50.5,,E1,Ayton,{crime_type},,"
 
 
-def test_files_are_withdrawn_and_accounted_for_in_any_order_and_across_a_stop(spark, zone, tmp_path):
+def test_files_are_withdrawn_and_accounted_for_in_any_order_and_across_a_stop(spark, zone, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.streaming.ledger.SEGMENT_LINES", 1)
     county = write_county(tmp_path / "raw")
     lookups = derive(spark, county, "force_index", "lsoa_index", "crosswalks")
     deliver(tmp_path, "a2/2018-06-street.csv", STREET.header, crime("stays"), crime("not studied", "Burglary"))
@@ -36,9 +37,11 @@ def test_files_are_withdrawn_and_accounted_for_in_any_order_and_across_a_stop(sp
     deliver(tmp_path, "a3/2018-07-street.csv", STREET.header, crime("twice"), crime("twice"))
     deliver(tmp_path, "a3/_late/2018-07-street.csv", STREET.header, crime("unmapped", "Robbery"))
     deliver(tmp_path, "a3/void-search.csv")
+    deliver(tmp_path, "a3/2018-06-west-street.csv", STREET.header, crime("short-lived"))
     with stop_before_publishing(INCIDENTS):
         start_delivery_ledger(folder, zone, *lookups).awaitTermination()
     deliver(tmp_path, "a3/_outcomes.csv", OUTCOMES.header, "twice,2018-09,,,,,,,,Charged")
+    deliver(tmp_path, "a4/2018-06-west-street.csv", STREET.header, crime("restated"))
     assert main(["stream-deliveries", folder, county, zone.root.path]) == 0
 
     assert rows_of(ledger_report(zone)) == [
@@ -48,10 +51,12 @@ def test_files_are_withdrawn_and_accounted_for_in_any_order_and_across_a_stop(sp
         ("a2/2018-07-street.csv", "superseded", 1, 0, 0),
         ("a2/notes.txt", "ignored", 0, 0, 0),
         ("a3/2018-06-street.csv", "empty", 1, 0, 0),
+        ("a3/2018-06-west-street.csv", "superseded", 0, 0, 0),
         ("a3/2018-07-street.csv", "current", 0, 2, 2),
         ("a3/_late/2018-07-street.csv", "current", 0, 1, 0),
         ("a3/_outcomes.csv", "current", 0, 1, 0),
         ("a3/void-search.csv", "empty", 0, 0, 0),
+        ("a4/2018-06-west-street.csv", "current", 0, 1, 1),
     ]
     assert rows_of(quarantine(zone, LEDGER).read(), "line", "copies") == [("cut,off", 1), ("replaces,nothing", 1)]
     assert rows_of(zone.side_output(INCIDENTS), "rejected_crime_label") == [("robbery",)]

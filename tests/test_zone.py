@@ -94,6 +94,10 @@ def test_a_derived_partition_is_rewritten_together_with_its_side_output(spark, z
     assert before & set(zone.read_all("numbers").inputFiles()) == {file for file in before if "tens=1" in file}
     assert zone.manifest("numbers").mark == 7
 
+    zone.write("numbers", table(10, 11))
+    with pytest.raises(ValueError, match="not divided"):
+        zone.rewrite_partitions("numbers", table(10), lambda rows: rows)
+
 
 def test_five_hundred_batches_stay_in_few_folders(spark, zone):
     for batch_no in range(500):
