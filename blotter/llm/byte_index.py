@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import bounded_slices, owners_and_ranks
+from blotter.llm.batches import bounded_slices, owners_and_ranks, release_memory
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialise
 
@@ -51,6 +51,7 @@ def close_pairs(prints: DataFrame, max_distance: int, block_size: int = BLOCK_SI
             sizes = members.value_lengths().to_numpy().astype(np.int64)
             for part in bounded_slices(sizes**2, _PAIRS_AT_ONCE):
                 yield _links(members[part], masks, max_distance)
+        release_memory()
 
     return tiles.agg(F.collect_list(member).alias("members")).select("members").mapInArrow(search, "a long, b long")
 
