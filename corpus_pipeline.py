@@ -22,6 +22,9 @@ from blotter.session import create_session
 from blotter.sources.files import Journal, Location
 from blotter.sources.scratch import scratch_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network trained on the folder's labels finds toxic.
@@ -29,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each row is judged by its text alone, so repeated rows share a fate. Null and empty texts stay. A
     text of any length goes if one of its windows is toxic.
     """
+    _limit_batches(spark)
     return toxicity_classifier(spark, sf_dir).drop_toxic(docs)
 
 
@@ -51,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and wordless texts form one group. Of rows that share an id one stays at most; rows without one all stay.
     Every shingle of a text counts, however long that is.
     """
+    _limit_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -69,6 +74,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Columns of those names are replaced. Every row stays; a null text has null ids and an empty one none.
     A text of any length is encoded whole, and repeated rows each time.
     """
+    _limit_batches(spark)
     return PieceModel.load(tokenizer_file(PIECE_MODEL_FILE)).encode(docs)
 
 
@@ -99,6 +105,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is copied several times outside the heap, where an executor has little room. The setting is
+    read when a stage's result is written, so it stays on the session. It has no bearing on any result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def main() -> None:
     parser = ArgumentParser(description="Clean and encode a corpus, carrying on from any earlier run.")
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
