@@ -43,7 +43,7 @@ class Manifest:
 
     `mark` is the writer's note of how far it has got, and `weight` what the kept rows take in memory.
     `derived` has the SQL for those of `partition_by` that are no columns of the table. `sizes` has
-    the stored bytes of each version that an append has looked at.
+    the stored bytes of each version that an append has looked at. New versions are in the order of `sort_by`.
     """
 
     schema: dict[str, Any]
@@ -53,6 +53,7 @@ class Manifest:
     weight: int | None = None
     derived: dict[str, str] = field(default_factory=dict)
     sizes: dict[str, int] = field(default_factory=dict)
+    sort_by: str | None = None
 
 
 class Zone:
@@ -98,6 +99,7 @@ class Zone:
         mark: str | int | None = None,
         audit: Callable[[DataFrame], None] | None = None,
         derived: Mapping[str, str] | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
         """Store `rows` and return them as read back from their files.
 
@@ -111,7 +113,8 @@ class Zone:
         current = _latest(journal)
         if DISPOSITION in rows.columns:
             partition_by = [DISPOSITION, *partition_by]
-        layout = Manifest(rows.schema.jsonValue(), list(partition_by), [], mark, derived=dict(derived or {}))
+        schema = rows.schema.jsonValue()
+        layout = Manifest(schema, list(partition_by), [], mark, derived=dict(derived or {}), sort_by=sort_by)
         if current and mode == "create":
             raise FileExistsError(f"table {name} already exists in {self.root.path}")
         if current and mode == "append" and _layout(current) != _layout(layout):
@@ -187,8 +190,12 @@ class Zone:
         folder, divisions = _new_version(), layout.partition_by
         if layout.derived:
             rows = rows.withColumns({column: F.expr(sql) for column, sql in layout.derived.items()})
+        if layout.sort_by:
+            rows = rows.orderBy(*divisions, layout.sort_by)
+        elif even_files:
+            rows = rows.hint("rebalance", *divisions)
         weight = write_and_weigh(
-            rows.hint("rebalance", *divisions) if even_files else rows,
+            rows,
             lambda observed: observed.write.partitionBy(*divisions).parquet(f"{self.root.path}/{name}/{folder}"),
             only=F.col(DISPOSITION) == KEPT if DISPOSITION in divisions else None,
         )

@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.dispositions import kept
-from blotter.operators.reshape import stack
+from blotter.operators.joins import sift
+from blotter.operators.reshape import blank_row, stack
 from blotter.operators.weights import is_empty
 from blotter.sources.feeds import Feed, rejected_lines
 from blotter.sources.importer import parse_feed
 from blotter.sources.scratch import materialise, scratch_scope
-from blotter.sources.zone import Zone
-from blotter.streaming.inbox import READ, Inbox, Intake
+from blotter.sources.zone import SIZE_CLASSES, Zone
+from blotter.streaming.inbox import READ, UNREADABLE, Inbox, Intake
 
 StoreBatch = Callable[[DataFrame, int], None]
 
+_LOG_ENTRY = {"inbox": "string", "source_file": "string", "size": "long", "status": "string", "problem": "string"}
+# Up to so many keys are handed to the Parquet reader. More would touch most pages anyway.
+_PUSHED_KEYS = 500
+# Rewriting a keyed table may cost so many bytes for each byte of changes that it folds in.
+_REWRITE_RATIO = 4
+
 
 def start(
     folders: Mapping[Feed, str],
@@ -39,16 +46,15 @@ def start(
     def staged(*records: DataFrame) -> DataFrame:
         if intake.dialect:
             records = [parse_feed(lines, feed, intake.dialect) for feed, lines in zip(folders, records)]
-        rows = stack(own.withColumn("feed", F.lit(feed.name)) for feed, own in zip(folders, records))
-        # Parquet rows are prepared in the stream itself, where unused columns are not even read.
-        return rows if intake.dialect else prepare(rows)
+        return stack(own.withColumn("feed", F.lit(feed.name)) for feed, own in zip(folders, records))
 
     def store_accepted(batch: DataFrame, batch_no: int) -> None:
-        quarantine(zone, table).upsert(rejected_lines(batch).selectExpr("*", "1L AS copies"), batch_no)
+        if intake.dialect:
+            quarantine(zone, table).upsert(rejected_lines(batch).selectExpr("*", "1L AS copies"), batch_no)
         store_batch(prepare(kept(batch)), batch_no)
 
     inboxes = [Inbox(zone.spark, folder, [feed], intake) for feed, folder in folders.items()]
-    return follow(inboxes, staged, zone, table, store_accepted if intake.dialect else store_batch, intake)
+    return follow(inboxes, staged, zone, table, store_accepted, intake)
 
 
 def follow(
@@ -63,23 +69,24 @@ def follow(
 
     `store_batch` must write `table` last, with the batch's number as its mark. Its scratch tables go
     away with the batch. The files that Spark's source passes over are looked for at every interval, or
-    else once. They are logged before anything is stored, so a replayed batch takes just the same ones.
+    else once. They are logged, like those that cannot be opened, before anything is stored, so a
+    replayed batch takes just the same ones.
     """
     log, has_swept = _log_of(table), False
 
     def run_batch(batch: DataFrame, batch_no: int) -> None:
         nonlocal has_swept
         if not has_batch(zone, log, batch_no):
-            due = intake.interval or not has_swept
-            news, has_swept = _sweep(inboxes, zone, log) if due else zone.read(log).limit(0), True
+            found = [] if intake.dialect else [_tried(inbox, inbox.in_doubt(_of(inbox, batch))) for inbox in inboxes]
+            if intake.interval or not has_swept:
+                logged = zone.read(log) if zone.manifest(log) else _no_entries(zone)
+                found += [_sweep(inbox, _of(inbox, logged)) for inbox in inboxes]
+            news, has_swept = materialise(stack([_no_entries(zone), *found])), True
             if intake.interval and is_empty(news) and zone.manifest(table) and batch.isEmpty():
                 return
             zone.write(log, news.withColumn("batch_no", F.lit(batch_no).cast("long")), "append", mark=batch_no)
-        stragglers = zone.read(log).where((F.col("batch_no") == batch_no) & (F.col("status") == READ))
-        if not stragglers.isEmpty():
-            records = [inbox.read(stragglers.where(F.col("inbox") == inbox.name)) for inbox in inboxes]
-            batch = batch.unionByName(combine(*records))
-        store_batch(batch, batch_no)
+        entries = zone.read(log).where(F.col("batch_no") == batch_no)
+        store_batch(combine(*[inbox.records(_of(inbox, batch), _of(inbox, entries)) for inbox in inboxes]), batch_no)
 
     def unless_stored(batch: DataFrame, batch_no: int) -> None:
         if not has_batch(zone, table, batch_no):
@@ -88,7 +95,7 @@ def follow(
 
     # This source gives no rows. It only makes a batch start even if the file source sees nothing new.
     pulse = zone.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("false").select()
-    stream = stack([combine(*[inbox.stream() for inbox in inboxes]), pulse])
+    stream = stack([*[inbox.stream().withColumn("inbox", F.lit(inbox.name)) for inbox in inboxes], pulse])
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(unless_stored).trigger(**trigger)
     return writer.option("checkpointLocation", f"{zone.root.path}/{table}/_checkpoint").start()
@@ -133,22 +140,39 @@ class KeyedTable:
     `fold` reduces any rows of the table's schema to one per key, in any order. Rewriting the whole
     table for each batch would make small batches cost as much as all history. So changes are appended
     and folded on reading, and the table is rewritten only when `max_pending` batches have piled up.
+    Beyond `cheap_bytes` it also waits until they are a quarter of its size, so that all rewriting
+    together stays in proportion to what has arrived. It is stored in the order of `search_key`, if any.
     """
 
     zone: Zone
     name: str
     fold: Callable[[DataFrame], DataFrame]
     max_pending: int = 16
+    cheap_bytes: float = SIZE_CLASSES[0]
+    search_key: str | None = None
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert the new keys of a batch and update the known ones, unless the table has that batch already."""
         if has_batch(self.zone, self.name, batch_no):
             return
-        manifest = self.zone.manifest(self.name)
-        if manifest and len(manifest.folders) >= self.max_pending:
-            self.zone.write(self.name, self.fold(self.zone.read(self.name, manifest).unionByName(rows)), mark=batch_no)
-        else:
-            self.zone.write(self.name, self.fold(rows), mode="append", mark=batch_no)
+        mode = "replace" if self._is_worth_rewriting() else "append"
+        if mode == "replace":
+            rows = self.zone.read(self.name).unionByName(rows)
+        self.zone.write(self.name, self.fold(rows), mode, mark=batch_no, sort_by=self.search_key)
+
+    def search(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows, not folded, whose text in `search_key` is among `wanted`, and perhaps some others.
+
+        For a few keys only the pages that can hold them are read. For many the table is scanned, but not shuffled.
+        """
+        rows, key = self.zone.read(self.name), self.search_key
+        few = wanted.select(F.hex(key)).dropna().distinct().take(_PUSHED_KEYS + 1)
+        if len(few) > _PUSHED_KEYS:
+            return sift(rows, wanted, key)[0]
+        values = [f"string(X'{digits}')" for (digits,) in few] or ["NULL"]
+        # IN is the faster test of a row, but Parquet skips pages only by the ends of its list.
+        one_by_one = " OR ".join(f"{key} = {value}" for value in values)
+        return rows.where(f"{key} IN ({', '.join(values)}) AND ({one_by_one})")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -158,23 +182,36 @@ class KeyedTable:
 
     def compact(self) -> DataFrame:
         """Store exactly one row per key now, and return them. Call this while the job is not running."""
-        return self.zone.write(self.name, self.read(), mark=self.zone.manifest(self.name).mark)
+        return self.zone.write(self.name, self.read(), mark=self.zone.manifest(self.name).mark, sort_by=self.search_key)
+
+    def _is_worth_rewriting(self) -> bool:
+        manifest, table = self.zone.manifest(self.name), self.zone.root / self.name
+        if manifest is None or len(manifest.folders) < self.max_pending:
+            return False
+        sizes = [manifest.sizes.get(folder) or (table / folder).stored_bytes() for folder in manifest.folders]
+        folded, *pending = sizes
+        return folded <= max(self.cheap_bytes, _REWRITE_RATIO * sum(pending))
 
 
 def _log_of(table: str) -> str:
     return f"{table}_passed_over"
 
 
-def _sweep(inboxes: Sequence[Inbox], zone: Zone, log: str) -> DataFrame:
-    """The files that the source passes over, unless they were read before or the log has them as they are."""
+def _no_entries(zone: Zone) -> DataFrame:
+    columns = {name: F.lit(None).cast(kind) for name, kind in _LOG_ENTRY.items()}
+    return blank_row(zone.spark).withColumns(columns).limit(0)
 
-    def news(inbox: Inbox) -> DataFrame:
-        files = inbox.passed_over()
-        if not zone.manifest(log):
-            return inbox.tried(files)
-        logged = zone.read(log).where(F.col("inbox") == inbox.name)
-        unread = files.join(logged.where(F.col("status") == READ), "source_file", "left_anti")
-        return inbox.tried(unread).join(logged, ["source_file", "status"], "left_anti")
 
-    found = stack(news(inbox).withColumn("inbox", F.lit(inbox.name)) for inbox in inboxes)
-    return materialise(found.select("inbox", "source_file", "size", "status", "problem"))
+def _of(inbox: Inbox, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("inbox") == inbox.name).drop("inbox")
+
+
+def _tried(inbox: Inbox, files: DataFrame) -> DataFrame:
+    return inbox.tried(files).withColumn("inbox", F.lit(inbox.name))
+
+
+def _sweep(inbox: Inbox, logged: DataFrame) -> DataFrame:
+    """The files that the source passes over, unless they were read before or the log has them as they are."""
+    read, refused = (logged.where(F.col("status") == status) for status in (READ, UNREADABLE))
+    unread = inbox.passed_over(refused).join(read, "source_file", "left_anti")
+    return _tried(inbox, unread).join(logged, ["source_file", "status"], "left_anti")

@@ -3,10 +3,14 @@
 Spark's file source delivers most of them. It passes over odd names in silence, and would fail on a
 colon. So the tree is also listed in tasks, and every file that the source does not deliver is either
 read another way or accounted for. A file is known by its path, and its modification time does not matter.
+
+One cut-off Parquet file would fail its batch, and every restart with it. So the source delivers such
+files unopened, and each batch sets aside those that cannot be opened before it scans the rest.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +37,7 @@ _ANY_FILE_AGE = "365000d"
 _WHOLE_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 # What Parquet writers leave beside their data, such as _SUCCESS, _metadata and a sink's log.
 _MARKER = r"(^|/)(_[^/.]*\z|_spark_metadata/)"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True)
@@ -61,29 +66,41 @@ class Inbox:
         self._feed, self._intake = feeds[0], intake
 
     def stream(self) -> DataFrame:
-        """The records of the files that Spark's file source can deliver."""
+        """What Spark's file source can deliver: the lines of CSV files, or a row for each Parquet file."""
         tree, dialect = self._tree, self._intake.dialect
         reader = tree.spark.readStream.options(
             maxFilesPerTrigger=self._intake.files_per_batch, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
         )
-        # The usual unfinished names are odd ones anyway, and need no test of their own on every row.
-        has_arrived = F.lit(self._intake.waiting == UNFINISHED) | ~self._waits(tree.scanned_path())
+        path, options = tree.scanned_path(), tree.scan_options if dialect else {}
+        files = reader.load(tree.root.path, "binaryFile", _WHOLE_FILES, **options).where(~self._waits(path))
         if dialect:
-            files = reader.format("binaryFile").schema(_WHOLE_FILES).load(tree.root.path, **tree.scan_options)
-            return tree.scanned_lines(files.where(has_arrived), dialect.line_end)
-        rows = reader.schema(raw_schema(self._feed.table)).parquet(tree.root.path)
-        return rows.where(has_arrived & tree.is_plainly_named()).select(self._feed.columns)
-
-    def passed_over(self) -> DataFrame:
-        """The files now there (`source_file`, `size`) that `stream` leaves out, with the `status` they are due."""
+            return tree.scanned_lines(files, dialect.line_end)
+        plain = files.where(~odd_files.is_odd(path))
+        return plain.select(path.alias("source_file"), F.col("length").alias("size"), "path")
+
+    def in_doubt(self, delivered: DataFrame) -> DataFrame:
+        """The Parquet files of a batch in which Spark finds no first row, in the form of `passed_over`."""
+        first_rows = self._scan(delivered, skip_damaged=True).where("_metadata.row_index = 0")
+        sound = first_rows.select(self._tree.scanned_path().alias("source_file"))
+        doubtful = delivered.join(F.broadcast(sound), "source_file", "left_anti")
+        return doubtful.select("source_file", "size", F.lit(READ).alias("status"))
+
+    def passed_over(self, refused: DataFrame) -> DataFrame:
+        """The files now there (`source_file`, `size`) that `stream` leaves out, with the `status` they are due.
+
+        Among them are those that it has delivered once, but that were `refused` then.
+        """
         path, size, is_csv = F.col("source_file"), F.col("size"), self._intake.dialect is not None
         status = (
             F.when(self._waits(path), WAITING)
             .when(~self._tree.has_suffix(path) if is_csv else path.rlike(_MARKER), IGNORED)
             .when(size == 0, EMPTY)
             .when(~is_scanned_whole(path, size) if is_csv else odd_files.is_odd(path), READ)
+            .when(F.col("was_refused"), READ)
         )
-        return list_files(self._tree.spark, self._tree.root).withColumn("status", status).dropna(subset="status")
+        refusals = refused.selectExpr("source_file", "true AS was_refused")
+        files = list_files(self._tree.spark, self._tree.root).join(refusals, "source_file", "left")
+        return files.select("source_file", "size", status.alias("status")).dropna(subset="status")
 
     def tried(self, files: DataFrame) -> DataFrame:
         """Open those of `passed_over` that are to be read. One that fails is 'unreadable' and has a `problem`."""
@@ -105,7 +122,21 @@ class Inbox:
         status = F.when(F.isnull("problem"), F.col("status")).otherwise(UNREADABLE)
         return files.withColumn("problem", problem).withColumn("status", status)
 
-    def read(self, files: DataFrame) -> DataFrame:
+    def records(self, delivered: DataFrame, logged: DataFrame) -> DataFrame:
+        """The records of a batch, from what `stream` has delivered and from the files that were `tried` for it."""
+        if not self._intake.dialect:
+            sound = delivered.join(logged.where(F.col("status").isin(READ, UNREADABLE)), "source_file", "left_anti")
+            delivered = self._scan(sound, skip_damaged=False).select(self._feed.columns)
+        stragglers = logged.where(F.col("status") == READ)
+        return delivered if stragglers.isEmpty() else delivered.unionByName(self._read(stragglers))
+
+    def _scan(self, files: DataFrame, skip_damaged: bool) -> DataFrame:
+        """The rows of some Parquet files of one batch, which has at most `files_per_batch`."""
+        paths = [_GLOB_SIGN.sub(r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+        reader = self._tree.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged)
+        return reader.schema(raw_schema(self._feed.table)).parquet(*paths)
+
+    def _read(self, files: DataFrame) -> DataFrame:
         """The records of some files that were passed over."""
         if self._intake.dialect:
             return odd_files.read_lines(self._tree.root, files, self._intake.dialect.line_end)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.cleansing.incidents import clean_street, repair_outcomes
 from blotter.functions.periods import is_month, month_number, year_and_month
 from blotter.functions.text import match_key
-from blotter.operators.joins import sift
 from blotter.operators.reshape import stack
 from blotter.sources.feeds import OUTCOMES, STREET
+from blotter.sources.scratch import materialise
 from blotter.sources.zone import Zone
 from blotter.streaming.arrivals import KeyedTable, start
 from blotter.streaming.inbox import Intake
@@ -49,20 +49,19 @@ def start_outcome_matching(
 
     Either may come years after the other, so nothing can ever be forgotten. What has been seen is
     therefore kept, once, in the table `case_events` rather than in the executors' state, which a restart
-    would have to load whole. A batch scans that table but shuffles only the cases that it touches.
+    would have to load whole. The table is sorted by id, so a small batch reads only the pages of its
+    own cases. A large one scans it, but shuffles only the cases that it touches.
     """
-    history = KeyedTable(zone, CASE_EVENTS, _first_seen)
+    history = KeyedTable(zone, CASE_EVENTS, _first_seen, search_key="crime_id")
 
     def store_batch(events: DataFrame, batch_no: int) -> None:
-        seen = [events.withColumn("batch_no", F.lit(batch_no))]
+        events = events.withColumn("batch_no", F.lit(batch_no))
         if zone.manifest(CASE_EVENTS):
-            seen.append(sift(zone.read(CASE_EVENTS), events, "crime_id")[0])
-        cases = _first_seen(stack(seen)).persist()
-        try:
-            history.upsert(cases.where(F.col("batch_no") == batch_no), batch_no)
-            zone.write(OUTCOME_PAIRS, _pairs_completed_in(cases, batch_no), mode="append", mark=batch_no)
-        finally:
-            cases.unpersist()
+            events = materialise(events)
+            events = events.unionByName(history.search(events))
+        cases = materialise(_first_seen(events))
+        history.upsert(cases.where(F.col("batch_no") == batch_no), batch_no)
+        zone.write(OUTCOME_PAIRS, _pairs_completed_in(cases, batch_no), mode="append", mark=batch_no)
 
     return start({STREET: crime_inbox, OUTCOMES: outcome_inbox}, zone, OUTCOME_PAIRS, _events, store_batch, intake)
 

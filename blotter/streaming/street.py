@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ def start_street_counts(inbox: str, zone: Zone, intake: Intake = Intake()) -> St
 
     The table does not grow with the number of crimes, so every batch rewrites it whole.
     """
-    counts = KeyedTable(zone, STREET_COUNTS, _added_up, max_pending=1)
+    counts = KeyedTable(zone, STREET_COUNTS, _added_up, max_pending=1, cheap_bytes=math.inf)
     return start({STREET: inbox}, zone, STREET_COUNTS, _counts_of_one, counts.upsert, intake)
 
 

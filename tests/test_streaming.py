@@ -96,6 +96,26 @@ def test_oddly_named_parquet_is_read_and_a_broken_file_is_logged_and_tried_again
     assert not list(scratch.iterdir())
 
 
+def test_a_cut_off_file_with_a_plain_name_stops_nothing_and_counts_once_when_it_is_whole(zone, tmp_path):
+    inbox = tmp_path / "inbox"
+    arrive(inbox, crimes(("a", "2015-01", "Drugs")))
+    arrive(inbox / "year=2015 [a,b] {c} 100%*", crimes(("b", "2015-01", "Drugs")))
+    # Cut off for the test, as by a broken download.
+    whole = (inbox / "0.parquet").read_bytes()
+    (inbox / "cut.parquet").write_bytes(whole[:-20])
+    with stop_before_publishing(STREET_COUNTS):
+        start_street_counts(str(inbox), zone).awaitTermination()
+    start_street_counts(str(inbox), zone).awaitTermination()
+    assert rows_of(zone.read(STREET_COUNTS), "crimes") == [(2,)]
+
+    (inbox / "cut.parquet").write_bytes(whole)
+    for _ in range(2):
+        start_street_counts(str(inbox), zone).awaitTermination()
+        assert rows_of(zone.read(STREET_COUNTS), "crimes") == [(3,)]
+    log = passed_over(zone, STREET_COUNTS)
+    assert rows_of(log, "source_file", "status") == [("cut.parquet", "read"), ("cut.parquet", "unreadable")]
+
+
 def test_a_running_stream_notices_a_lone_odd_file_and_stores_nothing_while_idle(zone, tmp_path):
     def wait_for_batches(count):
         goal, deadline = len(job.recentProgress) + count, time.monotonic() + 120
