@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.changes import differences
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import collate, stack
 from blotter.plans.build import Build
 from blotter.plans.catalog import LATEST
-from blotter.plans.star_update import StarUpdate, differences
+from blotter.plans.star_update import StarUpdate
 from blotter.sources.scratch import materialise
 from blotter.sources.sheet_files import SHEET_ROWS, import_sheets
 

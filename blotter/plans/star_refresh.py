@@ -1,7 +1,7 @@
 """Carrying a delivery of street and search files into a built star, so that it equals a fresh build.
 
-Only the years that the delivery changes are cleaned, located and written again, in the clean zone as
-in the fact.
+Only the rows that really came or went are cleaned and located, however much a delivery restates. Only
+their years are written again, in the clean zone as in the fact.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import total
+from blotter.operators.changes import GAINED, apply_changes, differences, net
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
 from blotter.plans.build import Build
 from blotter.plans.catalog import CATALOG, MART_TABLES
-from blotter.plans.star_update import FACT, StarUpdate, Years, differences, is_in, years_of
+from blotter.plans.star_update import FACT, StarUpdate, Years, is_in, years_of
 from blotter.session import concurrently
 from blotter.sources.deliveries import Merge, store_staging
 from blotter.sources.feeds import SEARCH, STREET, Feed
@@ -46,32 +47,36 @@ def refresh_warehouse(
     def merged_years(feed: Feed) -> Years:
         if not update.reset_staged(feed.table):
             store_staging(update.staging, feed.table, update.before.table(feed.table))
-        return _merge(update.staging, feed, read_feed(spark, delivery_dir, feed, dialect))
+        update.changes[feed.table] = _merge(update.staging, feed, read_feed(spark, delivery_dir, feed, dialect))
+        return years_of(update.changes[feed.table])
 
     update.years = set().union(*concurrently(spark, merged_years, _FEEDS))
     return _report(update.before, update.finish([feed.table for feed in _FEEDS], rebuild=bool(update.years)))
 
 
 class _DeliveryUpdate(StarUpdate):
+    """`changes` are those of the staging tables, and of each table that has followed them row by row."""
+
+    def __init__(self, spark: SparkSession, mart_dir: str, staging_dir: str):
+        super().__init__(spark, mart_dir, staging_dir)
+        self.changes: dict[str, DataFrame] = {}
+
     def _write(self, name: str, inputs: list) -> DataFrame:
         if name not in _ROW_BY_ROW:
             return super()._write(name, inputs)
-        table, (source, *indexes) = CATALOG[name], inputs
-        if (step_before := table.inputs[0]) in _ROW_BY_ROW:
-            changed = self._home(step_before).read_last_write(step_before)
-        else:
-            changed = source.where(is_in(source, self.years))
-        return self._rewrite_years(name, self.years, table.make(changed, *indexes))
+        table, indexes = CATALOG[name], inputs[1:]
+        followed = table.make(self.changes[table.inputs[0]], *indexes, carry=[GAINED])
+        changes = self.changes[name] = materialise(net(followed))
+        return self._rewrite_years(name, years_of(changes), lambda rows: apply_changes(rows, changes))
 
 
-def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> Years:
-    """Merge one feed, and return the years of the rows that really came or went."""
+def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> DataFrame:
+    """Merge one feed, and return its changes. A row that only moves to another file is none."""
     merge = Merge.plan(staging, feed.table, delivery)
     content = [field.name for field in feed.fields]
-    leaving = merge.superseded(staging.read(feed.table))
-    years = years_of(differences(leaving.select(content), merge.arrivals().select(content)))
+    changes = materialise(differences(merge.departures().select(content), merge.arrivals().select(content)))
     merge.apply()
-    return years
+    return changes
 
 
 def _report(before: Build, after: Build) -> DataFrame:
@@ -82,8 +87,8 @@ def _report(before: Build, after: Build) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.lit(old.count()).cast("long").alias("rows_before"),
             F.lit(new.count()).cast("long").alias("rows_after"),
-            total(F.greatest("gained", F.lit(0))).alias("rows_added"),
-            total(F.greatest(-F.col("gained"), F.lit(0))).alias("rows_removed"),
+            total(F.greatest(GAINED, F.lit(0))).alias("rows_added"),
+            total(F.greatest(-F.col(GAINED), F.lit(0))).alias("rows_removed"),
         )
 
     return stack(concurrently(before.spark, compare, MART_TABLES))

@@ -7,13 +7,14 @@ star until the new one has passed all its key checks, so a stopped update is sim
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.periods import to_minute, year_and_month
+from blotter.operators.changes import differences
 from blotter.operators.joins import lookup, null_safe_join
 from blotter.operators.weights import is_empty
 from blotter.plans.build import Build
@@ -84,10 +85,10 @@ class StarUpdate(Build):
         self._home(name).restore(name, self.before.published.tables[name][1])
         return self._home(name)
 
-    def _rewrite_years(self, name: str, years: Years, rows: DataFrame) -> DataFrame:
-        """Replace some years of a table, and leave the files of the others as they are."""
+    def _rewrite_years(self, name: str, years: Years, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace some years of a table by `change` of their rows, and leave the files of the others as they are."""
         zone, touched = self._reset(name), self.spark.createDataFrame([(year,) for year in years], "year int")
-        zone.rewrite_partitions(name, touched, lambda _: rows)
+        zone.rewrite_partitions(name, touched, change)
         return zone.read(name)
 
     def _rewrite_facts(self, incidents: DataFrame, *dimensions: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ class StarUpdate(Build):
         if years:
             facts = fact_incident(incidents.where(is_in(incidents, years)), *dimensions)
             facts = facts.withColumn("fact_id", F.col("fact_id") + _highest(self.before.table(FACT), "fact_id"))
-            stored = self._rewrite_years(FACT, years, materialise(facts))
+            stored = self._rewrite_years(FACT, years, lambda _: materialise(facts))
         else:
             stored = self._reset(FACT).read(FACT)
         self._audit(FACT, stored)
@@ -113,12 +114,6 @@ def keep_ids(members: DataFrame, earlier: DataFrame, key: Mapping[str, Column])
     return matched.withColumn("id", F.coalesce("old_id", F.col("id") + _highest(earlier, "id"))).select(members.columns)
 
 
-def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that the two do not hold equally often, with how many copies were `gained`, or lost if negative."""
-    both = old.withColumn("gained", F.lit(-1)).unionByName(new.withColumn("gained", F.lit(1)))
-    return both.groupBy(*old.columns).agg(F.sum("gained").alias("gained")).where("gained <> 0")
-
-
 def years_of(rows: DataFrame) -> Years:
     """The years of some incidents. They have four digits, which bounds this set."""
     return {year for (year,) in rows.select(_year(rows)).distinct().collect()}

@@ -82,10 +82,14 @@ class Merge:
         """The rows that `survivors` leaves out."""
         return self._match(rows, "NOT delivered", "left_anti")
 
+    def departures(self) -> DataFrame:
+        """The stored rows that `apply` will drop. Only the months concerned are read, which six digits bound."""
+        months = [month for (month,) in self._changed_months().distinct().collect()]
+        return self.superseded(self.zone.read(self.table).where(F.col(FILE_MONTH).isin(months)))
+
     def apply(self) -> None:
         """Rewrite the months of the staging table in which anything changes."""
-        changed = self.winners.where("delivered OR dropped_rows > 0").select(file_month("file_name"))
-        arriving = self.arrivals().select("*", file_month("source_file"))
+        changed, arriving = self._changed_months(), self.arrivals().select("*", file_month("source_file"))
         self.zone.rewrite_partitions(self.table, changed, lambda rows: self.survivors(rows).unionByName(arriving))
 
     def report(self) -> DataFrame:
@@ -94,6 +98,9 @@ class Merge:
         counted = held.agg(F.count("*").alias("kept_rows"), F.count_distinct("crime_id").alias("crime_ids"))
         return counted.join(self.winners.select("file_name", "dropped_rows"), "file_name")
 
+    def _changed_months(self) -> DataFrame:
+        return self.winners.where("delivered OR dropped_rows > 0").select(file_month("file_name"))
+
     def _match(self, rows: DataFrame, side: str, how: str) -> DataFrame:
         origin = ["file_name", "archive"]
         return lookup(with_origin(rows), self.winners.where(side).select(*origin), origin, how).drop(*origin)

@@ -1,5 +1,7 @@
 """Merging restated files into staging, and refreshing the incidents that follow from them."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,16 @@ def delivery(spark):
     )
 
 
+def test_the_rows_that_go_are_found_without_reading_other_months(zone, history, delivery):
+    store_staging(zone, STREET.table, history)
+    merge = Merge.plan(zone, STREET.table, delivery.where("crime_id <> 'too old'"))
+    (untouched,) = Path(zone.root.path, STREET.table).glob("*/file_month=201601/*.parquet")
+    # Corrupted for the test, so that reading it would fail.
+    untouched.write_text("no Parquet")
+    gone = ["late and replaced", "overlap", "replaced", "tied", "undated and replaced"]
+    assert rows_of(merge.departures(), "crime_id") == [(crime_id,) for crime_id in gone]
+
+
 def test_each_file_is_held_from_its_newest_archive(zone, history, delivery):
     store_staging(zone, STREET.table, history)
     merge = Merge.plan(zone, STREET.table, delivery)
