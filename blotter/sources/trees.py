@@ -43,9 +43,9 @@ class FileTree:
     def has_suffix(self, path: Column) -> Column:
         return F.lower(path).rlike(rf"({'|'.join(map(re.escape, self._suffixes))})\z")
 
-    def scanned_path(self) -> Column:
+    def scanned_path(self, uri: str = "_metadata.file_path") -> Column:
         """A scanned file's path below the folder. Spark applies a filter on this before it opens the file."""
-        encoded = F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{self.root.depth()}}}/", "")
+        encoded = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{self.root.depth()}}}/", "")
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
     def is_plainly_named(self) -> Column:

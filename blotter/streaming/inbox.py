@@ -4,13 +4,14 @@ Spark's file source delivers most of them. It passes over odd names in silence,
 colon. So the tree is also listed in tasks, and every file that the source does not deliver is either
 read another way or accounted for. A file is known by its path, and its modification time does not matter.
 
-One cut-off Parquet file would fail its batch, and every restart with it. So the source delivers such
-files unopened, and each batch sets aside those that cannot be opened before it scans the rest.
+One damaged Parquet file would fail its batch, and every restart with it. So the source delivers such
+files unopened, and each batch sets aside those that cannot be read to their end before it takes the rest.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -79,9 +80,14 @@ class Inbox:
         return plain.select(path.alias("source_file"), F.col("length").alias("size"), "path")
 
     def in_doubt(self, delivered: DataFrame) -> DataFrame:
-        """The Parquet files of a batch in which Spark finds no first row, in the form of `passed_over`."""
-        first_rows = self._scan(delivered, skip_damaged=True).where("_metadata.row_index = 0")
-        sound = first_rows.select(self._tree.scanned_path().alias("source_file"))
+        """The Parquet files of a batch that Spark cannot read to a last row, in the form of `passed_over`.
+
+        A plain count is answered from a file's footer, but one that looks at the values ends at the damage.
+        """
+        rows, uri = self._scan(delivered, skip_damaged=True), F.col("_metadata.file_path").alias("uri")
+        decoded = rows.where(F.octet_length(F.coalesce(*self._feed.columns, F.lit(""))) >= 0)
+        whole = rows.groupBy(uri).count().intersect(decoded.groupBy(uri).count())
+        sound = whole.select(self._tree.scanned_path("uri").alias("source_file"))
         doubtful = delivered.join(F.broadcast(sound), "source_file", "left_anti")
         return doubtful.select("source_file", "size", F.lit(READ).alias("status"))
 
@@ -103,14 +109,15 @@ class Inbox:
         return files.select("source_file", "size", status.alias("status")).dropna(subset="status")
 
     def tried(self, files: DataFrame) -> DataFrame:
-        """Open those of `passed_over` that are to be read. One that fails is 'unreadable' and has a `problem`."""
-        open_file, is_csv = odd_files.opener(self._tree.root), self._intake.dialect is not None
+        """Try those of `passed_over` that are to be read. One that fails is 'unreadable' and has a `problem`."""
+        open_file, columns = odd_files.opener(self._tree.root), self._feed.columns
+        is_csv = self._intake.dialect is not None
 
         def problem_with(path: str) -> str | None:
             try:
                 with open_file(path) as file:
                     if not is_csv:
-                        pq.read_metadata(file)
+                        deque(_as_text(file, columns), maxlen=0)
             except (OSError, pa.ArrowException) as error:
                 return str(error)
             return None
@@ -145,11 +152,16 @@ class Inbox:
         def read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path in (path for batch in batches for path in batch["source_file"].to_pylist()):
                 with open_file(path) as file:
-                    for rows in pq.ParquetFile(file).iter_batches():
-                        found, absent = dict(zip(map(str.lower, rows.column_names), rows.columns)), pa.nulls(len(rows))
-                        yield pa.record_batch({name: found.get(name, absent).cast("string") for name in columns})
+                    yield from _as_text(file, columns)
 
         return odd_files.dealt_out(files.select("source_file")).mapInArrow(read_rows, raw_schema(self._feed.table))
 
     def _waits(self, path: Column) -> Column:
         return path.rlike(self._intake.waiting) if self._intake.waiting else F.lit(False)
+
+
+def _as_text(file: pa.NativeFile, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet file. Names match in any case, and an absent column is null."""
+    for rows in pq.ParquetFile(file).iter_batches():
+        found, absent = dict(zip(map(str.lower, rows.column_names), rows.columns)), pa.nulls(len(rows))
+        yield pa.record_batch({name: found.get(name, absent).cast("string") for name in columns})

@@ -116,6 +116,33 @@ def test_a_cut_off_file_with_a_plain_name_stops_nothing_and_counts_once_when_it_
     assert rows_of(log, "source_file", "status") == [("cut.parquet", "read"), ("cut.parquet", "unreadable")]
 
 
+def test_a_file_with_a_damaged_last_page_gives_no_rows_until_it_is_whole(zone, tmp_path):
+    inbox = tmp_path / "inbox"
+    arrive(inbox, crimes(("a", "2015-01", "Drugs")))
+    torn = inbox / "torn.parquet"
+    pq.write_table(crimes(*[(crime_id, "2015-01", "Drugs") for crime_id in "bcde"]), torn, row_group_size=2)
+    whole, place = torn.read_bytes(), list(RAW_COLUMNS["street_crimes"]).index("crime_type")
+    page = pq.read_metadata(torn).row_group(1).column(place).data_page_offset
+    # Corrupted for the test. The footer and the first rows stay sound.
+    torn.write_bytes(whole[:page] + b"\xff" * 8 + whole[page + 8 :])
+    for wanted in (1, 5, 5):
+        start_street_counts(str(inbox), zone).awaitTermination()
+        assert rows_of(zone.read(STREET_COUNTS), "crimes") == [(wanted,)]
+        torn.write_bytes(whole)
+    log = passed_over(zone, STREET_COUNTS)
+    assert rows_of(log, "source_file", "status") == [("torn.parquet", "read"), ("torn.parquet", "unreadable")]
+
+
+def test_typed_columns_are_read_as_text_and_a_nested_one_sets_its_file_aside(zone, tmp_path):
+    crime = crimes(("a", "2015-01", "Drugs")).drop_columns("longitude")
+    for longitude in (1.5, {"degrees": 1}):
+        inbox = arrive(tmp_path / "inbox", crime.append_column("longitude", pa.array([longitude])))
+    start_street_counts(inbox, zone).awaitTermination()
+    assert rows_of(zone.read(STREET_COUNTS), "crimes") == [(1,)]
+    log = passed_over(zone, STREET_COUNTS)
+    assert rows_of(log, "source_file", "status") == [("0.parquet", "read"), ("1.parquet", "unreadable")]
+
+
 def test_a_running_stream_notices_a_lone_odd_file_and_stores_nothing_while_idle(zone, tmp_path):
     def wait_for_batches(count):
         goal, deadline = len(job.recentProgress) + count, time.monotonic() + 120
