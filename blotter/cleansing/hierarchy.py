@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import is_one_of, match_key
+from blotter.operators.changes import tally
 from blotter.operators.dispositions import disposition
 from blotter.operators.joins import lookup, salted_join
 from blotter.operators.windows import first_rows
@@ -47,12 +48,16 @@ def reporting_forces(seizures: DataFrame) -> DataFrame:
     return seizures.select("force_code").distinct()
 
 
-def area_hierarchy(lsoas: DataFrame, forces: DataFrame, street: DataFrame) -> DataFrame:
-    """Give each of `listed_lsoas` the one of `reporting_forces` that holds most of its located crimes.
+def force_votes(street: DataFrame) -> DataFrame:
+    """The `count` of located crimes with each LSOA name in each force."""
+    return tally(street, match_key("lsoa_name").alias("name_key"), "force_code", "force_name")
+
+
+def area_hierarchy(lsoas: DataFrame, forces: DataFrame, votes: DataFrame) -> DataFrame:
+    """Give each of `listed_lsoas` the one of `reporting_forces` that has most of its `force_votes`.
 
     Ties go to the least code. LSOAs that cannot be placed are set aside with the reason.
     """
-    votes = street.groupBy(match_key("lsoa_name").alias("name_key"), "force_code", "force_name").count()
     valid_votes = lookup(votes, forces, ["force_code"], "inner")
     main_force = first_rows(valid_votes, ["name_key"], [F.desc("count"), "force_code"])
     return salted_join(lsoas, main_force, ["name_key"]).select(

@@ -1,12 +1,13 @@
 """Changes to a table that has no key: its rows, each with how many copies were `gained`, or lost if negative.
 
 A step that works row by row and carries that column along turns the changes of its input into those of
-its output. A stored result can so be kept up without running the step on any row that stays.
+its output. A stored result can so be kept up without running the step on any row that stays. So can
+a stored `tally`, to which that of the changes is added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import sift
@@ -39,6 +40,16 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return staying.unionByName(_copies(net(in_question.withColumn(GAINED, F.lit(1)).unionByName(changes))))
 
 
+def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The `count` of the rows with each combination of `keys`. For changes, by how much that count goes up."""
+    return rows.groupBy(*keys).agg((F.sum(GAINED) if GAINED in rows.columns else F.count("*")).alias("count"))
+
+
+def add_tallies(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The sum of two tallies, without the combinations that no row has any more."""
+    return net(one.unionByName(other).withColumnRenamed("count", GAINED)).withColumnRenamed(GAINED, "count")
+
+
 def _copies(counted: DataFrame) -> DataFrame:
     """Each row as often as it was gained. The copies of a very frequent one are made by many tasks."""
     refusal = F.raise_error(F.lit("a row that is to be removed is not in the table"))

@@ -94,7 +94,9 @@ CATALOG = {
     "incident_tally": _working(fact.tally_incidents, "classify_incidents"),
     "listed_lsoas": _working(hierarchy.listed_lsoas, "area_lookup", "latest:firearm_dealers"),
     "reporting_forces": _working(hierarchy.reporting_forces, "latest:drug_seizures"),
-    "area_hierarchy": _clean(hierarchy.area_hierarchy, "listed_lsoas", "reporting_forces", "located_street"),
+    "force_votes": _clean(hierarchy.force_votes, "located_street"),
+    "search_variants": _clean(dimensions.search_variants, "located_searches"),
+    "area_hierarchy": _clean(hierarchy.area_hierarchy, "listed_lsoas", "reporting_forces", "force_votes"),
     # Statistics
     "release": _helper(latest_release, "sheet_rows"),
     "firearm_certificates": _clean(licensing.firearm_certificates, "sheet_rows"),
@@ -159,7 +161,7 @@ CATALOG = {
         "as_of",
         key=["year"],
     ),
-    "dim_search_details": _dimension(dimensions.dim_search_details, "located_searches", key=classify.SEARCH_DETAILS),
+    "dim_search_details": _dimension(dimensions.dim_search_details, "search_variants", key=classify.SEARCH_DETAILS),
     "dim_crime_outcome": _dimension(dimensions.dim_crime_outcome, "spark", key=["crime_class", "outcome_flag"]),
     "supp_seizures": _supplement(supplements.supp_seizures, "latest:seizures_by_drug", "dim_yearly_force"),
     "supp_certs_by_age": _supplement(
@@ -184,11 +186,13 @@ BREAKDOWNS = {
     "knife_by_quarter": ("knife_by_age", "knife_by_disposal"),
 }
 BREAKDOWN_TABLES = tuple(name for names in BREAKDOWNS.values() for name in names)
+# All that the dimensions need of the incidents. A star is stored with them, so that no refresh has to count again.
+TALLY_TABLES = ("force_votes", "search_variants")
 # Classified incidents are left out: they change with the crosswalks, and only the fact needs them.
 CLEAN_TABLES = tuple(
     name
     for name, table in CATALOG.items()
-    if table.zone == CLEAN and name not in (*BREAKDOWN_TABLES, "classify_incidents")
+    if table.zone == CLEAN and name not in (*BREAKDOWN_TABLES, *TALLY_TABLES, "classify_incidents")
 )
 MART_TABLES = tuple(name for name, table in CATALOG.items() if table.zone == MART)
 

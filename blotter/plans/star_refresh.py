@@ -1,7 +1,8 @@
 """Carrying a delivery of street and search files into a built star, so that it equals a fresh build.
 
 Only the rows that really came or went are cleaned and located, however much a delivery restates. Only
-their years are written again, in the clean zone as in the fact.
+their years are read and written again, in the clean zone as in the fact; the dimensions follow from
+stored tallies. Other years are read only if an LSOA moves, or a member is lost or respelled.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import total
-from blotter.operators.changes import GAINED, apply_changes, differences, net
+from blotter.operators.changes import GAINED, add_tallies, apply_changes, differences, net
+from blotter.operators.dispositions import kept
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import stack
+from blotter.operators.weights import is_empty
 from blotter.plans.build import Build
-from blotter.plans.catalog import CATALOG, MART_TABLES
+from blotter.plans.catalog import CATALOG, MART_TABLES, TALLY_TABLES
 from blotter.plans.star_update import FACT, StarUpdate, Years, is_in, years_of
 from blotter.session import concurrently
 from blotter.sources.deliveries import Merge, store_staging
@@ -45,13 +48,15 @@ def refresh_warehouse(
     update = _DeliveryUpdate(spark, mart_dir, staging_dir)
 
     def merged_years(feed: Feed) -> Years:
-        if not update.reset_staged(feed.table):
+        if not (is_settled := update.reset_staged(feed.table)):
             store_staging(update.staging, feed.table, update.before.table(feed.table))
-        update.changes[feed.table] = _merge(update.staging, feed, read_feed(spark, delivery_dir, feed, dialect))
+        merge = Merge.plan(update.staging, feed.table, read_feed(spark, delivery_dir, feed, dialect), is_settled)
+        update.changes[feed.table] = _apply(merge, feed)
         return years_of(update.changes[feed.table])
 
     update.years = set().union(*concurrently(spark, merged_years, _FEEDS))
-    return _report(update.before, update.finish([feed.table for feed in _FEEDS], rebuild=bool(update.years)))
+    after = update.finish([feed.table for feed in _FEEDS], rebuild=bool(update.years))
+    return _report(update.before, after, update.years)
 
 
 class _DeliveryUpdate(StarUpdate):
@@ -62,27 +67,29 @@ class _DeliveryUpdate(StarUpdate):
         self.changes: dict[str, DataFrame] = {}
 
     def _write(self, name: str, inputs: list) -> DataFrame:
+        table, indexes = CATALOG[name], inputs[1:]
+        if name in TALLY_TABLES:
+            gains = table.make(kept(self.changes[table.inputs[0]]))
+            return self._publish(name, add_tallies(self.before.table(name), gains))
         if name not in _ROW_BY_ROW:
             return super()._write(name, inputs)
-        table, indexes = CATALOG[name], inputs[1:]
         followed = table.make(self.changes[table.inputs[0]], *indexes, carry=[GAINED])
         changes = self.changes[name] = materialise(net(followed))
         return self._rewrite_years(name, years_of(changes), lambda rows: apply_changes(rows, changes))
 
 
-def _merge(staging: Zone, feed: Feed, delivery: DataFrame) -> DataFrame:
+def _apply(merge: Merge, feed: Feed) -> DataFrame:
     """Merge one feed, and return its changes. A row that only moves to another file is none."""
-    merge = Merge.plan(staging, feed.table, delivery)
     content = [field.name for field in feed.fields]
     changes = materialise(differences(merge.departures().select(content), merge.arrivals().select(content)))
     merge.apply()
     return changes
 
 
-def _report(before: Build, after: Build) -> DataFrame:
+def _report(before: Build, after: Build, years: Years) -> DataFrame:
     def compare(name: str) -> DataFrame:
         old, new = before.table(name), after.table(name)
-        sides = _facts_to_compare(before, after) if name == FACT else (old, new)
+        sides = _facts_to_compare(before, after, years) if name == FACT else (old, new)
         return differences(*[side.drop(*_NOT_COMPARED) for side in sides]).agg(
             F.lit(name).alias("table_name"),
             F.lit(old.count()).cast("long").alias("rows_before"),
@@ -94,13 +101,16 @@ def _report(before: Build, after: Build) -> DataFrame:
     return stack(concurrently(before.spark, compare, MART_TABLES))
 
 
-def _facts_to_compare(before: Build, after: Build) -> Iterable[DataFrame]:
-    """The described facts of the rewritten years, which have new ids, and those whose search details were respelled."""
+def _facts_to_compare(before: Build, after: Build, years: Years) -> Iterable[DataFrame]:
+    """The described facts of the rewritten `years`, and those whose search details were respelled."""
     builds = (before, after)
-    years = years_of(differences(*[build.table(FACT).groupBy("year").agg(F.max("fact_id")) for build in builds]))
     details = differences(*[build.table("dim_search_details").drop("searches") for build in builds])
-    respelled = materialise(details.selectExpr("id AS search_details_id", "true AS respelled").distinct())
+    spellings = details.groupBy(F.col("id").alias("search_details_id")).agg((F.count("*") > 1).alias("respelled"))
+    respelled = materialise(spellings.where("respelled"))
     for build in builds:
-        facts = lookup(build.table(FACT), respelled, ["search_details_id"])
-        chosen = facts.where(is_in(facts, years) | F.col("respelled")).drop("respelled")
+        if is_empty(respelled):
+            chosen = build.table(FACT).where(is_in(years))
+        else:
+            facts = lookup(build.table(FACT), respelled, ["search_details_id"])
+            chosen = facts.where(is_in(years) | F.col("respelled")).drop("respelled")
         yield describe_facts(chosen, build.named_tables(*LINKS))

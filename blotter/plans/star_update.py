@@ -13,9 +13,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.cleansing.classify import classify_incidents
 from blotter.functions.periods import to_minute, year_and_month
 from blotter.operators.changes import differences
+from blotter.operators.dispositions import kept
 from blotter.operators.joins import lookup, null_safe_join
+from blotter.operators.reshape import stack
 from blotter.operators.weights import is_empty
 from blotter.plans.build import Build
 from blotter.plans.catalog import CATALOG, CLEAN, MART, upstream
@@ -23,7 +26,7 @@ from blotter.plans.runs import RunLog
 from blotter.sources.scratch import materialise
 from blotter.sources.zone import Zone
 from blotter.star.dimensions import search_detail_keys
-from blotter.star.fact import fact_incident
+from blotter.star.fact import LINKS, fact_incident
 
 FACT = "fact_incident"
 
@@ -33,13 +36,13 @@ Years = Collection[int | None]
 class StarUpdate(Build):
     """A build on top of the star `before`, whose changed raw tables are kept in the zone `staging`.
 
-    `years` are those whose incidents have changed.
+    `years` are those whose facts are written again. An LSOA that moves adds the years of its incidents.
     """
 
     def __init__(self, spark: SparkSession, mart_dir: str, staging_dir: str):
         self._mart_dir, self._log = mart_dir, RunLog(Zone(spark, mart_dir))
         self.before, self.staging = Build.open(spark, mart_dir), Zone(spark, staging_dir)
-        self.years: Years = set()
+        self.years: set[int | None] = set()
         published = self.before.published
         if not self.before.is_published(FACT):
             raise FileNotFoundError(f"{mart_dir} holds no finished star")
@@ -85,27 +88,47 @@ class StarUpdate(Build):
         self._home(name).restore(name, self.before.published.tables[name][1])
         return self._home(name)
 
-    def _rewrite_years(self, name: str, years: Years, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _rewrite_years(
+        self, name: str, years: Years, change: Callable[[DataFrame], DataFrame], mark: int | None = None
+    ) -> DataFrame:
         """Replace some years of a table by `change` of their rows, and leave the files of the others as they are."""
         zone, touched = self._reset(name), self.spark.createDataFrame([(year,) for year in years], "year int")
-        zone.rewrite_partitions(name, touched, change)
+        zone.rewrite_partitions(name, touched, change, mark)
         return zone.read(name)
 
     def _rewrite_facts(self, incidents: DataFrame, *dimensions: DataFrame) -> DataFrame:
-        builds, years = (self.before, self), set(self.years)
+        builds = (self.before, self)
         places = [build.table("dim_geo").select("lsoa_code", "force_code", "region_code") for build in builds]
         if not is_empty(moved := materialise(differences(*places).select("lsoa_code"))):
-            years |= years_of(lookup(incidents, moved, ["lsoa_code"], "left_semi"))
-
-        if years:
-            facts = fact_incident(incidents.where(is_in(incidents, years)), *dimensions)
-            facts = facts.withColumn("fact_id", F.col("fact_id") + _highest(self.before.table(FACT), "fact_id"))
-            stored = self._rewrite_years(FACT, years, lambda _: materialise(facts))
+            self.years.update(years_of(lookup(incidents, moved, ["lsoa_code"], "left_semi")))
+
+        if self.years:
+            located = [self._read_years(name) for name in ("located_street", "located_searches")]
+            facts = fact_incident(kept(classify_incidents(*located, self.table("crosswalks"))), *dimensions)
+            last_id = self._last_fact_id()
+            facts = materialise(facts.withColumn("fact_id", F.col("fact_id") + last_id))
+            stored = self._rewrite_years(FACT, self.years, lambda _: facts, max(last_id, _highest(facts, "fact_id")))
         else:
             stored = self._reset(FACT).read(FACT)
-        self._audit(FACT, stored)
+        # The other facts passed their checks when they were written, and all have lower ids.
+        self._audit(FACT, stored if self._has_lost_members() else stored.where(is_in(self.years)))
         return stored
 
+    def _read_years(self, name: str) -> DataFrame:
+        zone, manifest = self.published.tables.get(name, (self._home(name), None))
+        return kept(zone.read_all(name, manifest, is_in(self.years)))
+
+    def _last_fact_id(self) -> int:
+        """An update leaves the highest id so far as the fact's mark. After a build it has to be looked up."""
+        mark = self.before.published.tables[FACT][1].mark
+        return mark if isinstance(mark, int) else _highest(self.before.table(FACT), "fact_id")
+
+    def _has_lost_members(self) -> bool:
+        """Whether an id has left a dimension, which could leave a fact of any year without its parent."""
+        remade = [name for name in LINKS if not self.is_published(name)]
+        lost = [self.before.table(name).select("id").join(self.table(name), "id", "left_anti") for name in remade]
+        return not stack(lost).isEmpty()
+
 
 def keep_ids(members: DataFrame, earlier: DataFrame, key: Mapping[str, Column]) -> DataFrame:
     """Give each member the `id` that the `earlier` one with its key had, and new members ids above all those."""
@@ -119,9 +142,9 @@ def years_of(rows: DataFrame) -> Years:
     return {year for (year,) in rows.select(_year(rows)).distinct().collect()}
 
 
-def is_in(rows: DataFrame, years: Years) -> Column:
-    """Whether an incident falls in one of the years, among which null counts as one."""
-    return F.coalesce(_year(rows), F.lit(-1)).isin([-1 if year is None else year for year in years])
+def is_in(years: Years) -> Column:
+    """Whether a partition's `year` is one of `years`, among which null counts as one."""
+    return F.coalesce(F.col("year").cast("int"), F.lit(-1)).isin([-1 if year is None else year for year in years])
 
 
 def _year(rows: DataFrame) -> Column:

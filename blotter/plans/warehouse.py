@@ -22,6 +22,7 @@ from blotter.plans.catalog import (
     CLEAN_TABLES,
     MART,
     MART_TABLES,
+    TALLY_TABLES,
     raw_inputs,
     upstream,
 )
@@ -51,7 +52,7 @@ def build_warehouse(
     existing mart is replaced only with `replace`; otherwise `FileExistsError` is raised.
     """
     needed = upstream(*MART_TABLES)
-    tables = [name for name in CLEAN_TABLES + BREAKDOWN_TABLES + MART_TABLES if name in needed]
+    tables = [name for name in CLEAN_TABLES + BREAKDOWN_TABLES + TALLY_TABLES + MART_TABLES if name in needed]
     zones = {CLEAN: Zone(spark, clean_dir), MART: Zone(spark, mart_dir)}
     return mart_report(_run(spark, raw_dir, zones, MART, tables, as_of, replace))
 

@@ -40,17 +40,22 @@ class Merge:
     winners: DataFrame
 
     @classmethod
-    def plan(cls, zone: Zone, table: str, delivery: DataFrame) -> Merge:
+    def plan(cls, zone: Zone, table: str, delivery: DataFrame, is_settled: bool = False) -> Merge:
         """Decide from row counts per file. On equal archives the delivery wins, so a repeat is harmless.
 
         The table must come from `store_staging`, or not exist yet. The delivery is kept beside it as
         `<table>_delivery`, together with any lines that it set aside.
+
+        A table `is_settled` once a merge has left it one archive of each file. Only the delivery's
+        months are then read, and `winners`, `survivors` and `report` cover just those.
         """
         manifest = zone.manifest(table)
         if manifest and manifest.partition_by != [FILE_MONTH]:
             raise FileExistsError(f"{table} in {zone.root.path} is loaded by appending and cannot be merged into")
         delivery = zone.write(f"{table}_delivery", delivery)
         stored = zone.read(table, manifest) if manifest else store_staging(zone, table, delivery.limit(0))
+        if is_settled:
+            stored = _of_months(stored, delivery.select(file_month("source_file")))
 
         files = stack(
             side.groupBy("source_file").count().withColumn("delivered", F.lit(delivered))
@@ -83,9 +88,8 @@ class Merge:
         return self._match(rows, "NOT delivered", "left_anti")
 
     def departures(self) -> DataFrame:
-        """The stored rows that `apply` will drop. Only the months concerned are read, which six digits bound."""
-        months = [month for (month,) in self._changed_months().distinct().collect()]
-        return self.superseded(self.zone.read(self.table).where(F.col(FILE_MONTH).isin(months)))
+        """The stored rows that `apply` will drop. Only the months concerned are read."""
+        return self.superseded(_of_months(self.zone.read(self.table), self._changed_months()))
 
     def apply(self) -> None:
         """Rewrite the months of the staging table in which anything changes."""
@@ -118,3 +122,8 @@ def file_month(path: str) -> Column:
     prefix = F.left(F.substring_index(path, "/", -1), F.lit(7))
     digits = F.when(prefix.rlike(r"\A\d{4}-[01]\d\z"), F.replace(prefix, F.lit("-")))
     return F.coalesce(digits.cast("int"), F.lit(0)).alias(FILE_MONTH)
+
+
+def _of_months(stored: DataFrame, months: DataFrame) -> DataFrame:
+    """Some partitions of a staging table. Months have six digits, which bounds their list."""
+    return stored.where(F.col(FILE_MONTH).isin([month for (month,) in months.distinct().collect()]))

@@ -86,9 +86,9 @@ class Zone:
         """The rows that were set aside when the table was written."""
         return set_aside(self.read_all(name))
 
-    def read_all(self, name: str, manifest: Manifest | None = None) -> DataFrame:
-        """The table together with its side output."""
-        return self._scan(name, self._require(name, manifest or self.manifest(name)))
+    def read_all(self, name: str, manifest: Manifest | None = None, where: Column | None = None) -> DataFrame:
+        """The table together with its side output. `where` may also choose partitions by their derived values."""
+        return self._scan(name, self._require(name, manifest or self.manifest(name)), where)
 
     def write(
         self,
@@ -201,12 +201,15 @@ class Zone:
         )
         return replace(layout, folders=[folder], weight=weight)
 
-    def _scan(self, name: str, manifest: Manifest) -> DataFrame:
+    def _scan(self, name: str, manifest: Manifest, where: Column | None = None) -> DataFrame:
         table = f"{self.root.path}/{name}"
         schema = StructType.fromJson(manifest.schema)
         columns = [f"`{column}`" for column in schema.names]
-        reader = self.spark.read.schema(schema.add("version", "string")).option("basePath", table)
-        return reader.parquet(*[f"{table}/{folder}" for folder in manifest.folders]).selectExpr(*columns)
+        for hidden in ("version", *manifest.derived):
+            schema.add(hidden, "string")
+        reader = self.spark.read.schema(schema).option("basePath", table)
+        rows = reader.parquet(*[f"{table}/{folder}" for folder in manifest.folders])
+        return (rows if where is None else rows.where(where)).selectExpr(*columns)
 
 
 def version_of(folder: str) -> str:

@@ -11,6 +11,7 @@ from blotter.cleansing.census import ENGLISH_RANKS
 from blotter.cleansing.classify import CRIME_CLASSES, SEARCH_DETAILS
 from blotter.functions.periods import from_month_number, season
 from blotter.functions.text import match_key
+from blotter.operators.changes import tally
 from blotter.operators.joins import lookup, null_safe_join
 from blotter.operators.keys import with_id
 from blotter.operators.reshape import blank_row, scaffold, stack
@@ -75,14 +76,18 @@ def search_detail_keys() -> dict[str, Column]:
     return {f"{detail}_key": match_key(detail) for detail in SEARCH_DETAILS}
 
 
-def dim_search_details(searches: DataFrame) -> DataFrame:
-    """The combinations of details that searches have, with their number of `searches`.
+def search_variants(searches: DataFrame) -> DataFrame:
+    """The `count` of searches with each combination of details, exactly as they are spelled."""
+    return tally(searches, *SEARCH_DETAILS)
+
+
+def dim_search_details(variants: DataFrame) -> DataFrame:
+    """The combinations of details among `search_variants`, in any spelling, with their number of `searches`.
 
     Street crimes have no details, so the all-null member exists even if no search is like that.
     """
-    unknown_member = blank_row(searches.sparkSession).selectExpr("0L AS count")
-    observed = stack([searches.groupBy(*SEARCH_DETAILS).count(), unknown_member])
-    members = observed.groupBy(*search_detail_keys().values()).agg(
+    unknown_member = blank_row(variants.sparkSession).selectExpr("0L AS count")
+    members = stack([variants, unknown_member]).groupBy(*search_detail_keys().values()).agg(
         *[F.max(F.rtrim(detail)).alias(detail) for detail in SEARCH_DETAILS], F.sum("count").alias("searches")
     )
     return with_id(members.select(*SEARCH_DETAILS, "searches"))

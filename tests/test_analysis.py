@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.analysis.context import deprivation_vs_crime, licensed_vs_offences
 from blotter.analysis.maps import hotspots, incident_counts
 from blotter.analysis.trends import monthly_trend
-from blotter.cleansing.hierarchy import area_hierarchy, listed_lsoas
+from blotter.cleansing.hierarchy import area_hierarchy, force_votes, listed_lsoas
 from blotter.star.dimensions import SHARED_RANKS
 from tests.support import raw_rows, rows_of
 
@@ -91,7 +91,7 @@ def test_the_hierarchy_says_why_an_lsoa_is_left_out(spark):
     crimes = [("town a", "F2"), ("Town A", "F1"), ("Town A", "F0"), ("Town A", "F0"), ("Town B", "F0")]
     street = spark.createDataFrame([(*crime, "name") for crime in crimes], ["lsoa_name", "force_code", "force_name"])
 
-    hierarchy = area_hierarchy(lsoas, spark.sql("VALUES ('F1'), ('F2') AS (force_code)"), street)
+    hierarchy = area_hierarchy(lsoas, spark.sql("VALUES ('F1'), ('F2') AS (force_code)"), force_votes(street))
     assert rows_of(hierarchy, "lsoa_code", "force_code", "disposition") == [
         ("namesake", None, "repeated_name"),
         ("quiet", None, "no_crime"),

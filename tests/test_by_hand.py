@@ -1,13 +1,15 @@
 """Results for the made-up country in `county`, worked out by hand."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pytest import approx
 
 from blotter.cleansing.classify import VIOLENCE
+from blotter.operators.integrity import IntegrityError
 from blotter.plans.build import Build
-from blotter.plans.catalog import CATALOG, MART_TABLES
+from blotter.plans.catalog import CATALOG, MART_TABLES, TALLY_TABLES
 from blotter.plans.star_refresh import refresh_warehouse
 from blotter.plans.warehouse import build_warehouse
 from blotter.queries import QUERIES
@@ -15,7 +17,7 @@ from blotter.sources.feeds import SEARCH, STREET, rejected_lines
 from blotter.sources.zone import Zone
 from blotter.star.fact import LINKS
 from tests.county import DINAS, write_county
-from tests.support import rows_of, stop_before_publishing
+from tests.support import deliver, rows_of, stop_before_publishing
 
 ALL = "true"
 CITY = "London, City of"
@@ -297,7 +299,43 @@ def test_query(spark, county_mart, name):
     assert rows_of(without_ids(QUERIES[name](spark, county_mart)).where(condition), *columns.split()) == wanted
 
 
-def test_a_delivery_moves_one_lsoa_and_brings_in_another(spark, tmp_path):
+@contextmanager
+def without_values(files):
+    """Parquet files corrupted for the length of a block. Their rows can be counted, but no value can be read."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def assert_the_next_delivery_reads_only_its_year(spark, tmp_path, mart, monkeypatch):
+    """A crime and a search of April 2018 in Ayton, which change no dimension."""
+    deliver(tmp_path / "april", "a3/2018-04-street.csv", STREET.header, "i,2018-04,,,0.5,50.5,,E1,Ayton,Drugs,,")
+    search = "Person,2018-04-01T10:00:00,,,50.5,0.5,male,,,,,Firearms,,,"
+    locations = deliver(tmp_path / "april", "a3/2018-04-search.csv", SEARCH.header, search), mart, f"{tmp_path}/staging"
+
+    # Members that lost their ids would leave only the facts of other years without a parent.
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError, match="fact_incident .* without a parent"):
+        patch.setattr("blotter.plans.star_update.keep_ids", lambda members, *_: members.withColumn("id", -members.id))
+        refresh_warehouse(spark, *locations)
+
+    tables = "street_crimes stop_searches clean_street located_street clean_searches located_searches fact_incident"
+    files = [file for name in tables.split() for file in tmp_path.glob(f"*/{name}/**/*.parquet")]
+    with without_values([file for file in files if "year=2018" not in file.parts]):
+        report = rows_of(refresh_warehouse(spark, *locations).where("rows_added + rows_removed > 0"))
+    assert report == [("fact_incident", 11, 13, 2, 0)]
+
+    star = Build.open(spark, mart)
+    assert star.table("fact_incident").select("fact_id").distinct().count() == 13
+    for name in TALLY_TABLES:
+        assert rows_of(star.table(name)) == rows_of(CATALOG[name].make(*star.tables(*CATALOG[name].inputs)))
+
+
+def test_a_delivery_moves_one_lsoa_and_brings_in_another(spark, tmp_path, monkeypatch):
     """The restated file takes Beeton's crime of 2018 from the City to Northumbria, and gives Ceeton its first."""
     street = ["d,2018-01,,,1.75,50.5,,E2,Beeton,Drugs,,", "h,2018-02,,,0.25,51.25,,E3,Ceeton,Drugs,,", "cut,off"]
     search = ["Person,2018-03-01T10:00:00,,,50.5,0.5,male,,,,,Firearms,,,"]
@@ -346,3 +384,4 @@ def test_a_delivery_moves_one_lsoa_and_brings_in_another(spark, tmp_path):
     assert refresh_warehouse(spark, *locations).where("rows_added + rows_removed > 0").isEmpty()
     again = Build.open(spark, mart)
     assert all(again.published.tables[name][1] == after.published.tables[name][1] for name in MART_TABLES)
+    assert_the_next_delivery_reads_only_its_year(spark, tmp_path, mart, monkeypatch)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.cleansing.incidents import clean_searches, clean_street, located_searches, located_street
-from blotter.operators.changes import GAINED, apply_changes, differences, net
+from blotter.operators.changes import GAINED, add_tallies, apply_changes, differences, net, tally
 from blotter.plans.build import derive
 from blotter.session import settings
 from blotter.sources.scratch import materialise
@@ -33,6 +33,13 @@ def test_the_differences_turn_one_table_into_the_other(spark, sizes, broadcast_l
         assert rows_of(apply_changes(old, differences(old, new))) == rows_of(new)
 
 
+def test_a_tally_follows_the_changes_and_forgets_what_is_gone(spark):
+    old = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 1.0), ("gone", 1.0)], SCHEMA)
+    new = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 1.0), (None, 1.0), ("new", None)], SCHEMA)
+    kept_up = add_tallies(tally(old, "label"), tally(differences(old, new), "label"))
+    assert rows_of(kept_up) == [(None, 2), ("a", 2), ("new", 1)]
+
+
 def test_losing_a_row_that_is_not_there_fails(spark):
     rows = spark.createDataFrame([("a", 1.0)], SCHEMA)
     with pytest.raises(Exception, match="is not in the table"):

@@ -12,7 +12,7 @@ from blotter.operators.dispositions import kept, set_aside
 from blotter.operators.reshape import stack
 from blotter.quality.staging import remove_copies
 from blotter.sources.sheets import read_sheet
-from blotter.star.dimensions import dim_date, dim_search_details
+from blotter.star.dimensions import dim_date, dim_search_details, search_variants
 from tests.support import raw_rows, rows_of, sheet
 
 YEAR_2017 = "Apr '16 to Mar '17"
@@ -145,7 +145,7 @@ def test_taser_sheets_of_different_shapes_meet(spark):
 def test_the_unknown_search_member_exists_once(spark):
     rows = [(None, None, None, None), ("Foot ", "m", None, None), ("FOOT", "M", None, None)]
     searches = spark.createDataFrame(rows, "search_type string, gender string, age_range string, legislation string")
-    members = dim_search_details(searches)
+    members = dim_search_details(search_variants(searches))
     assert rows_of(members, "search_type", "gender", "searches") == [(None, None, 1), ("Foot", "m", 2)]
 
 
