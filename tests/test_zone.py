@@ -99,6 +99,12 @@ def test_a_derived_partition_is_rewritten_together_with_its_side_output(spark, z
         zone.rewrite_partitions("numbers", table(10), lambda rows: rows)
 
 
+@pytest.mark.parametrize(("size", "wanted"), [(12, [(10,), (11,)]), (0, [])])
+def test_partitions_can_be_chosen_by_a_derived_value(spark, zone, size, wanted):
+    zone.write("numbers", spark.range(size), partition_by=["tens"], derived={"tens": "id div 10"})
+    assert rows_of(zone.read_all("numbers", where=F.expr("int(tens) = 1"))) == wanted
+
+
 def test_five_hundred_batches_stay_in_few_folders(spark, zone):
     for batch_no in range(500):
         append_once(zone, "numbers", spark.range(batch_no, batch_no + 1, 1, 1), batch_no)
