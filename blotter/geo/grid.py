@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.geo import cells
 from blotter.operators.columns import computed_once
 from blotter.operators.joins import fits_broadcast, lookup, sift
-from blotter.operators.weights import gathered_if_few_bytes, is_empty, memory_bytes, with_weight
+from blotter.operators.weights import gathered_if_few_bytes, is_empty, is_stored, memory_bytes, with_weight
 from blotter.operators.windows import first_rows
 from blotter.sources.scratch import materialise
 
@@ -28,6 +28,8 @@ _CELL_BUDGET = 300_000
 _MAX_VERTICES_PER_CELL = 12
 # A tile with more rows than this is split.
 _CROWDED = 256
+# Distinct points that weigh this share of an index reach most of its tiles, so cutting it down is not worth a scan.
+_MANY_POINTS = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -45,21 +47,21 @@ class BoundaryIndex:
 
     @classmethod
     def build(cls, boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> BoundaryIndex:
-        """Index a boundary table. By default tiles start as large as the cells of a typical shape."""
-        fit = _GridFit.of(boundaries)
-        tiles = 2.0 ** round(math.log2(tiles_per_degree or fit.tiles_per_degree))
-        shape = [f"{layer}_code", f"{layer}_name"]
-        scale = F.greatest(cells.own_scale(fit.vertices_per_cell), F.lit(tiles))
-        tiled = materialise(_into_tiles(cells.cell_rows(boundaries, shape, scale), tiles))
-
-        splits = []
-        can_be_crowded = fit.most_cells_per_square_degree > _CROWDED * tiles**2
+        """Index a boundary table."""
+        return cls.of_cells(tiled_cells(boundaries, layer, tiles_per_degree), layer)
+
+    @classmethod
+    def of_cells(cls, tiled: DataFrame, layer: str) -> BoundaryIndex:
+        """Index the result of `tiled_cells`, which may have been stored by an earlier job."""
+        grid = tiled.schema["_tile_scale"].metadata
+        tiles, can_be_crowded = float(grid["tiles_per_degree"]), grid["can_be_crowded"]
+        tiled, splits = _stored(tiled), []
         while can_be_crowded and not is_empty(crowded := materialise(_crowded_tiles(tiled))):
             splits.append(crowded)
             tiled = materialise(_split_tiles(tiled, crowded))
 
         rows = with_weight(tiled.drop("_tile_x", "_tile_y", "_tile_scale"), memory_bytes(tiled))
-        return cls(rows, shape[0], tiles, splits, fits_broadcast(rows))
+        return cls(rows, f"{layer}_code", tiles, splits, fits_broadcast(rows))
 
     def around(self, points: DataFrame) -> BoundaryIndex:
         """A large index cut down, without a shuffle, to about the tiles in which some points lie."""
@@ -107,6 +109,19 @@ class BoundaryIndex:
         return tiled
 
 
+def tiled_cells(boundaries: DataFrame, layer: str, tiles_per_degree: float | None = None) -> DataFrame:
+    """The cells of a boundary table by tile, which are the costly part of its index.
+
+    By default tiles are as large as the cells of a typical shape. The schema remembers that choice.
+    """
+    fit = _GridFit.of(boundaries)
+    tiles = 2.0 ** round(math.log2(tiles_per_degree or fit.tiles_per_degree))
+    scale = F.greatest(cells.own_scale(fit.vertices_per_cell), F.lit(tiles))
+    tiled = _into_tiles(cells.cell_rows(boundaries, [f"{layer}_code", f"{layer}_name"], scale), tiles)
+    can_be_crowded = fit.most_cells_per_square_degree > _CROWDED * tiles**2
+    return tiled.withMetadata("_tile_scale", {"tiles_per_degree": tiles, "can_be_crowded": can_be_crowded})
+
+
 def geotag(rows: DataFrame, *layers: BoundaryIndex) -> DataFrame:
     """Add the code and name of each layer's shape that contains the row's `longitude` and `latitude`.
 
@@ -116,16 +131,22 @@ def geotag(rows: DataFrame, *layers: BoundaryIndex) -> DataFrame:
     The rows are computed and stored once. All layers are then resolved for each distinct point, so
     however many layers there are, the rows take part in a single join.
     """
-    rows = materialise(rows)
-    points = rows.select(*POINT).dropna().distinct()
-    if not all(layer.is_small for layer in layers):
-        points = materialise(points)
-    places, in_all = points, F.lit(True)
+    rows = _stored(rows)
+    places, in_all = rows.select(*POINT).dropna().distinct(), F.lit(True)
     for layer in layers:
-        places, in_all = layer.around(points).probe(places, "left", only=in_all), F.isnotnull(layer.code)
-    choice = F.row_number().over(Window.partitionBy(*POINT).orderBy(*[layer.code for layer in layers]))
-    settled = places.withColumn("_choice", choice).where(in_all | (F.col("_choice") == 1)).drop("_choice")
-    return lookup(rows, materialise(settled), POINT)
+        if not layer.is_small:
+            places = materialise(places)
+            if memory_bytes(places) < _MANY_POINTS * memory_bytes(layer.rows):
+                layer = layer.around(places)
+        places, in_all = layer.probe(places, "left", only=in_all), F.isnotnull(layer.code)
+    places = materialise(places)
+    unplaced = first_rows(places.where(~in_all), POINT, [layer.code for layer in layers])
+    settled = with_weight(places.where(in_all).unionByName(unplaced), memory_bytes(places))
+    return lookup(rows, settled, POINT)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows if is_stored(rows) else materialise(rows)
 
 
 @dataclass(frozen=True)

@@ -29,15 +29,19 @@ def net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*content).agg(F.sum(GAINED).alias(GAINED)).where(F.col(GAINED) != 0)
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(rows: DataFrame, changes: DataFrame, together: Column | None = None) -> DataFrame:
     """`rows` after the `changes`. Only those that may be lost are shuffled.
 
     The job fails if a row loses more copies than there are, since the changes are then those of another table.
+    Shuffled and new rows are gathered by the value of `together`, so that a table divided by it gains few files.
     """
     row_hash = F.xxhash64(*rows.columns).alias("_row")
     losses = changes.where(F.col(GAINED) < 0).select(row_hash)
     in_question, staying = (part.drop("_row") for part in sift(rows.select("*", row_hash), losses, "_row"))
-    return staying.unionByName(_copies(net(in_question.withColumn(GAINED, F.lit(1)).unionByName(changes))))
+    changed = _copies(net(in_question.withColumn(GAINED, F.lit(1)).unionByName(changes)))
+    if together is not None:
+        changed = changed.withColumn("_together", together).hint("rebalance", "_together").drop("_together")
+    return staying.unionByName(changed)
 
 
 def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:

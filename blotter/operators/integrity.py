@@ -84,8 +84,8 @@ def require_keys(
     id_column: str | None = None,
     natural_key: Sequence[str] = (),
     parents: Mapping[str, DataFrame] | None = None,
-) -> None:
-    """Raise one error that names every key that `check_keys` finds broken."""
+) -> dict[str, KeyCheck]:
+    """The result of `check_keys`, or one error that names every key that it finds broken."""
 
     def complaint(name: str, check: KeyCheck) -> str:
         if name == id_column:
@@ -97,6 +97,7 @@ def require_keys(
     checks = check_keys(rows, id_column, natural_key, parents)
     if complaints := [complaint(name, check) for name, check in checks.items() if check.faults]:
         raise IntegrityError("; ".join(complaints))
+    return checks
 
 
 def key_usage(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -64,6 +64,11 @@ def memory_bytes(table: DataFrame) -> int:
     return measurement.size()
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether a table is known to come straight from the files to which it was written."""
+    return table in _written
+
+
 def is_empty(table: DataFrame) -> bool:
     """Whether a table has no rows. For one that was weighed while it was written, this runs no job."""
     return _written[table] == 0 if table in _written else table.isEmpty()

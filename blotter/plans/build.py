@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.dispositions import kept, set_aside
-from blotter.operators.integrity import require_keys
+from blotter.operators.integrity import KeyCheck, require_keys
 from blotter.operators.joins import gathered_if_tiny
 from blotter.plans.catalog import CATALOG, CLEAN, LATEST, MART, upstream, worth_storing
 from blotter.plans.runs import PublishedBuild, RunLog
@@ -33,6 +33,7 @@ class Build:
     their zone, checked, and read back for whatever depends on them; the others stay lazy. A table
     that this `run_id` has already written is read, not made again, which is how a build resumes.
     A `one_off` build is never refreshed, so it spares itself dividing the clean tables by year.
+    `checks` has what was found in the files of each table that was checked here.
     """
 
     def __init__(
@@ -53,6 +54,7 @@ class Build:
         self._run_id = run_id or uuid.uuid4().hex
         self.published = published
         self._one_off = one_off
+        self.checks: dict[str, dict[str, KeyCheck]] = {}
         self._made: dict[str, Any] = {"spark": spark, "as_of": as_of}
         self._failures: dict[str, Exception] = {}
         self._locks: dict[str, Lock] = {}
@@ -136,7 +138,12 @@ class Build:
         manifest = zone.manifest(name)
         if manifest and manifest.mark == self._run_id:
             return zone.read(name, manifest)
-        return self._write(name, self.tables(*table.inputs))
+        return self._write(name, self.tables(*map(self._source, table.inputs)))
+
+    def _source(self, name: str) -> str:
+        """Where an input is read. Only a whole build tidies enough sheets to gain from dividing them first."""
+        is_whole_build = not self._one_off and self.published is None
+        return "divided_sheets" if name == "sheet_rows" and is_whole_build else name
 
     def _write(self, name: str, inputs: list) -> DataFrame:
         return self._publish(name, CATALOG[name].make(*inputs))
@@ -165,7 +172,7 @@ class Build:
 
     def _audit(self, name: str, rows: DataFrame) -> None:
         table = CATALOG[name]
-        require_keys(rows, name, table.id_column, table.natural_key, self.parents(name))
+        self.checks[name] = require_keys(rows, name, table.id_column, table.natural_key, self.parents(name))
 
 
 def derive(spark: SparkSession, data_dir: str, *names: str) -> list[Any]:

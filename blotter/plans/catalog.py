@@ -14,10 +14,10 @@ from typing import Any
 
 from blotter.cleansing import census, classify, drugs, firearms, forces, hierarchy, incidents, knives, licensing, tasers
 from blotter.geo import shapes
-from blotter.geo.grid import BoundaryIndex
+from blotter.geo.grid import BoundaryIndex, tiled_cells
 from blotter.geo.validity import make_valid
 from blotter.sources.raw import RAW_COLUMNS
-from blotter.sources.sheets import latest_release
+from blotter.sources.sheets import divided_by_sheet, latest_release
 from blotter.star import dimensions, fact, supplements, yearly
 
 CLEAN = "clean"
@@ -78,8 +78,10 @@ CATALOG = {
     # Boundaries
     "force_boundaries": _clean(shapes.force_boundaries, "force_shapes", always_stored=True),
     "lsoa_boundaries": _clean(shapes.lsoa_boundaries, "lsoa_shapes", always_stored=True),
-    "force_index": _helper(partial(BoundaryIndex.build, layer="force"), "force_boundaries"),
-    "lsoa_index": _helper(partial(BoundaryIndex.build, layer="lsoa"), "lsoa_boundaries"),
+    "force_cells": _clean(partial(tiled_cells, layer="force"), "force_boundaries"),
+    "lsoa_cells": _clean(partial(tiled_cells, layer="lsoa"), "lsoa_boundaries"),
+    "force_index": _helper(partial(BoundaryIndex.of_cells, layer="force"), "force_cells"),
+    "lsoa_index": _helper(partial(BoundaryIndex.of_cells, layer="lsoa"), "lsoa_cells"),
     "valid_forces": _working(partial(make_valid, key=["force_code"]), "force_boundaries"),
     "valid_lsoas": _working(partial(make_valid, key=["lsoa_code"]), "lsoa_boundaries"),
     "forces": _helper(forces.official_forces, "force_shapes"),
@@ -99,6 +101,7 @@ CATALOG = {
     "area_hierarchy": _clean(hierarchy.area_hierarchy, "listed_lsoas", "reporting_forces", "force_votes"),
     # Statistics
     "release": _helper(latest_release, "sheet_rows"),
+    "divided_sheets": _helper(divided_by_sheet, "sheet_rows"),
     "firearm_certificates": _clean(licensing.firearm_certificates, "sheet_rows"),
     "shotgun_certificates": _clean(licensing.shotgun_certificates, "sheet_rows"),
     "firearm_dealers": _clean(licensing.firearm_dealers, "sheet_rows"),
@@ -188,11 +191,13 @@ BREAKDOWNS = {
 BREAKDOWN_TABLES = tuple(name for names in BREAKDOWNS.values() for name in names)
 # All that the dimensions need of the incidents. A star is stored with them, so that no refresh has to count again.
 TALLY_TABLES = ("force_votes", "search_variants")
+# A star is stored with these as well, so that no refresh has to cut the boundaries into cells again.
+CELL_TABLES = ("force_cells", "lsoa_cells")
 # Classified incidents are left out: they change with the crosswalks, and only the fact needs them.
 CLEAN_TABLES = tuple(
     name
     for name, table in CATALOG.items()
-    if table.zone == CLEAN and name not in (*BREAKDOWN_TABLES, *TALLY_TABLES, "classify_incidents")
+    if table.zone == CLEAN and name not in (*BREAKDOWN_TABLES, *TALLY_TABLES, *CELL_TABLES, "classify_incidents")
 )
 MART_TABLES = tuple(name for name, table in CATALOG.items() if table.zone == MART)
 

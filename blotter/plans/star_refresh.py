@@ -3,11 +3,15 @@
 Only the rows that really came or went are cleaned and located, however much a delivery restates. Only
 their years are read and written again, in the clean zone as in the fact; the dimensions follow from
 stored tallies. Other years are read only if an LSOA moves, or a member is lost or respelled.
+
+A few late rows, or one LSOA that moves, can reach every year. So the rows that stay in such a year are
+only copied: they are not shuffled, linked or compared again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from blotter.operators.reshape import stack
 from blotter.operators.weights import is_empty
 from blotter.plans.build import Build
 from blotter.plans.catalog import CATALOG, MART_TABLES, TALLY_TABLES
-from blotter.plans.star_update import FACT, StarUpdate, Years, is_in, years_of
+from blotter.plans.star_update import FACT, LOCATED, StarUpdate, year_of, years_of
 from blotter.session import concurrently
 from blotter.sources.deliveries import Merge, store_staging
 from blotter.sources.feeds import SEARCH, STREET, Feed
@@ -32,6 +36,7 @@ from blotter.star.fact import LINKS, describe_facts
 _FEEDS = (STREET, SEARCH)
 # The tables that follow row by row from their first input.
 _ROW_BY_ROW = ("clean_street", "located_street", "clean_searches", "located_searches")
+_CHANGES = "changes:"
 # Generated ids, and the count of searches that is kept beside the search details.
 _NOT_COMPARED = ("id", "fact_id", "yearly_force_id", "searches")
 
@@ -47,35 +52,47 @@ def refresh_warehouse(
     """
     update = _DeliveryUpdate(spark, mart_dir, staging_dir)
 
-    def merged_years(feed: Feed) -> Years:
+    def merge_changes_anything(feed: Feed) -> bool:
         if not (is_settled := update.reset_staged(feed.table)):
             store_staging(update.staging, feed.table, update.before.table(feed.table))
         merge = Merge.plan(update.staging, feed.table, read_feed(spark, delivery_dir, feed, dialect), is_settled)
-        update.changes[feed.table] = _apply(merge, feed)
-        return years_of(update.changes[feed.table])
+        update.staged_changes[feed.table] = _apply(merge, feed)
+        return not is_empty(update.staged_changes[feed.table])
 
-    update.years = set().union(*concurrently(spark, merged_years, _FEEDS))
-    after = update.finish([feed.table for feed in _FEEDS], rebuild=bool(update.years))
-    return _report(update.before, after, update.years)
+    has_changes = any(concurrently(spark, merge_changes_anything, _FEEDS))
+    after = update.finish([feed.table for feed in _FEEDS], rebuild=has_changes)
+    return _report(update, after)
 
 
 class _DeliveryUpdate(StarUpdate):
-    """`changes` are those of the staging tables, and of each table that has followed them row by row."""
+    """`changes:<name>` are the changes of a staging table, or of a table that follows one row by row.
+
+    What needs only those does not wait until the table itself has been rewritten.
+    """
 
     def __init__(self, spark: SparkSession, mart_dir: str, staging_dir: str):
         super().__init__(spark, mart_dir, staging_dir)
-        self.changes: dict[str, DataFrame] = {}
+        self.staged_changes: dict[str, DataFrame] = {}
 
-    def _write(self, name: str, inputs: list) -> DataFrame:
-        table, indexes = CATALOG[name], inputs[1:]
+    def _make(self, name: str) -> Any:
+        if name.startswith(_CHANGES):
+            return self._follow(name.removeprefix(_CHANGES))
+        if self.is_published(name) or name not in (*TALLY_TABLES, *_ROW_BY_ROW):
+            return super()._make(name)
         if name in TALLY_TABLES:
-            gains = table.make(kept(self.changes[table.inputs[0]]))
+            gains = CATALOG[name].make(kept(self.table(_CHANGES + CATALOG[name].inputs[0])))
             return self._publish(name, add_tallies(self.before.table(name), gains))
-        if name not in _ROW_BY_ROW:
-            return super()._write(name, inputs)
-        followed = table.make(self.changes[table.inputs[0]], *indexes, carry=[GAINED])
-        changes = self.changes[name] = materialise(net(followed))
-        return self._rewrite_years(name, years_of(changes), lambda rows: apply_changes(rows, changes))
+        changes = self.table(_CHANGES + name)
+        return self._rewrite_years(name, years_of(changes), lambda rows: apply_changes(rows, changes, year_of(rows)))
+
+    def _follow(self, name: str) -> DataFrame:
+        if name in self.staged_changes:
+            return self.staged_changes[name]
+        source, *indexes = CATALOG[name].inputs
+        return materialise(net(CATALOG[name].make(*self.tables(_CHANGES + source, *indexes), carry=[GAINED])))
+
+    def _changed_incidents(self) -> list[DataFrame]:
+        return [kept(self.table(_CHANGES + name)) for name in LOCATED]
 
 
 def _apply(merge: Merge, feed: Feed) -> DataFrame:
@@ -86,10 +103,15 @@ def _apply(merge: Merge, feed: Feed) -> DataFrame:
     return changes
 
 
-def _report(before: Build, after: Build, years: Years) -> DataFrame:
+def _report(update: StarUpdate, after: Build) -> DataFrame:
+    """Stored files never change, so a table that still consists of the same folders has no rows that differ."""
+
     def compare(name: str) -> DataFrame:
-        old, new = before.table(name), after.table(name)
-        sides = _facts_to_compare(before, after, years) if name == FACT else (old, new)
+        old, new = update.before.table(name), after.table(name)
+        if update.before.published.tables[name][1].folders == after.published.tables[name][1].folders:
+            sides = (old.limit(0), new.limit(0))
+        else:
+            sides = _facts_to_compare(update, after) if name == FACT else (old, new)
         return differences(*[side.drop(*_NOT_COMPARED) for side in sides]).agg(
             F.lit(name).alias("table_name"),
             F.lit(old.count()).cast("long").alias("rows_before"),
@@ -98,19 +120,17 @@ def _report(before: Build, after: Build, years: Years) -> DataFrame:
             total(F.greatest(-F.col(GAINED), F.lit(0))).alias("rows_removed"),
         )
 
-    return stack(concurrently(before.spark, compare, MART_TABLES))
+    return stack(concurrently(after.spark, compare, MART_TABLES))
 
 
-def _facts_to_compare(before: Build, after: Build, years: Years) -> Iterable[DataFrame]:
-    """The described facts of the rewritten `years`, and those whose search details were respelled."""
-    builds = (before, after)
+def _facts_to_compare(update: StarUpdate, after: Build) -> Iterable[DataFrame]:
+    """The described facts that were taken out and put in, and those that stayed but had their details respelled."""
+    builds = (update.before, after)
     details = differences(*[build.table("dim_search_details").drop("searches") for build in builds])
     spellings = details.groupBy(F.col("id").alias("search_details_id")).agg((F.count("*") > 1).alias("respelled"))
     respelled = materialise(spellings.where("respelled"))
-    for build in builds:
-        if is_empty(respelled):
-            chosen = build.table(FACT).where(is_in(years))
-        else:
-            facts = lookup(build.table(FACT), respelled, ["search_details_id"])
-            chosen = facts.where(is_in(years) | F.col("respelled")).drop("respelled")
-        yield describe_facts(chosen, build.named_tables(*LINKS))
+    sides = [update.withdrawn_facts, after.table(FACT).where(update.is_new_fact)]
+    if not is_empty(respelled):
+        stayed = lookup(after.table(FACT).where(~update.is_new_fact), respelled, ["search_details_id"], "left_semi")
+        sides = [side.unionByName(stayed) for side in sides]
+    return [describe_facts(side, build.named_tables(*LINKS)) for side, build in zip(sides, builds)]

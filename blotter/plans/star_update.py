@@ -7,18 +7,17 @@ star until the new one has passed all its key checks, so a stopped update is sim
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.cleansing.classify import classify_incidents
-from blotter.functions.periods import to_minute, year_and_month
 from blotter.operators.changes import differences
 from blotter.operators.dispositions import kept
-from blotter.operators.joins import lookup, null_safe_join
-from blotter.operators.reshape import stack
+from blotter.operators.joins import lookup, null_safe_join, sift
+from blotter.operators.reshape import blank_row, stack
 from blotter.operators.weights import is_empty
 from blotter.plans.build import Build
 from blotter.plans.catalog import CATALOG, CLEAN, MART, upstream
@@ -29,6 +28,10 @@ from blotter.star.dimensions import search_detail_keys
 from blotter.star.fact import LINKS, fact_incident
 
 FACT = "fact_incident"
+LOCATED = ("located_street", "located_searches")
+
+# A fact does not name its incident. So facts are replaced in groups, which share a year and a member of each of these.
+_GROUPED_BY = ("dim_date", "dim_geo")
 
 Years = Collection[int | None]
 
@@ -36,13 +39,13 @@ Years = Collection[int | None]
 class StarUpdate(Build):
     """A build on top of the star `before`, whose changed raw tables are kept in the zone `staging`.
 
-    `years` are those whose facts are written again. An LSOA that moves adds the years of its incidents.
+    Facts are made again only for the months and LSOAs in which an incident came, went or moved. Afterwards
+    `withdrawn_facts` are the old ones that were taken out, and `is_new_fact` tells those that took their place.
     """
 
     def __init__(self, spark: SparkSession, mart_dir: str, staging_dir: str):
         self._mart_dir, self._log = mart_dir, RunLog(Zone(spark, mart_dir))
         self.before, self.staging = Build.open(spark, mart_dir), Zone(spark, staging_dir)
-        self.years: set[int | None] = set()
         published = self.before.published
         if not self.before.is_published(FACT):
             raise FileNotFoundError(f"{mart_dir} holds no finished star")
@@ -50,6 +53,7 @@ class StarUpdate(Build):
         if self.staging.root.qualified() in {published.raw_dir, *[zone.root.qualified() for zone in zones.values()]}:
             raise ValueError("staging needs a folder of its own")
         super().__init__(spark, published.raw_dir, zones, published.tables, published.as_of, published=published)
+        self.withdrawn_facts, self.is_new_fact = self.before.table(FACT).limit(0), F.lit(False)
 
     def reset_staged(self, table: str) -> bool:
         """Undo what a stopped update did to a staging table. False if the star does not read it from there yet."""
@@ -92,31 +96,56 @@ class StarUpdate(Build):
         self, name: str, years: Years, change: Callable[[DataFrame], DataFrame], mark: int | None = None
     ) -> DataFrame:
         """Replace some years of a table by `change` of their rows, and leave the files of the others as they are."""
-        zone, touched = self._reset(name), self.spark.createDataFrame([(year,) for year in years], "year int")
-        zone.rewrite_partitions(name, touched, change, mark)
+        zone = self._reset(name)
+        touched = blank_row(self.spark).select(F.explode(F.lit(list(years)).cast("array<int>")).alias("year"))
+        zone.rewrite_partitions(name, touched, change, mark, even_files=False)
         return zone.read(name)
 
+    def _changed_incidents(self) -> list[DataFrame]:
+        """The located crimes and searches that came or went."""
+        return []
+
     def _rewrite_facts(self, incidents: DataFrame, *dimensions: DataFrame) -> DataFrame:
-        builds = (self.before, self)
+        builds, changed = (self.before, self), self._changed_incidents()
         places = [build.table("dim_geo").select("lsoa_code", "force_code", "region_code") for build in builds]
         if not is_empty(moved := materialise(differences(*places).select("lsoa_code"))):
-            self.years.update(years_of(lookup(incidents, moved, ["lsoa_code"], "left_semi")))
-
-        if self.years:
-            located = [self._read_years(name) for name in ("located_street", "located_searches")]
-            facts = fact_incident(kept(classify_incidents(*located, self.table("crosswalks"))), *dimensions)
-            last_id = self._last_fact_id()
-            facts = materialise(facts.withColumn("fact_id", F.col("fact_id") + last_id))
-            stored = self._rewrite_years(FACT, self.years, lambda _: facts, max(last_id, _highest(facts, "fact_id")))
-        else:
-            stored = self._reset(FACT).read(FACT)
-        # The other facts passed their checks when they were written, and all have lower ids.
-        self._audit(FACT, stored if self._has_lost_members() else stored.where(is_in(self.years)))
+            changed.append(lookup(incidents, moved, ["lsoa_code"], "left_semi"))
+
+        stored, years = self._reset(FACT).read(FACT), set()
+        if changed:
+            touched = stack(_dated(rows).select("year", "month", "lsoa_code") for rows in changed)
+            groups = materialise(self._with_old_ids(touched.distinct()))
+            if years := years_of(groups):
+                stored = self._replace_facts(groups, years, dimensions)
+        # The other facts passed their checks when they were written, and all have lower ids than the new ones.
+        self._audit(FACT, stored if self._has_lost_members() else stored.where(is_in(years)))
         return stored
 
-    def _read_years(self, name: str) -> DataFrame:
+    def _replace_facts(self, groups: DataFrame, years: Years, dimensions: Sequence[DataFrame]) -> DataFrame:
+        """Link the incidents of some groups anew. The other facts of their years are copied as they are."""
+        located = [_sift_groups(self._with_old_ids(self._read_years(name, years)), groups)[0] for name in LOCATED]
+        incidents = materialise(kept(classify_incidents(*located, self.table("crosswalks"))))
+        last_id = self._last_fact_id()
+        facts = materialise(fact_incident(incidents, *dimensions).withColumn("fact_id", F.col("fact_id") + last_id))
+        self.withdrawn_facts = _sift_groups(self.before.table(FACT).where(is_in(years)), groups)[0]
+        self.is_new_fact = is_in(years) & (F.col("fact_id") > last_id)
+
+        def renewed(old: DataFrame) -> DataFrame:
+            return _sift_groups(old, groups)[1].unionByName(facts.hint("rebalance", "year"))
+
+        return self._rewrite_years(FACT, years, renewed, max(last_id, _highest(facts, "fact_id")))
+
+    def _with_old_ids(self, incidents: DataFrame) -> DataFrame:
+        """Add the keys of the group in which the star `before` has, or would have, each incident's facts."""
+        rows = _dated(incidents)
+        for name in _GROUPED_BY:
+            how, members = LINKS[name], self.before.table(name)
+            rows = lookup(rows, members.selectExpr(*how.on, f"id AS {how.key}"), how.on, part_of=members)
+        return rows
+
+    def _read_years(self, name: str, years: Years) -> DataFrame:
         zone, manifest = self.published.tables.get(name, (self._home(name), None))
-        return kept(zone.read_all(name, manifest, is_in(self.years)))
+        return kept(zone.read_all(name, manifest, is_in(years)))
 
     def _last_fact_id(self) -> int:
         """An update leaves the highest id so far as the fact's mark. After a build it has to be looked up."""
@@ -139,7 +168,7 @@ def keep_ids(members: DataFrame, earlier: DataFrame, key: Mapping[str, Column])
 
 def years_of(rows: DataFrame) -> Years:
     """The years of some incidents. They have four digits, which bounds this set."""
-    return {year for (year,) in rows.select(_year(rows)).distinct().collect()}
+    return {year for (year,) in rows.select(year_of(rows)).distinct().collect()}
 
 
 def is_in(years: Years) -> Column:
@@ -147,15 +176,21 @@ def is_in(years: Years) -> Column:
     return F.coalesce(F.col("year").cast("int"), F.lit(-1)).isin([-1 if year is None else year for year in years])
 
 
-def _year(rows: DataFrame) -> Column:
-    """The year of an incident, at whatever stage between staging and the fact."""
-    by_column = {
-        "year": F.col("year"),
-        "searched_at": F.year("searched_at"),
-        "crime_month": year_and_month("crime_month")[0],
-        "search_time": F.year(to_minute("search_time")),
-    }
-    return next(year for column, year in by_column.items() if column in rows.columns)
+def year_of(rows: DataFrame) -> Column:
+    """The year of a typed crime or search."""
+    return F.col("year") if "year" in rows.columns else F.year("searched_at")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    if "year" in rows.columns:
+        return rows
+    return rows.withColumns({"year": F.year("searched_at"), "month": F.month("searched_at")})
+
+
+def _sift_groups(rows: DataFrame, groups: DataFrame) -> list[DataFrame]:
+    """`sift` facts or incidents by group. A false match is one for both alike, so its facts are merely made again."""
+    group = F.xxhash64("year", *[LINKS[name].key for name in _GROUPED_BY]).alias("_group")
+    return [part.drop("_group") for part in sift(rows.select("*", group), groups.select(group), "_group")]
 
 
 def _highest(rows: DataFrame, column: str) -> int:

@@ -18,6 +18,7 @@ from blotter.plans.build import DEFAULT_AS_OF, Build
 from blotter.plans.catalog import (
     BREAKDOWN_TABLES,
     CATALOG,
+    CELL_TABLES,
     CLEAN,
     CLEAN_TABLES,
     MART,
@@ -52,7 +53,8 @@ def build_warehouse(
     existing mart is replaced only with `replace`; otherwise `FileExistsError` is raised.
     """
     needed = upstream(*MART_TABLES)
-    tables = [name for name in CLEAN_TABLES + BREAKDOWN_TABLES + TALLY_TABLES + MART_TABLES if name in needed]
+    storable = CLEAN_TABLES + BREAKDOWN_TABLES + TALLY_TABLES + CELL_TABLES + MART_TABLES
+    tables = [name for name in storable if name in needed]
     zones = {CLEAN: Zone(spark, clean_dir), MART: Zone(spark, mart_dir)}
     return mart_report(_run(spark, raw_dir, zones, MART, tables, as_of, replace))
 
@@ -72,7 +74,7 @@ def mart_report(build: Build) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         id_column, rows, parents = CATALOG[name].id_column, build.table(name), build.parents(name)
-        checks, orphans = check_keys(rows, id_column, parents=parents), 0
+        checks, orphans = build.checks.get(name) or check_keys(rows, id_column, parents=parents), 0
         if any(checks[column].faults for column in parents):
             orphans = orphan_rows(rows, materialise(key_usage(rows, parents))).count()
         counts = {

@@ -19,10 +19,19 @@ from blotter.sources.zone import Zone
 
 FILE_MONTH = "file_month"
 
+_ROWS_WORTH_A_FILE = 5000
+
 
 def store_staging(zone: Zone, table: str, rows: DataFrame) -> DataFrame:
-    """Store staged rows by the month in their file's name, so that a merge touches few folders."""
-    by_month = rows.select("*", file_month("source_file")).hint("rebalance", FILE_MONTH)
+    """Store staged rows by the month in their file's name, so that a merge touches few folders.
+
+    They are shuffled only if writing each task's months where they are would give small files.
+    """
+    by_month = rows.select("*", file_month("source_file"))
+    per_task = rows.select(F.spark_partition_id().alias("task"), "source_file").groupBy("task", "source_file").count()
+    files = per_task.groupBy("task", file_month("source_file")).agg(F.sum("count").alias("rows"))
+    if (files.agg(F.avg("rows")).first()[0] or 0) < _ROWS_WORTH_A_FILE:
+        by_month = by_month.hint("rebalance", FILE_MONTH)
     return zone.write(table, by_month, partition_by=[FILE_MONTH])
 
 

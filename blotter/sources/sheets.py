@@ -16,10 +16,13 @@ from blotter.functions.periods import fiscal_year, half_year
 from blotter.operators.joins import lookup
 from blotter.operators.reshape import unpivot
 from blotter.operators.weights import file_bytes
-from blotter.sources.scratch import materialise
+from blotter.sources.scratch import materialise, scratch_folder
 
 _CHEAP_TO_READ_AGAIN = 8 * 2**20
 _USUAL_MOST_COLUMNS = 32
+# Folders are named by a hash, since a sheet may have any name and there may be any number of them.
+_FOLDER = "sheet_hash"
+_FOLDERS = 256
 
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -27,9 +30,21 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where("row_no > 0").withColumn("label", F.get("cells", 0))
 
 
+def divided_by_sheet(sheet_rows: DataFrame) -> DataFrame:
+    """A large table copied once into folders, from which `only_sheets` takes a sheet without reading the others."""
+    if file_bytes(sheet_rows) <= _CHEAP_TO_READ_AGAIN:
+        return sheet_rows
+    spark, rows = sheet_rows.sparkSession, sheet_rows.withColumn(_FOLDER, _folder_of(F.col("sheet")))
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.partitionBy(_FOLDER).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def only_sheets(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
     """The rows of some sheets. From a large table they are copied out, because tidying reads them repeatedly."""
     rows = sheet_rows.where(F.col("sheet").isin(*sheets))
+    if _FOLDER in rows.columns:
+        return rows.where(F.col(_FOLDER).isin([_folder_of(F.lit(sheet)) for sheet in sheets]))
     return rows if file_bytes(rows) <= _CHEAP_TO_READ_AGAIN else materialise(rows)
 
 
@@ -125,3 +140,7 @@ def period_cells(sheet_rows: DataFrame) -> DataFrame:
         "year",
         to_number(F.get("cells", "position")).alias("figure"),
     )
+
+
+def _folder_of(sheet: Column) -> Column:
+    return F.pmod(F.xxhash64(sheet), _FOLDERS)

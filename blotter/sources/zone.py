@@ -130,13 +130,19 @@ class Zone:
         return stored
 
     def rewrite_partitions(
-        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame], mark: str | int | None = None
+        self,
+        name: str,
+        touched: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        mark: str | int | None = None,
+        even_files: bool = True,
     ) -> None:
         """Replace the partitions in which rows of `touched` fall by `change` of their rows, in one step.
 
         The table must be divided by whole numbers, and a partition includes its side output. One for
         which `change` returns nothing is emptied, and rows that it returns for others are added to
-        those. The files of all other partitions are not even listed.
+        those. The files of all other partitions are not even listed. Without `even_files` the result is
+        not shuffled, which suits a `change` that leaves most rows in the tasks that read them.
         """
         journal = self._journal(name)
         current = self._require(name, _latest(journal))
@@ -153,7 +159,7 @@ class Zone:
                 (old if "/".join(partition.split("/")[-len(keys) :]) in outdated else untouched).append(partition)
 
         changed = change(self._scan(name, replace(current, folders=old)))
-        written = self._save(name, changed, current if mark is None else replace(current, mark=mark), even_files=True)
+        written = self._save(name, changed, current if mark is None else replace(current, mark=mark), even_files)
         journal.add(asdict(_followed_by(replace(current, folders=untouched, weight=None), written)))
 
     def restore(self, name: str, manifest: Manifest) -> None:
